@@ -50,7 +50,7 @@ def _steps(readings: DataFrame) -> DataFrame:
     """The last delivery for each station and time, with ``next_ms`` and ``next_co`` after it."""
     soonest_then_last = F.struct("ts_ms", F.bitwise_not("reading_id").alias("countdown"), "co")
     return (
-        Series.of(readings, ["station"], ["ts_ms", "reading_id"])
+        Series(readings, ["station"], ["ts_ms", "reading_id"])
         .running(_curve(readings), following=later(F.min, soonest_then_last))
         .withColumns({"next_ms": F.col("following.ts_ms"), "next_co": F.col("following.co")})
         .where(~F.col("next_ms").eqNullSafe(F.col("ts_ms")))

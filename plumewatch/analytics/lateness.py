@@ -38,7 +38,7 @@ def sweep(
         )
     return union_all(
         *(
-            Series.of(readings, keys, ["reading_id"])
+            Series(readings, keys, ["reading_id"])
             .running(credible, progress_ms=earlier(F.max, F.col("ts_ms")))
             .agg(F.array(*outcomes).alias("outcomes"))
             .select(F.lit(scope).alias("progress_scope"), F.inline("outcomes"))
@@ -67,10 +67,13 @@ def release_delays(readings: DataFrame, threshold: float = LOW_CO) -> DataFrame:
         )
     )
     ends = feed_progress(usable).withColumn("is_end", F.lit(True))
-    alerts = usable.where(co_below(threshold)).select("station", "ts_ms", "reading_id", "received_ms")
-    timeline = alerts.unionByName(advances, True).unionByName(ends, True)
+    alerts = usable.where(co_below(threshold)).select(
+        "station", "ts_ms", "reading_id", "received_ms"
+    )
+    marks = advances.unionByName(ends, allowMissingColumns=True)
+    timeline = alerts.unionByName(marks, allowMissingColumns=True)
 
-    series = Series.of(readings, ["station"], ["ts_ms", "reading_id", "sensor_id"])
+    series = Series(readings, ["station"], ["ts_ms", "reading_id", "sensor_id"])
     release = F.when(F.isnull("is_stuck"), F.col("last_arrival"))
     return (
         series.running(

@@ -22,18 +22,13 @@ def limit_alerts(
     Of changes for the same time, the one entered last wins. A change without a limit brings back
     the default.
     """
-    changes = (
-        limit_changes.dropna(subset=["station", "valid_from_ms"])
-        .groupBy("station", F.col("valid_from_ms").alias("ts_ms"))
-        .agg(
-            F.max("change_id").alias("change_id"),
-            F.max_by("co_limit", "change_id").alias("co_limit"),
-        )
+    changes = limit_changes.dropna(subset=["station", "valid_from_ms"]).select(
+        "station", F.col("valid_from_ms").alias("ts_ms"), "change_id", "co_limit"
     )
     default = F.lit(float(default_limit))
     limit = F.coalesce(F.nanvl("before.co_limit", default), default)
     return (
-        join_as_of(readings.where(is_usable()).select(*READING), changes)
+        join_as_of(readings.where(is_usable()).select(*READING), changes, prefer=F.max)
         .where(co_above(limit))
         .select(*READING, limit.alias("applied_limit"), "before.change_id")
     )
@@ -54,8 +49,6 @@ def nearest_observations(
         observations_as_events(observations)
         .dropna()
         .where(time.between(-tolerance_ms, LATEST_EVENT_MS + tolerance_ms))
-        .groupBy("station", "ts_ms")
-        .agg(F.min("co").alias("co"))
     )
     alerts = readings.where(is_usable() & co_above(threshold)).select(*READING)
     in_reach = []
@@ -63,7 +56,7 @@ def nearest_observations(
         distance = F.abs(side["ts_ms"] - time).alias("distance")
         in_reach.append(F.when(distance <= tolerance_ms, F.struct(distance, side.alias("seen"))))
     nearest = F.least(*in_reach)["seen"]
-    return join_as_of(alerts, candidates, look_ahead=True).select(
+    return join_as_of(alerts, candidates, prefer=F.min, look_ahead=True).select(
         "reading_id",
         "station",
         "co",

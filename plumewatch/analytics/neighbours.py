@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import is_usable
 from plumewatch.functions.times import HOUR_MS, period_no, period_start
 from plumewatch.operators.components import with_component
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import SEVERE_CO
 
 RADIUS_M = 1500
@@ -53,7 +53,7 @@ def confirmed_by_neighbours(
     Points are packed into small patches. A patch wholly inside the radius counts by its totals,
     so only those on the circle's edge are looked at point by point.
     """
-    hours = checkpoint(
+    hours = materialize(
         _locate(
             readings.where(is_usable())
             .groupBy("station", period_start(F.col("ts_ms"), HOUR_MS).alias("hour_ms"))
@@ -128,16 +128,17 @@ def incidents(
             F.count("*").alias("reading_count"),
         )
     )
-    hours = checkpoint(
+    hours = materialize(
         _locate(station_hours, stations)
         .withColumn("lone_station", F.when(F.isnull("x"), F.col("station")).otherwise(""))
         .fillna(0, ["x", "y"])
         .withColumns(_cells(side))
     )
     cell = ["lone_station", "hour", "cell_x", "cell_y"]
-    nodes = checkpoint(
+    nodes = materialize(
         hours.groupBy(*cell).agg(
-            F.min("first_reading_id").alias("node"), F.collect_set(F.struct("x", "y")).alias("spots")
+            F.min("first_reading_id").alias("node"),
+            F.collect_set(F.struct("x", "y")).alias("spots"),
         )
     )
 

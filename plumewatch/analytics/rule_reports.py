@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import is_usable
 from plumewatch.functions.times import day_and_all, utc_date
-from plumewatch.operators.rules import meets_rule, with_rules
+from plumewatch.operators.rules import RuleSet, meets_rule
 from plumewatch.storage.output import OutputFolder
 
 RULE_DAYS = "rule_days"
@@ -17,27 +17,34 @@ RULE_DAYS = "rule_days"
 SKETCH_BITS = 14
 
 
-def _values_with_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Collapse equal values of a station's day before they are multiplied by the rules."""
-    values = (
+def _bands_with_rules(readings: DataFrame, rules: DataFrame, *totals: Column) -> DataFrame:
+    """Collapse a station's day to the bands between thresholds before multiplying by the rules."""
+    rule_set = RuleSet(rules)
+    bands = (
         readings.where(is_usable())
-        .groupBy("station", utc_date(F.col("ts_ms")).alias("event_date"), "co")
-        .agg(F.count("*").alias("readings"), F.min("ts_ms").alias("ts_ms"))
+        .withColumns({"event_date": utc_date(F.col("ts_ms")), "band": rule_set.band()})
+        .groupBy("station", "event_date", "band")
+        .agg(F.count("*").alias("readings"), F.min("co").alias("co"), *totals)
     )
-    return with_rules(values, rules)
+    return rule_set.beside(bands)
 
 
 def daily_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, station and day with a match: the counts, the worst value and its first time."""
-    excess = F.when(F.col("comparison") == "<", -F.col("co")).otherwise(F.col("co"))
+
+    def first_by(rank: Column) -> Column:
+        return F.min(F.struct(rank.alias("rank"), "ts_ms", "co"))
+
+    extremes = (first_by(F.col("co")).alias("lowest"), first_by(-F.col("co")).alias("highest"))
+    worst = F.when(F.col("comparison") == "<", F.col("lowest")).otherwise(F.col("highest"))
     return (
-        _values_with_rules(readings, rules)
+        _bands_with_rules(readings, rules, *extremes)
         .groupBy("rule_id", "station", "event_date")
         .agg(
             F.sum(F.when(meets_rule(), F.col("readings"))).alias("match_count"),
             F.sum("readings").alias("reading_count"),
-            F.max_by("co", excess).alias("worst_co"),
-            F.max_by("ts_ms", excess).alias("worst_ts_ms"),
+            F.min_by(worst["co"], worst["rank"]).alias("worst_co"),
+            F.min_by(worst["ts_ms"], worst["rank"]).alias("worst_ts_ms"),
         )
         .where(F.col("match_count") > 0)
     )
@@ -46,10 +53,8 @@ def daily_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
 def store_daily_sketches(readings: DataFrame, rules: DataFrame, out: str) -> OutputFolder:
     """Store, per rule and day, the number of matches and a HyperLogLog sketch of the stations."""
     summaries = (
-        _values_with_rules(readings, rules)
+        _bands_with_rules(readings, rules)
         .where(meets_rule())
-        .groupBy("rule_id", "event_date", "station")
-        .agg(F.sum("readings").alias("readings"))
         .groupBy("rule_id", "event_date")
         .agg(
             F.sum("readings").alias("match_count"),

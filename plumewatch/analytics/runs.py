@@ -18,7 +18,7 @@ def episodes(readings: DataFrame, threshold: float = HIGH_CO) -> DataFrame:
     place = F.struct("ts_ms", "reading_id")
     is_high = co_above(threshold)
     return (
-        Series.of(readings, ["station"], ["ts_ms", "reading_id"])
+        Series(readings, ["station"], ["ts_ms", "reading_id"])
         .running(readings.where(is_usable()), cleared_by=later(F.min, F.when(~is_high, place)))
         .where(is_high)
         .groupBy("station", "cleared_by")
@@ -42,22 +42,22 @@ def episodes(readings: DataFrame, threshold: float = HIGH_CO) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
-    """Stretches in which a sensor reports one value. Only the last delivery of a time counts."""
-    series = Series.of(readings, ["sensor_id"], ["ts_ms"])
-    current = (
-        readings.where(is_measurement())
-        .groupBy("sensor_id", "ts_ms")
-        .agg(F.max_by("co", "reading_id").alias("co"))
-    )
-    rows = series.running(series.sliced(current), previous=earlier(F.max, F.struct("ts_ms", "co")))
-    begins = F.when(~F.col("co").eqNullSafe(F.col("previous.co")), F.col("ts_ms"))
+    """Stretches in which a sensor repeats one value. Only the last delivery of a time counts."""
+    newest_first = readings.withColumn("countdown", F.bitwise_not("reading_id"))
+    series = Series(newest_first, ["sensor_id"], ["ts_ms", "countdown"])
+    kept = series.running(
+        series.sliced(newest_first.where(is_measurement())),
+        previous=earlier(F.max, F.struct("ts_ms", "reading_id", "co")),
+    ).where(~F.col("ts_ms").eqNullSafe(F.col("previous.ts_ms")))
+    is_repeat = F.col("co").eqNullSafe(F.col("previous.co"))
     return (
-        series.running(rows, start_ms=so_far(F.max, begins))
+        series.running(kept, start_ms=so_far(F.max, F.when(~is_repeat, F.col("ts_ms"))))
+        .where(is_repeat)
         .groupBy("sensor_id", "start_ms")
         .agg(
             F.max("ts_ms").alias("end_ms"),
-            F.min_by("co", "ts_ms").alias("co"),
-            F.count("*").alias("reading_count"),
+            F.min_by("previous.co", "ts_ms").alias("co"),
+            (F.count("*") + 1).alias("reading_count"),
         )
         .where(F.col("reading_count") >= min_length)
     )

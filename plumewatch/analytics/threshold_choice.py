@@ -16,45 +16,55 @@ PERCENTILE_ACCURACY = 1_000
 
 
 def sweep(readings: DataFrame, step: int = 5, highest: int = 300) -> DataFrame:
-    """Per station and threshold 0, ``step``, ... ``highest``: readings below, above, and days above.
+    """Per station and threshold from 0 to ``highest``: readings below and above, and days above.
 
     A reading is not tested against each threshold. It falls on a rung of a ladder, where even
     rungs are the thresholds and odd ones the gaps, and the counts are added up along the ladder.
     """
-    last = highest // step
-    co = F.greatest(F.least("co", F.lit(last * step + 1)), F.lit(-1))
-    rung = F.floor(F.floor(co) / step) + F.ceil(F.ceil(co) / step)
-    daily = (
+    top = highest // step
+    co = F.greatest(F.least("co", F.lit(top * step + 1)), F.lit(-1))
+    rung, count, peaks = F.col("rung"), F.col("count"), F.col("peaks")
+    ladder = (
         readings.where(is_usable())
-        .groupBy("station", utc_date(F.col("ts_ms")).alias("day"), rung.alias("rung"))
-        .agg(F.count("*").alias("readings"))
+        .withColumn("rung", F.floor(F.floor(co) / step) + F.ceil(F.ceil(co) / step))
+        .groupBy("station", utc_date(F.col("ts_ms")).alias("day"), rung)
+        .count()
+        .repartition("station")
+        .withColumn("is_peak", rung == F.max(rung).over(Window.partitionBy("station", "day")))
+        .groupBy("station", rung)
+        .agg(F.sum(count).alias("count"), F.count_if("is_peak").alias("peaks"))
     )
-    is_peak = F.col("rung") == F.max("rung").over(Window.partitionBy("station", "day"))
-    ladders = (
-        daily.repartition("station")
-        .withColumn("is_peak", is_peak)
-        .groupBy("station", "rung")
-        .agg(F.struct(F.sum("readings").alias("readings"), F.count_if("is_peak").alias("days")).alias("on_rung"))
-        .groupBy("station")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rung", "on_rung"))).alias("ladder"))
-    )
-    upward = Window.partitionBy("station").orderBy("rung")
-    lower = upward.rowsBetween(Window.unboundedPreceding, -1)
-    higher = upward.orderBy(F.desc("rung")).rowsBetween(Window.unboundedPreceding, -1)
+
+    downward = Window.partitionBy("station").orderBy(F.desc("rung"))
+    higher = downward.rowsBetween(Window.unboundedPreceding, -1)
+    whole = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # An occupied rung answers for the thresholds up to the next one, the lowest for all below.
+    first = F.when(F.lead(rung).over(downward).isNull(), 0).otherwise(F.ceil(rung / 2))
+    last = F.least(F.ceil(F.lag(rung).over(downward) / 2) - 1, F.lit(top))
+    threshold_rung = 2 * F.col("number")
+
+    def plus(total: str, own: Column, applies: Column) -> Column:
+        return F.zeroifnull(total) + F.when(applies, own).otherwise(0)
+
     return (
-        ladders.withColumn("rung", F.explode(F.sequence(F.lit(-2), F.lit(2 * last + 2))))
-        .select("station", "rung", F.try_element_at("ladder", "rung").alias("on_rung"))
+        ladder.withColumns(
+            {
+                "first": first,
+                "last": last,
+                "count_lower": F.sum(count).over(whole) - F.sum(count).over(downward),
+                "count_higher": F.sum(count).over(higher),
+                "peaks_higher": F.sum(peaks).over(higher),
+            }
+        )
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("number", F.explode(F.sequence("first", "last")))
         .select(
             "station",
-            "rung",
-            (F.col("rung") * step / 2).cast("int").alias("threshold"),
-            F.zeroifnull(F.sum("on_rung.readings").over(lower)).alias("below_count"),
-            F.zeroifnull(F.sum("on_rung.readings").over(higher)).alias("above_count"),
-            F.zeroifnull(F.sum("on_rung.days").over(higher)).alias("days_above"),
+            (F.col("number") * step).cast("int").alias("threshold"),
+            plus("count_lower", count, rung < threshold_rung).alias("below_count"),
+            plus("count_higher", count, rung > threshold_rung).alias("above_count"),
+            plus("peaks_higher", peaks, rung > threshold_rung).alias("days_above"),
         )
-        .where(F.col("rung") % 2 == 0)
-        .where(F.col("threshold").between(0, highest))
-        .drop("rung")
     )
 
 

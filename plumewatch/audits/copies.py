@@ -9,7 +9,7 @@ from plumewatch.functions.conditions import has_station
 from plumewatch.functions.fields import unify_line_ends
 from plumewatch.operators.components import with_component
 from plumewatch.operators.lines import PATH, readable_versions
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 
 
 def copied_files(files: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def copied_files(files: DataFrame) -> DataFrame:
     Only SHA-256 digests of the whole texts are shuffled, and groups are counted, never paired.
     """
     digest = F.sha2(unify_line_ends(F.col("file_text")), 256).alias("digest")
-    current = checkpoint(
+    current = materialize(
         readable_versions(files)
         .select(*PATH, F.struct("drop_id", digest).alias("version"))
         .groupBy(*PATH)
@@ -36,10 +36,10 @@ def copied_files(files: DataFrame) -> DataFrame:
 def stations_sharing_files(feeds: DataFrame) -> DataFrame:
     """Group the stations that are linked, directly or through others, by a common file."""
     named = feeds.where(has_station())
-    stations = checkpoint(named.groupBy("station").agg(F.min("feed_id").alias("node")))
+    stations = materialize(named.groupBy("station").agg(F.min("feed_id").alias("node")))
     readers = named.join(stations, "station").select("file_id", "node")
     # Linking each reader of a file to its first reader connects them all without pairing them.
-    files = checkpoint(readers.groupBy("file_id").agg(F.min("node").alias("first_reader")))
+    files = materialize(readers.groupBy("file_id").agg(F.min("node").alias("first_reader")))
     links = readers.join(files, "file_id").select(
         F.col("node").alias("a"), F.col("first_reader").alias("b")
     )

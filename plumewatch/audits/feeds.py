@@ -12,9 +12,9 @@ from plumewatch.errors import fail_on_any
 from plumewatch.functions.conditions import co_below
 from plumewatch.functions.fields import is_short
 from plumewatch.operators.feeds import with_layout
-from plumewatch.operators.lines import first_line_where, mark_before
+from plumewatch.operators.lines import first_line_where, is_before_stop, with_stop
 from plumewatch.operators.parsing import CO_FIRST, LAYOUTS, TIME_FIRST, is_malformed, parse_lines
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import LOW_CO_FOLDERS
 
 
@@ -70,17 +70,17 @@ def detected_layouts(feeds: DataFrame, lines: DataFrame) -> DataFrame:
 def short_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Per file, the short lines that stop the strict jobs. With ``strict``, raise at one."""
     short = is_short(F.col("raw_line"))
-    firsts = checkpoint(first_line_where(lines, short))
+    firsts = materialize(first_line_where(lines, short))
     if strict:
         fail_on_any(firsts, "a line has too few fields")
     # Counting the lines before the first short one gives its number without sorting the file.
     counts = (
-        mark_before(lines.withColumn("is_short", short), firsts)
+        with_stop(lines.withColumn("is_short", short), firsts)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("is_short").alias("short_count"),
-            F.count_if("before_stop").alias("lines_before"),
+            F.count_if(is_before_stop()).alias("lines_before"),
         )
     )
     loadable = F.col("short_count") == 0
@@ -100,15 +100,15 @@ def policy_effects(
     """Per time-first feed, the alerts if bad lines are skipped, defaulted, or stop the feed."""
     feeds = with_layout(feeds, "time_first")
     lines = lines.join(feeds, "file_id", "left_semi")
-    stops = first_line_where(lines, is_short(F.col("raw_line")))
+    stops = materialize(first_line_where(lines, is_short(F.col("raw_line"))))
     alerts_with_defaults = F.zeroifnull("co") < threshold
     conditions = {
         "line_count": F.lit(True),
         "alerts_if_skipped": co_below(threshold),
         "alerts_if_defaulted": alerts_with_defaults,
-        "alerts_if_stopped": alerts_with_defaults & F.col("before_stop"),
+        "alerts_if_stopped": alerts_with_defaults & is_before_stop(),
     }
-    judged = mark_before(parse_lines(lines, TIME_FIRST), stops)
+    judged = with_stop(parse_lines(lines, TIME_FIRST), stops)
     return _count_per_feed(feeds, judged, **conditions).select("feed_id", *conditions)
 
 
@@ -119,7 +119,7 @@ def frequent_bad_shapes(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     collapse to few shapes before the shuffle, so the counts are exact and no sketch is needed.
     """
     shape = F.regexp_replace(F.substring_index("raw_line", ",", 2), "[0-9]+", "9")
-    shapes = checkpoint(
+    shapes = materialize(
         parse_lines(lines, CO_FIRST, co_type="bigint")
         .where(is_malformed())
         .groupBy(shape.alias("line_shape"))

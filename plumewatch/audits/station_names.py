@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import has_station
 from plumewatch.operators.similar_names import within_two_edits
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 
 
 def _comparable(name: Column) -> Column:
@@ -19,7 +19,7 @@ def _comparable(name: Column) -> Column:
 
 def suggest_repairs(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Each unregistered name with its readings, and the closest registered name within 2 edits."""
-    unknown = checkpoint(
+    unknown = materialize(
         readings.where(has_station())
         .groupBy("station")
         .agg(F.count("*").alias("reading_count"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings of numbers. Spark's casts alone would also take ' 7', 'nan' and 'inf'.
-INTEGER = r"\A[+-]?[0-9]++\z"
+# Most overflows are caught by the number of digits, because a cast that fails is very slow.
+INTEGER = {"int": r"\A[+-]?0*[0-9]{1,10}+\z", "bigint": r"\A[+-]?0*[0-9]{1,19}+\z"}
 DECIMAL = (
     r"\A[\x00-\x20]*+[+-]?"
     r"(?:NaN|Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[fFdD]?)"
@@ -27,7 +28,7 @@ def unify_line_ends(text: Column) -> Column:
         .when(text.endswith("\n") | text.endswith("\r"), 1)
         .when(text != "", 0)
     )
-    body = F.substring(text, F.lit(1), F.length(text) - last_ending)
+    body = F.substring(text.cast("binary"), 1, F.octet_length(text) - last_ending).cast("string")
     return F.replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
@@ -43,10 +44,8 @@ def split_fields(line: Column, delimiter: str = ",", limit: int = -1) -> Column:
 
 def strip_trailing_delimiters(line: Column, delimiter: str = ",") -> Column:
     """The line without its trailing empty fields."""
-    if len(delimiter) == 1:
-        stripped = F.rtrim(line, F.lit(delimiter))
-    else:
-        stripped = F.regexp_replace(line, rf"(?:{re.escape(delimiter)})++\z", "")
+    literal = re.escape(delimiter)
+    stripped = F.regexp_replace(line, rf"(?<!{literal})(?:{literal})++\z", "")
     return F.when(line.endswith(delimiter), stripped).otherwise(line)
 
 
@@ -63,7 +62,7 @@ def scrub(line: Column, pattern: str) -> Column:
 
 def parse_integer(field: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits as an integer; null for other text and on overflow."""
-    return F.when(field.rlike(INTEGER), field.try_cast(data_type))
+    return F.when(field.rlike(INTEGER[data_type]), field.try_cast(data_type))
 
 
 def parse_decimal(field: Column) -> Column:

@@ -19,6 +19,7 @@ TYPED_ALERT = "Alert{{id={alert_id}}}"
 REJECTED_LINE = "{station} - Error with line number: {line_no}"
 LINES_PROCESSED = "{station} - Number of lines processed: {line_count}"
 FILE_NOT_FOUND = "{station} - File not found: {file_path}"
+RULE_ALERT = "Rule {rule_id} ({stage_name}) - CO: {co}, Name: {station}"
 
 
 def render(template: str, **values: Column) -> Column:

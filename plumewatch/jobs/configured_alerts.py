@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.operators.feeds import missing_files, tag_feeds, union_all, with_layout
 from plumewatch.operators.parsing import LAYOUTS, drop_malformed, is_malformed, parse_lines
-from plumewatch.operators.rules import inactive_reason, meets_rule, with_rules
+from plumewatch.operators.rules import RuleSet, inactive_reason, meets_rule
 from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.sinks import ALERTS
 
@@ -24,7 +24,8 @@ def run(feeds: DataFrame, lines: DataFrame, rules: DataFrame, out: str) -> Outpu
     place = ["feed_id", "station", "byte_offset"]
     parsed = parse_lines(tag_feeds(lines, with_layout(feeds)))
     alerts = (
-        with_rules(drop_malformed(parsed).select(*place, "co", "ts_ms"), rules, "stage_name")
+        RuleSet(rules, "stage_name")
+        .beside(drop_malformed(parsed).select(*place, "co", "ts_ms"))
         .where(meets_rule())
         .drop("comparison", "threshold")
     )

@@ -17,7 +17,6 @@ from plumewatch.operators.feeds import tag_feeds, with_layout
 from plumewatch.operators.parsing import CO_FIRST, default_malformed, is_malformed, parse_lines
 from plumewatch.sources.text_files import Feed, as_feed_lines, feed_list, locate_lines, watch_files
 from plumewatch.storage.output import Commit
-from plumewatch.storage.scratch import cached
 from plumewatch.storage.sinks import text_lines
 from plumewatch.streaming.runner import start_commits
 
@@ -47,17 +46,10 @@ def start_on_files(
 
 def _echo(feeds: DataFrame, lines: DataFrame, commit: Commit) -> None:
     tagged = tag_feeds(lines, with_layout(feeds, "co_first"))
-    typed = parse_lines(tagged, CO_FIRST, co_type="bigint").select(
-        "feed_id",
-        "byte_offset",
-        "station",
-        F.col("co").cast("double"),
-        "ts_ms",
-        F.when(is_malformed(), F.struct("station", "raw_line", "error_kind")).alias("failure"),
-    )
-    message = render(READING, co=shortest_digits(F.col("co")))
-    with cached(default_malformed(typed).withColumn("message", message)) as echoed:
-        failures = echoed.where(F.isnotnull("failure"))
-        commit.append(READINGS, echoed.drop("failure"))
-        commit.append(MESSAGES, text_lines(echoed, "message"), "text")
-        commit.append(BAD_LINES, failures.select("feed_id", "byte_offset", "failure.*"))
+    typed = parse_lines(tagged, CO_FIRST, co_type="bigint")
+    place = ["feed_id", "byte_offset", "station"]
+    co = F.col("co").cast("double")
+    message = render(READING, co=shortest_digits(co)).alias("message")
+    commit.append(READINGS, default_malformed(typed).select(*place, co, "ts_ms", message))
+    commit.append(BAD_LINES, typed.where(is_malformed()).select(*place, "raw_line", "error_kind"))
+    commit.append(MESSAGES, text_lines(commit.written(READINGS), "message"), "text")

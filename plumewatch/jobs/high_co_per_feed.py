@@ -13,11 +13,11 @@ from plumewatch.errors import fail_on_any
 from plumewatch.functions.fields import is_short, parse_integer
 from plumewatch.functions.messages import HIGH_CO_ALERT
 from plumewatch.operators.feeds import tag_feeds, with_layout
-from plumewatch.operators.lines import first_line_where, mark_before
+from plumewatch.operators.lines import STOP, first_line_where, is_before_stop, with_stop
 from plumewatch.operators.parsing import CO_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import high_co, text_alerts
 from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.scratch import cached
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.thresholds import HIGH_CO
 
@@ -31,25 +31,23 @@ def run(
 ) -> OutputFolder:
     """Write the alerts. With ``strict``, a line that stops a feed raises an error instead."""
     feeds = with_layout(feeds, "co_first")
+    stops = materialize(first_line_where(lines, _is_fatal()))
+    stopped = feeds.join(stops, "file_id").select(
+        "feed_id", "station", "file_path", "byte_offset", "raw_line"
+    )
+    if strict:
+        fail_on_any(stopped, "a line is cut off")
+
+    read = tag_feeds(lines, with_stop(feeds, stops), STOP).where(is_before_stop())
+    events = default_malformed(parse_lines(read, CO_FIRST))
+    matches = high_co(threshold).match(events, keep=["feed_id", "byte_offset"])
+    alerts = text_alerts(matches, HIGH_CO_ALERT).withColumn(
+        "feed_bucket", F.pmod("feed_id", F.lit(FEED_BUCKETS))
+    )
     output = OutputFolder(feeds.sparkSession, out)
-    with output.commit() as commit, cached(first_line_where(lines, _is_fatal())) as stops:
-        stopped = feeds.join(stops, "file_id").select(
-            "feed_id", "station", "file_path", "byte_offset", "raw_line"
-        )
-        if strict:
-            fail_on_any(stopped, "a line is cut off")
+    with output.commit() as commit:
         commit.replace(STOPPED_FEEDS, stopped)
-
-        read = tag_feeds(mark_before(lines, stops).where("before_stop"), feeds)
-        events = default_malformed(parse_lines(read, CO_FIRST))
-        matches = high_co(threshold).match(events, keep=["feed_id", "byte_offset"])
-        alerts = text_alerts(matches, HIGH_CO_ALERT)
-        commit.replace_partitions(
-            ALERTS,
-            alerts.withColumn("feed_bucket", F.pmod("feed_id", F.lit(FEED_BUCKETS))),
-            "feed_bucket",
-            sort_by=["feed_id", "byte_offset"],
-        )
+        commit.replace_partitions(ALERTS, alerts, "feed_bucket", sort_by=["feed_id", "byte_offset"])
     return output
 
 

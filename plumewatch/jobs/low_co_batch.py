@@ -35,7 +35,8 @@ def run(
     feeds = with_layout(feeds, "time_first")
     output = OutputFolder(feeds.sparkSession, out)
     with output.commit() as commit:
-        refused = commit.replace(REFUSED_FILES, refused_files(feeds, lines))
+        commit.replace(REFUSED_FILES, refused_files(feeds, lines))
+        refused = commit.written(REFUSED_FILES)
         if strict:
             fail_on_any(refused, "a file cannot be loaded")
         loaded = tag_feeds(lines, feeds.join(refused, "feed_id", "left_anti"))

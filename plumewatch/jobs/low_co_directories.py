@@ -18,7 +18,7 @@ from plumewatch.functions.fields import is_short
 from plumewatch.operators.lines import PATH, explode_lines, finished_uploads
 from plumewatch.operators.parsing import TIME_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, typed_alerts
-from plumewatch.sources.tables import SCHEMAS
+from plumewatch.sources.tables import listed_table
 from plumewatch.sources.watcher import FolderWatcher
 from plumewatch.storage.files import qualify
 from plumewatch.storage.output import Commit
@@ -45,7 +45,8 @@ def start(
 
     def step(batch: DataFrame, commit: Commit) -> None:
         watched = batch.join(folders, "folder")
-        stopped = commit.append(STOPPED_FILES, _first_short_lines(watched))
+        commit.append(STOPPED_FILES, _first_short_lines(watched))
+        stopped = commit.written(STOPPED_FILES)
         if strict:
             fail_on_any(stopped, "a line has too few fields")
         stops = stopped.select("drop_id", F.col("line_no").alias("stop_line_no"))
@@ -68,10 +69,8 @@ def watch(
     live: bool = False,
 ) -> None:
     """Run the job on real folders, over their new and changed files."""
-    folders = spark.createDataFrame(
-        [(qualify(spark, folder), station) for folder, station in station_by_folder.items()],
-        SCHEMAS["watched_folders"],
-    )
+    pairs = [(qualify(spark, folder), station) for folder, station in station_by_folder.items()]
+    folders = listed_table(spark, "watched_folders", pairs)
     FolderWatcher(spark, list(station_by_folder), f"{out}/journal").run(
         lambda files: start(files, folders, out, threshold, strict, live),
         POLL_SECONDS if live else None,

@@ -20,7 +20,6 @@ from plumewatch.operators.parsing import CO_FIRST, is_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, text_alerts
 from plumewatch.operators.series import Series, earlier, position
 from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.scratch import cached
 from plumewatch.storage.sinks import replace_alerts
 from plumewatch.thresholds import LOW_CO
 
@@ -33,11 +32,13 @@ def run(feeds: DataFrame, lines: DataFrame, out: str, threshold: float = LOW_CO)
     """Write the alerts and reports. A missing file is logged and stops nothing."""
     feeds = with_layout(feeds, "co_first")
     output = OutputFolder(feeds.sparkSession, out)
-    with output.commit() as commit, cached(track_lines(feeds, lines)) as tracked:
-        replace_alerts(commit, ordered_alerts(feeds, tracked, threshold))
+    with output.commit() as commit:
+        commit.replace(MISSING_FILES, missing_files(feeds, lines))
+        tracked = commit.share(track_lines(feeds, lines))
         commit.replace(REJECTS, rejected_lines(feeds, tracked))
         commit.replace(FEED_COUNTS, line_counts(feeds, tracked, threshold))
-        warn_about(commit.replace(MISSING_FILES, missing_files(feeds, lines)), MISSING_FILES)
+        replace_alerts(commit, ordered_alerts(feeds, tracked, threshold), keep_order=True)
+        warn_about(commit.written(MISSING_FILES), MISSING_FILES)
     return output
 
 
@@ -55,20 +56,17 @@ def track_lines(feeds: DataFrame, lines: DataFrame) -> DataFrame:
 
     A file is worked on once however many feeds share it, and only bad lines keep their text.
     """
+    series = file_series(lines)
     listed = lines.join(feeds, "file_id", "left_semi")
     cleaned = scrub(F.col("raw_line"), STRAY_MARKER)
-    typed = parse_lines(listed, CO_FIRST, co_type="bigint", line=cleaned).select(
-        "file_id",
-        "byte_offset",
-        F.col("co").cast("double"),
-        "ts_ms",
-        F.when(is_malformed(), F.col("raw_line")).alias("raw_line"),
-    )
-    tracked = file_series(lines).running(
-        typed, line_no=position(), newest_ms=earlier(F.max, F.col("ts_ms"))
+    typed = parse_lines(listed, CO_FIRST, co_type="bigint", line=cleaned).withColumns(
+        {"co": F.col("co").cast("double"), "raw_line": F.when(is_malformed(), F.col("raw_line"))}
     )
+    tracked = series.running(typed, line_no=position(), newest_ms=earlier(F.max, F.col("ts_ms")))
     is_late = (F.col("ts_ms") < F.col("newest_ms")).eqNullSafe(True)
-    return tracked.withColumn("is_late", is_late).drop("newest_ms")
+    return tracked.select(
+        "file_id", "byte_offset", "line_no", "co", "ts_ms", "raw_line", is_late.alias("is_late")
+    )
 
 
 def ordered_alerts(feeds: DataFrame, tracked: DataFrame, threshold: float = LOW_CO) -> DataFrame:
@@ -76,10 +74,9 @@ def ordered_alerts(feeds: DataFrame, tracked: DataFrame, threshold: float = LOW_
     pattern = low_co(threshold)
     order = ["ts_ms", "feed_id", "byte_offset"]
     events = tag_feeds(tracked.where(~F.col("is_late") & pattern.condition), feeds)
-    numbered = Series.of(events, ["station"], order).running(events, alert_no=position())
-    matches = pattern.match(
-        numbered.orderBy("station", "alert_no"), keep=["feed_id", "byte_offset", "alert_no"]
-    )
+    series = Series(events, ["station"], order, sorted_output=True)
+    numbered = series.running(events, alert_no=position())
+    matches = pattern.match(numbered, keep=["feed_id", "byte_offset", "alert_no"])
     return text_alerts(matches, LOW_CO_ALERT).select(
         "feed_id", "byte_offset", "station", "co", "ts_ms", "alert_no", "alert"
     )

@@ -36,10 +36,10 @@ def start(
     def step(batch: DataFrame, commit: Commit) -> None:
         firsts = batch.groupBy(*PATH).agg(F.min("drop_id").alias("drop_id"))
         known = commit.before.read_or_empty(FILES_READ, firsts.schema)
-        new = commit.append(FILES_READ, firsts.join(known, list(PATH), "left_anti"))
+        commit.append(FILES_READ, firsts.join(known, list(PATH), "left_anti"))
         # Nothing is shuffled once a file is split, so its alerts stay in line order.
-        lines = explode_lines(batch.join(new, "drop_id", "left_semi"))
-        append_alerts(commit, line_alerts(lines, delimiter, threshold))
+        lines = explode_lines(batch.join(commit.written(FILES_READ), "drop_id", "left_semi"))
+        append_alerts(commit, line_alerts(lines, delimiter, threshold), keep_order=True)
 
     return start_commits(finished_uploads(files), out, step, POLL_SECONDS if live else None)
 

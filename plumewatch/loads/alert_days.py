@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.times import utc_date
 from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import cached
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.thresholds import LOW_CO
 
 
-def backfill(readings: DataFrame, output: OutputFolder, threshold: float = LOW_CO) -> set[str]:
+def backfill(readings: DataFrame, out: str, threshold: float = LOW_CO) -> set[str]:
     """Add the alerts that the table lacks, however old. Returns the days that were written."""
+    output = OutputFolder(readings.sparkSession, out)
     alerts = readings.where(is_usable() & co_below(threshold)).withColumn(
         "event_date", utc_date(F.col("ts_ms"))
     )
     if not output.has_table(ALERTS):
         with output.commit() as commit:
             commit.replace_partitions(ALERTS, alerts, "event_date")
-        return output.partitions(ALERTS)
+        return set(output.partitions(ALERTS))
 
     stored = output.read(ALERTS, partitions_of(alerts, "event_date"))
-    with cached(alerts.join(stored, "reading_id", "left_anti")) as new:
-        if days := partitions_of(new, "event_date"):
-            with output.commit() as commit:
-                whole_days = new.unionByName(output.read(ALERTS, days))
-                commit.replace_partitions(ALERTS, whole_days, "event_date", days)
+    new = materialize(alerts.join(stored, "reading_id", "left_anti"))
+    if days := partitions_of(new, "event_date"):
+        with output.commit() as commit:
+            whole_days = new.unionByName(output.read(ALERTS, days))
+            commit.replace_partitions(ALERTS, whole_days, "event_date", days)
     return days
 
 

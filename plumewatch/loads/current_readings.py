@@ -11,7 +11,7 @@ from plumewatch.functions.conditions import unusable_reason
 from plumewatch.functions.times import utc_date
 from plumewatch.storage.files import escape_glob
 from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import scratch_folder
+from plumewatch.storage.scratch import scratch_folder, scratch_scope
 from plumewatch.storage.totals import TotalsTable
 
 QUARANTINE = "quarantine"
@@ -40,16 +40,16 @@ def upsert_daily(readings: DataFrame, out: str) -> OutputFolder:
     spark = readings.sparkSession
     output = OutputFolder(spark, out)
     judged = _judge(readings).withColumn("load_date", utc_date(F.unix_millis("received_at")))
-    folder = f"{scratch_folder(spark)}/loads"
-    judged.write.partitionBy("load_date").parquet(folder)
-    backlog = spark.read.schema(judged.schema).parquet(escape_glob(folder))
-
-    days = F.collect_set(F.col("event_date").cast("string"))
-    loads = backlog.select("load_date", "event_date").distinct().groupBy("load_date").agg(days)
-    for load_date, event_dates in sorted(loads.collect()):
-        if not output.has_load(str(load_date)):
-            rows = backlog.where(F.col("load_date") == load_date).drop("load_date")
-            _apply(rows, output, str(load_date), event_dates)
+    with scratch_scope():
+        folder = scratch_folder(spark)
+        judged.write.partitionBy("load_date").parquet(f"{folder}/loads")
+        backlog = spark.read.schema(judged.schema).parquet(escape_glob(f"{folder}/loads"))
+        days = F.collect_set(F.col("event_date").cast("string"))
+        loads = backlog.select("load_date", "event_date").distinct().groupBy("load_date").agg(days)
+        for load_date, event_dates in sorted(loads.collect()):
+            if not output.has_load(str(load_date)):
+                rows = backlog.where(F.col("load_date") == load_date).drop("load_date")
+                _apply(rows, output, str(load_date), event_dates)
     if not output.has_table(CURRENT.name):
         _apply(_judge(readings), output, load=None, days=())
     return output

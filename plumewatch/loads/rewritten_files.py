@@ -11,7 +11,7 @@ from plumewatch.operators.lines import PATH, explode_lines, readable_versions
 from plumewatch.operators.parsing import TIME_FIRST, drop_malformed, parse_lines
 from plumewatch.operators.series import Series, earlier, later
 from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import LOW_CO_FOLDERS
 
 READINGS = "readings"
@@ -38,7 +38,7 @@ def merge_load(files: DataFrame, out: str) -> OutputFolder:
     current = output.read_or_empty(VERSIONS, offered.schema).select(
         *path, F.struct("drop_id", "drop_date").alias("replaced")
     )
-    winners = checkpoint(
+    winners = materialize(
         offered.join(current, path, "left").where(
             F.isnull("replaced") | (F.col("drop_id") > F.col("replaced.drop_id"))
         )
@@ -72,7 +72,7 @@ def alert_changes(files: DataFrame, threshold: float = LOW_CO_FOLDERS) -> DataFr
     versions = readable_versions(files)
     drop_id = F.col("drop_id")
     chained = (
-        Series.of(files, PATH, ["drop_id"])
+        Series(files, PATH, ["drop_id"])
         .running(
             versions.select("drop_id", *PATH),
             previous_id=earlier(F.max, drop_id),

@@ -18,11 +18,10 @@ def store(readings: DataFrame, out: str) -> OutputFolder:
     tiny files for most stations, and would not keep the empty name apart from null.
     """
     keyed = readings.fillna({"station": ""}).withColumn("is_untimed", F.isnull("ts_ms"))
-    series = Series.of(keyed, ["station"], ["is_untimed", "ts_ms", "reading_id"])
-    numbered = series.running(keyed, seq_no=position()).drop("is_untimed")
+    series = Series(keyed, ["station"], ["is_untimed", "ts_ms", "reading_id"], sorted_output=True)
     output = OutputFolder(readings.sparkSession, out)
     with output.commit() as commit:
-        commit.replace(HISTORY, numbered.orderBy("station", "seq_no"))
+        commit.replace(HISTORY, series.running(keyed, seq_no=position()).drop("is_untimed"))
     return output
 
 

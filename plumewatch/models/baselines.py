@@ -14,8 +14,8 @@ from plumewatch.functions.conditions import is_usable
 from plumewatch.functions.times import midnight_ms, utc_hour_of_day
 from plumewatch.operators.feeds import union_all
 from plumewatch.operators.medians import weighted_median
-from plumewatch.operators.series import min_slice_rows
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.sizing import min_slice_rows
+from plumewatch.storage.scratch import materialize
 
 # Keeps rounding error from removing a value that lies exactly on the limit.
 CLIP_MARGIN = 1e-9
@@ -36,14 +36,14 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     clipped within one task; any other by repeated aggregation over all tasks.
     """
     values = readings.where(is_usable()).select("station", "co")
-    counts = checkpoint(values.groupBy("station", "co").count())
+    counts = materialize(values.groupBy("station", "co").count())
     sizes = counts.groupBy("station").count()
-    large = checkpoint(sizes.where(F.col("count") > min_slice_rows(readings.sparkSession)))
+    large = materialize(sizes.where(F.col("count") > min_slice_rows(readings.sparkSession)))
     if large.isEmpty():
         baselines = _clip_in_tasks(counts, sigmas)
     else:
         baselines = _clip_in_tasks(counts.join(large, "station", "left_anti"), sigmas).unionByName(
-            _clip_by_aggregation(checkpoint(values.join(large, "station", "left_semi")), sigmas)
+            _clip_by_aggregation(materialize(values.join(large, "station", "left_semi")), sigmas)
         )
     return baselines.withColumn("suggested_limit", F.col("mean_co") + sigmas * F.col("sd_co"))
 
@@ -83,7 +83,7 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
     has_outliers = ~F.isnan(lowest) & ((F.col("low") < lowest) | (F.col("high") > highest))
     settled: list[DataFrame] = []
     while not unsettled.isEmpty():
-        kept = checkpoint(
+        kept = materialize(
             values.join(unsettled, "station")
             .where(F.col("co").between(F.col("low"), F.col("high")))
             .groupBy("station", "total")
@@ -113,15 +113,15 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
 
 
 def usual_by_hour(readings: DataFrame, before: date, min_readings: int = 5) -> DataFrame:
-    """Per station and UTC hour of day, the median CO and the median distance from it, at least 1."""
+    """Per station and UTC hour, the median CO and the median distance from it, at least 1."""
     group = ["station", "hour_of_day"]
-    counts = checkpoint(
+    counts = materialize(
         readings.where(is_usable() & (F.col("ts_ms") < midnight_ms(before)))
         .groupBy("station", utc_hour_of_day(F.col("ts_ms")).alias("hour_of_day"), "co")
         .count()
     )
     usual = weighted_median(counts, group, "co").where(F.col("size") >= min_readings)
-    distances = checkpoint(
+    distances = materialize(
         counts.join(usual.select(*group, F.col("median").alias("usual_co")), group).withColumn(
             "distance", F.abs(F.col("co") - F.col("usual_co"))
         )

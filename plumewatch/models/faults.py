@@ -17,7 +17,7 @@ from plumewatch.functions.conditions import is_measurement
 from plumewatch.functions.times import utc_date, utc_hour_of_day
 from plumewatch.models.linear import linear_score
 from plumewatch.operators.series import Series, earlier, later
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import FULL_SCALE_CO
 
 SENSOR_DAY = ["sensor_id", "day"]
@@ -32,7 +32,7 @@ def score_inspections(readings: DataFrame, inspections: DataFrame, since: date)
 
     Without both verdicts to learn from, the score simply rises with the symptoms.
     """
-    examples = checkpoint(
+    examples = materialize(
         inspections.withColumn("day", F.col("inspected_on")).join(symptoms(readings), SENSOR_DAY)
     )
     is_history = F.col("inspected_on") < since
@@ -43,8 +43,8 @@ def score_inspections(readings: DataFrame, inspections: DataFrame, since: date)
     if history.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(history)
         log_odds = linear_score(model, F.col("symptoms"))
-    fault_score = 1 / (1 + F.exp(-log_odds))
-    return examples.where(~is_history).select(*inspections.columns, fault_score.alias("fault_score"))
+    score = 1 / (1 + F.exp(-log_odds))
+    return examples.where(~is_history).select(*inspections.columns, score.alias("fault_score"))
 
 
 def symptoms(readings: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def symptoms(readings: DataFrame) -> DataFrame:
     dated = readings.where(is_measurement()).withColumns(
         {"day": utc_date(F.col("ts_ms")), "co": on_scale}
     )
-    steps = Series.of(dated, SENSOR_DAY, ["ts_ms", "reading_id"]).running(
+    steps = Series(dated, SENSOR_DAY, ["ts_ms", "reading_id"]).running(
         dated, before=earlier(F.max, point), after=later(F.min, point)
     )
 

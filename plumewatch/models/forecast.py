@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import is_on_scale
 from plumewatch.functions.times import HOUR_MS, midnight_ms, period_start, utc_hour_of_day
 from plumewatch.models.linear import linear_score
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import FULL_SCALE_CO, HIGH_CO
 
 # Added before taking logarithms, so that steps between values near 0 do not dominate the fit.
@@ -30,7 +30,7 @@ def next_hour(readings: DataFrame, since: date, threshold: float = HIGH_CO) -> D
 
     With too little history to learn from, the forecast repeats the previous hour.
     """
-    hours = checkpoint(_hourly_features(readings))
+    hours = materialize(_hourly_features(readings))
     is_history = F.col("hour_ms") < midnight_ms(since)
     history = hours.where(is_history).select(array_to_vector("features").alias("features"), "label")
     change = F.lit(0.0)

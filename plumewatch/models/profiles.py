@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import is_on_scale
 from plumewatch.functions.times import utc_hour_of_day
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 
 HOURS_PER_DAY = 24
 
@@ -43,7 +43,8 @@ def cluster_stations(readings: DataFrame, clusters: int = 4, starts: int = 8) ->
 
     K-means can settle on a poor division, so the best of several starts is kept.
     """
-    profiles = checkpoint(daily_profiles(readings).withColumn("features", array_to_vector("profile")))
+    profiles = materialize(daily_profiles(readings))
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     else:

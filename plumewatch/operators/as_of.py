@@ -5,23 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.operators.series import Series, later, so_far
+from plumewatch.operators.search import with_rank_in
+from plumewatch.operators.series import Aggregate, Series, later, so_far
+from plumewatch.sizing import broadcast_rows
 
 
-def join_as_of(readings: DataFrame, marks: DataFrame, look_ahead: bool = False) -> DataFrame:
+def join_as_of(
+    readings: DataFrame, marks: DataFrame, prefer: Aggregate, look_ahead: bool = False
+) -> DataFrame:
     """Add ``before``: the station's latest mark at or before each reading's ``ts_ms``.
 
-    ``marks`` has ``station``, ``ts_ms`` and any other columns, with one row per station and
-    time. ``before`` is a struct of the time and those columns, or null. With ``look_ahead``,
-    ``after`` likewise holds the first later mark. Both sides are sorted into one series per
-    station, so the work is linear in their rows.
+    ``marks`` has ``station``, ``ts_ms`` and other columns, by which ``prefer``, either ``F.min``
+    or ``F.max``, picks among marks of the same time. ``before`` is a struct of the time and those
+    columns, or null. With ``look_ahead``, ``after`` likewise holds the first later mark.
+
+    The marks are counted. If they are few they are broadcast, and the readings are not shuffled;
+    otherwise both sides are sorted into one series per station.
     """
-    details = [name for name in marks.columns if name not in ("station", "ts_ms")]
-    packed = marks.select("station", "ts_ms", F.struct("ts_ms", *details).alias("mark"))
+    place = ["station", "ts_ms"]
+    mark = F.struct("ts_ms", *(name for name in marks.columns if name not in place))
+    picked = marks.groupBy(*place).agg(prefer(mark).alias("mark"))
+    sides = ["before", "after"] if look_ahead else ["before"]
+    if (mark_count := marks.count()) <= broadcast_rows(marks.sparkSession):
+        return _search(readings, picked, mark_count).select(*readings.columns, *sides)
+
+    def timeline(others: DataFrame) -> DataFrame:
+        return readings.unionByName(others, allowMissingColumns=True)
+
     # A mark has no reading_id, which sorts it ahead of the readings of the same time.
-    timeline = readings.unionByName(packed, allowMissingColumns=True)
-    lookups = {"before": so_far(F.max, F.col("mark"))}
-    if look_ahead:
-        lookups["after"] = later(F.min, F.col("mark"))
-    series = Series.of(timeline, ["station"], ["ts_ms", "reading_id"])
-    return series.running(timeline, **lookups).where(F.isnull("mark")).drop("mark")
+    series = Series(timeline(marks.select(*place)), ["station"], ["ts_ms", "reading_id"])
+    lookups = {"before": so_far(F.max, F.col("mark")), "after": later(F.min, F.col("mark"))}
+    merged = series.running(timeline(picked), **{side: lookups[side] for side in sides})
+    return merged.where(F.isnull("mark")).drop("mark")
+
+
+def _search(readings: DataFrame, picked: DataFrame, mark_count: int) -> DataFrame:
+    lists = (
+        picked.groupBy("station")
+        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        .withColumn("times", F.col("marks.ts_ms"))
+    )
+    joined = readings.join(F.broadcast(lists), "station", "left")
+    passed = F.col("passed")
+    found = F.struct(
+        F.get("marks", passed - 1).alias("before"), F.get("marks", passed).alias("after")
+    )
+    # The generator keeps later filters from being pushed into the search.
+    searched = with_rank_in(joined, "passed", "times", F.col("ts_ms"), mark_count)
+    return searched.select(*readings.columns, F.inline(F.array(found)))

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.operators.series import min_slice_rows
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.sizing import min_slice_rows
+from plumewatch.storage.scratch import materialize
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     by a constant factor per pass.
     """
     merges: list[DataFrame] = []
-    links = checkpoint(_simplify(links))
+    links = materialize(_simplify(links))
     while link_count := links.count():
         tasks = math.ceil(link_count / min_slice_rows(links.sparkSession))
-        merges.append(checkpoint(_leaders(links, tasks, seed=len(merges))))
+        merges.append(materialize(_leaders(links, tasks, seed=len(merges))))
         if tasks == 1:
             break
-        links = checkpoint(_simplify(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
+        links = materialize(_simplify(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:

@@ -20,13 +20,13 @@ def with_layout(feeds: DataFrame, layout: str | None = None) -> DataFrame:
     return feeds.where(F.col("layout").isin([layout] if layout else list(LAYOUTS)))
 
 
-def tag_feeds(lines: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Repeat each line for every feed of its file, with ``feed_id``, ``station`` and ``layout``.
+def tag_feeds(lines: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
+    """Repeat each line for every feed of its file, with its id, station, layout and ``columns``.
 
     The feed list grows with the files, so there is no broadcast hint. Spark broadcasts it while
     it is small, and otherwise splits the long files' side of a shuffled join.
     """
-    return lines.join(feeds.select("file_id", "feed_id", "station", "layout"), "file_id")
+    return lines.join(feeds.select("file_id", "feed_id", "station", "layout", *columns), "file_id")
 
 
 def missing_files(feeds: DataFrame, lines: DataFrame) -> DataFrame:

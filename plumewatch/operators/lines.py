@@ -9,11 +9,12 @@ from plumewatch.functions.fields import is_hidden, split_lines
 from plumewatch.operators.series import Series, position
 
 PATH = ("folder", "file_name")
+STOP = "stop_offset"
 
 
 def file_series(lines: DataFrame) -> Series:
     """Each file's lines in the order in which they were written."""
-    return Series.of(lines, ["file_id"], ["byte_offset"])
+    return Series(lines, ["file_id"], ["byte_offset"])
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -31,12 +32,14 @@ def first_line_where(lines: DataFrame, condition: Column) -> DataFrame:
     )
 
 
-def mark_before(lines: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add ``before_stop``: whether a line comes before its file's line in ``stops``, if any."""
-    offsets = stops.select("file_id", F.col("byte_offset").alias("stop_offset"))
-    is_before = F.isnull("stop_offset") | (F.col("byte_offset") < F.col("stop_offset"))
-    marked = lines.join(offsets, "file_id", "left").withColumn("before_stop", is_before)
-    return marked.drop("stop_offset")
+def with_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``stop_offset`` to lines or feeds: where their file's line in ``stops`` starts."""
+    return rows.join(stops.select("file_id", F.col("byte_offset").alias(STOP)), "file_id", "left")
+
+
+def is_before_stop() -> Column:
+    """Whether a line comes before its file's stop, if there is one."""
+    return F.isnull(STOP) | (F.col("byte_offset") < F.col(STOP))
 
 
 def finished_uploads(files: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def weighted_median(
     """
     count = F.col("count")
     ranked = (
-        Series.of(counts, keys, [value, *tie_break])
+        Series(counts, keys, [value, *tie_break])
         .running(counts, below=earlier(F.sum, count), above=later(F.sum, count))
         .fillna(0, ["below", "above"])
     )

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType
 
 from plumewatch.functions.conditions import co_above, co_below, is_usable
 from plumewatch.operators.patterns import Pattern, process_matches, stage_event
+from plumewatch.sizing import task_count
 
-MAX_INLINE_RULES = 1_000
+MAX_INLINE_RULES = 100
 
 
 def inactive_reason() -> Column:
@@ -23,32 +24,47 @@ def inactive_reason() -> Column:
 
 
 def meets_rule() -> Column:
-    """Whether a row's CO meets the rule that :func:`with_rules` set beside it."""
+    """Whether a row's CO meets the rule that stands beside it."""
     threshold = F.col("threshold")
     return F.when(F.col("comparison") == "<", co_below(threshold)).otherwise(co_above(threshold))
 
 
-def with_rules(
-    rows: DataFrame, rules: DataFrame, *columns: str, max_inline: int = MAX_INLINE_RULES
-) -> DataFrame:
-    """Repeat each row for every active rule, with its id, condition and the given ``columns``.
+class RuleSet:
+    """The active rules of a rule table.
 
-    Up to ``max_inline`` rules become a constant of the plan, so the rows are not shuffled. A
-    larger set stays distributed, and the rows visit it one block of rules at a time.
+    Up to ``max_inline`` rules become a constant of the plan, so that readings are not shuffled. A
+    larger set stays distributed, and the readings visit it one block of rules at a time.
     """
-    active = rules.where(inactive_reason().isNull()).select(
-        "rule_id", "comparison", "threshold", *columns
-    )
-    listed = [text for (text,) in active.select(F.to_json(F.struct("*"))).take(max_inline + 1)]
-    if len(listed) <= max_inline:
-        constant = F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(active.schema))
-        return rows.select("*", F.inline(constant))
 
-    blocks = math.ceil(active.count() / max_inline)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visitors = _in_one(rows, "_salt", salts).withColumn("_block", _in_all(blocks))
-    hosts = _in_one(active, "_block", blocks).withColumn("_salt", _in_all(salts))
-    return visitors.join(hosts, ["_block", "_salt"]).drop("_block", "_salt")
+    def __init__(self, rules: DataFrame, *columns: str, max_inline: int = MAX_INLINE_RULES) -> None:
+        active = rules.where(inactive_reason().isNull())
+        self._rules = active.select("rule_id", "comparison", "threshold", *columns)
+        self._max_inline = max_inline
+        as_json = F.to_json(F.struct("*")).alias("json")
+        found = self._rules.select("threshold", as_json).take(max_inline + 1)
+        self._inline = found if len(found) <= max_inline else None
+
+    def band(self) -> Column:
+        """A value that is equal only for readings that meet the same rules, to aggregate by."""
+        co = F.col("co")
+        if self._inline is None:
+            return co
+        thresholds = sorted({rule.threshold for rule in self._inline})
+        sides = (F.when(co > each, 2).when(co == each, 1).otherwise(0) for each in thresholds)
+        return sum(sides, F.lit(0))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every rule, with the rule's id, condition and chosen columns."""
+        if self._inline is not None:
+            listed = f"[{','.join(rule.json for rule in self._inline)}]"
+            constant = F.from_json(F.lit(listed), ArrayType(self._rules.schema))
+            return rows.select("*", F.inline(constant))
+
+        blocks = math.ceil(self._rules.count() / self._max_inline)
+        salts = task_count(rows.sparkSession)
+        visitors = _in_one(rows, "_salt", salts).withColumn("_block", _in_all(blocks))
+        hosts = _in_one(self._rules, "_block", blocks).withColumn("_salt", _in_all(salts))
+        return visitors.join(hosts, ["_block", "_salt"]).drop("_block", "_salt")
 
 
 def _in_one(rows: DataFrame, name: str, count: int) -> DataFrame:
@@ -64,7 +80,7 @@ def notifications(readings: DataFrame, rules: DataFrame) -> DataFrame:
     routed = rules.withColumn("channels", F.array_distinct(F.array_compact("channels"))).where(
         F.array_size("channels") > 0
     )
-    candidates = with_rules(readings.where(is_usable()), routed, "stage_name", "channels")
+    candidates = RuleSet(routed, "stage_name", "channels").beside(readings.where(is_usable()))
     pattern = Pattern(F.col("stage_name"), meets_rule())
     matches = pattern.match(candidates, keep=["reading_id", "rule_id", "channels"])
     return process_matches(matches, F.col("channels"), "channel").select(

@@ -9,14 +9,17 @@ The sample only decides where the cuts fall; results are exact wherever that is.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.plumewatch.minSliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+from plumewatch.operators.search import with_rank_in
+from plumewatch.sizing import estimated_bytes, min_slice_rows, task_count
+
+TYPICAL_ROW_BYTES = 32
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 # Bounds the sample, and the cuts and slice totals that are broadcast, at any table size.
@@ -68,116 +71,84 @@ def later(aggregate: Aggregate, value: Column) -> Running:
     return Running(aggregate, value, looks_back=False, with_own_row=False)
 
 
-def from_here(aggregate: Aggregate, value: Column) -> Running:
-    """A total over each row and those after it."""
-    return Running(aggregate, value, looks_back=False, with_own_row=True)
-
-
 def position() -> Running:
     """Each row's place in its series, from 1."""
     return so_far(F.sum, F.lit(1))
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a group is always left to a single task."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-@dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    ``cuts`` lists, for each long series, the ``order`` values at which a new slice begins. Rows
-    that tie in ``order`` stay in one slice, so the order should end in a unique column.
+    ``rows`` are counted and sampled, unless they are small. The cuts also serve any subset of
+    them, so pass the table as it is before costly steps. Rows that tie in ``order`` stay in one
+    slice, so the order should end in a unique column. With ``sorted_output``, slices are dealt to
+    tasks by range instead of by hash, which leaves results sorted by keys and order.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
-    slice_column: str = field(default_factory=lambda: f"slice_{uuid4().hex[:8]}")
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Find the cuts for ``rows``, which are counted and sampled for it.
-
-        The result also serves any subset of the rows, so pass the table before costly steps.
-        """
-        spark = rows.sparkSession
-        tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        row_count = rows.count()
-        slice_count = min(SLICES_PER_TASK * tasks, MAX_SLICES)
-        slice_rows = max(min_slice_rows(spark), row_count // slice_count)
-        if row_count < 2 * slice_rows:
-            return cls(keys, order)
-
-        spacing = min(SAMPLES_PER_SLICE, slice_rows)
-        cuts = (
-            rows.select(*keys, F.struct(*order).alias("cut"))
-            .sample(fraction=spacing / slice_rows, seed=0)
-            .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
-            .where(F.col("place") % spacing == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        )
-        # Sampling again could give other cuts, so they are fixed here.
-        fixed = cuts.toArrow()
-        if not len(fixed):
-            return cls(keys, order)
-        most_cuts = max(map(len, fixed["_cuts"]))
-        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sorted_output: bool = False,
+    ) -> None:
+        self.keys = list(keys)
+        self.order = list(order)
+        self.slice_column = f"slice_{uuid4().hex[:8]}"
+        self._sorted_output = sorted_output
+        self._cut_flag = f"{self.slice_column}_is_cut"
+        self._cuts = _find_cuts(rows, self.keys, self.order)
 
     @property
-    def _is_cut(self) -> str:
-        return f"{self.slice_column}_is_cut"
+    def has_cuts(self) -> bool:
+        """Whether any series is too long for one task."""
+        return self._cuts is not None
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``slice_column``, which numbers the slices of each series from 0.
 
         :meth:`running` does this itself. Doing it first lets several calls share one shuffle.
         """
-        if self.cuts is None:
+        if self._cuts is None:
             return rows.withColumn(self.slice_column, F.lit(0))
-        number = F.col(self.slice_column)
-        rows = _attach(rows, self.cuts, self.keys)
-        rows = rows.withColumns({self.slice_column: F.lit(0), self._is_cut: F.isnotnull("_cuts")})
-        # A binary search with one projection per step, which keeps it in generated code.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", number + (2**bit - 1)) <= F.struct(*self.order)
-            rows = rows.withColumn(self.slice_column, number + F.when(passed, 2**bit).otherwise(0))
-        return rows.drop("_cuts")
+        joined = _attach(rows, rows.sparkSession.createDataFrame(self._cuts), self.keys)
+        most_cuts = max(map(len, self._cuts["_cuts"]))
+        ranked = with_rank_in(joined, self.slice_column, "_cuts", F.struct(*self.order), most_cuts)
+        return ranked.withColumn(self._cut_flag, F.isnotnull("_cuts")).drop("_cuts")
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one column per total. A total over no rows, or only nulls, is null."""
-        if self.cuts is None:
-            return rows.withColumns(
-                {name: total.over(self.keys, self.order) for name, total in totals.items()}
-            )
+        if not self.has_cuts:
+            return self._within_groups(rows, self.keys, totals)
         if self.slice_column not in rows.columns:
-            return self.running(self.sliced(rows), **totals).drop(self.slice_column, self._is_cut)
+            return self.running(self.sliced(rows), **totals).drop(self.slice_column, self._cut_flag)
 
         slice_keys = [*self.keys, self.slice_column]
-        inside = rows.withColumns(
-            {name: total.over(slice_keys, self.order) for name, total in totals.items()}
-        )
-        return (
-            _attach(inside, self._carried(rows, totals), slice_keys)
-            .withColumns(
-                {
-                    name: total.combine(F.col(name), F.col("_carried")[name])
-                    for name, total in totals.items()
-                }
-            )
-            .drop("_carried")
-        )
+        whole = {
+            name: total.combine(F.col(name), F.col("_carried")[name])
+            for name, total in totals.items()
+        }
+        inside = self._within_groups(rows, slice_keys, totals)
+        carried = self._carried(rows, totals)
+        return _attach(inside, carried, slice_keys).withColumns(whole).drop("_carried")
+
+    def _within_groups(
+        self, rows: DataFrame, keys: list[str], totals: dict[str, Running]
+    ) -> DataFrame:
+        windows = {name: total.over(keys, self.order) for name, total in totals.items()}
+        if not self._sorted_output:
+            return rows.withColumns(windows)
+        ranged = rows.repartitionByRange(*keys).withColumns(windows)
+        return ranged.sortWithinPartitions(*keys, *self.order)
 
     def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """For each slice of a long series, the totals over the slices before or after it."""
+        # Filters on the keys reach the scan, so this extra pass spares the short series.
+        for key in self.keys:
+            values = self._cuts[key].unique().drop_null().to_pylist()
+            rows = rows.where(F.col(key).isin(values) | F.isnull(key))
         per_slice = (
-            rows.where(F.col(self._is_cut))
+            rows.where(F.col(self._cut_flag))
             .groupBy(*self.keys, self.slice_column)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
@@ -190,6 +161,32 @@ class Series:
         return per_slice.select(*self.keys, self.slice_column, F.struct(*carried).alias("_carried"))
 
 
+def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Table | None:
+    """The keys of the long series, each with the ``order`` values at which a new slice begins."""
+    spark = rows.sparkSession
+    # Without keys the one series is the whole table, which is cut however small it is.
+    slice_rows = min_slice_rows(spark) if keys else 1
+    if estimated_bytes(rows) < 2 * slice_rows * TYPICAL_ROW_BYTES:
+        return None
+    row_count = rows.count()
+    slice_rows = max(slice_rows, row_count // min(SLICES_PER_TASK * task_count(spark), MAX_SLICES))
+    if row_count < 2 * slice_rows:
+        return None
+
+    spacing = min(SAMPLES_PER_SLICE, slice_rows)
+    # The cuts are fetched because sampling again, after a lost task, could give other ones.
+    cuts = (
+        rows.select(*keys, F.struct(*order).alias("cut"))
+        .sample(fraction=spacing / slice_rows, seed=0)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
+        .where(F.col("place") % spacing == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .toArrow()
+    )
+    return cuts if len(cuts) else None
+
+
 def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table whose size ``MAX_SLICES`` bounds. Null keys match each other."""
     if not keys:

@@ -1,30 +1,57 @@
-"""Totals over a sliding time window, in time that does not grow with the window's content."""
+"""Totals over a sliding time window, at a bounded cost per row however dense a station is."""
 
 from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumewatch.functions.times import period_no
+from plumewatch.functions.times import DAY_MS, period_no
 from plumewatch.operators.series import Aggregate, Series, earlier, later
+from plumewatch.sizing import min_slice_rows
+from plumewatch.storage.scratch import materialize
+
+Closed = Literal["start", "end"]
+Totals = dict[str, tuple[Aggregate, Column]]
+
+DENSE_ROWS_PER_DAY = 1_000
 
 
 def with_trailing_totals(
-    readings: DataFrame,
-    width_ms: int,
-    closed: Literal["start", "end"],
-    **totals: tuple[Aggregate, Column],
+    readings: DataFrame, width_ms: int, closed: Closed, **totals: tuple[Aggregate, Column]
 ) -> DataFrame:
     """Add totals over the station's readings in the ``width_ms`` up to each reading's time.
 
     The window includes only the bound that ``closed`` names. Each total is a pair such as
     ``(F.min, F.col("co"))``.
 
-    Spark's sliding frames add up the whole window again for every row, which is quadratic for a
-    dense station. Here time is cut into blocks of one width. A window is then the head of the
-    reading's own block and the tail of the previous one, and both are running totals.
+    Spark's sliding frames add up the whole window again for every row. That is the cheapest way
+    for most stations but quadratic for a dense one, so those are found first and treated apart.
+    """
+    most_rows = min(DENSE_ROWS_PER_DAY, min_slice_rows(readings.sparkSession))
+    days = readings.groupBy("station", period_no(F.col("ts_ms"), max(width_ms, DAY_MS))).count()
+    dense = materialize(days.where(F.col("count") > most_rows).select("station").distinct())
+    if dense.isEmpty():
+        return _by_sliding(readings, width_ms, closed, totals)
+    quiet = _by_sliding(readings.join(dense, "station", "left_anti"), width_ms, closed, totals)
+    busy = _by_blocks(readings.join(dense, "station", "left_semi"), width_ms, closed, totals)
+    return quiet.unionByName(busy).select(*readings.columns, *totals)
+
+
+def _by_sliding(readings: DataFrame, width_ms: int, closed: Closed, totals: Totals) -> DataFrame:
+    bounds = (1 - width_ms, 0) if closed == "end" else (-width_ms, -1)
+    frame = Window.partitionBy("station").orderBy("ts_ms").rangeBetween(*bounds)
+    return readings.withColumns(
+        {name: aggregate(value).over(frame) for name, (aggregate, value) in totals.items()}
+    )
+
+
+def _by_blocks(readings: DataFrame, width_ms: int, closed: Closed, totals: Totals) -> DataFrame:
+    """Cut time into blocks of one width.
+
+    A window is then the head of the reading's own block and the tail of the previous one, and
+    both are running totals.
     """
     block, offset = period_no(F.col("ts_ms"), width_ms), F.pmod("ts_ms", F.lit(width_ms))
     # Each reading plays three roles. At equal offsets they sort by these numbers, which decides
@@ -39,7 +66,7 @@ def with_trailing_totals(
     for name, (aggregate, value) in totals.items():
         parts[f"{name}_head"] = earlier(aggregate, F.when(role == in_head, value))
         parts[f"{name}_tail"] = later(aggregate, F.when(role == in_tail, value))
-    series = Series.of(rows, ["station", "_block"], ["_offset", "_role", "reading_id"])
+    series = Series(rows, ["_block", "station"], ["_offset", "_role", "reading_id"])
     combined = (
         parts[f"{name}_head"].combine(F.col(f"{name}_head"), F.col(f"{name}_tail")).alias(name)
         for name in totals

@@ -30,8 +30,8 @@ def report_untimed(readings: DataFrame, out: str) -> OutputFolder:
     untimed = readings.where(F.isnull("ts_ms") | ~is_event_time(F.col("ts_ms")))
     output = OutputFolder(readings.sparkSession, out)
     with output.commit() as commit:
-        count = commit.replace(UNTIMED, untimed.withColumn("reason", reason)).count()
-    if count:
+        commit.replace(UNTIMED, untimed.withColumn("reason", reason))
+    if count := output.read(UNTIMED).count():
         logger.warning("%d readings have no believable time; see '%s' in %s", count, UNTIMED, out)
     return output
 
@@ -44,7 +44,7 @@ def _mark_late(rows: DataFrame, progress: Column) -> DataFrame:
 
 def with_sensor_watermark(readings: DataFrame) -> DataFrame:
     """Add ``event_time``, the ``watermark_ms`` of the reading's own sensor and ``is_late``."""
-    series = Series.of(readings, ["sensor_id"], ["reading_id"])
+    series = Series(readings, ["sensor_id"], ["reading_id"])
     tracked = series.running(with_event_time(readings), newest_ms=earlier(F.max, F.col("ts_ms")))
     return _mark_late(tracked, F.col("newest_ms")).drop("newest_ms")
 
@@ -59,7 +59,7 @@ def feed_progress(readings: DataFrame, start: DataFrame | None = None) -> DataFr
 
 def with_feed_progress(readings: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Add ``progress_ms``: the highest time that the reading's feed had delivered before it."""
-    series = Series.of(readings, FEED, ["reading_id"])
+    series = Series(readings, FEED, ["reading_id"])
     rows = readings if start is None else readings.unionByName(start, allowMissingColumns=True)
     tracked = series.running(rows, progress_ms=earlier(F.max, F.col("ts_ms")))
     return tracked.where(F.isnotnull("reading_id"))
@@ -81,7 +81,7 @@ def with_station_watermark(readings: DataFrame, start: DataFrame | None = None)
 
     final = feed_progress(readings, start).withColumnRenamed("ts_ms", "progress_ms")
     rows = with_feed_progress(readings, start).unionByName(final, allowMissingColumns=True)
-    series = Series.of(last_to_first(readings), ["station"], ["countdown"])
+    series = Series(last_to_first(readings), ["station"], ["countdown"])
     tracked = series.running(
         last_to_first(rows), slowest=so_far(F.min, F.struct("progress_ms", "sensor_id"))
     ).where(F.isnotnull("reading_id"))

@@ -102,7 +102,7 @@ def live_watermark_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The low-CO alerts that one shared watermark has released; the newest are still held."""
     out = scratch_folder(spark)
     readings = read_table(spark, tables, "readings").drop("sensor_id")
-    replay(readings, "reading_id", lambda stream: live_watermark.start([stream], out))
+    replay(readings, "reading_id", lambda stream: live_watermark.start(stream, out))
     return OutputFolder(spark, out).read(ALERTS)
 
 

@@ -135,7 +135,8 @@ FROM {sql.typed_feed_lines("DOUBLE")} t
 
 def scrub_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that deleting stray markers and white space changes, typed after that."""
-    scrubbed = parsing.recover_by_scrubbing(_feed_lines(spark, tables), fields.STRAY_MARKER_OR_SPACE)
+    lines = _feed_lines(spark, tables)
+    scrubbed = parsing.recover_by_scrubbing(lines, fields.STRAY_MARKER_OR_SPACE)
     return scrubbed.select("feed_id", "byte_offset", "clean_line", "co", "ts_ms")
 
 

@@ -102,11 +102,11 @@ def backfill_alert_days(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts per station and day before and after adding what came from 11 March 2024 on."""
     readings = read_table(spark, tables, "readings")
     in_first_load = F.col("received_at") < FIRST_LOAD_ENDS
-    output = OutputFolder(spark, scratch_folder(spark))
-    alert_days.backfill(readings.where(in_first_load), output)
-    before = output.read(ALERTS)
-    days_written = alert_days.backfill(readings.where(~in_first_load), output)
-    return alert_days.compare(before, output.read(ALERTS), days_written)
+    out = scratch_folder(spark)
+    alert_days.backfill(readings.where(in_first_load), out)
+    before = OutputFolder(spark, out).read(ALERTS)
+    days_written = alert_days.backfill(readings.where(~in_first_load), out)
+    return alert_days.compare(before, OutputFolder(spark, out).read(ALERTS), days_written)
 
 
 BACKFILL_ALERT_DAYS_SQL = f"""

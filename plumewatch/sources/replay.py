@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumewatch.sizing import estimated_bytes, task_count
 from plumewatch.storage.files import FileSystem, escape_glob
-from plumewatch.storage.scratch import scratch_folder
+from plumewatch.storage.scratch import scratch_folder, scratch_scope
 
 DELIVERIES_SETTING = "spark.plumewatch.replayDeliveries"
-DEFAULT_DELIVERIES = 2
+# Unless that is set, a delivery gives each task about this much to read.
+BYTES_PER_TASK = 256 * 2**20
+MIN_DELIVERIES = 2
+MAX_DELIVERIES = 1_000
 
 
 def deliveries(table: DataFrame, order: str) -> list[DataFrame]:
@@ -30,24 +35,28 @@ def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQ
     caught up.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark)
-    files = FileSystem(spark, folder)
     count, number = _delivery_no(table, order)
-    table.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/queue")
-    queue = [f"{folder}/queue/delivery={each}" for each in range(count)]
-    if not any(map(files.exists, queue)):
-        # An empty table is delivered too, so that the job creates its output.
-        table.write.parquet(queue[0])
+    with scratch_scope():
+        folder = scratch_folder(spark)
+        files = FileSystem(spark, folder)
+        table.withColumn("part", number).write.partitionBy("part").parquet(f"{folder}/queue")
+        queue = [f"{folder}/queue/part={each}" for each in range(count)]
+        if not any(map(files.exists, queue)):
+            # An empty table is delivered too, so that the job creates its output.
+            table.write.parquet(queue[0])
 
-    stream = spark.readStream.schema(table.schema).parquet(f"{escape_glob(folder)}/delivered-*")
-    for each, waiting in enumerate(filter(files.exists, queue)):
-        files.rename(waiting, f"{folder}/delivered-{each}")
-        start(stream).awaitTermination()
+        stream = spark.readStream.schema(table.schema).parquet(f"{escape_glob(folder)}/delivered-*")
+        for each, waiting in enumerate(filter(files.exists, queue)):
+            files.rename(waiting, f"{folder}/delivered-{each}")
+            start(stream).awaitTermination()
 
 
 def _delivery_no(table: DataFrame, order: str) -> tuple[int, Column]:
     """The number of deliveries, and the one to which a row belongs."""
-    count = int(table.sparkSession.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
+    spark = table.sparkSession
+    needed = math.ceil(estimated_bytes(table) / (BYTES_PER_TASK * task_count(spark)))
+    default = min(max(needed, MIN_DELIVERIES), MAX_DELIVERIES)
+    count = int(spark.conf.get(DELIVERIES_SETTING, str(default)))
     low, high = table.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
     share = (F.col(order).cast("double") - float(low)) / float(high - low + 1)
     return count, F.least(F.floor(share * count), F.lit(count - 1))

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plumewatch.storage.files import escape_glob
 
@@ -41,6 +47,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def listed_table(spark: SparkSession, name: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """Rows given as arguments, in the form of a stored table and with a size that Spark knows."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table as a stream that also follows files added later, in no promised order."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.

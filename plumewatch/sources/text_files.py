@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumewatch.operators.feeds import union_all
-from plumewatch.sources.tables import FOREVER, SCHEMAS
+from plumewatch.sources.tables import FOREVER, listed_table
 from plumewatch.storage.files import FileSystem, escape_glob, qualify
 from plumewatch.storage.scratch import materialize
 
@@ -114,7 +114,7 @@ def feed_list(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
         path = qualify(spark, feed.path)
         file_id = file_ids.setdefault(path, len(file_ids) + 1)
         rows.append((feed_id, feed.station, file_id, path, feed.layout))
-    return spark.createDataFrame(rows, SCHEMAS["feeds"])
+    return listed_table(spark, "feeds", rows)
 
 
 def as_feed_lines(located: DataFrame, feeds: DataFrame) -> DataFrame:

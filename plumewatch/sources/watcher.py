@@ -18,7 +18,7 @@ from plumewatch.operators.series import Series, position
 from plumewatch.sources.tables import FOREVER, SCHEMAS
 from plumewatch.storage.files import FileSystem, escape_glob, qualify
 from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.scratch import cached
+from plumewatch.storage.scratch import materialize, scratch_scope
 
 FILES = "files"
 VERSION = [*PATH, "modified_at", "length"]
@@ -53,11 +53,11 @@ class FolderWatcher:
         new = listing.select(*VERSION)
         if self._journal.has_table(FILES):
             new = new.join(self._journal.read(FILES), VERSION, "left_anti")
-        with cached(new.withColumn("poll", F.lit(self._journal.commit_count))) as new:
-            count, oldest = new.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-            if count:
-                # The scan tests this before it opens a file, so older files are not read again.
-                recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        count, oldest = new.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
+        if count:
+            # The scan tests this before it opens a file, so older files are not read again.
+            recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+            with scratch_scope():
                 self._record(new, recent)
         return count
 
@@ -87,7 +87,8 @@ class FolderWatcher:
         )
 
     def _record(self, new: DataFrame, contents: DataFrame) -> None:
-        series = Series.of(new, ["poll"], ["modified_at", *PATH])
+        new = materialize(new.withColumn("poll", F.lit(self._journal.commit_count)))
+        series = Series(new, ["poll"], ["modified_at", *PATH])
         numbered = series.running(new, place=position()).select(
             *VERSION, (F.col("poll") * IDS_PER_POLL + F.col("place")).alias("drop_id")
         )

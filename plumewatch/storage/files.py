@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -62,10 +63,14 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def create_temporary_folder(self, parent: str) -> str:
-        """Make a folder with a new random name, which goes away when the application ends."""
+    def create_temporary_folder(self, parent: str, cleanup: ExitStack | None = None) -> str:
+        """Make a folder with a new random name, removed by ``cleanup`` or else at exit."""
         folder = f"{parent.rstrip('/')}/plumewatch-{uuid4().hex}"
-        if not self._fs.mkdirs(self._path(folder)):
+        made_here = self._path(folder)
+        if not self._fs.mkdirs(made_here):
             raise OSError(f"could not create {folder}")
-        self._fs.deleteOnExit(self._path(folder))
+        if cleanup is None:
+            self._fs.deleteOnExit(made_here)
+        else:
+            cleanup.callback(self._fs.delete, made_here, True)
         return folder

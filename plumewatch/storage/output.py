@@ -14,15 +14,17 @@ folder takes one writer at a time and, like a streaming checkpoint, needs atomic
 
 from __future__ import annotations
 
-import copy
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from itertools import product
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,10 +32,11 @@ from plumewatch.storage.files import FileSystem, escape_glob
 
 INDEX_FILE = "_tables.json"
 EVERY_COMMIT = "commit-*"
+MAX_FILES_PER_TASK = 8
 
 
 class OutputFolder:
-    """The tables under ``path``, as they were when it was opened or last committed to."""
+    """The tables under ``path``. Open it again to see what another writer has replaced since."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -41,22 +44,24 @@ class OutputFolder:
         self._files = FileSystem(spark, self.path)
         found = (re.fullmatch(r"commit-(\d+)", name) for name in self._files.names_in(self.path))
         self.commit_count = max((int(match[1]) + 1 for match in found if match), default=0)
-        self._index: dict[str, Any] = {"loads": {}, "tables": {}}
+        self._loads: dict[str, int] = {}
+        self._tables: dict[str, dict[str, Any]] = {}
         if self.commit_count:
             newest = f"{self.path}/{_commit_name(self.commit_count - 1)}"
-            self._index = json.loads(self._files.read_text(f"{newest}/{INDEX_FILE}"))
+            index = json.loads(self._files.read_text(f"{newest}/{INDEX_FILE}"))
+            self._loads, self._tables = index["loads"], index["tables"]
 
     def has_load(self, load: str, batch_id: int = 0) -> bool:
         """Whether a named load was committed, or for a stream, that micro-batch of it."""
-        return self._index["loads"].get(load, -1) >= batch_id
+        return self._loads.get(load, -1) >= batch_id
 
     def has_table(self, name: str) -> bool:
         """Whether any commit has written the table."""
-        return name in self._index["tables"]
+        return name in self._tables
 
-    def partitions(self, name: str) -> set[str]:
-        """The names of a table's partitions; none if it has not been written."""
-        return set(self._index["tables"].get(name, {}).get("commits", ()))
+    def partitions(self, name: str) -> dict[str, str]:
+        """For each partition of a table, the commit that holds it."""
+        return dict(self._tables.get(name, {}).get("commits", {}))
 
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """Glob patterns for the folders that hold a table, or only some of its partitions."""
@@ -65,7 +70,7 @@ class OutputFolder:
         if "partition_by" not in table:
             return [f"{root}/{table['commit']}/{name}"]
         return [
-            f"{root}/{commit}/{name}/{table['partition_by']}_part={value}"
+            f"{root}/{commit}/{name}/{_folder_column(table['partition_by'])}={value}"
             for value, commit in sorted(table["commits"].items())
             if partitions is None or value in partitions
         ]
@@ -76,11 +81,7 @@ class OutputFolder:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table. A text table has the single column ``value``."""
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        if locations := self.locations(name, partitions):
-            return self.spark.read.load(locations, table["format"], schema)
-        return self._no_rows(schema)
+        return self._load(name, self.locations(name, partitions))
 
     def read_or_empty(
         self, name: str, schema: StructType | str, partitions: Collection[str] | None = None
@@ -90,24 +91,54 @@ class OutputFolder:
             return self.read(name, partitions)
         return self._no_rows(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
+    def read_since(self, name: str, commit_count: int) -> DataFrame:
+        """The rows that were written to a table after the first ``commit_count`` commits."""
+        names = map(_commit_name, range(commit_count, self.commit_count))
+        folders = (f"{self.path}/{commit}/{name}" for commit in names)
+        return self._load(name, [escape_glob(path) for path in filter(self._files.exists, folders)])
+
+    def superseded(self) -> list[str]:
+        """The folders that no current table uses, for a retention job to remove when it likes."""
+        unused = []
+        for commit, (name, table) in product(
+            map(_commit_name, range(self.commit_count)), self._tables.items()
+        ):
+            folder = f"{self.path}/{commit}/{name}"
+            if "partition_by" in table:
+                for value, entry in _partition_folders(self._files, folder).items():
+                    if table["commits"].get(value) != commit:
+                        unused.append(f"{folder}/{entry}")
+            elif table["commit"] not in (commit, EVERY_COMMIT) and self._files.exists(folder):
+                unused.append(folder)
+        return sorted(unused)
+
     @contextmanager
     def commit(self, load: str | None = None, batch_id: int = 0) -> Iterator[Commit]:
-        """Publish all that the block writes, or nothing if it raises."""
-        index = copy.deepcopy(self._index)
+        """Publish all that the block writes, or nothing if it or any write fails."""
         name = _commit_name(self.commit_count)
         pending = f"{self.path}/_pending/{uuid4().hex}"
-        yield Commit(self, name, pending, index["tables"])
-        if load is not None:
-            index["loads"][load] = batch_id
-        self._files.create_text(f"{pending}/{INDEX_FILE}", json.dumps(index))
+        with ExitStack() as cleanup, ThreadPoolExecutor() as threads:
+            commit = Commit(self, name, pending, threads, cleanup)
+            yield commit
+            tables = self._tables | commit.finish()
+        loads = self._loads if load is None else self._loads | {load: batch_id}
+        index = json.dumps({"loads": loads, "tables": tables})
+        self._files.create_text(f"{pending}/{INDEX_FILE}", index)
         self._files.rename(pending, f"{self.path}/{name}")
-        self._index = index
+        self._loads, self._tables = loads, tables
         self.commit_count += 1
 
     def _table(self, name: str) -> dict[str, Any]:
         if not self.has_table(name):
             raise FileNotFoundError(f"no table '{name}' has been written to {self.path}")
-        return self._index["tables"][name]
+        return self._tables[name]
+
+    def _load(self, name: str, locations: list[str]) -> DataFrame:
+        table = self._table(name)
+        schema = StructType.fromJson(table["schema"])
+        if not locations:
+            return self._no_rows(schema)
+        return self.spark.read.load(locations, table["format"], schema, recursiveFileLookup=True)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
@@ -116,23 +147,41 @@ class OutputFolder:
 
 
 class Commit:
-    """The writes of one run, load or micro-batch. Each table may be written once."""
+    """The writes of one run, load or micro-batch, which run side by side in the background.
+
+    ``before`` holds the tables as earlier commits left them. Each table may be written once.
+    """
 
     def __init__(
-        self, output: OutputFolder, name: str, folder: str, tables: dict[str, dict[str, Any]]
+        self,
+        before: OutputFolder,
+        name: str,
+        folder: str,
+        threads: ThreadPoolExecutor,
+        cleanup: ExitStack,
     ) -> None:
-        self.before = output
+        self.before = before
         self._name = name
         self._folder = folder
-        self._tables = tables
-
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make these rows the whole table. Returns them as written, for use in this commit."""
-        return self._write(name, rows, file_format, held_by=self._name)
-
-    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Add rows to a table that only grows. Returns them as written, like :meth:`replace`."""
-        return self._write(name, rows, file_format, held_by=EVERY_COMMIT)
+        self._threads = threads
+        self._cleanup = cleanup
+        self._writes: dict[str, Future[None]] = {}
+        self._tables: dict[str, dict[str, Any]] = {}
+        self._replaced: dict[str, Collection[str] | None] = {}
+
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for several writes. Blocks lost with an executor are recomputed."""
+        self._cleanup.callback(rows.persist().unpersist)
+        rows.select().write.format("noop").mode("append").save()
+        return rows
+
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Make these rows the whole table."""
+        self._start(name, rows.write, rows.schema, file_format, commit=self._name)
+
+    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Add rows to a table that only grows."""
+        self._start(name, rows.write, rows.schema, file_format, commit=EVERY_COMMIT)
 
     def replace_partitions(
         self,
@@ -140,62 +189,55 @@ class Commit:
         rows: DataFrame,
         partition_by: str,
         partitions: Collection[str] | None = None,
-        sort_by: Collection[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Replace the named partitions of a table, by default all, and leave the others alone.
 
-        ``partition_by`` is a date or integer column without nulls. A large partition is spread
-        over many tasks and files.
+        ``partition_by`` is a date or integer column without nulls.
         """
-        folder, part = f"{self._folder}/{name}", f"{partition_by}_part"
-        (
-            rows.withColumn(part, F.col(partition_by))
-            .hint("rebalance", part)
-            .sortWithinPartitions(part, *sort_by)
-            .write.partitionBy(part)
-            .parquet(folder)
-        )
-        entries = FileSystem(rows.sparkSession, folder).names_in(folder)
-        written = {entry.partition("=")[2] for entry in entries if entry.startswith(f"{part}=")}
-        kept = {}
-        if partitions is not None:
-            if unexpected := written.difference(partitions):
-                raise ValueError(f"rows of '{name}' fall outside the partitions: {unexpected}")
-            stored = self._tables.get(name, {}).get("commits", {})
-            kept = {value: commit for value, commit in stored.items() if value not in partitions}
-        self._tables[name] = {
-            "format": "parquet",
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-            "commits": kept | dict.fromkeys(written, self._name),
-        }
-
-    def upsert(
-        self,
-        name: str,
-        changes: DataFrame,
-        partition_by: str,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: Collection[str] | None = None,
+        column = _folder_column(partition_by)
+        placed = rows.withColumn(column, F.col(partition_by))
+        if partitions is None or len(partitions) > MAX_FILES_PER_TASK:
+            # Makes one file of a small partition, and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", column)
+        writer = placed.sortWithinPartitions(column, *sort_by).write.partitionBy(column)
+        self._start(name, writer, rows.schema, "parquet", partition_by=partition_by)
+        self._replaced[name] = partitions
+
+    def written(self, name: str) -> DataFrame:
+        """Wait for a write of this commit, and read its rows back."""
+        self._writes[name].result()
+        table = self._tables[name]
+        reader = self.before.spark.read.schema(StructType.fromJson(table["schema"]))
+        folder = escape_glob(f"{self._folder}/{name}")
+        return reader.load(folder, table["format"], recursiveFileLookup=True)
+
+    def finish(self) -> dict[str, dict[str, Any]]:
+        """Wait for all writes, and describe their tables for the index."""
+        for write in self._writes.values():
+            write.result()
+        for name, replaced in self._replaced.items():
+            self._tables[name]["commits"] = self._partitions_after(name, replaced)
+        return self._tables
+
+    def _start(
+        self, name: str, writer: DataFrameWriter, schema: StructType, file_format: str, **place: str
     ) -> None:
-        """Merge changes into the partitions that they touch.
+        # The thread inherits the caller's job group, so that stopping a stream cancels its writes.
+        save = inheritable_thread_target(self.before.spark)(writer.save)
+        self._writes[name] = self._threads.submit(save, f"{self._folder}/{name}", file_format)
+        self._tables[name] = {"format": file_format, "schema": schema.jsonValue(), **place}
 
-        ``combine`` gets the stored rows of those partitions together with the changes, and
-        returns their new content. Pass ``partitions`` if it is already known which they are.
-        """
-        if partitions is None:
-            partitions = partitions_of(changes, partition_by)
-        stored = self.before.read_or_empty(name, changes.schema, partitions)
-        self.replace_partitions(name, combine(changes.unionByName(stored)), partition_by, partitions)
-
-    def _write(self, name: str, rows: DataFrame, file_format: str, held_by: str) -> DataFrame:
-        if file_format == "text":
-            rows = rows.toDF("value")
+    def _partitions_after(self, name: str, replaced: Collection[str] | None) -> dict[str, str]:
         folder = f"{self._folder}/{name}"
-        rows.write.format(file_format).save(folder)
-        schema = rows.schema
-        self._tables[name] = {"format": file_format, "schema": schema.jsonValue(), "commit": held_by}
-        return rows.sparkSession.read.schema(schema).format(file_format).load(escape_glob(folder))
+        found = _partition_folders(FileSystem(self.before.spark, folder), folder)
+        written = dict.fromkeys(found, self._name)
+        if replaced is None:
+            return written
+        if unexpected := written.keys() - set(replaced):
+            raise ValueError(f"rows of '{name}' fall outside the partitions named: {unexpected}")
+        stored = self.before.partitions(name).items()
+        return {value: commit for value, commit in stored if value not in replaced} | written
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
@@ -206,3 +248,12 @@ def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:
 
 def _commit_name(number: int) -> str:
     return f"commit-{number:06d}"
+
+
+def _partition_folders(files: FileSystem, folder: str) -> dict[str, str]:
+    return {entry.partition("=")[2]: entry for entry in files.names_in(folder) if "=" in entry}
+
+
+def _folder_column(partition_by: str) -> str:
+    """Folders are named by a copy of the column, so that each file has all columns by itself."""
+    return f"{partition_by}_part"

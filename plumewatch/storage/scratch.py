@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,45 +14,42 @@ from plumewatch.storage.files import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="plumewatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach, kept until the application ends."""
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).create_temporary_folder(parent)
+    return FileSystem(spark, parent).create_temporary_folder(parent, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space that a block takes, once it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which outlives the loss of any executor."""
+    """Compute the rows once into a scratch table, which outlives the loss of any executor.
+
+    Spark also learns their true size this way, and broadcasts them only if they are small.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once. Quicker than a scratch table, but later scans read every column."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the writes of one block. Lost blocks are recomputed from their lineage."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

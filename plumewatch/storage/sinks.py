@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.messages import single_line
 from plumewatch.storage.output import Commit, OutputFolder
-from plumewatch.storage.scratch import cached
 
 ALERTS = "alerts"
 ALERT_TEXT = "alert_text"
@@ -18,18 +19,22 @@ def text_lines(rows: DataFrame, column: str = "alert") -> DataFrame:
     return rows.select(single_line(F.col(column)).alias("value"))
 
 
-def replace_alerts(commit: Commit, alerts: DataFrame) -> None:
-    """Replace both forms of a job's alerts. Each keeps the order of the rows."""
-    with cached(alerts):
-        commit.replace(ALERTS, alerts)
-        commit.replace(ALERT_TEXT, text_lines(alerts), "text")
+def replace_alerts(commit: Commit, alerts: DataFrame, keep_order: bool = False) -> None:
+    """Replace the table and the text of a job's alerts."""
+    _write_both(commit, commit.replace, alerts, keep_order)
+
+
+def append_alerts(commit: Commit, alerts: DataFrame, keep_order: bool = False) -> None:
+    """Add to the table and the text of a job's alerts."""
+    _write_both(commit, commit.append, alerts, keep_order)
 
 
-def append_alerts(commit: Commit, alerts: DataFrame) -> None:
-    """Add to both forms of a job's alerts. Each keeps the order of the rows."""
-    with cached(alerts):
-        commit.append(ALERTS, alerts)
-        commit.append(ALERT_TEXT, text_lines(alerts), "text")
+def _write_both(
+    commit: Commit, write: Callable[..., None], alerts: DataFrame, keep_order: bool
+) -> None:
+    """Copying the text from the written table is cheapest, but a scan mixes up the files."""
+    write(ALERTS, commit.share(alerts) if keep_order else alerts)
+    write(ALERT_TEXT, text_lines(alerts if keep_order else commit.written(ALERTS)), "text")
 
 
 def write_alerts(alerts: DataFrame, out: str) -> OutputFolder:
@@ -52,9 +57,3 @@ def reconcile_alerts(output: OutputFolder) -> DataFrame:
             F.count_if(~F.col("is_text")).alias("table_copies"),
         )
     )
-
-
-def print_lines(lines: DataFrame) -> None:
-    """Print a one-column table in full for a person to read, fetching a partition at a time."""
-    for (line,) in lines.toLocalIterator():
-        print(line, flush=True)

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.storage.output import Commit
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.output import Commit, partitions_of
+from plumewatch.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -25,15 +25,17 @@ class TotalsTable:
     partition_by: str
     totals: Mapping[str, Callable[[Column], Column]]
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Merge single contributions, or earlier totals, into one row per key."""
-        groups = rows.groupBy(*dict.fromkeys([*self.keys, self.partition_by]))
-        return groups.agg(*(total(F.col(name)).alias(name) for name, total in self.totals.items()))
-
     def add(
         self, rows: DataFrame, commit: Commit, partitions: Collection[str] | None = None
     ) -> None:
-        """Insert new keys and update stored ones. ``partitions`` saves looking for them."""
+        """Insert new keys and update stored ones. Naming the ``partitions`` saves finding them."""
         if partitions is None:
-            rows = checkpoint(self.combine(rows))
-        commit.upsert(self.name, rows, self.partition_by, self.combine, partitions)
+            rows = materialize(self._combine(rows))
+            partitions = partitions_of(rows, self.partition_by)
+        stored = commit.before.read_or_empty(self.name, rows.schema, partitions)
+        merged = self._combine(rows.unionByName(stored))
+        commit.replace_partitions(self.name, merged, self.partition_by, partitions)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*dict.fromkeys([*self.keys, self.partition_by]))
+        return groups.agg(*(total(F.col(name)).alias(name) for name, total in self.totals.items()))

@@ -40,10 +40,10 @@ def start(
 
 def _advance(batch: DataFrame, commit: Commit) -> None:
     alarms = commit.before.read_or_empty(ALARMS, ALARMS_SCHEMA)
-    changes = commit.append(CHANGES, _changes(batch, alarms))
+    commit.append(CHANGES, _changes(batch, alarms))
     commit.replace(
         ALARMS,
-        alarms.unionByName(changes.select(*alarms.columns))
+        alarms.unionByName(commit.written(CHANGES).select(*alarms.columns))
         .unionByName(batch.select("station", "ts_ms", F.lit(0).alias("change_no")))
         .groupBy("station")
         .agg(F.max("ts_ms").alias("ts_ms"), F.max("change_no").alias("change_no")),
@@ -52,7 +52,7 @@ def _advance(batch: DataFrame, commit: Commit) -> None:
 
 def _changes(batch: DataFrame, alarms: DataFrame) -> DataFrame:
     """The stored alarm leads its station's readings as a row without ``reading_id``."""
-    series = Series.of(batch, ["station"], ["reading_id"])
+    series = Series(batch, ["station"], ["reading_id"])
     stored = alarms.withColumn("is_raised", F.col("change_no") % 2 == 1)
     is_stored = F.isnull("reading_id")
 

@@ -17,12 +17,12 @@ from plumewatch.functions.conditions import co_above, has_station, is_usable
 from plumewatch.functions.times import LATEST_EVENT_MS, MINUTE_MS, period_start, utc_date
 from plumewatch.operators.feeds import observations_as_events
 from plumewatch.storage.output import Commit, partitions_of
-from plumewatch.storage.scratch import cached
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.storage.totals import TotalsTable
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import HIGH_CO
 
+ALERT_COLUMNS = ["reading_id", "station", "ts_ms", "co"]
 WAITING = "waiting"
 # A period is as long as the tolerance. Within it, earlier observations confirm the times up to
 # until_ms, and later ones those from from_ms on.
@@ -46,7 +46,7 @@ def start(
     time = F.col("ts_ms")
     period = period_start(time, tolerance_ms)
     alerts = readings.where(is_usable() & co_above(threshold)).select(
-        "reading_id", "station", "ts_ms", "co", period.alias("period_ms")
+        *ALERT_COLUMNS, period.alias("period_ms")
     )
     can_confirm = time.between(-tolerance_ms, LATEST_EVENT_MS + tolerance_ms)
     shift = F.col("shift")
@@ -69,18 +69,19 @@ def start(
 
 def _advance(events: DataFrame, commit: Commit) -> None:
     days = partitions_of(events, "period_date")
-
-    def with_stored(rows: DataFrame, table: str) -> DataFrame:
-        return rows.unionByName(commit.before.read_or_empty(table, rows.schema, days))
-
-    alerts = with_stored(events.where(F.isnotnull("reading_id")).drop(*COVERAGE.totals), WAITING)
     confirmations = events.where(F.isnull("reading_id")).drop("reading_id", "ts_ms", "co")
+    COVERAGE.add(confirmations, commit, days)
+
+    new = events.where(F.isnotnull("reading_id")).drop(*COVERAGE.totals)
+    alerts = new.unionByName(commit.before.read_or_empty(WAITING, new.schema, days))
     time = F.col("ts_ms")
     is_confirmed = ((time <= F.col("until_ms")) | (time >= F.col("from_ms"))).eqNullSafe(True)
-    with cached(COVERAGE.combine(with_stored(confirmations, COVERAGE.name))) as coverage:
-        judged = alerts.join(coverage.drop("period_date"), list(COVERAGE.keys), "left")
-        confirmed = judged.where(is_confirmed).select("reading_id", "station", "ts_ms", "co")
-        waiting = judged.where(~is_confirmed).drop(*COVERAGE.totals)
-        commit.replace_partitions(COVERAGE.name, coverage, "period_date", days)
-        commit.replace_partitions(WAITING, waiting, "period_date", days)
-        commit.append(ALERTS, confirmed)
+    coverage = commit.written(COVERAGE.name).drop("period_date")
+    judged = commit.share(
+        alerts.join(coverage, list(COVERAGE.keys), "left").select(
+            *new.columns, is_confirmed.alias("is_confirmed")
+        )
+    )
+    waiting = judged.where(~F.col("is_confirmed")).drop("is_confirmed")
+    commit.replace_partitions(WAITING, waiting, "period_date", days)
+    commit.append(ALERTS, judged.where("is_confirmed").select(*ALERT_COLUMNS))

@@ -17,7 +17,7 @@ from plumewatch.functions.times import HOUR_MS
 from plumewatch.operators.feeds import union_all
 from plumewatch.operators.series import Series, position
 from plumewatch.storage.output import Commit
-from plumewatch.storage.scratch import checkpoint, materialize
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import HIGH_CO
@@ -47,7 +47,7 @@ def _advance(cooldown_us: int, matches: DataFrame, commit: Commit) -> None:
     # At most one alert per cooldown is left here, so the window has no long groups.
     sent_before = F.lag("match_no").over(Window.partitionBy("station").orderBy("match_no"))
     previous_no = F.coalesce(sent_before, "last_sent_no", F.lit(0))
-    sent = commit.append(
+    commit.append(
         ALERTS,
         _due_matches(matches, cooldowns.select("station", "due_us"), cooldown_us)
         .join(cooldowns, "station", "left")
@@ -61,7 +61,7 @@ def _advance(cooldown_us: int, matches: DataFrame, commit: Commit) -> None:
             "match_no",
         ),
     )
-    restarted = sent.select(
+    restarted = commit.written(ALERTS).select(
         "station",
         F.col("match_no").alias("last_sent_no"),
         (F.unix_micros("received_at") + cooldown_us).alias("due_us"),
@@ -88,7 +88,7 @@ def _due_matches(matches: DataFrame, due: DataFrame, cooldown_us: int) -> DataFr
     that a busy station jumps to its next slice that holds a due match, which takes at most one
     pass per cooldown that the batch spans.
     """
-    series = Series.of(matches, ["station"], ["reading_id"])
+    series = Series(matches, ["station"], ["reading_id"])
     slices = (
         series.running(series.sliced(matches), place=position())
         .groupBy("station", F.col(series.slice_column).alias("slice_no"))
@@ -97,24 +97,24 @@ def _due_matches(matches: DataFrame, due: DataFrame, cooldown_us: int) -> DataFr
             F.max("received_us").alias("latest_us"),
         )
     )
-    if series.cuts is None:
+    if not series.has_cuts:
         return _walk(slices.join(due, "station", "left"), cooldown_us)
 
     slices = materialize(slices)
     ahead = slices.drop("matches").join(due, "station", "left")
     passes: list[DataFrame] = []
     while True:
-        visits = checkpoint(
+        visits = materialize(
             ahead.where(F.isnull("due_us") | (F.col("latest_us") >= F.col("due_us")))
             .groupBy("station", "due_us")
             .agg(F.min("slice_no").alias("slice_no"))
         )
         numbers = [number for (number,) in visits.select("slice_no").distinct().collect()]
-        visited = slices.where(F.col("slice_no").isin(numbers)).join(visits, ["station", "slice_no"])
-        sent = _walk(visited, cooldown_us)
+        visited = slices.where(F.col("slice_no").isin(numbers))
+        sent = _walk(visited.join(visits, ["station", "slice_no"]), cooldown_us)
         if not numbers:
             return union_all(sent, *passes)
-        passes.append(sent := checkpoint(sent))
+        passes.append(sent := materialize(sent))
         due = sent.groupBy("station").agg((F.max("received_us") + cooldown_us).alias("due_us"))
         ahead = slices.drop("matches").join(due, "station")
 

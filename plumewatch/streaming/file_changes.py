@@ -39,7 +39,7 @@ def _log(files: DataFrame, commit: Commit) -> None:
     logged = commit.before.read_or_empty(CHANGES, versions.schema).select(*versions.columns)
     history = versions.unionByName(logged.join(files, list(PATH), "left_semi"))
     readable = F.when(F.isnotnull("digest"), F.struct("drop_id", "text_bytes", "digest"))
-    compared = Series.of(history, PATH, ["drop_id"]).running(
+    compared = Series(history, PATH, ["drop_id"]).running(
         history, version_no=position(), previous=earlier(F.max, readable)
     )
 

@@ -20,7 +20,6 @@ from plumewatch.functions.messages import LOW_CO_ALERT, render
 from plumewatch.functions.times import MINUTE_MS
 from plumewatch.operators.feeds import union_all
 from plumewatch.storage.output import Commit
-from plumewatch.storage.scratch import cached
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
@@ -30,7 +29,7 @@ CLOCK_LEAD_MS = 10 * MINUTE_MS
 
 
 def start(
-    feeds: Sequence[DataFrame],
+    feeds: DataFrame | Sequence[DataFrame],
     out: str,
     threshold: float = LOW_CO,
     delay_ms: int = DELAY_MS,
@@ -43,6 +42,7 @@ def start(
     ``clock_lead_ms`` after its arrival is therefore left out. The query's progress reports count
     these as ``feed_<n>.ahead_of_clock``, and late alerts as ``numRowsDroppedByWatermark``.
     """
+    feeds = [feeds] if isinstance(feeds, DataFrame) else feeds
     merged = union_all(
         *(
             _watermarked(feed, f"feed_{number}", delay_ms, clock_lead_ms)
@@ -74,5 +74,4 @@ def _watermarked(feed: DataFrame, name: str, delay_ms: int, clock_lead_ms: int)
 
 def _append_in_order(batch: DataFrame, commit: Commit) -> None:
     # A sort samples its input first, which would run the stateful step twice.
-    with cached(batch):
-        commit.append(ALERTS, batch.orderBy("station", "ts_ms", "reading_id"))
+    commit.append(ALERTS, commit.share(batch).orderBy("station", "ts_ms", "reading_id"))

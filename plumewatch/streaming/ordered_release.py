@@ -5,28 +5,30 @@ station has its own, which moves with every reading, so one silent station holds
 batch boundaries change nothing. The stream must arrive in ``reading_id`` order from batch to batch.
 
 Tables: ``alerts`` grows as alerts are released; ``held`` has those that wait; ``feeds`` has each
-feed's progress; ``stations`` has each station's progress and its counts of alerts and late readings.
+feed's progress; ``counts`` has each station's numbers of released alerts and of late readings.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.conditions import co_below, is_usable
-from plumewatch.functions.times import LATEST_EVENT_MS
-from plumewatch.operators.series import Series, later
+from plumewatch.operators.series import Series, position
 from plumewatch.operators.watermarks import FEED, feed_progress, with_station_watermark
 from plumewatch.storage.output import Commit, OutputFolder
-from plumewatch.storage.scratch import checkpoint
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
 
-HELD = "held"
 FEEDS = "feeds"
-STATIONS = "stations"
+HELD = "held"
+HELD_SCHEMA = "reading_id bigint, station string, ts_ms bigint, co double"
+COUNTS = "counts"
+COUNTS_SCHEMA = "station string, released_count bigint, late_count bigint"
 END_OF_INPUT = "end-of-input"
 
 ALERT_COLUMNS = ["reading_id", "station", "ts_ms", "co"]
@@ -45,66 +47,58 @@ def start(
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Stream readings, waiting for each of the station and sensor pairs in ``feeds``."""
-    if OutputFolder(readings.sparkSession, out).has_load(END_OF_INPUT):
+    output = OutputFolder(readings.sparkSession, out)
+    if output.has_load(END_OF_INPUT):
         raise ValueError(f"the stream in {out} has been finished")
-    unheard = feeds.select(*FEED, F.lit(None).cast("bigint").alias("ts_ms"))
-
-    def step(batch: DataFrame, commit: Commit) -> None:
-        state = commit.before
-        progress = state.read(FEEDS) if state.has_table(FEEDS) else unheard
-        judged = checkpoint(
-            with_station_watermark(batch, progress)
-            .where(F.col("is_late") | co_below(threshold))
-            .select(*ALERT_COLUMNS, "is_late")
-        )
-        progress = commit.replace(FEEDS, feed_progress(batch, progress))
-        stations = commit.replace(STATIONS, _station_totals(progress, judged, state))
-
-        on_time = judged.where(~F.col("is_late")).drop("is_late")
-        waiting = on_time.unionByName(state.read_or_empty(HELD, on_time.schema))
-        _release(waiting, stations, commit)
-
+    if not output.has_table(FEEDS):
+        with output.commit() as commit:
+            commit.replace(FEEDS, feeds.select(*FEED, F.lit(None).cast("bigint").alias("ts_ms")))
     usable = readings.where(is_usable()).select("sensor_id", *ALERT_COLUMNS)
-    return start_commits(usable, out, step, poll_seconds)
+    return start_commits(usable, out, partial(_advance, threshold), poll_seconds)
 
 
 def finish(spark: SparkSession, out: str) -> OutputFolder:
     """Declare the end of the input after the query has stopped, and release all that is held."""
     output = OutputFolder(spark, out)
     if not output.has_load(END_OF_INPUT):
-        stations = output.read(STATIONS).withColumn("passed_ms", F.lit(LATEST_EVENT_MS + 1))
         with output.commit(END_OF_INPUT) as commit:
-            _release(output.read(HELD), stations, commit)
+            held = output.read_or_empty(HELD, HELD_SCHEMA)
+            _record(held.withColumn("fate", F.lit("released")), commit)
     return output
 
 
-def _station_totals(progress: DataFrame, judged: DataFrame, state: OutputFolder) -> DataFrame:
-    """The time that all feeds of a station have reached, or -1, and its counts so far."""
-    counts = judged.select(
-        "station",
-        (~F.col("is_late")).cast("bigint").alias("alert_count"),
-        F.col("is_late").cast("bigint").alias("late_count"),
+def _advance(threshold: float, batch: DataFrame, commit: Commit) -> None:
+    progress = commit.before.read(FEEDS)
+    commit.replace(FEEDS, feed_progress(batch, progress))
+    arrived = with_station_watermark(batch, progress).where(F.col("is_late") | co_below(threshold))
+    held = commit.before.read_or_empty(HELD, HELD_SCHEMA)
+    slowest = F.min(F.ifnull("ts_ms", F.lit(-1))).alias("passed_ms")
+    stations = commit.written(FEEDS).groupBy("station").agg(slowest)
+    fate = (
+        F.when(F.col("is_late"), "late")
+        .when(F.col("ts_ms") < F.col("passed_ms"), "released")
+        .otherwise("held")
     )
-    earlier_counts = state.read_or_empty(STATIONS, counts.schema).select(*counts.columns)
-    reached = progress.select("station", F.ifnull("ts_ms", F.lit(-1)).alias("passed_ms"))
-    return (
-        counts.unionByName(earlier_counts)
-        .unionByName(reached, allowMissingColumns=True)
-        .groupBy("station")
-        .agg(
-            F.min("passed_ms").alias("passed_ms"),
-            F.zeroifnull(F.sum("alert_count")).alias("alert_count"),
-            F.zeroifnull(F.sum("late_count")).alias("late_count"),
-        )
+    judged = (
+        arrived.unionByName(held, allowMissingColumns=True)
+        .join(stations, "station")
+        .select(*ALERT_COLUMNS, fate.alias("fate"))
     )
-
-
-def _release(waiting: DataFrame, stations: DataFrame, commit: Commit) -> None:
-    """Waiting alerts are their station's newest, so they are numbered back from its count."""
-    is_passed = F.col("ts_ms") < F.col("passed_ms")
-    series = Series.of(waiting, ["station"], ["ts_ms", "reading_id"])
-    waiting = waiting.join(stations, "station")
-    released = series.running(waiting, behind=later(F.sum, F.lit(1))).where(is_passed)
-    alert_no = F.col("alert_count") - F.zeroifnull("behind")
-    commit.append(ALERTS, released.select(*ALERT_COLUMNS, alert_no.alias("alert_no")))
-    commit.replace(HELD, waiting.where(~is_passed).select(*ALERT_COLUMNS))
+    _record(commit.share(judged), commit)
+
+
+def _record(judged: DataFrame, commit: Commit) -> None:
+    """Write down the ``fate`` of readings. Released ones continue their station's numbering."""
+    fate = F.col("fate")
+    counts = commit.before.read_or_empty(COUNTS, COUNTS_SCHEMA)
+    tallies = {f"{name}_count": (fate == name).cast("int") for name in ("released", "late")}
+    added = judged.withColumns(tallies).select("station", *tallies)
+    sums = (F.sum(name).alias(name) for name in tallies)
+    commit.replace(COUNTS, counts.unionByName(added).groupBy("station").agg(*sums))
+    commit.replace(HELD, judged.where(fate == "held").drop("fate"))
+
+    released = judged.where(fate == "released").join(counts, "station", "left")
+    series = Series(judged, ["station"], ["ts_ms", "reading_id"])
+    alert_no = (F.zeroifnull("released_count") + F.col("place")).alias("alert_no")
+    numbered = series.running(released, place=position())
+    commit.append(ALERTS, numbered.select(*ALERT_COLUMNS, alert_no))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumewatch.storage.output import Commit, OutputFolder
+from plumewatch.storage.scratch import scratch_scope
 
 STREAM_LOAD = "stream"
 
@@ -42,7 +43,7 @@ def start_commits(
             # Published just before a stop. Stateful operators upstream still have to see it.
             batch.write.format("noop").mode("append").save()
             return
-        with output.commit(STREAM_LOAD, batch_id) as commit:
+        with scratch_scope(), output.commit(STREAM_LOAD, batch_id) as commit:
             step(batch, commit)
 
     return _writer(stream, out, poll_seconds).foreachBatch(apply).start()

@@ -17,7 +17,7 @@ from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.times import HOUR_MS, utc_date
 from plumewatch.operators.spans import Spans
 from plumewatch.storage.output import Commit, OutputFolder, partitions_of
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
 
@@ -49,7 +49,7 @@ def _dated(sessions: DataFrame) -> DataFrame:
 
 
 def _merge(spans: Spans, alerts: DataFrame, commit: Commit) -> None:
-    pieces = checkpoint(_dated(spans.pieces(alerts, F.col("ts_ms"))))
+    pieces = materialize(_dated(spans.pieces(alerts, F.col("ts_ms"))))
     days = partitions_of(pieces, "start_date")
     if commit.before.has_table(SESSIONS):
         # A piece is shorter than the gap, so one that touches a session starts on these days.
@@ -62,4 +62,6 @@ def _merge(spans: Spans, alerts: DataFrame, commit: Commit) -> None:
             .where(F.col("day").isin([date.fromisoformat(day) for day in days]))
         )
         days |= partitions_of(touched, "start_date")
-    commit.upsert(SESSIONS, pieces, "start_date", lambda rows: _dated(spans.merge(rows)), days)
+    stored = commit.before.read_or_empty(SESSIONS, pieces.schema, days)
+    merged = _dated(spans.merge(pieces.unionByName(stored)))
+    commit.replace_partitions(SESSIONS, merged, "start_date", days)

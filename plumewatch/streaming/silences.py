@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumewatch.functions.times import HOUR_MS, period_no, utc_date
 from plumewatch.operators.spans import Spans
 from plumewatch.storage.output import Commit, OutputFolder, partitions_of
-from plumewatch.storage.scratch import checkpoint
+from plumewatch.storage.scratch import materialize
 from plumewatch.streaming.runner import start_commits
 
 ACTIVITY = "activity"
@@ -54,7 +54,7 @@ def _day(micros: str) -> Column:
 
 
 def _advance(spans: Spans, signs: DataFrame, commit: Commit) -> None:
-    pieces = checkpoint(spans.pieces(signs, F.col("received_us")))
+    pieces = materialize(spans.pieces(signs, F.col("received_us")))
     new_days = partitions_of(pieces.withColumn("day", _day("first_us")), "day")
     # A pause that had ended before the batch's first day cannot change any more.
     first_day = min(new_days, default=str(NOT_RESUMED))

@@ -23,15 +23,15 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 START_MS = midnight_ms(date(2024, 3, 9))
 SPAN_MS = 3 * DAY_MS
 BUSY = "Busy Tunnel"
-NAMES = [BUSY, "busy tunnel", "Quay, \"North\"", "100% N/S", "Ærø 🌫", " ", "Park", "Parks", "Yard"]
+NAMES = [BUSY, "busy tunnel", 'Quay, "North"', "100% N/S", "Ærø 🌫", " ", "Park", "Parks", "Yard"]
 EDGE_VALUES = [50.0, 55.0, 0.0, -0.0, 100.0, 120.0, 200.0, 300.0, 1000.0, 9999.0, -999.0, 5e-324]
 BAD_VALUES = [None, math.nan, math.inf, -math.inf]
 EDGE_TIMES = [None, -1, 0, 1, LATEST_EVENT_MS, LATEST_EVENT_MS + 1, LONG_MIN, LONG_MAX]
 ODD_NUMBERS = [
-    *("", " ", "n/a", "+7", "-0", "007", " 7", "7 ", "\t7", "7.0", "7.", ".5", "1e2", "1E-4", "--7"),
+    *("", " ", "n/a", "+7", "-0", "007", " 7", "7 ", "\t7", "7.0", "7.", ".5", "1e2", "1E-4"),
     *("NaN", "-NaN", "nan", "Infinity", "-Infinity", "inf", "1e999", "0x10", "1_0", "7d", "7.5F"),
-    *("NaNd", "４２", " 7", "4//s2", "////ss4", "/ /s4", '"7"', "7 ", "7\x0b", "-2e23"),
-    *("2147483647", "2147483648", "-2147483648", "3000000000", "-3000000000", "10000000"),
+    *("NaNd", "４２", "\u00a07", "4//s2", "////ss4", "/ /s4", '"7"', "7\u2028", "7\x0b", "-2e23"),
+    *("2147483647", "2147483648", "-2147483648", "3000000000", "-3000000000", "10000000", "--7"),
     *(str(LONG_MAX), str(LONG_MAX + 1), "282879384806159000", "0" * 30 + "5"),
 ]
 SHORT_LINES = ["", ",", ",,", "42", "42,", "42,,", "abc", "abc,", " ", "3000000000", "4//s2"]
@@ -144,7 +144,8 @@ def _dropped_files(rng: random.Random) -> list[Row]:
         fresh = [_line(rng, index, True, number % 3 == 0) for index in range(rng.randrange(14))]
         old = lines_by_path.get(path, [])
         other = rng.choice([fresh, *lines_by_path.values()])
-        lines = lines_by_path[path] = rng.choice([fresh, old + fresh, old, old[1:] * 2, other, [""]])
+        lines = rng.choice([fresh, old + fresh, old, old[1:] * 2, other, [""]])
+        lines_by_path[path] = lines
         ending = rng.choice(["\n", "\n", "\n", "\r\n", "\r"])
         text = rng.choice([ending.join(lines), "".join(line + ending for line in lines)])
         modified = instant(START_MS + rng.randrange(SPAN_MS // 1000) * 1000)
@@ -161,8 +162,9 @@ def _readings(rng: random.Random, count: int = 2400) -> list[Row]:
         ts_ms = _time(rng, now - rng.choice([0] * 8 + [HOUR_MS, 7 * HOUR_MS, 2 * DAY_MS]))
         if ts_ms == LATEST_EVENT_MS and number < 0.9 * count:
             ts_ms = 0
+        usual, severe = rng.randrange(440) / 4, 200.0 + rng.randrange(9)
         co = rng.choices(
-            [rng.randrange(440) / 4, 200.0 + rng.randrange(9), *map(rng.choice, (EDGE_VALUES, BAD_VALUES))],
+            [usual, severe, rng.choice(EDGE_VALUES), rng.choice(BAD_VALUES)],
             weights=[70, 40 if sensor_id >= 40 else 2, 20, 4],
         )[0]
         if sensor_id == 12 and rng.random() < 0.9:
@@ -197,7 +199,8 @@ def _stations(rng: random.Random) -> list[Row]:
     ]
     spots = range(-2400, 2401, 150)
     sites = [(f"Site {number}", "Sites", *rng.choices(spots, k=2)) for number in range(12)]
-    return [*rows, *sites, *((f"Site {number}", "Sites", 1490 + number // 2, 0) for number in range(12, 19))]
+    crowd = [(f"Site {number}", "Sites", 1493 + number // 2, 0) for number in range(12, 19)]
+    return rows + sites + crowd
 
 
 def _alert_rules() -> list[Row]:
@@ -217,8 +220,9 @@ def _alert_rules() -> list[Row]:
 
 def _limit_changes(rng: random.Random) -> list[Row]:
     limits = [None, math.nan, math.inf, -math.inf, 0.0, 55.0, 80.0, 100.0]
+    starts = range(START_MS, START_MS + SPAN_MS, 6 * HOUR_MS)
     rows = [
-        (number, _station(rng), _time(rng, START_MS + rng.randrange(12) * 6 * HOUR_MS), rng.choice(limits))
+        (number, _station(rng), _time(rng, rng.choice(starts)), rng.choice(limits))
         for number in range(90)
     ]
     return rows + rows[:10]

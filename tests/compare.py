@@ -60,3 +60,15 @@ def _is_close(got: Any, wanted: Any) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple[Any, ...]]:
+    """The named columns, by default all, as sorted tuples with nulls first."""
+    chosen = result.select(*(columns or result.columns))
+    rows = [tuple(row) for row in chosen.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(result: DataFrame, column: str) -> list[Any]:
+    """One column as a sorted list."""
+    return [value for (value,) in rows_of(result, column)]
