@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import is_usable
@@ -135,12 +135,7 @@ def incidents(
         .withColumns(_cells(side))
     )
     cell = ["lone_station", "hour", "cell_x", "cell_y"]
-    nodes = materialize(
-        hours.groupBy(*cell).agg(
-            F.min("first_reading_id").alias("node"),
-            F.collect_set(F.struct("x", "y")).alias("spots"),
-        )
-    )
+    nodes = materialize(_cell_nodes(hours, cell))
 
     def is_near(spot: Column, other: Column) -> Column:
         return _within(spot["x"] - other["x"], spot["y"] - other["y"], radius_m)
@@ -165,3 +160,24 @@ def incidents(
         )
         .drop("component")
     )
+
+
+def _cell_nodes(hours: DataFrame, cell: list[str]) -> DataFrame:
+    """Give each cell's hour a ``node`` id and the ``spots`` on the outline of its stations.
+
+    The spot nearest to anything outside the cell ends its row or its column, so the others can
+    go. That leaves at most four spots per metre of the cell's side.
+    """
+
+    def is_end(axis: str, line: str) -> Column:
+        along = Window.partitionBy(*cell, line)
+        return F.col(axis).isin(F.min(axis).over(along), F.max(axis).over(along))
+
+    return (
+        hours.groupBy(*cell, "x", "y")
+        .agg(F.min("first_reading_id").alias("node"))
+        .repartition(*cell)
+        .withColumn("spot", F.when(is_end("x", "y") | is_end("y", "x"), F.struct("x", "y")))
+        .groupBy(*cell)
+        .agg(F.min("node").alias("node"), F.collect_list("spot").alias("spots"))
+    )

@@ -20,6 +20,7 @@ from plumewatch.operators.parsing import CO_FIRST, is_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, text_alerts
 from plumewatch.operators.series import Series, earlier, position
 from plumewatch.storage.output import OutputFolder
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import replace_alerts
 from plumewatch.thresholds import LOW_CO
 
@@ -34,7 +35,7 @@ def run(feeds: DataFrame, lines: DataFrame, out: str, threshold: float = LOW_CO)
     output = OutputFolder(feeds.sparkSession, out)
     with output.commit() as commit:
         commit.replace(MISSING_FILES, missing_files(feeds, lines))
-        tracked = commit.share(track_lines(feeds, lines))
+        tracked = materialize(track_lines(feeds, lines))
         commit.replace(REJECTS, rejected_lines(feeds, tracked))
         commit.replace(FEED_COUNTS, line_counts(feeds, tracked, threshold))
         replace_alerts(commit, ordered_alerts(feeds, tracked, threshold), keep_order=True)

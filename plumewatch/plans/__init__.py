@@ -1,6 +1,6 @@
 """Named queries: each runs a job or report over a folder of the network's tables.
 
-A query is a function of ``(spark, tables)`` that returns a DataFrame. Those that write do so in
+A query takes a session and that folder, ``sf_dir``, and returns a DataFrame. Those that write use
 scratch space, and return what they read back. Beside most queries stands a constant with the same
 name and ``_SQL``, which states the result plainly in DuckDB's SQL for the tests to compare with.
 """

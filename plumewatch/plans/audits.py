@@ -9,9 +9,9 @@ from plumewatch.plans import sql
 from plumewatch.sources.tables import read_table, read_tables
 
 
-def require_fields(spark: SparkSession, tables: str) -> DataFrame:
+def require_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file, the short lines that would stop a strict job."""
-    return feeds.short_lines(read_table(spark, tables, "feed_lines"))
+    return feeds.short_lines(read_table(spark, sf_dir, "feed_lines"))
 
 
 REQUIRE_FIELDS_SQL = f"""
@@ -27,9 +27,9 @@ GROUP BY file_id
 """
 
 
-def feed_manifest_audit(spark: SparkSession, tables: str) -> DataFrame:
+def feed_manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each file's standing in the feed list: missing, unlisted, repeated, shared and so on."""
-    return feeds.manifest_status(*read_tables(spark, tables, "feeds", "feed_lines"))
+    return feeds.manifest_status(*read_tables(spark, sf_dir, "feeds", "feed_lines"))
 
 
 FEED_MANIFEST_AUDIT_SQL = """
@@ -46,9 +46,9 @@ GROUP BY file_id
 """
 
 
-def detect_file_layout(spark: SparkSession, tables: str) -> DataFrame:
+def detect_file_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The field order that each feed's lines suggest, and whether the feed says otherwise."""
-    return feeds.detected_layouts(*read_tables(spark, tables, "feeds", "feed_lines"))
+    return feeds.detected_layouts(*read_tables(spark, sf_dir, "feeds", "feed_lines"))
 
 
 DETECT_FILE_LAYOUT_SQL = f"""
@@ -62,9 +62,9 @@ GROUP BY feed_id, layout
 """
 
 
-def bad_line_policy_audit(spark: SparkSession, tables: str) -> DataFrame:
+def bad_line_policy_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per time-first feed, the alerts under each way of treating bad lines."""
-    return feeds.policy_effects(*read_tables(spark, tables, "feeds", "feed_lines"))
+    return feeds.policy_effects(*read_tables(spark, sf_dir, "feeds", "feed_lines"))
 
 
 BAD_LINE_POLICY_AUDIT_SQL = f"""
@@ -79,9 +79,9 @@ WHERE layout = 'time_first' GROUP BY feed_id
 """
 
 
-def frequent_reject_shapes(spark: SparkSession, tables: str) -> DataFrame:
+def frequent_reject_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shapes that make up at least one percent of all bad lines."""
-    return feeds.frequent_bad_shapes(read_table(spark, tables, "feed_lines"))
+    return feeds.frequent_bad_shapes(read_table(spark, sf_dir, "feed_lines"))
 
 
 FREQUENT_REJECT_SHAPES_SQL = f"""
@@ -92,9 +92,9 @@ GROUP BY line_shape QUALIFY 100 * line_estimate >= sum(count(*)) OVER ()
 """
 
 
-def duplicate_files(spark: SparkSession, tables: str) -> DataFrame:
+def duplicate_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that were delivered with the same lines under several paths."""
-    return copies.copied_files(read_table(spark, tables, "dropped_files"))
+    return copies.copied_files(read_table(spark, sf_dir, "dropped_files"))
 
 
 DUPLICATE_FILES_SQL = f"""
@@ -107,9 +107,9 @@ QUALIFY group_size > 1
 """
 
 
-def shared_source_groups(spark: SparkSession, tables: str) -> DataFrame:
+def shared_source_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of stations that shared files link, whose alerts are not independent."""
-    return copies.stations_sharing_files(read_table(spark, tables, "feeds"))
+    return copies.stations_sharing_files(read_table(spark, sf_dir, "feeds"))
 
 
 SHARED_SOURCE_GROUPS_SQL = """
@@ -125,6 +125,6 @@ FROM linked JOIN named ON named.station = other GROUP BY ALL
 """
 
 
-def station_name_repair(spark: SparkSession, tables: str) -> DataFrame:
+def station_name_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unregistered station names in the readings, each with the closest registered one."""
-    return station_names.suggest_repairs(*read_tables(spark, tables, "readings", "stations"))
+    return station_names.suggest_repairs(*read_tables(spark, sf_dir, "readings", "stations"))

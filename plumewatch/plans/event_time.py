@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming import live_watermark, ordered_release
 
 
-def assign_event_time(spark: SparkSession, tables: str) -> DataFrame:
+def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings with a believable time, and that time as a timestamp."""
-    timed = watermarks.with_event_time(read_table(spark, tables, "readings"))
+    timed = watermarks.with_event_time(read_table(spark, sf_dir, "readings"))
     return timed.select("reading_id", "ts_ms", "event_time")
 
 
@@ -28,9 +30,9 @@ SELECT reading_id, ts_ms, epoch_ms(ts_ms) AS event_time FROM readings WHERE {sql
 """
 
 
-def ascending_watermark(spark: SparkSession, tables: str) -> DataFrame:
+def ascending_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading's event time and own sensor's watermark. Those without a time are logged."""
-    readings = read_table(spark, tables, "readings")
+    readings = read_table(spark, sf_dir, "readings")
     watermarks.report_untimed(readings, scratch_folder(spark))
     return watermarks.with_sensor_watermark(readings).select(
         "reading_id", "sensor_id", "event_time", "watermark_ms", "is_late"
@@ -47,9 +49,9 @@ FROM (
 """
 
 
-def drop_late_events(spark: SparkSession, tables: str) -> DataFrame:
+def drop_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timed readings that are not older than an earlier one of their sensor."""
-    readings = read_table(spark, tables, "readings")
+    readings = read_table(spark, sf_dir, "readings")
     marked = watermarks.with_sensor_watermark(readings)
     return marked.where(~F.col("is_late")).select(*readings.columns)
 
@@ -60,9 +62,9 @@ QUALIFY ts_ms = max(ts_ms) OVER (PARTITION BY sensor_id ORDER BY reading_id)
 """
 
 
-def merged_watermark(spark: SparkSession, tables: str) -> DataFrame:
+def merged_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading's station watermark, which follows the slowest feed, and that feed."""
-    readings = read_table(spark, tables, "readings").where(is_usable())
+    readings = read_table(spark, sf_dir, "readings").where(is_usable())
     return watermarks.with_station_watermark(readings).select(
         "reading_id", "station", "watermark_ms", "slowest_sensor_id", "is_late"
     )
@@ -81,10 +83,10 @@ QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY progress NULLS FIRST
 """
 
 
-def match_event_time(spark: SparkSession, tables: str) -> DataFrame:
+def match_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Low-CO alerts from the stream, released in time order as each station's feeds pass them."""
     out = scratch_folder(spark)
-    readings = read_table(spark, tables, "readings").drop("received_at")
+    readings = read_table(spark, sf_dir, "readings").drop("received_at")
     feeds = ordered_release.expected_feeds(readings)
     replay(readings, "reading_id", lambda stream: ordered_release.start(stream, feeds, out))
     return ordered_release.finish(spark, out).read(ALERTS)
@@ -98,17 +100,18 @@ WHERE NOT is_late AND co < 55
 """
 
 
-def live_watermark_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def live_watermark_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The low-CO alerts that one shared watermark has released; the newest are still held."""
     out = scratch_folder(spark)
-    readings = read_table(spark, tables, "readings").drop("sensor_id")
-    replay(readings, "reading_id", lambda stream: live_watermark.start(stream, out))
+    readings = read_table(spark, sf_dir, "readings").drop("sensor_id")
+    cores = spark.sparkContext.defaultParallelism
+    replay(readings, "reading_id", partial(live_watermark.start, out=out, state_partitions=cores))
     return OutputFolder(spark, out).read(ALERTS)
 
 
-def lateness_sweep(spark: SparkSession, tables: str) -> DataFrame:
+def lateness_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings and alerts that each allowed delay would drop, for each scope of progress."""
-    return lateness.sweep(read_table(spark, tables, "readings"))
+    return lateness.sweep(read_table(spark, sf_dir, "readings"))
 
 
 LATENESS_SWEEP_SQL = f"""
@@ -127,9 +130,9 @@ FROM choices LEFT JOIN lags ON lag_ms[progress_scope] > delay_ms GROUP BY ALL
 """
 
 
-def alert_release_delay(spark: SparkSession, tables: str) -> DataFrame:
+def alert_release_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long ordering holds each low-CO alert while it waits for the slowest feed."""
-    return lateness.release_delays(read_table(spark, tables, "readings"))
+    return lateness.release_delays(read_table(spark, sf_dir, "readings"))
 
 
 ALERT_RELEASE_DELAY_SQL = f"""

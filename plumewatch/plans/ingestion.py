@@ -17,23 +17,23 @@ from plumewatch.sources.tables import read_table, read_tables
 _READING = ("feed_id", "byte_offset", "station", "co", "ts_ms")
 
 
-def _feed_lines(spark: SparkSession, tables: str, layout: str | None = None) -> DataFrame:
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+def _feed_lines(spark: SparkSession, sf_dir: str, layout: str | None = None) -> DataFrame:
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     return tag_feeds(lines, with_layout(feeds, layout))
 
 
-def scan_text_once(spark: SparkSession, tables: str) -> DataFrame:
+def scan_text_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbered lines of every dropped file. ``read_lines`` does this for a real folder."""
-    lines = explode_lines(read_table(spark, tables, "dropped_files"))
+    lines = explode_lines(read_table(spark, sf_dir, "dropped_files"))
     return lines.select("drop_id", "line_no", "raw_line")
 
 
 SCAN_TEXT_ONCE_SQL = f"SELECT drop_id, line_no, raw_line FROM {sql.lines_of('dropped_files')}"
 
 
-def arrival_order(spark: SparkSession, tables: str) -> DataFrame:
+def arrival_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line's position in its file."""
-    lines = number_lines(read_table(spark, tables, "feed_lines"))
+    lines = number_lines(read_table(spark, sf_dir, "feed_lines"))
     return lines.select("file_id", "byte_offset", "line_no", "raw_line")
 
 
@@ -44,18 +44,18 @@ FROM feed_lines
 """
 
 
-def tag_station(spark: SparkSession, tables: str) -> DataFrame:
+def tag_station(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of a feed with a known layout, stamped with the feed's station."""
-    return _feed_lines(spark, tables).select("feed_id", "byte_offset", "station", "raw_line")
+    return _feed_lines(spark, sf_dir).select("feed_id", "byte_offset", "station", "raw_line")
 
 
 TAG_STATION_SQL = f"SELECT feed_id, byte_offset, station, raw_line FROM {sql.FEED_LINES}"
 
 
-def split_fields(spark: SparkSession, tables: str) -> DataFrame:
+def split_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line's fields, numbered from 0, without the empty ones at its end."""
     content = F.nullif(fields.strip_trailing_delimiters(F.col("raw_line")), F.lit(""))
-    return read_table(spark, tables, "feed_lines").select(
+    return read_table(spark, sf_dir, "feed_lines").select(
         "file_id",
         "byte_offset",
         F.posexplode(fields.split_fields(content)).alias("field_no", "field_text"),
@@ -69,10 +69,10 @@ FROM (SELECT *, string_split(nullif(rtrim(raw_line, ','), ''), ',') AS fields FR
 """
 
 
-def cast_integers(spark: SparkSession, tables: str) -> DataFrame:
+def cast_integers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field read as a 32-bit and as a 64-bit integer; null where it is not one."""
     text = F.col("field_text")
-    return split_fields(spark, tables).withColumns(
+    return split_fields(spark, sf_dir).withColumns(
         {"as_int": fields.parse_integer(text, "int"), "as_bigint": fields.parse_integer(text)}
     )
 
@@ -83,18 +83,18 @@ FROM ({SPLIT_FIELDS_SQL})
 """
 
 
-def cast_doubles(spark: SparkSession, tables: str) -> DataFrame:
+def cast_doubles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field read as a floating-point number; null where it is not one."""
     as_double = fields.parse_decimal(F.col("field_text"))
-    return split_fields(spark, tables).withColumn("as_double", as_double)
+    return split_fields(spark, sf_dir).withColumn("as_double", as_double)
 
 
 CAST_DOUBLES_SQL = f"SELECT *, {sql.decimal('field_text')} AS as_double FROM ({SPLIT_FIELDS_SQL})"
 
 
-def parse_readings(spark: SparkSession, tables: str) -> DataFrame:
+def parse_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all feeds typed by their layouts, with the reason for any failure."""
-    return parse_lines(_feed_lines(spark, tables)).select(*_READING, "error_kind")
+    return parse_lines(_feed_lines(spark, sf_dir)).select(*_READING, "error_kind")
 
 
 PARSE_READINGS_SQL = f"""
@@ -106,7 +106,7 @@ FROM {sql.typed_feed_lines()} t
 """
 
 
-def parse_decimal_readings(spark: SparkSession, tables: str) -> DataFrame:
+def parse_decimal_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of all feeds with CO as a decimal, telling finite, NaN, infinite and bad apart."""
     finite = is_finite(F.col("co"))
     kind = (
@@ -115,7 +115,7 @@ def parse_decimal_readings(spark: SparkSession, tables: str) -> DataFrame:
         .when(F.isnan("co"), "nan")
         .otherwise("infinite")
     )
-    return parse_lines(_feed_lines(spark, tables), co_type="double").select(
+    return parse_lines(_feed_lines(spark, sf_dir), co_type="double").select(
         "feed_id",
         "byte_offset",
         kind.alias("value_kind"),
@@ -133,9 +133,9 @@ FROM {sql.typed_feed_lines("DOUBLE")} t
 """
 
 
-def scrub_lines(spark: SparkSession, tables: str) -> DataFrame:
+def scrub_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that deleting stray markers and white space changes, typed after that."""
-    lines = _feed_lines(spark, tables)
+    lines = _feed_lines(spark, sf_dir)
     scrubbed = parsing.recover_by_scrubbing(lines, fields.STRAY_MARKER_OR_SPACE)
     return scrubbed.select("feed_id", "byte_offset", "clean_line", "co", "ts_ms")
 
@@ -148,17 +148,17 @@ FROM {sql.typed_feed_lines(line=_CLEAN_LINE)} WHERE clean_line <> raw_line
 """
 
 
-def drop_malformed(spark: SparkSession, tables: str) -> DataFrame:
+def drop_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of all feeds when bad lines are skipped."""
-    return parsing.drop_malformed(parse_readings(spark, tables))
+    return parsing.drop_malformed(parse_readings(spark, sf_dir))
 
 
 DROP_MALFORMED_SQL = f"SELECT {', '.join(_READING)} FROM {sql.typed_feed_lines()} WHERE is_valid"
 
 
-def default_malformed(spark: SparkSession, tables: str) -> DataFrame:
+def default_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of all feeds when each bad line becomes the default record."""
-    return parsing.default_malformed(parse_readings(spark, tables)).select(*_READING)
+    return parsing.default_malformed(parse_readings(spark, sf_dir)).select(*_READING)
 
 
 DEFAULT_MALFORMED_SQL = f"""
@@ -168,10 +168,10 @@ FROM {sql.typed_feed_lines()}
 """
 
 
-def union_feeds(spark: SparkSession, tables: str) -> DataFrame:
+def union_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events of the CO-first and of the time-first feeds as one feed, duplicates included."""
     per_layout = (
-        parse_lines(_feed_lines(spark, tables, name), layout) for name, layout in LAYOUTS.items()
+        parse_lines(_feed_lines(spark, sf_dir, name), layout) for name, layout in LAYOUTS.items()
     )
     return parsing.drop_malformed(union_all(*per_layout)).select("station", "co", "ts_ms")
 
@@ -179,9 +179,9 @@ def union_feeds(spark: SparkSession, tables: str) -> DataFrame:
 UNION_FEEDS_SQL = f"SELECT station, co, ts_ms FROM {sql.typed_feed_lines()} WHERE is_valid"
 
 
-def connect_feeds(spark: SparkSession, tables: str) -> DataFrame:
+def connect_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete events of sensors and analysers in one schema, duplicates included."""
-    return connect_instruments(*read_tables(spark, tables, "readings", "observations"))
+    return connect_instruments(*read_tables(spark, sf_dir, "readings", "observations"))
 
 
 CONNECT_FEEDS_SQL = """

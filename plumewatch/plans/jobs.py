@@ -22,10 +22,10 @@ from plumewatch.storage.scratch import scratch_folder
 from plumewatch.storage.sinks import ALERTS
 
 
-def job_echo_readings(spark: SparkSession, tables: str) -> DataFrame:
+def job_echo_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of the CO-first feeds as a printed reading, a bad one as the default record."""
     out = scratch_folder(spark)
-    feeds, lines = read_table(spark, tables, "feeds"), stream_table(spark, tables, "feed_lines")
+    feeds, lines = read_table(spark, sf_dir, "feeds"), stream_table(spark, sf_dir, "feed_lines")
     echo_readings.start(feeds, lines, out).awaitTermination()
     return OutputFolder(spark, out).read(echo_readings.READINGS)
 
@@ -45,9 +45,9 @@ FROM {sql.typed_feed_lines("BIGINT", "replace(raw_line, '//s', '')")} WHERE layo
 WINDOW earlier AS (PARTITION BY feed_id ORDER BY byte_offset))"""
 
 
-def job_low_co_event_time(spark: SparkSession, tables: str) -> DataFrame:
+def job_low_co_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on CO below 55 from the CO-first feeds, without late lines, in order per station."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     return low_co_event_time.run(feeds, lines, scratch_folder(spark)).read(ALERTS)
 
 
@@ -59,9 +59,9 @@ FROM {_TRACKED_LINES} WHERE is_valid AND NOT is_late AND co < 55
 """
 
 
-def reject_report(spark: SparkSession, tables: str) -> DataFrame:
+def reject_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that the event-time job skips, with their feed and line number."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     output = low_co_event_time.report_rejects(feeds, lines, scratch_folder(spark))
     return output.read(low_co_event_time.REJECTS)
 
@@ -73,9 +73,9 @@ FROM {_TRACKED_LINES} WHERE NOT is_valid
 """
 
 
-def feed_line_counts(spark: SparkSession, tables: str) -> DataFrame:
+def feed_line_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per CO-first feed, the lines that the event-time job reads, rejects, drops and alerts on."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     feeds = with_layout(feeds, "co_first")
     return low_co_event_time.line_counts(feeds, low_co_event_time.track_lines(feeds, lines))
 
@@ -90,9 +90,9 @@ WHERE f.layout = 'co_first' GROUP BY feed_id, f.station
 """
 
 
-def job_high_co_per_feed(spark: SparkSession, tables: str) -> DataFrame:
+def job_high_co_per_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on CO above 50 from each CO-first feed, up to its first cut-off line."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     output = high_co_per_feed.run(feeds, lines, scratch_folder(spark))
     return output.read(ALERTS).drop("feed_bucket")
 
@@ -107,9 +107,9 @@ QUALIFY is_valid AND co > 50 AND station <> '' AND NOT bool_or(
 """
 
 
-def job_low_co_batch(spark: SparkSession, tables: str) -> DataFrame:
+def job_low_co_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on CO below 100 from those time-first files that have no short line."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     return low_co_batch.run(feeds, lines, scratch_folder(spark)).read(ALERTS)
 
 
@@ -121,11 +121,11 @@ FROM {sql.typed_feed_lines()} WHERE layout = 'time_first' AND co < 100
 """
 
 
-def job_low_co_directories(spark: SparkSession, tables: str) -> DataFrame:
+def job_low_co_directories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed alerts on CO below 120 from every file version in the stations' folders."""
     out = scratch_folder(spark)
-    files = stream_table(spark, tables, "dropped_files")
-    folders = read_table(spark, tables, "watched_folders")
+    files = stream_table(spark, sf_dir, "dropped_files")
+    folders = read_table(spark, sf_dir, "watched_folders")
     low_co_directories.start(files, folders, out).awaitTermination()
     return OutputFolder(spark, out).read(ALERTS)
 
@@ -139,10 +139,10 @@ QUALIFY alert_id < 120 AND NOT bool_or({sql.IS_SHORT}) OVER (PARTITION BY drop_i
 """
 
 
-def job_low_co_unkeyed(spark: SparkSession, tables: str) -> DataFrame:
+def job_low_co_unkeyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on decimal CO below 200 from the first version of every file."""
     out = scratch_folder(spark)
-    files = read_table(spark, tables, "dropped_files")
+    files = read_table(spark, sf_dir, "dropped_files")
     replay(files, "drop_id", lambda stream: low_co_unkeyed.start(stream, out))
     return OutputFolder(spark, out).read(ALERTS)
 
@@ -158,9 +158,9 @@ WHERE co < 200
 """
 
 
-def job_configured_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def job_configured_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts of all rules on all feeds, summed up per station and rule."""
-    feeds, lines, rules = read_tables(spark, tables, "feeds", "feed_lines", "alert_rules")
+    feeds, lines, rules = read_tables(spark, sf_dir, "feeds", "feed_lines", "alert_rules")
     output = configured_alerts.run(feeds, lines, rules, scratch_folder(spark))
     return configured_alerts.summarize(output)
 

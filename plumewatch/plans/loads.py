@@ -24,9 +24,9 @@ from plumewatch.storage.sinks import ALERTS
 FIRST_LOAD_ENDS = datetime(2024, 3, 11, tzinfo=UTC)
 
 
-def key_by_station(spark: SparkSession, tables: str) -> DataFrame:
+def key_by_station(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading's place in its station's stored history."""
-    output = station_history.store(read_table(spark, tables, "readings"), scratch_folder(spark))
+    output = station_history.store(read_table(spark, sf_dir, "readings"), scratch_folder(spark))
     return output.read(station_history.HISTORY).select("reading_id", "station", "ts_ms", "seq_no")
 
 
@@ -36,9 +36,9 @@ FROM (SELECT reading_id, coalesce(station, '') AS station, ts_ms FROM readings)
 """
 
 
-def ingest_feeds_to_table(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_feeds_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all feeds into a table divided by day, and sum it up per station and day."""
-    feeds, lines = read_tables(spark, tables, "feeds", "feed_lines")
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
     return feed_table.daily_totals(feed_table.ingest(feeds, lines, scratch_folder(spark)))
 
 
@@ -49,10 +49,10 @@ FROM {sql.typed_feed_lines()} WHERE is_valid AND {sql.TIMED} GROUP BY ALL
 """
 
 
-def merge_rewritten_files(spark: SparkSession, tables: str) -> DataFrame:
+def merge_rewritten_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of each path's newest version, after merging the files in several loads."""
     out = scratch_folder(spark)
-    for load in deliveries(read_table(spark, tables, "dropped_files"), "drop_id"):
+    for load in deliveries(read_table(spark, sf_dir, "dropped_files"), "drop_id"):
         rewritten_files.merge_load(load, out)
     return rewritten_files.read_readings(OutputFolder(spark, out))
 
@@ -63,9 +63,9 @@ FROM {sql.typed(sql.lines_of(sql.LATEST_READABLE), co_field=1)} WHERE is_valid
 """
 
 
-def alert_retractions(spark: SparkSession, tables: str) -> DataFrame:
+def alert_retractions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that each rewrite of a file adds and withdraws."""
-    return rewritten_files.alert_changes(read_table(spark, tables, "dropped_files"))
+    return rewritten_files.alert_changes(read_table(spark, sf_dir, "dropped_files"))
 
 
 ALERT_RETRACTIONS_SQL = f"""
@@ -84,9 +84,9 @@ GROUP BY ALL HAVING delta <> 0
 """
 
 
-def upsert_corrected_readings(spark: SparkSession, tables: str) -> DataFrame:
+def upsert_corrected_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current reading per sensor and time, after upserting each day's deliveries."""
-    readings = read_table(spark, tables, "readings")
+    readings = read_table(spark, sf_dir, "readings")
     output = current_readings.upsert_daily(readings, scratch_folder(spark))
     return current_readings.read_current(output)
 
@@ -98,9 +98,9 @@ FROM {sql.USABLE} GROUP BY sensor_id, ts_ms
 """
 
 
-def backfill_alert_days(spark: SparkSession, tables: str) -> DataFrame:
+def backfill_alert_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts per station and day before and after adding what came from 11 March 2024 on."""
-    readings = read_table(spark, tables, "readings")
+    readings = read_table(spark, sf_dir, "readings")
     in_first_load = F.col("received_at") < FIRST_LOAD_ENDS
     out = scratch_folder(spark)
     alert_days.backfill(readings.where(in_first_load), out)

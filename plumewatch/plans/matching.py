@@ -23,37 +23,37 @@ _ANALYSER_EVENTS = """(SELECT station_id AS station, carbon_monoxide AS co, time
     FROM observations)"""
 
 
-def _analyser_events(spark: SparkSession, tables: str) -> DataFrame:
-    return observations_as_events(read_table(spark, tables, "observations"))
+def _analyser_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return observations_as_events(read_table(spark, sf_dir, "observations"))
 
 
-def filter_below(spark: SparkSession, tables: str) -> DataFrame:
+def filter_below(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings with CO below 55."""
-    return read_table(spark, tables, "readings").where(co_below(LOW_CO))
+    return read_table(spark, sf_dir, "readings").where(co_below(LOW_CO))
 
 
 FILTER_BELOW_SQL = "SELECT * FROM readings WHERE co < 55 AND NOT isnan(co)"
 
 
-def filter_above(spark: SparkSession, tables: str) -> DataFrame:
+def filter_above(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings with CO above 50, which NaN is not."""
-    return read_table(spark, tables, "readings").where(co_above(HIGH_CO))
+    return read_table(spark, sf_dir, "readings").where(co_above(HIGH_CO))
 
 
 FILTER_ABOVE_SQL = "SELECT * FROM readings WHERE co > 50 AND NOT isnan(co)"
 
 
-def filter_valid_station(spark: SparkSession, tables: str) -> DataFrame:
+def filter_valid_station(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings with CO above 50 that name a station."""
-    return read_table(spark, tables, "readings").where(high_co(HIGH_CO).condition)
+    return read_table(spark, sf_dir, "readings").where(high_co(HIGH_CO).condition)
 
 
 FILTER_VALID_STATION_SQL = f"{FILTER_ABOVE_SQL} AND station <> ''"
 
 
-def pattern_single_stage(spark: SparkSession, tables: str) -> DataFrame:
+def pattern_single_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matches of CO below 55 as records with their stage's list of events."""
-    matches = low_co(LOW_CO).match(read_table(spark, tables, "readings"), keep=["reading_id"])
+    matches = low_co(LOW_CO).match(read_table(spark, sf_dir, "readings"), keep=["reading_id"])
     return matches.withColumn("first_co", stage_event()["co"])
 
 
@@ -63,9 +63,9 @@ FROM ({FILTER_BELOW_SQL})
 """
 
 
-def match_keyed(spark: SparkSession, tables: str) -> DataFrame:
+def match_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matches of CO below 100 among the analysers' events, each under its station."""
-    return low_co(LOW_CO_FILES).match(_analyser_events(spark, tables), keep=["station"])
+    return low_co(LOW_CO_FILES).match(_analyser_events(spark, sf_dir), keep=["station"])
 
 
 MATCH_KEYED_SQL = f"""
@@ -74,9 +74,9 @@ FROM {_ANALYSER_EVENTS} WHERE co < 100
 """
 
 
-def match_global(spark: SparkSession, tables: str) -> DataFrame:
+def match_global(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matches of CO below 200 among all readings, taken without their station."""
-    events = read_table(spark, tables, "readings").drop("station")
+    events = read_table(spark, sf_dir, "readings").drop("station")
     return low_co(LOW_CO_TREE).match(events, keep=["reading_id"])
 
 
@@ -86,9 +86,9 @@ FROM readings WHERE co < 200 AND NOT isnan(co)
 """
 
 
-def match_event_access(spark: SparkSession, tables: str) -> DataFrame:
+def match_event_access(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of the first event of each high-CO match."""
-    matches = high_co(HIGH_CO).match(read_table(spark, tables, "readings"), keep=["reading_id"])
+    matches = high_co(HIGH_CO).match(read_table(spark, sf_dir, "readings"), keep=["reading_id"])
     return matches.withColumn("event", stage_event(0)).select("reading_id", "stage_name", "event.*")
 
 
@@ -97,10 +97,10 @@ SELECT reading_id, 'start' AS stage_name, station, co, ts_ms FROM ({FILTER_VALID
 """
 
 
-def select_matches(spark: SparkSession, tables: str) -> DataFrame:
+def select_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly one alert for each keyed match; its text is null if the station is."""
     alert = render(POLLUTION_ALERT, co=stage_event()["co"])
-    return patterns.select_matches(match_keyed(spark, tables), alert=alert)
+    return patterns.select_matches(match_keyed(spark, sf_dir), alert=alert)
 
 
 SELECT_MATCHES_SQL = f"""
@@ -109,9 +109,9 @@ FROM {_ANALYSER_EVENTS} WHERE co < 100
 """
 
 
-def process_matches(spark: SparkSession, tables: str) -> DataFrame:
+def process_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One notification for each rule match and channel of that rule."""
-    return notifications(*read_tables(spark, tables, "readings", "alert_rules"))
+    return notifications(*read_tables(spark, sf_dir, "readings", "alert_rules"))
 
 
 PROCESS_MATCHES_SQL = f"""
@@ -121,9 +121,9 @@ FROM {sql.USABLE} JOIN (SELECT *, unnest(channels) AS channel FROM alert_rules)
 """
 
 
-def typed_alert(spark: SparkSession, tables: str) -> DataFrame:
+def typed_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A record, whose id is the CO value, for each analyser event with CO below 120."""
-    return typed_alerts(low_co(LOW_CO_FOLDERS).match(_analyser_events(spark, tables)))
+    return typed_alerts(low_co(LOW_CO_FOLDERS).match(_analyser_events(spark, sf_dir)))
 
 
 TYPED_ALERT_SQL = f"""
@@ -131,9 +131,9 @@ SELECT station, ts_ms, co::BIGINT AS alert_id FROM {_ANALYSER_EVENTS} WHERE co <
 """
 
 
-def format_alert(spark: SparkSession, tables: str) -> DataFrame:
+def format_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alert text, with six decimals, for each usable reading with CO below 55."""
-    readings = read_table(spark, tables, "readings").where(is_usable())
+    readings = read_table(spark, sf_dir, "readings").where(is_usable())
     return text_alerts(low_co(LOW_CO).match(readings, keep=["reading_id"]), LOW_CO_ALERT)
 
 
@@ -144,9 +144,9 @@ FROM {sql.USABLE} WHERE co < 55
 """
 
 
-def concat_alert(spark: SparkSession, tables: str) -> DataFrame:
+def concat_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alert text for each analyser event with CO above 50."""
-    return text_alerts(high_co(HIGH_CO).match(_analyser_events(spark, tables)), HIGH_CO_ALERT)
+    return text_alerts(high_co(HIGH_CO).match(_analyser_events(spark, sf_dir)), HIGH_CO_ALERT)
 
 
 CONCAT_ALERT_SQL = f"""
@@ -155,9 +155,9 @@ FROM {_ANALYSER_EVENTS} WHERE co > 50 AND station <> ''
 """
 
 
-def render_record(spark: SparkSession, tables: str) -> DataFrame:
+def render_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every observation in its text form."""
-    return rendered_observations(read_table(spark, tables, "observations"))
+    return rendered_observations(read_table(spark, sf_dir, "observations"))
 
 
 RENDER_RECORD_SQL = """
@@ -171,9 +171,9 @@ FROM (
 """
 
 
-def sink_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def sink_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the analysers' alerts as text and as a table, and count each text in both."""
-    alerts = observation_alerts(read_table(spark, tables, "observations"))
+    alerts = observation_alerts(read_table(spark, sf_dir, "observations"))
     return reconcile_alerts(write_alerts(alerts, scratch_folder(spark)))
 
 
@@ -184,10 +184,10 @@ FROM ({SELECT_MATCHES_SQL}) WHERE station IS NOT NULL GROUP BY 1
 """
 
 
-def match_processing_time(spark: SparkSession, tables: str) -> DataFrame:
+def match_processing_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the readings and keep those with CO below 120 as they arrive, whatever their time."""
     out = scratch_folder(spark)
-    readings = stream_table(spark, tables, "readings")
+    readings = stream_table(spark, sf_dir, "readings")
     query = processing_time.start_matching(readings, low_co(LOW_CO_FOLDERS), out, ["reading_id"])
     query.awaitTermination()
     return spark.read.parquet(out)
@@ -198,12 +198,12 @@ SELECT reading_id, station, co, ts_ms FROM readings WHERE co < 120 AND NOT isnan
 """
 
 
-def match_many_streams(spark: SparkSession, tables: str) -> DataFrame:
+def match_many_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One high-CO pattern over the sensors' and the analysers' streams, run separately."""
     out = scratch_folder(spark)
     streams = {
-        "sensor": stream_table(spark, tables, "readings"),
-        "analyser": observations_as_events(stream_table(spark, tables, "observations")),
+        "sensor": stream_table(spark, sf_dir, "readings"),
+        "analyser": observations_as_events(stream_table(spark, sf_dir, "observations")),
     }
     for query in processing_time.start_many(streams, high_co(HIGH_CO), out).values():
         query.awaitTermination()

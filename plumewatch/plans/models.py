@@ -13,9 +13,9 @@ from plumewatch.sources.tables import read_table, read_tables
 HOLD_OUT_FROM = date(2024, 3, 11)
 
 
-def clipped_station_baseline(spark: SparkSession, tables: str) -> DataFrame:
+def clipped_station_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's normal CO level and spread without outliers, and a limit from them."""
-    return baselines.clipped_baseline(read_table(spark, tables, "readings"))
+    return baselines.clipped_baseline(read_table(spark, sf_dir, "readings"))
 
 
 CLIPPED_STATION_BASELINE_SQL = f"""
@@ -34,9 +34,9 @@ FROM steps QUALIFY round_count = max(round_count) OVER (PARTITION BY station)
 """
 
 
-def unusual_for_hour_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def unusual_for_hour_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out readings that lie far from their station's usual CO at that hour."""
-    return baselines.unusual_readings(read_table(spark, tables, "readings"), HOLD_OUT_FROM)
+    return baselines.unusual_readings(read_table(spark, sf_dir, "readings"), HOLD_OUT_FROM)
 
 
 UNUSUAL_FOR_HOUR_ALERTS_SQL = f"""
@@ -53,9 +53,9 @@ WHERE NOT is_past AND abs(co - usual_co) > 5 * spread
 """
 
 
-def calibrate_sensors(spark: SparkSession, tables: str) -> DataFrame:
+def calibrate_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's gain and offset against its station's analyser."""
-    return calibration.calibrate(*read_tables(spark, tables, "readings", "observations"))
+    return calibration.calibrate(*read_tables(spark, sf_dir, "readings", "observations"))
 
 
 CALIBRATE_SENSORS_SQL = f"""
@@ -77,17 +77,17 @@ FROM lines JOIN pairs USING (sensor_id, station) GROUP BY ALL
 """
 
 
-def forecast_next_hour_co(spark: SparkSession, tables: str) -> DataFrame:
+def forecast_next_hour_co(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A forecast of each held-out station hour's mean CO from the hours before it."""
-    return forecast.next_hour(read_table(spark, tables, "readings"), HOLD_OUT_FROM)
+    return forecast.next_hour(read_table(spark, sf_dir, "readings"), HOLD_OUT_FROM)
 
 
-def classify_sensor_faults(spark: SparkSession, tables: str) -> DataFrame:
+def classify_sensor_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely the sensor was faulty on the day of each held-out inspection."""
-    readings, inspections = read_tables(spark, tables, "readings", "inspections")
+    readings, inspections = read_tables(spark, sf_dir, "readings", "inspections")
     return faults.score_inspections(readings, inspections, HOLD_OUT_FROM)
 
 
-def cluster_daily_profiles(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_daily_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stations in four groups by the shape of their daily CO cycle."""
-    return profiles.cluster_stations(read_table(spark, tables, "readings"))
+    return profiles.cluster_stations(read_table(spark, sf_dir, "readings"))

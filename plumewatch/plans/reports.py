@@ -18,9 +18,9 @@ from plumewatch.sources.tables import read_table, read_tables
 from plumewatch.storage.scratch import scratch_folder
 
 
-def rule_set_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+def rule_set_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matches of every rule per station and day, with the worst value."""
-    return rule_reports.daily_counts(*read_tables(spark, tables, "readings", "alert_rules"))
+    return rule_reports.daily_counts(*read_tables(spark, sf_dir, "readings", "alert_rules"))
 
 
 RULE_SET_DAILY_COUNTS_SQL = f"""
@@ -35,16 +35,16 @@ JOIN alert_rules ON {sql.RULE_MATCHES} GROUP BY ALL
 """
 
 
-def approx_alerting_stations(spark: SparkSession, tables: str) -> DataFrame:
+def approx_alerting_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of how many stations each rule fires for, per day and overall."""
-    readings, rules = read_tables(spark, tables, "readings", "alert_rules")
+    readings, rules = read_tables(spark, sf_dir, "readings", "alert_rules")
     output = rule_reports.store_daily_sketches(readings, rules, scratch_folder(spark))
     return rule_reports.alerting_stations(output)
 
 
-def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many alerts each threshold from 0 to 300 would have raised at each station."""
-    return threshold_choice.sweep(read_table(spark, tables, "readings"))
+    return threshold_choice.sweep(read_table(spark, sf_dir, "readings"))
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -55,14 +55,14 @@ FROM (SELECT *, unnest(range(0, 301, 5))::INT AS threshold FROM {sql.USABLE}) GR
 """
 
 
-def approx_co_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_co_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates of each station's 5th to 99th CO percentiles."""
-    return threshold_choice.percentiles(read_table(spark, tables, "readings"))
+    return threshold_choice.percentiles(read_table(spark, sf_dir, "readings"))
 
 
-def station_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def station_limit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings above the limit that was in force for their station at the time."""
-    return lookups.limit_alerts(*read_tables(spark, tables, "readings", "limit_changes"))
+    return lookups.limit_alerts(*read_tables(spark, sf_dir, "readings", "limit_changes"))
 
 
 STATION_LIMIT_ALERTS_SQL = f"""
@@ -74,9 +74,9 @@ QUALIFY co > applied_limit AND 1 = row_number() OVER (
 """
 
 
-def nearest_observation(spark: SparkSession, tables: str) -> DataFrame:
+def nearest_observation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each high-CO alert beside its analyser's nearest measurement within half an hour."""
-    return lookups.nearest_observations(*read_tables(spark, tables, "readings", "observations"))
+    return lookups.nearest_observations(*read_tables(spark, sf_dir, "readings", "observations"))
 
 
 NEAREST_OBSERVATION_SQL = f"""
@@ -90,9 +90,9 @@ QUALIFY 1 = row_number() OVER (
 """
 
 
-def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's runs of high-CO alerts, with start, peak and time of clearing."""
-    return runs.episodes(read_table(spark, tables, "readings"))
+    return runs.episodes(read_table(spark, sf_dir, "readings"))
 
 
 ALERT_EPISODES_SQL = f"""
@@ -106,9 +106,9 @@ WHERE co > 50 GROUP BY station, clearings
 """
 
 
-def stuck_sensor_runs(spark: SparkSession, tables: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of at least six equal values from one sensor."""
-    return runs.stuck_runs(read_table(spark, tables, "readings"))
+    return runs.stuck_runs(read_table(spark, sf_dir, "readings"))
 
 
 STUCK_SENSOR_RUNS_SQL = f"""
@@ -124,9 +124,9 @@ GROUP BY sensor_id, co, run HAVING count(*) >= 6
 """
 
 
-def rapid_rise_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def rapid_rise_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that are more than 50 above their station's lowest of the hour before."""
-    return exposure.rapid_rises(read_table(spark, tables, "readings"))
+    return exposure.rapid_rises(read_table(spark, sf_dir, "readings"))
 
 
 RAPID_RISE_ALERTS_SQL = f"""
@@ -139,9 +139,9 @@ WHERE co - low.co > 50
 """
 
 
-def rolling_eight_hour_mean(spark: SparkSession, tables: str) -> DataFrame:
+def rolling_eight_hour_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading with its station's trailing eight-hour mean and alert count."""
-    return exposure.rolling_mean(read_table(spark, tables, "readings"))
+    return exposure.rolling_mean(read_table(spark, sf_dir, "readings"))
 
 
 ROLLING_EIGHT_HOUR_MEAN_SQL = f"""
@@ -157,9 +157,9 @@ FROM (SELECT station, ts_ms, arg_max(co, reading_id) AS co FROM {sql.USABLE} GRO
 WINDOW w AS (PARTITION BY station ORDER BY ts_ms))"""
 
 
-def time_above_threshold(spark: SparkSession, tables: str) -> DataFrame:
+def time_above_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each station spent in high and in low CO on each day."""
-    return exposure.time_in_bands(read_table(spark, tables, "readings"))
+    return exposure.time_in_bands(read_table(spark, sf_dir, "readings"))
 
 
 TIME_ABOVE_THRESHOLD_SQL = f"""
@@ -177,9 +177,9 @@ FROM parts GROUP BY ALL
 """
 
 
-def resample_readings(spark: SparkSession, tables: str) -> DataFrame:
+def resample_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every station's CO on a half-hour grid, with gaps of up to two hours filled."""
-    return exposure.resample(read_table(spark, tables, "readings"))
+    return exposure.resample(read_table(spark, sf_dir, "readings"))
 
 
 RESAMPLE_READINGS_SQL = f"""
@@ -192,9 +192,9 @@ FROM (
 """
 
 
-def district_alert_rollup(spark: SparkSession, tables: str) -> DataFrame:
+def district_alert_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Low and high alerts by station, district and network, per day and in total."""
-    return rankings.area_rollup(*read_tables(spark, tables, "readings", "stations"))
+    return rankings.area_rollup(*read_tables(spark, sf_dir, "readings", "stations"))
 
 
 DISTRICT_ALERT_ROLLUP_SQL = f"""
@@ -210,9 +210,9 @@ GROUP BY ALL
 """
 
 
-def top_alerting_stations(spark: SparkSession, tables: str) -> DataFrame:
+def top_alerting_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's ten stations with the most hours of high-CO alerts."""
-    return rankings.top_stations(read_table(spark, tables, "readings"))
+    return rankings.top_stations(read_table(spark, sf_dir, "readings"))
 
 
 TOP_ALERTING_STATIONS_SQL = f"""
@@ -227,9 +227,9 @@ QUALIFY rank_no <= 10
 """
 
 
-def alert_review_sample(spark: SparkSession, tables: str) -> DataFrame:
+def alert_review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random draw of 20 high-CO alerts from each station."""
-    return rankings.review_sample(read_table(spark, tables, "readings"))
+    return rankings.review_sample(read_table(spark, sf_dir, "readings"))
 
 
 _NEARBY = """(
@@ -237,9 +237,9 @@ SELECT a.station, b.station AS other FROM stations a JOIN stations b ON a.statio
     AND (a.x_m::DOUBLE - b.x_m) ** 2 + (a.y_m::DOUBLE - b.y_m) ** 2 <= 1500 ** 2)"""
 
 
-def neighbour_confirmed_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def neighbour_confirmed_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each severe station hour, and whether a station within 1500 m was severe too."""
-    return neighbours.confirmed_by_neighbours(*read_tables(spark, tables, "readings", "stations"))
+    return neighbours.confirmed_by_neighbours(*read_tables(spark, sf_dir, "readings", "stations"))
 
 
 NEIGHBOUR_CONFIRMED_ALERTS_SQL = f"""
@@ -254,9 +254,9 @@ WHERE a.peak_co >= 200 GROUP BY a.station, a.hour_ms, a.peak_co
 """
 
 
-def pollution_incidents(spark: SparkSession, tables: str) -> DataFrame:
+def pollution_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Severe readings that are close in place and time, joined into incidents."""
-    return neighbours.incidents(*read_tables(spark, tables, "readings", "stations"))
+    return neighbours.incidents(*read_tables(spark, sf_dir, "readings", "stations"))
 
 
 POLLUTION_INCIDENTS_SQL = f"""

@@ -29,21 +29,21 @@ _EVENT = ("station", "co", "ts_ms")
 
 def _replay_readings(
     spark: SparkSession,
-    tables: str,
+    sf_dir: str,
     start: Callable[[DataFrame, str], StreamingQuery],
     *columns: str,
 ) -> OutputFolder:
     """Play the readings to a stream in arrival order, copying only the columns that it needs."""
     out = scratch_folder(spark)
-    readings = read_table(spark, tables, "readings").select("reading_id", *columns)
+    readings = read_table(spark, sf_dir, "readings").select("reading_id", *columns)
     replay(readings, "reading_id", lambda stream: start(stream, out))
     return OutputFolder(spark, out)
 
 
-def watch_file_changes(spark: SparkSession, tables: str) -> DataFrame:
+def watch_file_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each file version is new, appended, rewritten, unchanged, hidden or unreadable."""
     out = scratch_folder(spark)
-    files = read_table(spark, tables, "dropped_files")
+    files = read_table(spark, sf_dir, "dropped_files")
     replay(files, "drop_id", lambda stream: file_changes.start(stream, out))
     changes = OutputFolder(spark, out).read(file_changes.CHANGES)
     return changes.select("drop_id", "version_no", "status", "text_bytes")
@@ -62,10 +62,10 @@ FROM (
 """
 
 
-def stream_folder_health(spark: SparkSession, tables: str) -> DataFrame:
+def stream_folder_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of file versions, lines and bad lines per folder and day."""
     out = scratch_folder(spark)
-    files = stream_table(spark, tables, "dropped_files")
+    files = stream_table(spark, sf_dir, "dropped_files")
     summaries.start_folder_health(files, out).awaitTermination()
     return summaries.read_folder_health(OutputFolder(spark, out))
 
@@ -81,9 +81,9 @@ WHERE NOT {sql.IS_HIDDEN} GROUP BY ALL
 """
 
 
-def stream_hourly_summary(spark: SparkSession, tables: str) -> DataFrame:
+def stream_hourly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """CO figures and alert counts per station and hour, revised by late readings."""
-    output = _replay_readings(spark, tables, summaries.start_hourly_summary, *_EVENT)
+    output = _replay_readings(spark, sf_dir, summaries.start_hourly_summary, *_EVENT)
     return summaries.read_hourly_summary(output)
 
 
@@ -95,9 +95,9 @@ FROM {sql.USABLE} GROUP BY ALL
 """
 
 
-def stream_station_status(spark: SparkSession, tables: str) -> DataFrame:
+def stream_station_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's newest reading, last high alert and running counts."""
-    output = _replay_readings(spark, tables, summaries.start_station_status, *_EVENT)
+    output = _replay_readings(spark, sf_dir, summaries.start_station_status, *_EVENT)
     return summaries.read_station_status(output)
 
 
@@ -110,9 +110,9 @@ QUALIFY row_number() OVER (PARTITION BY station ORDER BY ts_ms DESC, reading_id
 """
 
 
-def stream_first_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_first_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each low-CO alert once per sensor and time, however often it is resent."""
-    output = _replay_readings(spark, tables, first_alerts.start, "sensor_id", *_EVENT)
+    output = _replay_readings(spark, sf_dir, first_alerts.start, "sensor_id", *_EVENT)
     return output.read(ALERTS).drop("event_date")
 
 
@@ -122,9 +122,9 @@ QUALIFY reading_id = min(reading_id) OVER (PARTITION BY sensor_id, ts_ms)
 """
 
 
-def stream_alert_cooldown(spark: SparkSession, tables: str) -> DataFrame:
+def stream_alert_cooldown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At most one high-CO alert per station and hour, with the number held back before it."""
-    output = _replay_readings(spark, tables, cooldown.start, "received_at", *_EVENT)
+    output = _replay_readings(spark, sf_dir, cooldown.start, "received_at", *_EVENT)
     return output.read(ALERTS).drop("match_no")
 
 
@@ -147,9 +147,9 @@ FROM sent JOIN matches USING (station, match_no)
 """
 
 
-def stream_alarm_state(spark: SparkSession, tables: str) -> DataFrame:
+def stream_alarm_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The changes of each station's alarm, which is raised at 55 and cleared at 50."""
-    return _replay_readings(spark, tables, alarms.start, *_EVENT).read(alarms.CHANGES)
+    return _replay_readings(spark, sf_dir, alarms.start, *_EVENT).read(alarms.CHANGES)
 
 
 STREAM_ALARM_STATE_SQL = f"""
@@ -164,9 +164,9 @@ SELECT *, row_number() OVER (PARTITION BY station ORDER BY reading_id) AS change
 """
 
 
-def stream_alert_sessions(spark: SparkSession, tables: str) -> DataFrame:
+def stream_alert_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's sessions of low-CO alerts that are at most an hour apart."""
-    return sessions.read_sessions(_replay_readings(spark, tables, sessions.start, *_EVENT))
+    return sessions.read_sessions(_replay_readings(spark, sf_dir, sessions.start, *_EVENT))
 
 
 STREAM_ALERT_SESSIONS_SQL = f"""
@@ -182,9 +182,9 @@ FROM numbered GROUP BY station, number
 """
 
 
-def stream_silent_sensors(spark: SparkSession, tables: str) -> DataFrame:
+def stream_silent_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pause of over two hours in a sensor's deliveries, ended or not."""
-    output = _replay_readings(spark, tables, silences.start, "sensor_id", "received_at")
+    output = _replay_readings(spark, sf_dir, silences.start, "sensor_id", "received_at")
     return silences.read_silences(output)
 
 
@@ -196,10 +196,10 @@ QUALIFY epoch_us(coalesce(resumed_at, max(received_at) OVER ())) - epoch_us(rece
 """
 
 
-def stream_confirmed_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_confirmed_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The high-CO alerts that the station's analyser confirms within 15 minutes."""
     out = scratch_folder(spark)
-    streams = (stream_table(spark, tables, name) for name in ("readings", "observations"))
+    streams = (stream_table(spark, sf_dir, name) for name in ("readings", "observations"))
     confirmed_alerts.start(*streams, out).awaitTermination()
     return OutputFolder(spark, out).read(ALERTS)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the busiest station's or file's side of a join even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let shared results use as few partitions, and so output files, as their size needs.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let micro-batches and restarted streams reuse generated code instead of compiling it again.
@@ -31,3 +30,14 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: object | None) -> Iterator[None]:
+    """Change one of Spark's settings within a block, unless ``value`` is None."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, previous if value is None else str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -18,7 +18,7 @@ import json
 import re
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from itertools import product
 from typing import Any
 from uuid import uuid4
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumewatch.storage.files import FileSystem, escape_glob
+from plumewatch.storage.scratch import scratch_scope
 
 INDEX_FILE = "_tables.json"
 EVERY_COMMIT = "commit-*"
@@ -114,11 +115,11 @@ class OutputFolder:
 
     @contextmanager
     def commit(self, load: str | None = None, batch_id: int = 0) -> Iterator[Commit]:
-        """Publish all that the block writes, or nothing if it or any write fails."""
+        """Publish all that the block writes, or nothing if it fails. Its scratch space ends too."""
         name = _commit_name(self.commit_count)
         pending = f"{self.path}/_pending/{uuid4().hex}"
-        with ExitStack() as cleanup, ThreadPoolExecutor() as threads:
-            commit = Commit(self, name, pending, threads, cleanup)
+        with scratch_scope(), ThreadPoolExecutor() as threads:
+            commit = Commit(self, name, pending, threads)
             yield commit
             tables = self._tables | commit.finish()
         loads = self._loads if load is None else self._loads | {load: batch_id}
@@ -153,28 +154,16 @@ class Commit:
     """
 
     def __init__(
-        self,
-        before: OutputFolder,
-        name: str,
-        folder: str,
-        threads: ThreadPoolExecutor,
-        cleanup: ExitStack,
+        self, before: OutputFolder, name: str, folder: str, threads: ThreadPoolExecutor
     ) -> None:
         self.before = before
         self._name = name
         self._folder = folder
         self._threads = threads
-        self._cleanup = cleanup
         self._writes: dict[str, Future[None]] = {}
         self._tables: dict[str, dict[str, Any]] = {}
         self._replaced: dict[str, Collection[str] | None] = {}
 
-    def share(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several writes. Blocks lost with an executor are recomputed."""
-        self._cleanup.callback(rows.persist().unpersist)
-        rows.select().write.format("noop").mode("append").save()
-        return rows
-
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make these rows the whole table."""
         self._start(name, rows.write, rows.schema, file_format, commit=self._name)

@@ -32,8 +32,8 @@ def append_alerts(commit: Commit, alerts: DataFrame, keep_order: bool = False) -
 def _write_both(
     commit: Commit, write: Callable[..., None], alerts: DataFrame, keep_order: bool
 ) -> None:
-    """Copying the text from the written table is cheapest, but a scan mixes up the files."""
-    write(ALERTS, commit.share(alerts) if keep_order else alerts)
+    """Copying the text from the table saves computing it again, but a scan mixes up the files."""
+    write(ALERTS, alerts)
     write(ALERT_TEXT, text_lines(alerts if keep_order else commit.written(ALERTS)), "text")
 
 

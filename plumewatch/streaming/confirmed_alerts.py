@@ -17,6 +17,7 @@ from plumewatch.functions.conditions import co_above, has_station, is_usable
 from plumewatch.functions.times import LATEST_EVENT_MS, MINUTE_MS, period_start, utc_date
 from plumewatch.operators.feeds import observations_as_events
 from plumewatch.storage.output import Commit, partitions_of
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.storage.totals import TotalsTable
 from plumewatch.streaming.runner import start_commits
@@ -77,7 +78,7 @@ def _advance(events: DataFrame, commit: Commit) -> None:
     time = F.col("ts_ms")
     is_confirmed = ((time <= F.col("until_ms")) | (time >= F.col("from_ms"))).eqNullSafe(True)
     coverage = commit.written(COVERAGE.name).drop("period_date")
-    judged = commit.share(
+    judged = materialize(
         alerts.join(coverage, list(COVERAGE.keys), "left").select(
             *new.columns, is_confirmed.alias("is_confirmed")
         )

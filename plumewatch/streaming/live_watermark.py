@@ -19,7 +19,9 @@ from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.messages import LOW_CO_ALERT, render
 from plumewatch.functions.times import MINUTE_MS
 from plumewatch.operators.feeds import union_all
+from plumewatch.session import temporary_setting
 from plumewatch.storage.output import Commit
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
@@ -34,6 +36,7 @@ def start(
     threshold: float = LOW_CO,
     delay_ms: int = DELAY_MS,
     clock_lead_ms: int = CLOCK_LEAD_MS,
+    state_partitions: int | None = None,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Append released alerts to the table ``alerts``, each batch in station and time order.
@@ -41,6 +44,9 @@ def start(
     One clock that is far ahead would make all other stations late. A reading dated more than
     ``clock_lead_ms`` after its arrival is therefore left out. The query's progress reports count
     these as ``feed_<n>.ahead_of_clock``, and late alerts as ``numRowsDroppedByWatermark``.
+
+    The first start fixes the number of ``state_partitions``, by default the session's shuffle
+    partitions. Each writes a file at every trigger, so more than there are cores only cost time.
     """
     feeds = [feeds] if isinstance(feeds, DataFrame) else feeds
     merged = union_all(
@@ -58,7 +64,8 @@ def start(
         .count()
         .select(*columns, render(LOW_CO_ALERT).alias("alert"))
     )
-    return start_commits(released, out, _append_in_order, poll_seconds)
+    with temporary_setting(merged.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return start_commits(released, out, _append_in_order, poll_seconds)
 
 
 def _watermarked(feed: DataFrame, name: str, delay_ms: int, clock_lead_ms: int) -> DataFrame:
@@ -74,4 +81,4 @@ def _watermarked(feed: DataFrame, name: str, delay_ms: int, clock_lead_ms: int)
 
 def _append_in_order(batch: DataFrame, commit: Commit) -> None:
     # A sort samples its input first, which would run the stateful step twice.
-    commit.append(ALERTS, commit.share(batch).orderBy("station", "ts_ms", "reading_id"))
+    commit.append(ALERTS, materialize(batch).orderBy("station", "ts_ms", "reading_id"))

@@ -20,6 +20,7 @@ from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.operators.series import Series, position
 from plumewatch.operators.watermarks import FEED, feed_progress, with_station_watermark
 from plumewatch.storage.output import Commit, OutputFolder
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
@@ -84,7 +85,7 @@ def _advance(threshold: float, batch: DataFrame, commit: Commit) -> None:
         .join(stations, "station")
         .select(*ALERT_COLUMNS, fate.alias("fate"))
     )
-    _record(commit.share(judged), commit)
+    _record(materialize(judged), commit)
 
 
 def _record(judged: DataFrame, commit: Commit) -> None:
