@@ -108,8 +108,8 @@ def policy_effects(
         "alerts_if_defaulted": alerts_with_defaults,
         "alerts_if_stopped": alerts_with_defaults & is_before_stop(),
     }
-    judged = with_stop(parse_lines(lines, TIME_FIRST), stops)
-    return _count_per_feed(feeds, judged, **conditions).select("feed_id", *conditions)
+    checked = with_stop(parse_lines(lines, TIME_FIRST), stops)
+    return _count_per_feed(feeds, checked, **conditions).select("feed_id", *conditions)
 
 
 def frequent_bad_shapes(lines: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -143,9 +143,9 @@ def _low_co_directories(spark: SparkSession, options: Namespace) -> None:
 
 def _low_co_unkeyed(spark: SparkSession, options: Namespace) -> None:
     """Alert on low decimal CO in every file of a folder tree."""
-    low_co_unkeyed.watch(
+    low_co_unkeyed.start_on_files(
         spark, options.root, options.out, options.delimiter, options.threshold, options.live
-    )
+    ).awaitTermination()
 
 
 def _configured_alerts(spark: SparkSession, options: Namespace) -> None:

@@ -34,22 +34,27 @@ def start(feeds: DataFrame, lines: DataFrame, out: str, live: bool = False) -> S
 def start_on_files(
     spark: SparkSession, feeds: Sequence[Feed], out: str, live: bool = False
 ) -> StreamingQuery:
-    """Echo the feeds' text files, each once and as soon as it appears."""
+    """Echo the feeds' text files in line order, each once and as soon as it appears."""
     listed = feed_list(spark, feeds)
 
     def step(scanned: DataFrame, commit: Commit) -> None:
-        _echo(listed, as_feed_lines(locate_lines(scanned), listed), commit)
+        _echo(listed, as_feed_lines(locate_lines(scanned), listed), commit, in_line_order=True)
 
     text = watch_files(spark, [feed.path for feed in feeds])
     return start_commits(text, out, step, POLL_SECONDS if live else None)
 
 
-def _echo(feeds: DataFrame, lines: DataFrame, commit: Commit) -> None:
+def _echo(feeds: DataFrame, lines: DataFrame, commit: Commit, in_line_order: bool = False) -> None:
     tagged = tag_feeds(lines, with_layout(feeds, "co_first"))
     typed = parse_lines(tagged, CO_FIRST, co_type="bigint")
     place = ["feed_id", "byte_offset", "station"]
+    commit.append(BAD_LINES, typed.where(is_malformed()).select(*place, "raw_line", "error_kind"))
+
     co = F.col("co").cast("double")
     message = render(READING, co=shortest_digits(co)).alias("message")
-    commit.append(READINGS, default_malformed(typed).select(*place, co, "ts_ms", message))
-    commit.append(BAD_LINES, typed.where(is_malformed()).select(*place, "raw_line", "error_kind"))
-    commit.append(MESSAGES, text_lines(commit.written(READINGS), "message"), "text")
+    readings = default_malformed(typed).select(*place, co, "ts_ms", message)
+    if in_line_order:
+        readings = readings.orderBy("feed_id", "byte_offset")
+    commit.append(READINGS, readings)
+    printed = readings if in_line_order else commit.written(READINGS)
+    commit.append(MESSAGES, text_lines(printed, "message"), "text")

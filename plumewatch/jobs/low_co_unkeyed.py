@@ -1,7 +1,7 @@
 """Watch a whole folder tree, read each file once and alert on low decimal CO, without stations.
 
-A bad line becomes a default record, which alerts as 0.0. Besides the alerts, the output folder
-gets the table ``files_read``, which is also how a path is recognised when it comes again.
+A bad line becomes a default record, which alerts as 0.0. The output folder gets the alerts as a
+table and as text, in which each file's alerts keep their line order.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumewatch.functions.fields import is_hidden
 from plumewatch.functions.messages import LOW_POLLUTION_ALERT, render, shortest_digits
 from plumewatch.operators.lines import PATH, explode_lines, finished_uploads
 from plumewatch.operators.parsing import TIME_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, select_matches, stage_event
-from plumewatch.sources.watcher import FolderWatcher
+from plumewatch.sources.text_files import locate_lines, watch_tree
 from plumewatch.storage.output import Commit
 from plumewatch.storage.sinks import append_alerts
 from plumewatch.streaming.runner import start_commits
@@ -31,7 +32,7 @@ def start(
     threshold: float = LOW_CO_TREE,
     live: bool = False,
 ) -> StreamingQuery:
-    """Alert on the first version of each path in a stream of ``dropped_files``."""
+    """Alert on a stream of ``dropped_files``. The table ``files_read`` keeps out later versions."""
 
     def step(batch: DataFrame, commit: Commit) -> None:
         firsts = batch.groupBy(*PATH).agg(F.min("drop_id").alias("drop_id"))
@@ -39,32 +40,33 @@ def start(
         commit.append(FILES_READ, firsts.join(known, list(PATH), "left_anti"))
         # Nothing is shuffled once a file is split, so its alerts stay in line order.
         lines = explode_lines(batch.join(commit.written(FILES_READ), "drop_id", "left_semi"))
-        append_alerts(commit, line_alerts(lines, delimiter, threshold), keep_order=True)
+        append_alerts(commit, _alerts(lines, "drop_id", delimiter, threshold), keep_order=True)
 
     return start_commits(finished_uploads(files), out, step, POLL_SECONDS if live else None)
 
 
-def watch(
+def start_on_files(
     spark: SparkSession,
     root: str,
     out: str,
     delimiter: str = ",",
     threshold: float = LOW_CO_TREE,
     live: bool = False,
-) -> None:
-    """Run the job on the real files under ``root``, at any depth."""
-    FolderWatcher(spark, [root], f"{out}/journal").run(
-        lambda files: start(files, out, delimiter, threshold, live),
-        POLL_SECONDS if live else None,
-    )
+) -> StreamingQuery:
+    """Alert on the text files under ``root``, of any size and at any depth."""
+
+    def step(scanned: DataFrame, commit: Commit) -> None:
+        alerts = _alerts(locate_lines(scanned), "file_path", delimiter, threshold)
+        append_alerts(commit, alerts.orderBy("file_path", "line_no"), keep_order=True)
+
+    # Spark hides most such names itself, but not those with '=' in them.
+    text = watch_tree(spark, root).where(~is_hidden(F.substring_index("file_uri", "/", -1)))
+    return start_commits(text, out, step, POLL_SECONDS if live else None)
 
 
-def line_alerts(
-    lines: DataFrame, delimiter: str = ",", threshold: float = LOW_CO_TREE
-) -> DataFrame:
-    """The alerts of time-first lines that carry their ``drop_id`` and ``line_no``."""
+def _alerts(lines: DataFrame, file_column: str, delimiter: str, threshold: float) -> DataFrame:
     typed = parse_lines(lines, TIME_FIRST, co_type="double", delimiter=delimiter)
-    matches = low_co(threshold).match(default_malformed(typed), keep=["drop_id", "line_no"])
+    matches = low_co(threshold).match(default_malformed(typed), keep=[file_column, "line_no"])
     event = stage_event()
     alert = render(LOW_POLLUTION_ALERT, co=shortest_digits(event["co"]))
     return select_matches(matches, co=event["co"], ts_ms=event["ts_ms"], alert=alert)

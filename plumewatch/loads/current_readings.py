@@ -27,8 +27,9 @@ def upsert_load(readings: DataFrame, out: str, load: str) -> OutputFolder:
     """Apply one complete delivery. Loads may come in any order; a known name is skipped."""
     output = OutputFolder(readings.sparkSession, out)
     if not output.has_load(load):
-        judged = _judge(readings)
-        _apply(judged, output, load, partitions_of(judged.where(F.isnull("reason")), "event_date"))
+        checked = _check(readings)
+        days = partitions_of(checked.where(F.isnull("reason")), "event_date")
+        _apply(checked, output, load, days)
     return output
 
 
@@ -39,11 +40,11 @@ def upsert_daily(readings: DataFrame, out: str) -> OutputFolder:
     """
     spark = readings.sparkSession
     output = OutputFolder(spark, out)
-    judged = _judge(readings).withColumn("load_date", utc_date(F.unix_millis("received_at")))
+    checked = _check(readings).withColumn("load_date", utc_date(F.unix_millis("received_at")))
     with scratch_scope():
         folder = scratch_folder(spark)
-        judged.write.partitionBy("load_date").parquet(f"{folder}/loads")
-        backlog = spark.read.schema(judged.schema).parquet(escape_glob(f"{folder}/loads"))
+        checked.write.partitionBy("load_date").parquet(f"{folder}/loads")
+        backlog = spark.read.schema(checked.schema).parquet(escape_glob(f"{folder}/loads"))
         days = F.collect_set(F.col("event_date").cast("string"))
         loads = backlog.select("load_date", "event_date").distinct().groupBy("load_date").agg(days)
         for load_date, event_dates in sorted(loads.collect()):
@@ -51,7 +52,7 @@ def upsert_daily(readings: DataFrame, out: str) -> OutputFolder:
                 rows = backlog.where(F.col("load_date") == load_date).drop("load_date")
                 _apply(rows, output, str(load_date), event_dates)
     if not output.has_table(CURRENT.name):
-        _apply(_judge(readings), output, load=None, days=())
+        _apply(_check(readings), output, load=None, days=())
     return output
 
 
@@ -65,15 +66,15 @@ def read_current(output: OutputFolder) -> DataFrame:
     )
 
 
-def _judge(readings: DataFrame) -> DataFrame:
-    judged = readings.withColumn("reason", unusable_reason())
-    return judged.withColumn("event_date", F.when(F.isnull("reason"), utc_date(F.col("ts_ms"))))
+def _check(readings: DataFrame) -> DataFrame:
+    checked = readings.withColumn("reason", unusable_reason())
+    return checked.withColumn("event_date", F.when(F.isnull("reason"), utc_date(F.col("ts_ms"))))
 
 
 def _apply(
-    judged: DataFrame, output: OutputFolder, load: str | None, days: Collection[str]
+    checked: DataFrame, output: OutputFolder, load: str | None, days: Collection[str]
 ) -> None:
-    deliveries = judged.where(F.isnull("reason")).select(
+    deliveries = checked.where(F.isnull("reason")).select(
         *CURRENT.keys,
         "event_date",
         F.struct("reading_id", "station", "co").alias("latest"),
@@ -83,4 +84,4 @@ def _apply(
     )
     with output.commit(load) as commit:
         CURRENT.add(deliveries, commit, days)
-        commit.append(QUARANTINE, judged.where(F.isnotnull("reason")).drop("event_date"))
+        commit.append(QUARANTINE, checked.where(F.isnotnull("reason")).drop("event_date"))

@@ -18,13 +18,13 @@ def ingest(feeds: DataFrame, lines: DataFrame, out: str) -> OutputFolder:
     """Put each feed's line into exactly one of the two tables. A rerun replaces both."""
     place = ["feed_id", "byte_offset", "station"]
     out_of_range = F.when(~is_event_time(F.col("ts_ms")), "time_out_of_range")
-    judged = parse_lines(tag_feeds(lines, with_layout(feeds))).withColumn(
+    checked = parse_lines(tag_feeds(lines, with_layout(feeds))).withColumn(
         "reason", F.coalesce("error_kind", out_of_range)
     )
-    readings = judged.where(F.isnull("reason")).select(
+    readings = checked.where(F.isnull("reason")).select(
         *place, "co", "ts_ms", utc_date(F.col("ts_ms")).alias("event_date")
     )
-    bad_lines = judged.where(F.isnotnull("reason")).select(*place, "raw_line", "reason")
+    bad_lines = checked.where(F.isnotnull("reason")).select(*place, "raw_line", "reason")
     output = OutputFolder(feeds.sparkSession, out)
     with output.commit() as commit:
         commit.replace_partitions(READINGS, readings, "event_date")

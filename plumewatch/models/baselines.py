@@ -35,6 +35,8 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     Readings are reduced to counts per value. A station with few enough distinct values is then
     clipped within one task; any other by repeated aggregation over all tasks.
     """
+    if sigmas < 1:
+        raise ValueError("clipping at under one standard deviation could remove every value")
     values = readings.where(is_usable()).select("station", "co")
     counts = materialize(values.groupBy("station", "co").count())
     sizes = counts.groupBy("station").count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumewatch.audits import copies, feeds, station_names
+from plumewatch.audits import clocks, copies, feeds, station_names
 from plumewatch.plans import sql
 from plumewatch.sources.tables import read_table, read_tables
 
@@ -128,3 +128,28 @@ FROM linked JOIN named ON named.station = other GROUP BY ALL
 def station_name_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unregistered station names in the readings, each with the closest registered one."""
     return station_names.suggest_repairs(*read_tables(spark, sf_dir, "readings", "stations"))
+
+
+def sensor_clock_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each sensor's faulty times, and the good readings that they make late."""
+    return clocks.clock_faults(read_table(spark, sf_dir, "readings"))
+
+
+SENSOR_CLOCK_AUDIT_SQL = f"""
+WITH marked AS (
+    SELECT *, epoch_us(received_at) // 1000 AS arrival, {sql.TIMED} AS is_timed,
+        is_timed AND ts_ms <= arrival + 600000 AS is_sound
+    FROM readings),
+tracked AS (
+    SELECT *, is_sound AND ts_ms < max(ts_ms) FILTER (is_timed) OVER so_far AS is_late,
+        ts_ms = max(ts_ms) FILTER (is_sound) OVER so_far AS is_newest_sound
+    FROM marked WINDOW so_far AS (PARTITION BY sensor_id ORDER BY reading_id))
+SELECT sensor_id, count(*) AS reading_count,
+    count(*) FILTER (coalesce(ts_ms, 0) <= 0) AS no_time_count,
+    count(*) FILTER (least(abs(ts_ms * 1e3 - arrival), abs(ts_ms / 1e3 - arrival)) <= 30 * 864e5)
+        AS wrong_unit_count,
+    count(*) FILTER (is_timed AND NOT is_sound) AS ahead_count,
+    count(*) FILTER (is_late) AS late_count,
+    count(*) FILTER (is_late AND is_newest_sound) AS overtaken_count
+FROM tracked GROUP BY sensor_id
+"""

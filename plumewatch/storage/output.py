@@ -93,10 +93,12 @@ class OutputFolder:
         return self._no_rows(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def read_since(self, name: str, commit_count: int) -> DataFrame:
-        """The rows that were written to a table after the first ``commit_count`` commits."""
+        """What a Parquet table got after the first ``commit_count`` commits, in written order."""
         names = map(_commit_name, range(commit_count, self.commit_count))
         folders = (f"{self.path}/{commit}/{name}" for commit in names)
-        return self._load(name, [escape_glob(path) for path in filter(self._files.exists, folders)])
+        locations = [escape_glob(folder) for folder in folders if self._files.exists(folder)]
+        rows = self._load(name, locations)
+        return rows.orderBy("_metadata.file_path", "_metadata.row_index") if locations else rows
 
     def superseded(self) -> list[str]:
         """The folders that no current table uses, for a retention job to remove when it likes."""

@@ -78,11 +78,11 @@ def _advance(events: DataFrame, commit: Commit) -> None:
     time = F.col("ts_ms")
     is_confirmed = ((time <= F.col("until_ms")) | (time >= F.col("from_ms"))).eqNullSafe(True)
     coverage = commit.written(COVERAGE.name).drop("period_date")
-    judged = materialize(
+    checked = materialize(
         alerts.join(coverage, list(COVERAGE.keys), "left").select(
             *new.columns, is_confirmed.alias("is_confirmed")
         )
     )
-    waiting = judged.where(~F.col("is_confirmed")).drop("is_confirmed")
+    waiting = checked.where(~F.col("is_confirmed")).drop("is_confirmed")
     commit.replace_partitions(WAITING, waiting, "period_date", days)
-    commit.append(ALERTS, judged.where("is_confirmed").select(*ALERT_COLUMNS))
+    commit.append(ALERTS, checked.where("is_confirmed").select(*ALERT_COLUMNS))

@@ -47,7 +47,11 @@ def start(
     threshold: float = LOW_CO,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Stream readings, waiting for each of the station and sensor pairs in ``feeds``."""
+    """Stream readings, waiting for each of the station and sensor pairs in ``feeds``.
+
+    ``feeds`` is read at the first start. A feed that it lacks is waited for only from the batch in
+    which it appears, so its first alerts may be older than ones already released.
+    """
     output = OutputFolder(readings.sparkSession, out)
     if output.has_load(END_OF_INPUT):
         raise ValueError(f"the stream in {out} has been finished")
@@ -80,26 +84,26 @@ def _advance(threshold: float, batch: DataFrame, commit: Commit) -> None:
         .when(F.col("ts_ms") < F.col("passed_ms"), "released")
         .otherwise("held")
     )
-    judged = (
+    checked = (
         arrived.unionByName(held, allowMissingColumns=True)
         .join(stations, "station")
         .select(*ALERT_COLUMNS, fate.alias("fate"))
     )
-    _record(materialize(judged), commit)
+    _record(materialize(checked), commit)
 
 
-def _record(judged: DataFrame, commit: Commit) -> None:
+def _record(checked: DataFrame, commit: Commit) -> None:
     """Write down the ``fate`` of readings. Released ones continue their station's numbering."""
     fate = F.col("fate")
     counts = commit.before.read_or_empty(COUNTS, COUNTS_SCHEMA)
     tallies = {f"{name}_count": (fate == name).cast("int") for name in ("released", "late")}
-    added = judged.withColumns(tallies).select("station", *tallies)
+    added = checked.withColumns(tallies).select("station", *tallies)
     sums = (F.sum(name).alias(name) for name in tallies)
     commit.replace(COUNTS, counts.unionByName(added).groupBy("station").agg(*sums))
-    commit.replace(HELD, judged.where(fate == "held").drop("fate"))
+    commit.replace(HELD, checked.where(fate == "held").drop("fate"))
 
-    released = judged.where(fate == "released").join(counts, "station", "left")
-    series = Series(judged, ["station"], ["ts_ms", "reading_id"])
+    released = checked.where(fate == "released").join(counts, "station", "left")
+    series = Series(checked, ["station"], ["ts_ms", "reading_id"])
     alert_no = (F.zeroifnull("released_count") + F.col("place")).alias("alert_no")
     numbered = series.running(released, place=position())
     commit.append(ALERTS, numbered.select(*ALERT_COLUMNS, alert_no))

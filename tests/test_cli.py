@@ -7,10 +7,10 @@ import pytest
 
 from plumewatch.cli import main
 from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.sinks import ALERT_TEXT, ALERTS
+from plumewatch.storage.sinks import ALERTS
 from tests.awkward_tables import write_tables
 from tests.compare import values_of
-from tests.inputs import reading, text_in, upload
+from tests.inputs import reading, records_in, upload
 
 RULE = '{"rule_id": 4, "stage_name": "warm", "comparison": ">", "threshold": 1}'
 
@@ -49,24 +49,32 @@ def test_a_strict_job_ends_with_an_error(run, capsys):
     assert "absent.csv" in capsys.readouterr().err
 
 
-def test_a_live_job_follows_new_files_until_it_is_stopped(spark, run, tmp_path):
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("low-co-unkeyed --root @/data", ["Low pollution alert: 53.0", "Low pollution alert: 2.0"]),
+        ("low-co-directories --folder @/data Quay", ["Alert{id=53}", "Alert{id=2}"]),
+    ],
+)
+def test_a_live_job_follows_new_files_until_stopped(spark, run, tmp_path, capsys, command, printed):
     def wait_for_alerts(count):
         deadline = time.monotonic() + 120
-        while len(text_in(tmp_path / "out", ALERT_TEXT)) < count:
+        while len(records_in(tmp_path / "out", ALERTS)) < count:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(run, "low-co-unkeyed --root @/data --out @/out --live")
+        job = pool.submit(run, f"{command} --out @/out --live --print")
         try:
             wait_for_alerts(1)
-            upload(tmp_path / "data/b.csv", ["1,2.5"])
+            upload(tmp_path / "data/b.csv", ["1,2"])
             wait_for_alerts(2)
+            spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert job.result() == 0
-    assert text_in(tmp_path / "out", ALERT_TEXT)[-1] == "Low pollution alert: 2.5"
+    assert capsys.readouterr().out.splitlines() == printed
 
 
 def test_streams_loads_and_queries_run_on_stored_tables(spark, run, tmp_path):

@@ -164,10 +164,11 @@ def test_tree_job_reads_each_file_once_in_line_order(spark, tmp_path, out):
     root = tmp_path / "data"
     lines = [line.replace(",", "|") for line in TIME_FIRST_LINES + SHORT_LINES]
     upload(root / "deep/down/a.csv", lines, ending="\r\n")
-    low_co_unkeyed.watch(spark, str(root), str(out), delimiter="|")
+    low_co_unkeyed.start_on_files(spark, str(root), str(out), delimiter="|").awaitTermination()
     upload(root / "deep/down/a.csv", ["1|1"])
+    upload(root / "_part=1.csv", ["1|1"])
     upload(root / "b.csv", ["1|1e-4", "2|-0", "3|-Infinity"])
-    low_co_unkeyed.watch(spark, str(root), str(out), delimiter="|")
+    low_co_unkeyed.start_on_files(spark, str(root), str(out), delimiter="|").awaitTermination()
 
     printed = ["0.0", "99.0", "100.0", "119.0", "120.0", "199.5", "0.0", "42.0", "100.0", "-3.0"]
     printed += ["0.0"] * len(SHORT_LINES) + ["1.0E-4", "-0.0", "-Infinity"]

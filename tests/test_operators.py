@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch.audits.clocks import clock_faults
 from plumewatch.audits.station_names import suggest_repairs
 from plumewatch.operators.components import with_component
 from plumewatch.operators.feeds import connect
@@ -139,3 +140,18 @@ def test_readings_without_a_believable_time_are_reported(frame, tmp_path, caplog
     expected = [(0, "no_time"), (1, "time_out_of_range"), (4, "time_out_of_range")]
     assert rows_of(report, "reading_id", "reason") == expected
     assert "3 readings" in caplog.text
+
+
+def test_a_clock_far_ahead_is_blamed_for_the_readings_that_it_overtakes(frame):
+    now = 1_710_000_000_000
+    times = [now, now - 5, now * 2, now + 1, now + 2, now // 1000, now * 1000, None, -1]
+    rows = [reading(number, 1.0, time, received_ms=now) for number, time in enumerate(times)]
+    assert clock_faults(frame("readings", rows)).first().asDict() == {
+        "sensor_id": 1,
+        "reading_count": 9,
+        "no_time_count": 2,
+        "wrong_unit_count": 2,
+        "ahead_count": 1,
+        "late_count": 4,
+        "overtaken_count": 2,
+    }

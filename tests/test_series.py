@@ -52,7 +52,7 @@ def test_totals_equal_brute_force(frame, configure, skewed_rows, keys, slice_row
         "total": so_far(F.sum, value),
         "lowest": later(F.min, value),
     }
-    assert series.has_cuts == (slice_rows == 1)
+    assert series.has_cuts == (slice_rows == 1 or not keys)
     result = rows_of(series.running(rows, **totals), "id", *totals)
     assert result == sorted(brute_force(skewed_rows, keyed=bool(keys)))
 

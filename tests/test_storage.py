@@ -31,6 +31,15 @@ def test_tables_are_replaced_or_grow(spark, out):
         output.read("other")
 
 
+def test_new_rows_are_read_in_the_order_in_which_they_were_written(spark, out):
+    growing = spark.range(0, 8, numPartitions=4).withColumn("text", F.repeat(F.lit("ab"), "id"))
+    output = OutputFolder(spark, out)
+    with output.commit() as commit:
+        commit.append("log", growing)
+    assert [row.id for row in output.read_since("log", 0).collect()] == list(range(8))
+    assert output.read_since("log", 1).isEmpty()
+
+
 def test_a_failed_write_publishes_nothing(spark, out):
     output = OutputFolder(spark, out)
     with output.commit("first") as commit:
