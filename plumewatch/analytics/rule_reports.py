@@ -51,7 +51,10 @@ def daily_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def store_daily_sketches(readings: DataFrame, rules: DataFrame, out: str) -> OutputFolder:
-    """Store, per rule and day, the number of matches and a HyperLogLog sketch of the stations."""
+    """Store, per rule and day, the number of matches and a HyperLogLog sketch of the stations.
+
+    Pass all readings of the days to be summed up. Other days keep what was stored for them.
+    """
     summaries = (
         _bands_with_rules(readings, rules)
         .where(meets_rule())
@@ -62,6 +65,10 @@ def store_daily_sketches(readings: DataFrame, rules: DataFrame, out: str) -> Out
         )
     )
     output = OutputFolder(readings.sparkSession, out)
+    if output.has_table(RULE_DAYS):
+        days = readings.where(is_usable()).select(utc_date(F.col("ts_ms")).alias("event_date"))
+        other_days = output.read(RULE_DAYS).join(days.distinct(), "event_date", "left_anti")
+        summaries = summaries.unionByName(other_days)
     with output.commit() as commit:
         commit.replace(RULE_DAYS, summaries)
     return output

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from plumewatch.functions.times import is_event_time, utc_date
 from plumewatch.operators.feeds import tag_feeds, with_layout
 from plumewatch.operators.parsing import parse_lines
-from plumewatch.storage.output import OutputFolder
+from plumewatch.storage.output import OutputFolder, partitions_of
 
 READINGS = "readings"
 QUARANTINE = "quarantine"
 
 
 def ingest(feeds: DataFrame, lines: DataFrame, out: str) -> OutputFolder:
-    """Put each feed's line into exactly one of the two tables. A rerun replaces both."""
+    """Put each line of these feeds into exactly one of the two tables.
+
+    The lines take the place of whatever earlier loads stored for the same ``feed_id``, so a load
+    can be repeated. Other feeds stay, and days without any of these feeds are not rewritten.
+    """
     place = ["feed_id", "byte_offset", "station"]
     out_of_range = F.when(~is_event_time(F.col("ts_ms")), "time_out_of_range")
     checked = parse_lines(tag_feeds(lines, with_layout(feeds))).withColumn(
@@ -26,8 +30,14 @@ def ingest(feeds: DataFrame, lines: DataFrame, out: str) -> OutputFolder:
     )
     bad_lines = checked.where(F.isnotnull("reason")).select(*place, "raw_line", "reason")
     output = OutputFolder(feeds.sparkSession, out)
+    days = None
+    if output.has_table(READINGS):
+        outdated = output.read(READINGS).join(feeds, "feed_id", "left_semi")
+        days = partitions_of(readings.unionByName(outdated), "event_date")
+        readings = readings.unionByName(_of_other_feeds(output.read(READINGS, days), feeds))
+        bad_lines = bad_lines.unionByName(_of_other_feeds(output.read(QUARANTINE), feeds))
     with output.commit() as commit:
-        commit.replace_partitions(READINGS, readings, "event_date")
+        commit.replace_partitions(READINGS, readings, "event_date", days)
         commit.replace(QUARANTINE, bad_lines)
     return output
 
@@ -44,3 +54,7 @@ def daily_totals(output: OutputFolder) -> DataFrame:
             F.max("ts_ms").alias("last_ts_ms"),
         )
     )
+
+
+def _of_other_feeds(stored: DataFrame, feeds: DataFrame) -> DataFrame:
+    return stored.join(feeds, "feed_id", "left_anti")

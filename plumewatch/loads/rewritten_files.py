@@ -71,7 +71,7 @@ def alert_changes(files: DataFrame, threshold: float = LOW_CO_FOLDERS) -> DataFr
     """
     versions = readable_versions(files)
     drop_id = F.col("drop_id")
-    chained = (
+    chained = materialize(
         Series(files, PATH, ["drop_id"])
         .running(
             versions.select("drop_id", *PATH),

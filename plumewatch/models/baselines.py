@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import is_usable
 from plumewatch.functions.times import midnight_ms, utc_hour_of_day
 from plumewatch.operators.feeds import union_all
-from plumewatch.operators.medians import weighted_median
+from plumewatch.operators.medians import median_and_spread
 from plumewatch.sizing import min_slice_rows
 from plumewatch.storage.scratch import materialize
 
@@ -117,19 +117,15 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
 def usual_by_hour(readings: DataFrame, before: date, min_readings: int = 5) -> DataFrame:
     """Per station and UTC hour, the median CO and the median distance from it, at least 1."""
     group = ["station", "hour_of_day"]
-    counts = materialize(
-        readings.where(is_usable() & (F.col("ts_ms") < midnight_ms(before)))
-        .groupBy("station", utc_hour_of_day(F.col("ts_ms")).alias("hour_of_day"), "co")
-        .count()
+    history = readings.where(is_usable() & (F.col("ts_ms") < midnight_ms(before))).withColumn(
+        "hour_of_day", utc_hour_of_day(F.col("ts_ms"))
     )
-    usual = weighted_median(counts, group, "co").where(F.col("size") >= min_readings)
-    distances = materialize(
-        counts.join(usual.select(*group, F.col("median").alias("usual_co")), group).withColumn(
-            "distance", F.abs(F.col("co") - F.col("usual_co"))
-        )
+    return (
+        median_and_spread(history, group, "co")
+        .where(F.col("size") >= min_readings)
+        .select(*group, F.col("median").alias("usual_co"), "spread")
+        .withColumn("spread", F.greatest("spread", F.lit(1.0)))
     )
-    spreads = weighted_median(distances, [*group, "usual_co"], "distance", tie_break=["co"])
-    return spreads.select(*group, "usual_co", F.greatest("median", F.lit(1.0)).alias("spread"))
 
 
 def unusual_readings(readings: DataFrame, since: date, spreads: float = 5) -> DataFrame:

@@ -4,27 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumewatch.operators.series import Series, earlier, later
+from plumewatch.storage.scratch import materialize
 
 
-def weighted_median(
-    counts: DataFrame, keys: Sequence[str], value: str, tie_break: Sequence[str] = ()
-) -> DataFrame:
-    """Each group's ``median`` and ``size``, where a row stands for ``count`` equal values.
+def median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median``, the median distance from it as ``spread``, and its ``size``.
 
-    The built-in median holds a whole group in memory. Here a value is in the middle if at most
-    half of the group lies on either side of it, which takes two running sums. An even group
-    gives the mean of its middle two. Rows of equal value must differ in ``tie_break``.
+    An even group gives the mean of its middle two. The built-in median holds a whole group in
+    memory, so it is used only if no group is too long for one task.
     """
-    count = F.col("count")
-    ranked = (
-        Series(counts, keys, [value, *tie_break])
+    distance = F.abs(F.col(value) - F.col("median"))
+    if not Series(rows, keys, [value]).has_cuts:
+        return (
+            rows.withColumn("median", F.median(value).over(Window.partitionBy(*keys)))
+            .groupBy(*keys, "median")
+            .agg(F.median(distance).alias("spread"), F.count("*").alias("size"))
+        )
+    counts = materialize(rows.groupBy(*keys, value).count())
+    medians = _middle(counts, keys, [value], "median").drop("size")
+    distances = materialize(counts.join(medians, list(keys)).withColumn("distance", distance))
+    return _middle(distances, [*keys, "median"], ["distance", value], "spread")
+
+
+def _middle(counts: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The median of the first ``order`` column, where a row stands for ``count`` equal values.
+
+    A value is in the middle if at most half of its group lies on either side of it, which takes
+    two running sums.
+    """
+    count, below, above = F.col("count"), F.zeroifnull("below"), F.zeroifnull("above")
+    return (
+        Series(counts, keys, order)
         .running(counts, below=earlier(F.sum, count), above=later(F.sum, count))
-        .fillna(0, ["below", "above"])
+        .where(F.abs(below - above) <= count)
+        .groupBy(*keys)
+        .agg(F.avg(order[0]).alias(name), F.max(below + count + above).alias("size"))
     )
-    middle = ranked.where(F.abs(F.col("below") - F.col("above")) <= count)
-    size = F.col("below") + count + F.col("above")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max(size).alias("size"))

@@ -16,9 +16,6 @@ pytest.register_assert_rewrite("tests.compare")
 settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
-# The tests' jobs are too short to repay the JVM's optimizing compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -29,7 +26,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -50,7 +50,8 @@ def test_stored_sketches_answer_any_range_of_days(frame, tmp_path):
     ]
     rules = frame("alert_rules", [(1, "high", ">", 50.0, None), (2, "low", "<", 60.0, None)])
     readings = frame("readings", rows + rows[:10] + UNUSABLE)
-    output = rule_reports.store_daily_sketches(readings, rules, str(tmp_path))
+    for days in (f"ts_ms <= {DAY_MS}", f"ts_ms >= {DAY_MS} OR ts_ms IS NULL"):
+        output = rule_reports.store_daily_sketches(readings.where(days), rules, str(tmp_path))
 
     assert rows_of(rule_reports.alerting_stations(output)) == [
         (1, "1970-01-01", 9010, pytest.approx(9000, rel=0.03)),

@@ -37,6 +37,19 @@ def test_each_feed_line_lands_in_exactly_one_table(spark, awkward_tables, out):
     assert set(values_of(bad, "reason")) == reasons
 
 
+def test_a_later_feed_load_replaces_only_its_own_feeds(frame, out):
+    def load(feed_id, *texts):
+        feeds = frame("feeds", [(feed_id, "Quay", 1, "a.csv", "co_first")])
+        lines = frame("feed_lines", [(1, offset, text) for offset, text in enumerate(texts)])
+        return feed_table.ingest(feeds, lines, out)
+
+    load(1, "10,0", "header")
+    load(2, "20,0", f"21,{DAY_MS}", "header")
+    output = load(2, f"22,{2 * DAY_MS}")
+    assert rows_of(output.read(feed_table.READINGS), "feed_id", "co") == [(1, 10), (2, 22)]
+    assert values_of(output.read(feed_table.QUARANTINE), "feed_id") == [1]
+
+
 def test_history_files_hold_each_station_together_and_in_order(
     spark, awkward_tables, configure, small_slices, tmp_path
 ):

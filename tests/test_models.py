@@ -47,6 +47,24 @@ def test_the_forecast_beats_repeating_the_previous_hour(forecasts):
     assert all(row.warn == (row.predicted_co > 50) for row in hours.values())
 
 
+def test_the_forecast_learns_each_stations_daily_cycle(frame):
+    rng = random.Random(0)
+    series = {
+        f"Site {peak}": [60 + 40 * math.cos((hour - peak) * math.pi / 12) for hour in range(24 * 7)]
+        for peak in range(0, 24, 3)
+    }
+    rows = [
+        reading(hour, co, hour * HOUR_MS, station=name)
+        for name, values in series.items()
+        for hour, value in enumerate(values)
+        for co in (value + rng.gauss(0, 1), rng.choice([None, math.nan, -999.0, 9999.0]))
+    ]
+    result = rows_of(forecast.next_hour(frame("readings", rows), date(1970, 1, 6)))
+    model_error = sum(abs(predicted - actual) for _, _, actual, predicted, _ in result)
+    naive_error = sum(abs(series[name][ms // HOUR_MS - 1] - co) for name, ms, co, _, _ in result)
+    assert len(result) == 48 * len(series) and model_error < 0.5 * naive_error
+
+
 def test_the_forecast_ignores_its_own_and_later_hours(spark, larger_tables, forecasts):
     turn = midnight_ms(HOLD_OUT_FROM) + 30 * HOUR_MS
     altered = altered_from(read_table(spark, larger_tables, "readings"), turn)
@@ -74,6 +92,29 @@ def test_faulty_days_score_higher(fault_scores):
     assert all(0 <= score <= 1 for score in faulty + healthy)
 
 
+def test_each_kind_of_fault_is_learned(frame):
+    rng = random.Random(0)
+    behaviours = [
+        lambda co, hour: co,
+        lambda co, hour: 47.0 if hour > 10 else co,
+        lambda co, hour: 0.0 if hour % 5 == 4 else co,
+        lambda co, hour: co * rng.lognormvariate(0, 0.6),
+        lambda co, hour: co + 5 * hour,
+    ]
+    readings, visits = [reading(-1, math.inf, 0), reading(-2, 5.0, None)], []
+    for sensor, day in product(range(40), range(3)):
+        fault = sensor % 5 if day == 1 + sensor % 2 else 0
+        visits.append((len(visits), sensor, date(1970, 1, 1 + day), fault > 0))
+        for hour in range(24):
+            co = behaviours[fault](rng.gauss(50, 2), hour)
+            readings.append(reading(len(readings), co, day * DAY_MS + hour * HOUR_MS, sensor))
+    scores = faults.score_inspections(
+        frame("readings", readings), frame("inspections", visits), date(1970, 1, 3)
+    )
+    verdicts = [faulty for _, faulty in rows_of(scores, "fault_score", "faulty")]
+    assert verdicts == [False] * 24 + [True] * 16
+
+
 def test_fault_scores_ignore_held_out_verdicts_and_later_days(spark, larger_tables, fault_scores):
     readings, inspections = read_tables(spark, larger_tables, "readings", "inspections")
     is_held_out = F.col("inspected_on") >= HOLD_OUT_FROM

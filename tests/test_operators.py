@@ -1,8 +1,8 @@
 """The generic operators against brute-force versions."""
 
 import random
-import statistics
 from functools import cache
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from plumewatch.audits.clocks import clock_faults
 from plumewatch.audits.station_names import suggest_repairs
 from plumewatch.operators.components import with_component
 from plumewatch.operators.feeds import connect
-from plumewatch.operators.medians import weighted_median
+from plumewatch.operators.medians import median_and_spread
 from plumewatch.operators.parsing import Layout, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, process_matches, stage_event
 from plumewatch.operators.rules import RuleSet, meets_rule
@@ -81,19 +81,17 @@ def test_components_of_a_chain_a_hub_and_loners(frame, configure, links_per_task
     assert values_of(found, "nodes") == groups
 
 
-def test_weighted_medians_are_exact(frame, small_slices):
+@pytest.mark.parametrize("slice_rows", [40, 10_000])
+def test_medians_and_spreads_are_exact(frame, configure, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
     rng = random.Random(0)
-    sizes = {"busy": 600, **{f"group {size}": size for size in range(1, 9)}}
-    rows = [
-        (key, float(rng.randrange(300)), number, rng.randint(1, 3))
-        for key, size in sizes.items()
-        for number in range(size)
+    groups = {size: [float(rng.randrange(300)) for _ in range(size)] for size in (1, 2, 3, 8, 1200)}
+    rows = frame("key int, value double", [(key, v) for key in groups for v in groups[key]])
+    expected = [
+        (key, median(group), median(abs(value - median(group)) for value in group), len(group))
+        for key, group in groups.items()
     ]
-    values = {key: [v for k, v, _, n in rows if k == key for _ in range(n)] for key in sizes}
-    counts = frame("key string, value double, id bigint, count bigint", rows)
-    assert rows_of(weighted_median(counts, ["key"], "value", tie_break=["id"])) == sorted(
-        (key, statistics.median(group), len(group)) for key, group in values.items()
-    )
+    assert rows_of(median_and_spread(rows, ["key"], "value")) == expected
 
 
 def test_a_rule_set_too_large_to_inline_gives_the_same_matches(spark, awkward_tables):

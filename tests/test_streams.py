@@ -1,10 +1,12 @@
 """What the streams show between batches, and how they come back after a stop."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from plumewatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from plumewatch.functions.times import DAY_MS, HOUR_MS, LATEST_EVENT_MS, MINUTE_MS
 from plumewatch.operators.feeds import observations_as_events
 from plumewatch.operators.patterns import high_co
 from plumewatch.plans.event_time import live_watermark_alerts
@@ -22,7 +24,7 @@ from plumewatch.streaming import (
     silences,
     summaries,
 )
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import awkward_rows, instant, write_tables
 from tests.compare import rows_of, values_of
 from tests.inputs import Inbox, reading, records_in
 
@@ -144,6 +146,25 @@ def test_the_shared_watermark_follows_the_slower_feed(spark, tmp_path, resume):
     assert [row["co"] for row in records_in(tmp_path / "out", ALERTS)] == [1, 3, 5, 2]
 
 
+def test_live_alerts_equal_a_plain_replay_of_the_watermark(resume):
+    """Each batch is cut at the watermark that the batches before it left."""
+    rows = sorted(awkward_rows(seed=2)["readings"], key=lambda row: row[0])
+    watermark, accepted = 0, {}
+    for batch in (rows[:800], rows[800:1600], rows[1600:]):
+        output = resume(live_watermark.start, *batch)
+        credible = [
+            (reading_id, co, ts_ms)
+            for reading_id, _, station, co, ts_ms, received_at in batch
+            if station and co is not None and math.isfinite(co) and ts_ms is not None
+            if 0 <= ts_ms <= LATEST_EVENT_MS
+            if instant(ts_ms - live_watermark.CLOCK_LEAD_MS) <= received_at
+        ]
+        accepted |= {key: ts_ms for key, co, ts_ms in credible if co < 55 and ts_ms >= watermark}
+        watermark = max(watermark, *(ts_ms - live_watermark.DELAY_MS for _, _, ts_ms in credible))
+    released = sorted(key for key, ts_ms in accepted.items() if ts_ms < watermark)
+    assert released and values_of(output.read(ALERTS), "reading_id") == released
+
+
 def test_a_clock_far_ahead_makes_no_other_station_late(spark, tmp_path):
     wrong_clock = reading(1, 1.0, 365 * DAY_MS, station="Park", received_ms=0)
     rows = [wrong_clock, reading(8, 2.0, 1000), reading(9, 3.0, HOUR_MS)]
