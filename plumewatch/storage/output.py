@@ -117,7 +117,11 @@ class OutputFolder:
 
     @contextmanager
     def commit(self, load: str | None = None, batch_id: int = 0) -> Iterator[Commit]:
-        """Publish all that the block writes, or nothing if it fails. Its scratch space ends too."""
+        """Publish all that the block writes, or nothing if it or any write fails.
+
+        ``load`` and ``batch_id`` are recorded for :meth:`has_load`. Scratch tables made inside
+        the block are removed when it ends.
+        """
         name = _commit_name(self.commit_count)
         pending = f"{self.path}/_pending/{uuid4().hex}"
         with scratch_scope(), ThreadPoolExecutor() as threads:

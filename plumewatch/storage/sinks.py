@@ -1,4 +1,4 @@
-"""Alerts as typed tables, text folders and standard output."""
+"""Alerts as typed tables and text folders."""
 
 from __future__ import annotations
 

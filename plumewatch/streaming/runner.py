@@ -11,9 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumewatch.storage.files import FileSystem
 from plumewatch.storage.output import Commit, OutputFolder
 
 STREAM_LOAD = "stream"
+CHECKPOINT = "_checkpoint"
 
 
 def start_file_sink(
@@ -36,6 +38,10 @@ def start_commits(
     query it, and one busy key is spread over many tasks like any other rows.
     """
     output = OutputFolder(stream.sparkSession, out)
+    has_checkpoint = FileSystem(stream.sparkSession, out).exists(f"{out}/{CHECKPOINT}")
+    if output.has_load(STREAM_LOAD) and not has_checkpoint:
+        # Batches would be numbered from 0 again, and be mistaken for ones already published.
+        raise ValueError(f"{out} has lost its checkpoint; start again in a new folder")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if output.has_load(STREAM_LOAD, batch_id):
@@ -49,7 +55,7 @@ def start_commits(
 
 
 def _writer(stream: DataFrame, out: str, poll_seconds: float | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{out}/{CHECKPOINT}")
     if poll_seconds is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=f"{round(poll_seconds * 1000)} milliseconds")

@@ -24,6 +24,7 @@ from plumewatch.streaming import (
     silences,
     summaries,
 )
+from plumewatch.streaming.runner import STREAM_LOAD
 from tests.awkward_tables import awkward_rows, instant, write_tables
 from tests.compare import rows_of, values_of
 from tests.inputs import Inbox, reading, records_in
@@ -80,6 +81,13 @@ def test_a_replayed_batch_counts_once(resume, crash, published):
     assert rows_of(status) == [("Quay", 2, 3000, 10.0, False, 3, 2, 2000)]
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, resume, out):
+    with OutputFolder(spark, out).commit(STREAM_LOAD):
+        pass
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        resume(summaries.start_station_status)
+
+
 def test_a_late_reading_revises_only_its_own_day(resume):
     start = summaries.start_hourly_summary
     resume(start, reading(1, 60.0, 0), reading(2, 10.0, DAY_MS))
