@@ -50,9 +50,13 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file that must not exist yet."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

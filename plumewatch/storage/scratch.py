@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumewatch.session import temporary_setting
 from plumewatch.storage.files import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,7 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark also learns their true size this way, and broadcasts them only if they are small.
     """
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and give back the scratch space it took on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(step(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = f"{folder}/rows"
+    # The table replaces the shuffle files, which would otherwise wait for a garbage collection.
+    with temporary_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
