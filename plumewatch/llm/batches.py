@@ -7,12 +7,14 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from plumewatch.llm.columns import named
+from plumewatch.llm.ragged import run_offsets
 from plumewatch.storage.files import FileSystem
 from plumewatch.storage.scratch import shared_folder
 
@@ -79,3 +81,21 @@ def map_column(
             yield pa.record_batch(columns, names=schema.names)
 
     return map_batches(inputs, extend, schema)
+
+
+def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``keys`` so that none splits a group.
+
+    The caller must have bounded the size of a group.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last_group := run_offsets(*(np.asarray(batch[key]) for key in keys))[-2]:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        elif held and any(held[0][key][0] != batch[key][0] for key in keys):
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)

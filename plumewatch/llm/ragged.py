@@ -66,3 +66,15 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, the same in every process."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+
+
+def eight_byte_words(data: bytes) -> np.ndarray:
+    """The little-endian 64-bit word that starts at each byte, without a copy."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit values, for building a sequence's hash from its parts."""
+    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
