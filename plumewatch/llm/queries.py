@@ -10,10 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.llm import byte_bpe, language, mixing, quality, token_files
+from plumewatch.llm import (
+    byte_bpe,
+    language,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from plumewatch.llm.ragged import from_lists
 from plumewatch.llm.tables import read_corpus_table, tokenizer_file
-from plumewatch.storage.scratch import scratch_folder
+from plumewatch.storage.scratch import materialize, scratch_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -31,6 +42,25 @@ def labelled_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.join(languages, "doc_id").select("doc_id", domain.alias("domain"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the third that is held out.
+
+    ``predicted`` goes by the default threshold, and ``flagged`` by that of the document's language.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    held_out = _in_fold(1, folds=3)
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
+    scored = materialize(toxicity.score_documents(docs, toxicity.train_classifier(docs, labels)))
+    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def domain_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's rate and copies in a mix of the corpus's own size, by the domain weights."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -52,6 +82,24 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    index = vector_search.build_index(embeddings)
+    return vector_search.search(index, embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -66,6 +114,31 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    return near_duplicates.find_components(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the rules' spans, then all spans."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return pii.find_personal_data(docs, pii.train_tagger(pii.label_by_rules(docs))).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
     ranks = tokenizer_file(BYTE_RANKS)
