@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +12,11 @@ from pyspark.sql.types import StructType
 
 from plumewatch.llm.columns import named
 from plumewatch.llm.ragged import run_offsets
-from plumewatch.storage.files import FileSystem
-from plumewatch.storage.scratch import shared_folder
+from plumewatch.workers import ship_package
 
 BATCH_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARCHIVE = "plumewatch-tasks.zip"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,20 +28,7 @@ def prepare_workers(spark: SparkSession) -> None:
     thousand documents is too much. A longer document is a batch of its own.
     """
     spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    # A package that is no folder came in an archive, which spark-submit has already handed out.
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    parent = shared_folder(spark)
-    files = FileSystem(spark, parent)
-    path = files.qualify(f"{files.create_temporary_folder(parent)}/{_ARCHIVE}")
-    files.create_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    ship_package(spark)
 
 
 def map_batches(
@@ -70,8 +52,10 @@ def map_column(
     """
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
-    carried = [named(name) for name in keep if name.lower() not in added.names]
-    inputs = rows.select(*carried, source.alias(added.names[0]))
+    carried = [name for name in keep if name.lower() not in added.names]
+    # Carried columns travel under plain names, since mapInArrow cannot take all others.
+    renamed = [named(name).alias(f"_{place}") for place, name in enumerate(carried)]
+    inputs = rows.select(*renamed, source.alias("source"))
     schema = StructType(inputs.schema.fields[:-1] + added.fields)
 
     def extend(batches: Batches) -> Batches:
@@ -80,7 +64,7 @@ def map_column(
             columns += map(pa.array, compute(values), types)
             yield pa.record_batch(columns, names=schema.names)
 
-    return map_batches(inputs, extend, schema)
+    return map_batches(inputs, extend, schema).toDF(*carried, *added.names)
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
