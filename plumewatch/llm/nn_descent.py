@@ -10,6 +10,7 @@ no task holds more than a block's neighbourhoods.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -91,9 +92,19 @@ def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
     return from_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
 
 
-def by_block(rows: DataFrame, blocks: int) -> GroupedData:
-    """Rows grouped by ``block``. The work is far more than their bytes suggest, so none coalesce."""
-    return rows.repartition(blocks, "block").groupBy("block")
+def map_nodes(
+    rows: DataFrame, blocks: int, transform: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Transform the rows of each block of nodes together."""
+    placed = rows.withColumn("block", block_of(F.col("node"), blocks))
+    return _by_block(placed, blocks).applyInArrow(lambda block: transform(block), schema)
+
+
+def join_blocks(
+    left: DataFrame, right: DataFrame, blocks: int, join: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """The neighbour lists that ``join`` makes of the two sides' rows of each ``block``."""
+    return _by_block(left, blocks).cogroup(_by_block(right, blocks)).applyInArrow(join, LISTS_SCHEMA)
 
 
 def merge_offers(rows: pa.Table, count: int) -> tuple[pa.Table, dict[str, pa.Array], np.ndarray]:
@@ -109,7 +120,6 @@ def merge_offers(rows: pa.Table, count: int) -> tuple[pa.Table, dict[str, pa.Arr
 
 def build_graph(nodes: DataFrame, count: int, blocks: int, descent: Descent) -> DataFrame:
     """For ``count`` rows of ``node`` and ``vector``, each ``centre`` and the ``members`` near it."""
-    prepare_workers(nodes.sparkSession)
     graph = nodes.select(
         "node",
         "vector",
@@ -158,13 +168,19 @@ def _improve(
     needed = placed.select("block", F.explode("members")).toDF("block", "node").distinct()
     worst = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf))
     vectors = needed.join(graph.select("node", "vector", worst.alias("worst")), "node")
-    offered = by_block(placed, blocks).cogroup(by_block(vectors, blocks))
-    offered = offered.applyInArrow(partial(_introduce, degree, offers), LISTS_SCHEMA)
+    offered = join_blocks(placed, vectors, blocks, partial(_introduce, degree, offers))
+    return map_nodes(
+        graph.unionByName(offered, allowMissingColumns=True),
+        blocks,
+        partial(_keep_best, degree),
+        f"{LISTS_SCHEMA}, vector {dict(graph.dtypes)['vector']}, replaced bigint",
+    )
 
-    lists = graph.unionByName(offered, allowMissingColumns=True)
-    schema = f"{LISTS_SCHEMA}, vector {dict(graph.dtypes)['vector']}, replaced bigint"
-    owners = by_block(lists.withColumn("block", block_of(F.col("node"), blocks)), blocks)
-    return owners.applyInArrow(partial(_keep_best, degree), schema)
+
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """A block is far more work than its bytes suggest, so Spark may not coalesce the tasks."""
+    prepare_workers(rows.sparkSession)
+    return rows.repartition(blocks, "block").groupBy("block")
 
 
 def _introduce(degree: int, offers: int, neighbourhoods: pa.Table, nodes: pa.Table) -> pa.Table:

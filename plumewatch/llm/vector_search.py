@@ -14,17 +14,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumewatch.llm.batches import prepare_workers
 from plumewatch.llm.nn_descent import (
     LISTS_SCHEMA,
     Descent,
     Edges,
     block_of,
     build_graph,
-    by_block,
+    join_blocks,
+    map_nodes,
     matrix_of,
     merge_offers,
 )
@@ -117,7 +117,6 @@ def _fitted(dimensions: int) -> Column:
 
 def _explore(index: VectorIndex, queries: DataFrame, wanted: int, beam: int) -> DataFrame:
     """The ``wanted`` best nodes of each query. While it runs, a query's id is its ``node``."""
-    prepare_workers(queries.sparkSession)
     states = [materialize(_start(index, queries))]
     while count := (active := states[-1].where(F.size("frontier") > 0)).count():
         blocks = math.ceil(count / _BLOCK_QUERIES)
@@ -142,18 +141,18 @@ def _start(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 
 def _step(index: VectorIndex, active: DataFrame, blocks: int, wanted: int, beam: int) -> DataFrame:
-    def with_queries(rows: DataFrame) -> GroupedData:
-        together = active.unionByName(rows, allowMissingColumns=True)
-        return by_block(together.withColumn("block", block_of(F.col("node"), blocks)), blocks)
-
     explored = active.select("node", F.explode("frontier").alias("centre"))
-    requests = with_queries(explored.join(index.graph, "centre")).applyInArrow(
+    requests = map_nodes(
+        active.unionByName(explored.join(index.graph, "centre"), allowMissingColumns=True),
+        blocks,
         partial(_request, index.blocks, beam),
         "block bigint, node bigint, vector array<double>, worst double, members array<bigint>",
     )
-    stored = index.nodes.select("node", "vector", block_of(F.col("node"), index.blocks).alias("block"))
-    scored = by_block(requests, index.blocks).cogroup(by_block(stored, index.blocks))
-    return with_queries(scored.applyInArrow(_score, LISTS_SCHEMA)).applyInArrow(
+    stored = index.nodes.drop("vec_ids").withColumn("block", block_of(F.col("node"), index.blocks))
+    scored = join_blocks(requests, stored, index.blocks, _score)
+    return map_nodes(
+        active.unionByName(scored, allowMissingColumns=True),
+        blocks,
         partial(_advance, wanted, beam),
         f"{LISTS_SCHEMA}, vector array<double>, frontier array<bigint>",
     )
@@ -183,6 +182,7 @@ def _request(blocks: int, beam: int, rows: pa.Table) -> pa.Table:
 
 def _score(requests: pa.Table, nodes: pa.Table) -> pa.Table:
     """The requested nodes of one block that are good enough for their query's beam."""
+    requests = requests.sort_by("node")
     members, offsets = from_lists(requests["members"])
     scores = np.empty(len(members))
     if len(requests):
