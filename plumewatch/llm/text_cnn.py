@@ -34,6 +34,8 @@ _WORDS_PER_PRODUCT = 8192
 _TEXTS_PER_CHUNK = 500
 _TEXTS_PER_STEP = 32
 _PRIOR_TEXTS = 20
+# How often a training text is shown as stems alone, as one of unseen word forms will be.
+_STEMS_ONLY = 0.1
 _FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.002
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -80,6 +82,8 @@ def fit(texts: Sequence[str], labels: Sequence[int], steps: int = 500, seed: int
         total = dict.fromkeys(weights, 0.0)
         for text in chosen:
             rows, label = rows_by_text[text].T, labels[text]
+            if random.random() < _STEMS_ONLY:
+                rows = rows[1:]
             vectors = (fixed[label].take(rows, axis=0) + learned.take(rows, axis=0)).sum(axis=0)
             by_weight, by_vector = gradients(weights, vectors, label)
             total = {name: total[name] + by_weight[name] for name in weights}
