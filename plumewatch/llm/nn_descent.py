@@ -13,25 +13,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import prepare_workers
 from plumewatch.llm.columns import hash_bucket
+from plumewatch.llm.parcels import PARCELS_SCHEMA, block_of, pack, unpack
 from plumewatch.llm.ragged import from_lists, offsets_of, ranges, run_offsets, to_lists
+from plumewatch.sizing import task_count
 from plumewatch.storage.scratch import materialize
 
 LISTS_SCHEMA = "node bigint, neighbours array<bigint>, scores array<double>"
 
-_PRIME, _MULTIPLIER = 2**31 - 1, 1583458089
 _NEIGHBOURHOODS_PER_PRODUCT = 64
 
-Ids = TypeVar("Ids", Column, np.ndarray)
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -82,40 +81,37 @@ class Edges(NamedTuple):
         }
 
 
-def block_of(ids: Ids, blocks: int) -> Ids:
-    """The block of each id, by arithmetic that Spark and NumPy do alike."""
-    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % blocks
-
-
 def matrix_of(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length as rows of doubles."""
     return from_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
 
 
-def map_nodes(
-    rows: DataFrame, blocks: int, transform: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Transform the rows of each block of nodes together."""
-    placed = rows.withColumn("block", block_of(F.col("node"), blocks))
-    return _by_block(placed, blocks).applyInArrow(lambda block: transform(block), schema)
+def with_block(rows: DataFrame, blocks: int, node: str = "node") -> DataFrame:
+    """Add the ``block`` of each row's node."""
+    return rows.withColumn("block", block_of(F.col(node), blocks).cast("int"))
 
 
 def join_blocks(
-    left: DataFrame, right: DataFrame, blocks: int, join: Callable[[pa.Table, pa.Table], pa.Table]
+    left: DataFrame,
+    right: DataFrame,
+    blocks: int,
+    join: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """The neighbour lists that ``join`` makes of the two sides' rows of each ``block``."""
-    return _by_block(left, blocks).cogroup(_by_block(right, blocks)).applyInArrow(join, LISTS_SCHEMA)
-
+    """What ``join`` makes of the two sides' rows of each ``block``."""
+    # Fresh column ids let both sides come from one table.
+    other = _by_block(right.toDF(*right.columns), blocks)
+    return _by_block(left, blocks).cogroup(other).applyInArrow(join, schema)
 
-def merge_offers(rows: pa.Table, count: int) -> tuple[pa.Table, dict[str, pa.Array], np.ndarray]:
-    """Merge offered lists into the nodes' own, which are the rows with a ``vector``.
 
-    Returns those rows in order, the ``count`` best of each, and whether each edge in these is new.
-    """
-    own = rows.filter(rows["vector"].is_valid()).sort_by("node")
-    edges = Edges.of(pa.concat_tables([own, rows.filter(rows["vector"].is_null())]))
+def merge_offers(own: pa.Table, offers: Edges, count: int) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The ``count`` best edges and the vector of some nodes, and whether each edge was an offer."""
+    own = own.sort_by("node")
+    known = Edges.of(own)
+    edges = Edges(*map(np.concatenate, zip(known, offers, strict=True)))
     best = edges.best(count)
-    return own, edges.lists(best, np.asarray(own["node"])), best >= len(Edges.of(own).owners)
+    merged = edges.lists(best, np.asarray(own["node"])) | {"vector": own["vector"]}
+    return merged, best >= len(known.owners)
 
 
 def build_graph(nodes: DataFrame, count: int, blocks: int, descent: Descent) -> DataFrame:
@@ -164,28 +160,42 @@ def _improve(
     graph: DataFrame, neighbourhoods: DataFrame, blocks: int, degree: int, offers: int
 ) -> DataFrame:
     """The graph after the members of each neighbourhood have met."""
-    placed = materialize(neighbourhoods.withColumn("block", block_of(F.col("centre"), blocks)))
-    needed = placed.select("block", F.explode("members")).toDF("block", "node").distinct()
-    worst = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf))
-    vectors = needed.join(graph.select("node", "vector", worst.alias("worst")), "node")
-    offered = join_blocks(placed, vectors, blocks, partial(_introduce, degree, offers))
-    return map_nodes(
-        graph.unionByName(offered, allowMissingColumns=True),
-        blocks,
-        partial(_keep_best, degree),
-        f"{LISTS_SCHEMA}, vector {dict(graph.dtypes)['vector']}, replaced bigint",
-    )
+    placed = materialize(with_block(neighbourhoods, blocks, "centre"))
+    nodes = with_block(graph, blocks)
+    requests = _by_block(placed, blocks).applyInArrow(lambda b: _request(blocks, b), PARCELS_SCHEMA)
+    worst = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst")
+    stored = nodes.select("block", "node", "vector", worst)
+    vectors = join_blocks(requests, stored, blocks, _reply, PARCELS_SCHEMA)
+    introduce = partial(_introduce, blocks, degree, offers)
+    offered = join_blocks(placed, vectors, blocks, introduce, PARCELS_SCHEMA)
+    schema = f"{LISTS_SCHEMA}, vector {dict(graph.dtypes)['vector']}, replaced bigint"
+    return join_blocks(nodes, offered, blocks, partial(_keep_best, degree), schema)
 
 
 def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """A block is far more work than its bytes suggest, so Spark may not coalesce the tasks."""
     prepare_workers(rows.sparkSession)
-    return rows.repartition(blocks, "block").groupBy("block")
+    tasks = min(blocks, task_count(rows.sparkSession))
+    return rows.repartition(tasks, "block").groupBy("block")
+
+
+def _request(blocks: int, neighbourhoods: pa.Table) -> pa.Table:
+    """Ask the blocks that hold the members of one block's neighbourhoods for their vectors."""
+    members = np.unique(from_lists(neighbourhoods["members"])[0])
+    asker = pa.repeat(neighbourhoods["block"][0], len(members))
+    return pack(pa.table({"node": members, "asker": asker}), block_of(members, blocks))
+
+
+def _reply(requests: pa.Table, nodes: pa.Table) -> pa.Table:
+    asked, nodes = unpack(requests["parcel"]), nodes.drop_columns("block").sort_by("node")
+    return pack(nodes.take(np.searchsorted(nodes["node"], asked["node"])), np.asarray(asked["asker"]))
 
 
-def _introduce(degree: int, offers: int, neighbourhoods: pa.Table, nodes: pa.Table) -> pa.Table:
+def _introduce(
+    blocks: int, degree: int, offers: int, neighbourhoods: pa.Table, replies: pa.Table
+) -> pa.Table:
     """For each member, the best fellow members that beat its worst neighbour."""
-    nodes = nodes.sort_by("node")
+    nodes = unpack(replies["parcel"]).sort_by("node")
     ids, worst = np.asarray(nodes["node"]), np.asarray(nodes["worst"])
     vectors = matrix_of(nodes["vector"])
     flat, offsets = from_lists(neighbourhoods["members"])
@@ -199,15 +209,18 @@ def _introduce(degree: int, offers: int, neighbourhoods: pa.Table, nodes: pa.Tab
     for first in range(0, len(members), _NEIGHBOURHOODS_PER_PRODUCT):
         rows, real = (part[first:][:_NEIGHBOURHOODS_PER_PRODUCT] for part in (members, is_member))
         is_pair = real[:, :, None] & real[:, None, :] & ~np.eye(rows.shape[1], dtype=bool)
-        scores = np.where(is_pair, vectors[rows] @ vectors[rows].mT, -np.inf)
+        gathered = vectors[rows]
+        scores = np.where(is_pair, gathered @ gathered.mT, -np.inf)
         bar = np.maximum(worst[rows], np.partition(scores, last_offer)[:, :, last_offer])
         group, one, other = np.nonzero(is_pair & (scores >= bar[:, :, None]))
         found.append((ids[rows[group, one]], ids[rows[group, other]], scores[group, one, other]))
     edges = Edges(*map(np.concatenate, zip(*found, strict=True)))
-    return pa.table(edges.lists(edges.best(degree)))
+    best = edges.best(degree)
+    return pack(pa.table(edges._asdict()).take(best), block_of(edges.owners[best], blocks))
 
 
-def _keep_best(degree: int, rows: pa.Table) -> pa.Table:
-    own, merged, is_new = merge_offers(rows, degree)
+def _keep_best(degree: int, nodes: pa.Table, offered: pa.Table) -> pa.Table:
+    offers = unpack(offered["parcel"]).columns if len(offered) else Edges.of(nodes[:0])
+    merged, is_new = merge_offers(nodes, Edges(*offers), degree)
     replaced = np.diff(offsets_of(is_new)[merged["neighbours"].offsets])
-    return pa.table({**merged, "vector": own["vector"], "replaced": replaced})
+    return pa.table({**merged, "replaced": replaced})

@@ -21,13 +21,13 @@ from plumewatch.llm.nn_descent import (
     LISTS_SCHEMA,
     Descent,
     Edges,
-    block_of,
     build_graph,
     join_blocks,
-    map_nodes,
     matrix_of,
     merge_offers,
+    with_block,
 )
+from plumewatch.llm.parcels import block_of
 from plumewatch.llm.ragged import from_lists, run_offsets, to_lists
 from plumewatch.llm.training import hash_sample
 from plumewatch.storage.scratch import materialize, materialize_step
@@ -142,28 +142,26 @@ def _start(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 def _step(index: VectorIndex, active: DataFrame, blocks: int, wanted: int, beam: int) -> DataFrame:
     explored = active.select("node", F.explode("frontier").alias("centre"))
-    requests = map_nodes(
-        active.unionByName(explored.join(index.graph, "centre"), allowMissingColumns=True),
+    queries = with_block(active, blocks)
+    requests = join_blocks(
+        queries,
+        with_block(explored.join(index.graph, "centre"), blocks),
         blocks,
         partial(_request, index.blocks, beam),
-        "block bigint, node bigint, vector array<double>, worst double, members array<bigint>",
-    )
-    stored = index.nodes.drop("vec_ids").withColumn("block", block_of(F.col("node"), index.blocks))
-    scored = join_blocks(requests, stored, index.blocks, _score)
-    return map_nodes(
-        active.unionByName(scored, allowMissingColumns=True),
-        blocks,
-        partial(_advance, wanted, beam),
-        f"{LISTS_SCHEMA}, vector array<double>, frontier array<bigint>",
+        "block int, node bigint, vector array<double>, worst double, members array<bigint>",
     )
+    stored = with_block(index.nodes.drop("vec_ids"), index.blocks)
+    scored = with_block(join_blocks(requests, stored, index.blocks, _score, LISTS_SCHEMA), blocks)
+    schema = f"{LISTS_SCHEMA}, vector array<double>, frontier array<bigint>"
+    return join_blocks(queries, scored, blocks, partial(_advance, wanted, beam), schema)
 
 
-def _request(blocks: int, beam: int, rows: pa.Table) -> pa.Table:
+def _request(blocks: int, beam: int, queries: pa.Table, explored: pa.Table) -> pa.Table:
     """A row for each query and each block that holds some of the nodes next to its frontier."""
-    queries = rows.filter(rows["vector"].is_valid()).sort_by("node")
+    queries = queries.sort_by("node")
     worst = [s[-1] if len(s) == beam else -math.inf for s in queries["scores"].to_pylist()]
-    members, offsets = from_lists(rows["members"])
-    askers = np.searchsorted(queries["node"], rows["node"]).repeat(np.diff(offsets))
+    members, offsets = from_lists(explored["members"])
+    askers = np.searchsorted(queries["node"], explored["node"]).repeat(np.diff(offsets))
     routes = askers * blocks + block_of(members, blocks)
     order = np.lexsort((members, routes))
     order = order[run_offsets(routes[order], members[order])[:-1]]
@@ -171,7 +169,7 @@ def _request(blocks: int, beam: int, rows: pa.Table) -> pa.Table:
     asker, block = np.divmod(routes[order[cuts[:-1]]], blocks)
     return pa.table(
         {
-            "block": block,
+            "block": block.astype(np.int32),
             "node": queries["node"].take(asker),
             "vector": queries["vector"].take(asker),
             "worst": np.take(worst, asker),
@@ -194,12 +192,9 @@ def _score(requests: pa.Table, nodes: pa.Table) -> pa.Table:
     return pa.table(Edges(askers, members, scores).lists(np.flatnonzero(scores >= worst)))
 
 
-def _advance(wanted: int, beam: int, rows: pa.Table) -> pa.Table:
+def _advance(wanted: int, beam: int, queries: pa.Table, scored: pa.Table) -> pa.Table:
     """Merge scored nodes into the beams. The new ones are the frontier, if any is a result."""
-    queries, merged, is_new = merge_offers(rows, beam)
-    offsets = np.asarray(merged["neighbours"].offsets)
-    nodes = np.asarray(merged["neighbours"].values)
-    frontier = [
-        nodes[a:b][is_new[a:b] & is_new[a:b][:wanted].any()] for a, b in pairwise(offsets)
-    ]
-    return pa.table({**merged, "vector": queries["vector"], "frontier": frontier})
+    merged, is_new = merge_offers(queries, Edges.of(scored), beam)
+    nodes, offsets = from_lists(merged["neighbours"])
+    frontier = [nodes[a:b][is_new[a:b] & is_new[a:b][:wanted].any()] for a, b in pairwise(offsets)]
+    return pa.table({**merged, "frontier": frontier})
