@@ -41,7 +41,7 @@ class Descent:
 
     degree: int = 32
     offers: int = 5
-    settled: float = 0.1
+    settled: float = 0.25
     max_passes: int = 20
 
 

@@ -34,7 +34,7 @@ from plumewatch.storage.scratch import materialize, materialize_step
 
 _ENTRY_NODES = 8
 _BLOCK_NUMBERS = 1 << 17
-_BLOCK_QUERIES = 256
+_BLOCK_QUERIES = 96
 
 
 @dataclass(frozen=True)
@@ -76,13 +76,14 @@ def build_index(embeddings: DataFrame, max_k: int = 20, descent: Descent = Desce
     return VectorIndex(nodes, graph, dimensions, blocks, max_k)
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 20, beam: int = 96) -> DataFrame:
+def search(index: VectorIndex, queries: DataFrame, k: int = 20, beam: int = 300) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each row of ``queries``.
 
     Queries have the columns of the indexed table and are sifted by the same rules. None finds the
     row with its own id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the ``score`` in
     double precision, ties going to the smaller id. A query ends when exploring its ``beam`` best
-    nodes leaves its results as they were; a wider beam buys recall with time.
+    nodes leaves the leading ones as they were. The default beam suits vectors with next to no
+    structure, and a narrower one buys time with recall.
     """
     if not 0 < k <= index.max_k or beam <= k:
         raise ValueError(f"k must be from 1 to {index.max_k}, and beam greater than k")
@@ -193,8 +194,9 @@ def _score(requests: pa.Table, nodes: pa.Table) -> pa.Table:
 
 
 def _advance(wanted: int, beam: int, queries: pa.Table, scored: pa.Table) -> pa.Table:
-    """Merge scored nodes into the beams. The new ones are the frontier, if any is a result."""
+    """Merge scored nodes into the beams. The new ones are the frontier, if any is among the leaders."""
     merged, is_new = merge_offers(queries, Edges.of(scored), beam)
     nodes, offsets = from_lists(merged["neighbours"])
-    frontier = [nodes[a:b][is_new[a:b] & is_new[a:b][:wanted].any()] for a, b in pairwise(offsets)]
+    leaders = 2 * wanted
+    frontier = [nodes[a:b][is_new[a:b] & is_new[a:b][:leaders].any()] for a, b in pairwise(offsets)]
     return pa.table({**merged, "frontier": frontier})
