@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LEAF_BYTES = 4
 _LEAF_IDS = 512
 _CACHED_PIECES = 400_000
-_CACHED_NODES = 50_000
+_CACHED_NODES = 100_000
 _LONGEST_CACHED = 48
 
 Tokens = tuple[bytes, ...]
@@ -72,6 +72,22 @@ def decode_documents(
     return map_column(encoded, F.col("token_ids"), decode, "decoded binary", keep)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one pass, to prove what is stored.
+
+    Returns the columns ``keep``, ``packed_ids`` as little-endian 32-bit integers, and ``decoded``.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    def there_and_back(texts: pa.Array) -> list[list[bytes]]:
+        vocabulary = load_vocabulary(ranks.value)
+        encoded = list(map(vocabulary.encode, texts.to_pylist()))
+        packed = [ids.astype("<u4").tobytes() for ids in encoded]
+        return [packed, [vocabulary.decode(ids.data) for ids in encoded]]
+
+    return map_column(docs, whole_text(), there_and_back, "packed_ids binary, decoded binary", keep)
+
+
 @lru_cache(maxsize=1)
 def load_vocabulary(rank_file: bytes) -> Vocabulary:
     """Parse a rank file once a worker, so that its caches last from task to task."""

@@ -141,22 +141,24 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = byte_bpe.encode_documents(read_corpus_table(spark, sf_dir, "documents"), ranks)
-    return with_round_trip_digests(encoded, ranks).drop("token_ids")
+    return encode_and_digest(read_corpus_table(spark, sf_dir, "documents")).drop("packed_ids")
 
 
-def with_round_trip_digests(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Encoded documents with their number of ids, and digests of the ids and of their decoding."""
-    return byte_bpe.decode_documents(encoded, ranks_path, keep=("doc_id", "token_ids")).select(
+def encode_and_digest(docs: DataFrame) -> DataFrame:
+    """Each document's ``packed_ids``, their number, and digests of them and of their decoding."""
+    return byte_bpe.round_trip(docs, tokenizer_file(BYTE_RANKS)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("token_ids"), 256).alias("ids_sha256"),
+        _token_count(),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        "packed_ids",
     )
 
 
+def _token_count() -> Column:
+    return (F.length("packed_ids") / 4).cast("long").alias("n_tokens")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
