@@ -8,6 +8,11 @@ SLICE_ROWS_SETTING = "spark.plumewatch.minSliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 SLICES_PER_BROADCAST = 4
 
+BLOCK_BYTES_SETTING = "spark.plumewatch.blockBytes"
+DEFAULT_BLOCK_BYTES = 32 << 20
+TRIGGER_BYTES_SETTING = "spark.plumewatch.bytesPerTrigger"
+TRIGGER_BYTES_PER_TASK = 256 << 20
+
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is always left to a single task."""
@@ -25,6 +30,17 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """The size of the blocks into which a text file is divided among tasks."""
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+
+def bytes_per_trigger(spark: SparkSession) -> int:
+    """About how much input one micro-batch takes. The rest waits for the next."""
+    default = TRIGGER_BYTES_PER_TASK * task_count(spark)
+    return int(spark.conf.get(TRIGGER_BYTES_SETTING, str(default)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself goes by when it decides whether rows fit into one task."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -28,7 +28,7 @@ def printing(spark: SparkSession, out: str, table: str, template: str) -> Iterat
         while True:
             is_last = block_ended.wait(POLL_SECONDS)
             output = OutputFolder(spark, out)
-            if output.commit_count > printed_commits:
+            if output.commit_count > printed_commits and output.has_table(table):
                 rows = output.read_since(table, printed_commits)
                 for (line,) in rows.select(single_line(render(template))).toLocalIterator():
                     print(line, flush=True)

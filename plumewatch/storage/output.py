@@ -56,12 +56,16 @@ class OutputFolder:
         """Whether a named load was committed, or for a stream, that micro-batch of it."""
         return self._loads.get(load, -1) >= batch_id
 
+    def mark(self, name: str) -> int | None:
+        """The number last recorded under a name in ``Commit.marks``, or a load's last batch."""
+        return self._loads.get(name)
+
     def has_table(self, name: str) -> bool:
         """Whether any commit has written the table."""
         return name in self._tables
 
     def partitions(self, name: str) -> dict[str, str]:
-        """For each partition of a table, the commit that holds it."""
+        """For each partition of a table, the commits that hold it, separated by blanks."""
         return dict(self._tables.get(name, {}).get("commits", {}))
 
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
@@ -72,14 +76,11 @@ class OutputFolder:
             return [f"{root}/{table['commit']}/{name}"]
         return [
             f"{root}/{commit}/{name}/{_folder_column(table['partition_by'])}={value}"
-            for value, commit in sorted(table["commits"].items())
+            for value, commits in sorted(table["commits"].items())
             if partitions is None or value in partitions
+            for commit in commits.split()
         ]
 
-    def appended_at(self, name: str) -> str:
-        """The glob pattern at which a growing table can be streamed, even before it exists."""
-        return f"{escape_glob(self.path)}/{EVERY_COMMIT}/{name}"
-
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table. A text table has the single column ``value``."""
         return self._load(name, self.locations(name, partitions))
@@ -109,7 +110,7 @@ class OutputFolder:
             folder = f"{self.path}/{commit}/{name}"
             if "partition_by" in table:
                 for value, entry in _partition_folders(self._files, folder).items():
-                    if table["commits"].get(value) != commit:
+                    if commit not in table["commits"].get(value, "").split():
                         unused.append(f"{folder}/{entry}")
             elif table["commit"] not in (commit, EVERY_COMMIT) and self._files.exists(folder):
                 unused.append(folder)
@@ -128,7 +129,7 @@ class OutputFolder:
             commit = Commit(self, name, pending, threads)
             yield commit
             tables = self._tables | commit.finish()
-        loads = self._loads if load is None else self._loads | {load: batch_id}
+        loads = self._loads | commit.marks | ({} if load is None else {load: batch_id})
         index = json.dumps({"loads": loads, "tables": tables})
         self._files.create_text(f"{pending}/{INDEX_FILE}", index)
         self._files.rename(pending, f"{self.path}/{name}")
@@ -157,18 +158,21 @@ class Commit:
     """The writes of one run, load or micro-batch, which run side by side in the background.
 
     ``before`` holds the tables as earlier commits left them. Each table may be written once.
+    Numbers put into ``marks`` are published with the tables.
     """
 
     def __init__(
         self, before: OutputFolder, name: str, folder: str, threads: ThreadPoolExecutor
     ) -> None:
         self.before = before
+        self.marks: dict[str, int] = {}
         self._name = name
         self._folder = folder
         self._threads = threads
         self._writes: dict[str, Future[None]] = {}
         self._tables: dict[str, dict[str, Any]] = {}
         self._replaced: dict[str, Collection[str] | None] = {}
+        self._appended: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make these rows the whole table."""
@@ -185,20 +189,27 @@ class Commit:
         partition_by: str,
         partitions: Collection[str] | None = None,
         sort_by: Sequence[str] = (),
+        placed: bool = False,
     ) -> None:
         """Replace the named partitions of a table, by default all, and leave the others alone.
 
-        ``partition_by`` is a date or integer column without nulls.
+        ``partition_by`` is a date or integer column without nulls. Rows are dealt to tasks with
+        :func:`place`, unless the caller has ``placed`` them.
         """
         column = _folder_column(partition_by)
-        placed = rows.withColumn(column, F.col(partition_by))
-        if partitions is None or len(partitions) > MAX_FILES_PER_TASK:
-            # Makes one file of a small partition, and spreads a large one over many tasks.
-            placed = placed.hint("rebalance", column)
-        writer = placed.sortWithinPartitions(column, *sort_by).write.partitionBy(column)
+        spread = rows if placed else place(rows, partition_by, partitions)
+        labelled = spread.withColumn(column, F.col(partition_by))
+        writer = labelled.sortWithinPartitions(column, *sort_by).write.partitionBy(column)
         self._start(name, writer, rows.schema, "parquet", partition_by=partition_by)
         self._replaced[name] = partitions
 
+    def append_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, dropped: Collection[str] = ()
+    ) -> None:
+        """Add rows to whichever partitions they fall in, after emptying the ``dropped`` ones."""
+        self.replace_partitions(name, place(rows, partition_by), partition_by, dropped, placed=True)
+        self._appended.add(name)
+
     def written(self, name: str) -> DataFrame:
         """Wait for a write of this commit, and read its rows back."""
         self._writes[name].result()
@@ -229,10 +240,24 @@ class Commit:
         written = dict.fromkeys(found, self._name)
         if replaced is None:
             return written
-        if unexpected := written.keys() - set(replaced):
+        if name not in self._appended and (unexpected := written.keys() - set(replaced)):
             raise ValueError(f"rows of '{name}' fall outside the partitions named: {unexpected}")
         stored = self.before.partitions(name).items()
-        return {value: commit for value, commit in stored if value not in replaced} | written
+        kept = {value: commits for value, commits in stored if value not in replaced}
+        return kept | {value: f"{kept.get(value, '')} {self._name}".lstrip() for value in written}
+
+
+def place(
+    rows: DataFrame, partition_by: str, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """Unless the ``partitions`` are few, give a small one to one task and a large one to many."""
+    are_few = partitions is not None and len(partitions) <= MAX_FILES_PER_TASK
+    return rows if are_few else rows.hint("rebalance", partition_by)
+
+
+def rows_by_partition(rows: DataFrame, partition_by: str) -> dict[str, int]:
+    """The number of rows in each partition, by its name."""
+    return dict(rows.groupBy(F.col(partition_by).cast("string")).count().collect())
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> set[str]:

@@ -1,16 +1,20 @@
-"""Stored tables of totals that new rows are added to."""
+"""Stored tables that new rows are added to, at a cost that follows the partitions touched."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.storage.output import Commit, partitions_of
+from plumewatch.sizing import broadcast_rows
+from plumewatch.storage.output import Commit, place, rows_by_partition
 from plumewatch.storage.scratch import materialize
 
+MAX_APPENDS = 16
+
 
 @dataclass(frozen=True)
 class TotalsTable:
@@ -25,17 +29,40 @@ class TotalsTable:
     partition_by: str
     totals: Mapping[str, Callable[[Column], Column]]
 
-    def add(
-        self, rows: DataFrame, commit: Commit, partitions: Collection[str] | None = None
-    ) -> None:
-        """Insert new keys and update stored ones. Naming the ``partitions`` saves finding them."""
-        if partitions is None:
+    def add(self, rows: DataFrame, commit: Commit, sizes: Mapping[str, int] | None = None) -> None:
+        """Insert new keys and update stored ones. ``sizes`` bounds the rows by partition.
+
+        Where a stored partition gets few rows, their keys are broadcast. Only the stored rows
+        with these keys are then shuffled, and the others are copied as they are.
+        """
+        if sizes is None:
             rows = materialize(self._combine(rows))
-            partitions = partitions_of(rows, self.partition_by)
-        stored = commit.before.read_or_empty(self.name, rows.schema, partitions)
-        merged = self._combine(rows.unionByName(stored))
-        commit.replace_partitions(self.name, merged, self.partition_by, partitions)
+            sizes = rows_by_partition(rows, self.partition_by)
+        few = broadcast_rows(rows.sparkSession) / max(len(sizes), 1)
+        known = commit.before.partitions(self.name)
+        light = {name for name, size in sizes.items() if name in known and size <= few}
+
+        stored = partial(commit.before.read_or_empty, self.name, rows.schema)
+        in_light = rows.where(F.col(self.partition_by).cast("string").isin(sorted(light)))
+        keys = F.broadcast(in_light.select(F.struct(*self.keys).alias("added_key")))
+        matched, untouched = (
+            stored(light).join(keys, F.struct(*self.keys) == F.col("added_key"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        merged = self._combine(rows.unionByName(matched).unionByName(stored(sizes.keys() - light)))
+        whole = place(merged, self.partition_by, sizes).unionByName(untouched)
+        commit.replace_partitions(self.name, whole, self.partition_by, sizes, placed=True)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*dict.fromkeys([*self.keys, self.partition_by]))
         return groups.agg(*(total(F.col(name)).alias(name) for name, total in self.totals.items()))
+
+
+def extend_partitions(
+    commit: Commit, name: str, rows: DataFrame, partition_by: str, dropped: Collection[str] = ()
+) -> None:
+    """Append to a table's partitions. One that has had many appends is written anew, as one."""
+    stored = commit.before.partitions(name).items()
+    scattered = {value for value, commits in stored if len(commits.split()) >= MAX_APPENDS}
+    gathered = commit.before.read_or_empty(name, rows.schema, scattered - set(dropped))
+    commit.append_partitions(name, rows.unionByName(gathered), partition_by, {*scattered, *dropped})

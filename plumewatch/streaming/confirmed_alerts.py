@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumewatch.functions.conditions import co_above, has_station, is_usable
 from plumewatch.functions.times import LATEST_EVENT_MS, MINUTE_MS, period_start, utc_date
 from plumewatch.operators.feeds import observations_as_events
-from plumewatch.storage.output import Commit, partitions_of
+from plumewatch.storage.output import Commit, rows_by_partition
 from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.storage.totals import TotalsTable
@@ -69,7 +69,7 @@ def start(
 
 
 def _advance(events: DataFrame, commit: Commit) -> None:
-    days = partitions_of(events, "period_date")
+    days = rows_by_partition(events, "period_date")
     confirmations = events.where(F.isnull("reading_id")).drop("reading_id", "ts_ms", "co")
     COVERAGE.add(confirmations, commit, days)
 

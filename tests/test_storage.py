@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch.storage import totals
 from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from plumewatch.storage.sinks import reconcile_alerts, write_alerts
@@ -72,6 +73,17 @@ def test_only_the_named_partitions_change(spark, frame, out):
     assert output.superseded() == [f"{out}/commit-000000/days/day_part={day}" for day in (2, 3)]
 
 
+def test_appends_to_a_partition_are_gathered_now_and_then(spark, frame, monkeypatch, out):
+    monkeypatch.setattr(totals, "MAX_APPENDS", 2)
+    output = OutputFolder(spark, out)
+    for rows in ([(1, 10), (2, 20)], [(1, 11)], [(2, 21)]):
+        with output.commit() as commit:
+            totals.extend_partitions(commit, "days", frame("day int, co int", rows), "day")
+    assert values_of(output.read("days"), "co") == [10, 11, 20, 21]
+    assert output.partitions("days") == {"1": "commit-000002", "2": "commit-000000 commit-000002"}
+    assert output.superseded() == [f"{out}/commit-00000{n}/days/day_part=1" for n in (0, 1)]
+
+
 def test_a_rerun_replaces_text_and_table(frame, out):
     write_alerts(frame("alert string", [("old",)]), out)
     texts = ['a, "b" \\ ', 'a, "b" \\ ', "two\r\nlines", "ø" * 20_000]
