@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.sizing import estimated_bytes, task_count
+from plumewatch.sizing import bytes_per_trigger, estimated_bytes
 from plumewatch.storage.files import FileSystem, escape_glob
 from plumewatch.storage.scratch import scratch_folder, scratch_scope
 
 DELIVERIES_SETTING = "spark.plumewatch.replayDeliveries"
-# Unless that is set, a delivery gives each task about this much to read.
-BYTES_PER_TASK = 256 * 2**20
+# Unless that is set, a delivery is about one micro-batch. No job's result depends on their number.
 MIN_DELIVERIES = 2
 MAX_DELIVERIES = 1_000
 
@@ -54,7 +53,7 @@ def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQ
 def _delivery_no(table: DataFrame, order: str) -> tuple[int, Column]:
     """The number of deliveries, and the one to which a row belongs."""
     spark = table.sparkSession
-    needed = math.ceil(estimated_bytes(table) / (BYTES_PER_TASK * task_count(spark)))
+    needed = math.ceil(estimated_bytes(table) / bytes_per_trigger(spark))
     default = min(max(needed, MIN_DELIVERIES), MAX_DELIVERIES)
     count = int(spark.conf.get(DELIVERIES_SETTING, str(default)))
     low, high = table.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()

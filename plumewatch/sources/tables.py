@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumewatch.sizing import bytes_per_trigger
 from plumewatch.storage.files import escape_glob
 
 SCHEMAS = {
@@ -55,7 +56,8 @@ def listed_table(spark: SparkSession, name: str, rows: Iterable[Sequence[Any]])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored table as a stream that also follows files added later, in no promised order."""
+    """A stored table as a stream of bounded batches, oldest file first, later files included."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     pattern = f"{escape_glob(str(folder))}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", FOREVER).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", FOREVER)
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger(spark)).parquet(pattern)

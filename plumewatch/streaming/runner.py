@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumewatch.errors import logger
 from plumewatch.storage.files import FileSystem
 from plumewatch.storage.output import Commit, OutputFolder
+from plumewatch.storage.scratch import scratch_folder
 
 STREAM_LOAD = "stream"
+END_OF_INPUT = "end-of-input"
+OUT_OF_ORDER = "out_of_order"
 CHECKPOINT = "_checkpoint"
 
+Step = Callable[[DataFrame, Commit], None]
+
 
 def start_file_sink(
     stream: DataFrame, out: str, poll_seconds: float | None = None, file_format: str = "parquet"
@@ -28,16 +35,22 @@ def start_file_sink(
 def start_commits(
     stream: DataFrame,
     out: str,
-    step: Callable[[DataFrame, Commit], None],
+    step: Step,
     poll_seconds: float | None = None,
+    ordered_by: str | None = None,
+    after_commit: Callable[[OutputFolder], None] = lambda output: None,
 ) -> StreamingQuery:
     """Let ``step`` write each micro-batch as one commit to an :class:`OutputFolder`.
 
     A step reads its state from the tables of earlier commits and writes state and results
     together. State is thus an ordinary table: it needs no watermark to bound it, anyone can
     query it, and one busy key is spread over many tasks like any other rows.
+
+    For a step that relies on the id ``ordered_by`` rising from batch to batch, rows that break this
+    order are logged and stored in the table ``out_of_order`` instead.
     """
     output = OutputFolder(stream.sparkSession, out)
+    refuse_if_finished(output)
     has_checkpoint = FileSystem(stream.sparkSession, out).exists(f"{out}/{CHECKPOINT}")
     if output.has_load(STREAM_LOAD) and not has_checkpoint:
         # Batches would be numbered from 0 again, and be mistaken for ones already published.
@@ -49,11 +62,52 @@ def start_commits(
             batch.write.format("noop").mode("append").save()
             return
         with output.commit(STREAM_LOAD, batch_id) as commit:
-            step(batch, commit)
+            step(_in_order(batch, ordered_by, commit) if ordered_by else batch, commit)
+        after_commit(output)
 
     return _writer(stream, out, poll_seconds).foreachBatch(apply).start()
 
 
+def start_timer(
+    spark: SparkSession, action: Callable[[], None], poll_seconds: float | None = None
+) -> StreamingQuery:
+    """Run an action at each trigger. It keeps its own progress, so the query needs none."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = _writer(ticks, scratch_folder(spark), poll_seconds)
+    return writer.foreachBatch(lambda *_: action()).start()
+
+
+def finish_stream(
+    spark: SparkSession, out: str, last_step: Callable[[Commit], None]
+) -> OutputFolder:
+    """Declare the end of a stopped stream's input. ``last_step`` runs only the first time."""
+    output = OutputFolder(spark, out)
+    if not output.has_load(END_OF_INPUT):
+        with output.commit(END_OF_INPUT) as commit:
+            last_step(commit)
+    return output
+
+
+def refuse_if_finished(output: OutputFolder) -> None:
+    """Raise if :func:`finish_stream` has released what more input would have had to wait behind."""
+    if output.has_load(END_OF_INPUT):
+        raise ValueError(f"the stream in {output.path} has been finished")
+
+
+def _in_order(batch: DataFrame, column: str, commit: Commit) -> DataFrame:
+    seen = commit.before.mark(column)
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return batch
+    commit.marks[column] = highest if seen is None else max(seen, highest)
+    if seen is None or lowest > seen:
+        return batch
+    message = "%s %d came after %d; see '%s' in %s"
+    logger.warning(message, column, lowest, seen, OUT_OF_ORDER, commit.before.path)
+    commit.append(OUT_OF_ORDER, batch.where(F.col(column) <= seen))
+    return batch.where(F.col(column) > seen)
+
+
 def _writer(stream: DataFrame, out: str, poll_seconds: float | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{out}/{CHECKPOINT}")
     if poll_seconds is None:
