@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # The lines that consumers of the text outputs expect, character for character.
 READING = "station name: {station}, carbon monoxide: {co}"
 OBSERVATION = "Observation{{id ={station}, carbonmonoxide='{co}', time interval={ts_ms}}}"
-UNKEYED_OBSERVATION = "Observation{{, carbonmonoxide='{co}', time interval={ts_ms}}}"
 LOW_CO_ALERT = "Low CO Alert: {co:f}, Station Name: {station}"
 HIGH_CO_ALERT = "Station alert - CO: {co}, Name: {station}"
 POLLUTION_ALERT = "Pollution Alert: {station}, carbon: {co}"
@@ -21,6 +20,9 @@ LINES_PROCESSED = "{station} - Number of lines processed: {line_count}"
 FILE_NOT_FOUND = "{station} - File not found: {file_path}"
 RULE_ALERT = "Rule {rule_id} ({stage_name}) - CO: {co}, Name: {station}"
 
+# The significant digits of a double in scientific form.
+MIN_DIGITS, MAX_DIGITS = 2, 17
+
 
 def render(template: str, **values: Column) -> Column:
     """Fill the ``{name}`` places of a template from ``values`` or the columns of those names.
@@ -43,15 +45,27 @@ def render(template: str, **values: Column) -> Column:
 def shortest_digits(value: Column) -> Column:
     """A double in the fewest digits that identify it: 54.0, 3.0E9, 1.0E-4.
 
-    Before Java 19 a cast prints some very large numbers with needless digits, 2e23 as
-    1.9999999999999998E23. Long scientific forms are therefore tried again with fewer.
+    Before Java 19 a cast prints some very large and very small numbers with needless digits, 2e23
+    as 1.9999999999999998E23. A scientific form is therefore cut to each length in turn and rounded
+    both ways, the nearer first, until it reads back as the same double.
     """
     text = value.cast("string")
-    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
-    exact = F.coalesce(*(F.when(form.try_cast("double") == value, form) for form in attempts))
-    tidied = F.regexp_replace(exact, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
-    is_long = text.contains("E") & (F.length(text) > 18)
-    return F.coalesce(F.when(is_long, tidied), text)
+    # A whole number gives its exact digits, which the cast does not.
+    exact = F.when(F.abs(value).between(2**53, 2**63 - 1024), F.abs(value).cast("bigint"))
+    digits = F.coalesce(exact.cast("string"), F.regexp_replace(text, "[-.]|E.*", ""))
+    exponent = F.coalesce(F.length(exact) - 1, F.substring_index(text, "E", -1).try_cast("int"))
+
+    def rounded(attempt: Column) -> Column:
+        length = (attempt / 2).cast("int")
+        is_up = (F.substring(digits, length + 1, 1) >= "5") == (attempt % 2 == 0)
+        head = F.rpad(digits, length, "0").cast("bigint") + is_up.cast("int")
+        mantissa = F.regexp_replace(head.cast("string"), "^(.)(.+?)0*$", "$1.$2")
+        sign = F.when(value < 0, "-").otherwise("")
+        return F.concat(sign, mantissa, F.lit("E"), exponent + F.length(head) - length)
+
+    forms = F.transform(F.lit(list(range(2 * MIN_DIGITS, 2 * MAX_DIGITS + 2))), rounded)
+    shortest = F.get(F.filter(forms, lambda form: form.try_cast("double") == value), 0)
+    return F.coalesce(F.when(text.contains("E"), shortest), text)
 
 
 def single_line(text: Column) -> Column:

@@ -1,8 +1,10 @@
 """Column expressions. The garbled text here is made up for the tests."""
 
 import math
+import random
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -78,14 +80,27 @@ def test_doubles_print_in_their_shortest_digits(evaluate):
     assert evaluate(messages.shortest_digits, "double", map(float, spelled)) == spelled
 
 
+def test_no_double_has_more_digits_than_it_needs(evaluate):
+    def digits(text):
+        return max(2, len(Decimal(text).normalize().as_tuple().digits))
+
+    rng = random.Random(0)
+    whole = [7247476506700563000.0, *(float(rng.randrange(-(2**63), 2**63)) for _ in range(20_000))]
+    values = [*whole, *(2.0**power for power in range(-1074, 1024)), 1e23, 9.999999999999999e22]
+    printed = evaluate(messages.shortest_digits, "double", values)
+    assert list(map(float, printed)) == values
+    assert [text for text in printed if digits(text) > digits(repr(float(text)))] == []
+    assert list(map(Decimal, printed[: len(whole)])) == [Decimal(repr(value)) for value in whole]
+
+
 @pytest.mark.parametrize(
     ("template", "text"),
     [
         (messages.READING, "station name: 100% {Quay}, carbon monoxide: 0.0078125"),
         (messages.LOW_CO_ALERT, "Low CO Alert: 0.007813, Station Name: 100% {Quay}"),
         (
-            messages.UNKEYED_OBSERVATION,
-            "Observation{, carbonmonoxide='0.0078125', time interval=7}",
+            messages.OBSERVATION,
+            "Observation{id =100% {Quay}, carbonmonoxide='0.0078125', time interval=7}",
         ),
     ],
 )
