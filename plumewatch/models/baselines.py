@@ -7,7 +7,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import is_usable
@@ -37,15 +37,14 @@ def clipped_baseline(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError("clipping at under one standard deviation could remove every value")
-    values = readings.where(is_usable()).select("station", "co")
-    counts = materialize(values.groupBy("station", "co").count())
+    counts = materialize(readings.where(is_usable()).groupBy("station", "co").count())
     sizes = counts.groupBy("station").count()
     large = materialize(sizes.where(F.col("count") > min_slice_rows(readings.sparkSession)))
     if large.isEmpty():
         baselines = _clip_in_tasks(counts, sigmas)
     else:
         baselines = _clip_in_tasks(counts.join(large, "station", "left_anti"), sigmas).unionByName(
-            _clip_by_aggregation(materialize(values.join(large, "station", "left_semi")), sigmas)
+            _clip_by_aggregation(materialize(counts.join(large, "station", "left_semi")), sigmas)
         )
     return baselines.withColumn("suggested_limit", F.col("mean_co") + sigmas * F.col("sd_co"))
 
@@ -75,24 +74,24 @@ def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     )
 
 
-def _clip_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
+def _clip_by_aggregation(counts: DataFrame, sigmas: float) -> DataFrame:
     """The kept values always form an interval, so only its bounds pass from step to step."""
-    unsettled = values.groupBy("station").agg(
-        F.count("*").alias("total"), F.min("co").alias("low"), F.max("co").alias("high")
+    unsettled = counts.groupBy("station").agg(
+        F.sum("count").alias("total"), F.min("co").alias("low"), F.max("co").alias("high")
     )
     reach = sigmas * F.col("sd_co") + CLIP_MARGIN
     lowest, highest = F.col("mean_co") - reach, F.col("mean_co") + reach
     has_outliers = ~F.isnan(lowest) & ((F.col("low") < lowest) | (F.col("high") > highest))
     settled: list[DataFrame] = []
     while not unsettled.isEmpty():
+        inside = counts.join(unsettled, "station").where("co BETWEEN low AND high")
+        means = inside.groupBy("station").agg(_weighted_mean(F.col("co")).alias("mean_co"))
         kept = materialize(
-            values.join(unsettled, "station")
-            .where(F.col("co").between(F.col("low"), F.col("high")))
-            .groupBy("station", "total")
+            inside.join(means, "station")
+            .groupBy("station", "total", "mean_co")
             .agg(
-                F.count("*").alias("kept_count"),
-                F.avg("co").alias("mean_co"),
-                F.stddev_pop("co").alias("sd_co"),
+                F.sum("count").alias("kept_count"),
+                F.sqrt(_weighted_mean((F.col("co") - F.col("mean_co")) ** 2)).alias("sd_co"),
                 F.min("co").alias("low"),
                 F.max("co").alias("high"),
             )
@@ -114,6 +113,12 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
     return union_all(*settled)
 
 
+def _weighted_mean(value: Column) -> Column:
+    """The mean by ``count``. That of a single value is the value, without rounding error."""
+    mean = F.sum(value * F.col("count")) / F.sum("count")
+    return F.when(F.count("*") == 1, F.min(value)).otherwise(mean)
+
+
 def usual_by_hour(readings: DataFrame, before: date, min_readings: int = 5) -> DataFrame:
     """Per station and UTC hour, the median CO and the median distance from it, at least 1."""
     group = ["station", "hour_of_day"]

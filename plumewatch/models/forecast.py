@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.errors import logger
 from plumewatch.functions.conditions import is_on_scale
 from plumewatch.functions.times import HOUR_MS, midnight_ms, period_start, utc_hour_of_day
 from plumewatch.models.linear import linear_score
@@ -21,20 +22,21 @@ from plumewatch.thresholds import FULL_SCALE_CO, HIGH_CO
 
 # Added before taking logarithms, so that steps between values near 0 do not dominate the fit.
 LOG_OFFSET = 10
-MIN_TRAINING_HOURS = 50
 RIDGE = 1e-4
 
 
 def next_hour(readings: DataFrame, since: date, threshold: float = HIGH_CO) -> DataFrame:
     """Train on the hours before ``since``, and forecast each later hour that follows another.
 
-    With too little history to learn from, the forecast repeats the previous hour.
+    If CO never changed in the history, a warning is logged and the previous hour is repeated.
     """
     hours = materialize(_hourly_features(readings))
     is_history = F.col("hour_ms") < midnight_ms(since)
     history = hours.where(is_history).select(array_to_vector("features").alias("features"), "label")
-    change = F.lit(0.0)
-    if history.where(F.col("label") != 0).count() >= MIN_TRAINING_HOURS:
+    if history.where(F.col("label") != 0).isEmpty():
+        logger.warning("There is nothing to learn from before %s; repeating the last hour.", since)
+        change = F.lit(0.0)
+    else:
         model = LinearRegression(solver="normal", regParam=RIDGE).fit(history)
         change = linear_score(model, F.col("features"))
     forecast = F.exp(F.col("previous") + change) - LOG_OFFSET

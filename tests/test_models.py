@@ -75,13 +75,21 @@ def test_the_forecast_ignores_its_own_and_later_hours(spark, larger_tables, fore
     assert before == after
 
 
-def test_without_history_the_forecast_repeats_the_previous_hour(frame):
+def test_without_history_the_forecast_repeats_the_previous_hour(frame, caplog):
     values = [(23, 40.0), (23, 80.0), (23, 9999.0), (24, 0.0), (25, 7.0), (26, math.nan), (27, 1.0)]
     readings = frame("readings", [reading(0, co, hour * HOUR_MS) for hour, co in values])
     assert rows_of(forecast.next_hour(readings, SECOND_DAY)) == [
         ("Quay", 24 * HOUR_MS, 0.0, pytest.approx(60), True),
         ("Quay", 25 * HOUR_MS, 7.0, pytest.approx(0), False),
     ]
+    assert "nothing to learn" in caplog.text
+
+
+def test_the_forecast_learns_from_a_single_hour(frame):
+    rows = [reading(0, co, hour * HOUR_MS) for hour, co in enumerate([10, 30, 0], start=22)]
+    readings = frame("readings", rows)
+    (predicted,) = values_of(forecast.next_hour(readings, SECOND_DAY), "predicted_co")
+    assert predicted == pytest.approx(70, abs=0.01)
 
 
 def test_faulty_days_score_higher(fault_scores):
