@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import has_station
-from plumewatch.operators.similar_names import within_two_edits
+from plumewatch.operators.similar_names import closest_within_two_edits
 from plumewatch.storage.scratch import materialize
 
 
@@ -27,14 +27,9 @@ def suggest_repairs(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .withColumn("name", _comparable(F.col("station")))
     )
     registered = stations.groupBy(_comparable(F.col("station")).alias("known_name")).agg(
-        F.min("station").alias("suggested_station")
-    )
-    closest = (
-        within_two_edits(unknown.select("name").distinct(), registered.select("known_name"))
-        .join(registered, "known_name")
-        .groupBy("name")
-        .agg(F.min(F.struct("edit_distance", "suggested_station")).alias("best"))
+        F.min("station").alias("label")
     )
+    closest = closest_within_two_edits(unknown.select("name").distinct(), registered)
     return unknown.join(closest, "name", "left").select(
-        "station", "reading_count", "best.suggested_station", "best.edit_distance"
+        "station", "reading_count", F.col("label").alias("suggested_station"), "edit_distance"
     )

@@ -1,44 +1,84 @@
-"""Find the pairs of names that are at most two edits apart, without comparing all pairs."""
+"""Find each name's closest known name within two edits, without comparing all pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumewatch.storage.scratch import materialize
+
 MAX_EDITS = 2
 # More segments make keys more selective, at the price of more keys for each name.
 SEGMENTS = 12
+# A noncharacter, which keeps two blanked parts apart.
+PART_BREAK = "\uffff"
 
 
-def within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of a ``name`` and a ``known_name`` within two edits, with ``edit_distance``.
+def closest_within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
+    """For each ``name`` near a ``known_name``, the least ``edit_distance`` and then ``label``.
 
     A known name is cut into ``SEGMENTS`` parts, of which two edits spoil two at most. Its keys
     are what is left after blanking each pair of parts. The other side makes the same keys for
     every way in which the blanked parts may have grown or shrunk by a character. An equi-join
     on the keys thus misses no pair, and the number of keys does not depend on a name's length.
     """
+    distance = F.levenshtein("name", "known_name", MAX_EDITS)
+    return (
+        candidate_pairs(names, known)
+        .withColumn("edit_distance", distance)
+        .where(F.col("edit_distance") >= 0)
+        .groupBy("name")
+        .agg(F.min(F.struct("edit_distance", "label")).alias("best"))
+        .select("name", "best.*")
+    )
+
+
+def candidate_pairs(names: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs among which is each name's closest. Their number per name does not grow with ``known``.
+
+    Names that differ only in a number share a key. Such a key is divided further by the blanked
+    text with up to two wildcards, which texts have in common just if they are that many edits
+    apart. All known names under one pattern are then as good, so only the lowest is kept.
+    """
     unchanged = F.lit(0)
     index = _with_blanked_pairs(known).select(
-        "known_name", _key(F.col("known_name"), unchanged, unchanged).alias("key")
+        "label", "known_name", *_keyed(F.col("known_name"), unchanged, unchanged)
     )
     probes = (
         _with_blanked_pairs(names)
         .withColumn("first_growth", F.explode(F.lit([-1, 0, 1])))
         .withColumn("second_growth", F.explode(F.lit([-1, 0, 1])))
-        .select(
-            "name", _key(F.col("name"), F.col("first_growth"), F.col("second_growth")).alias("key")
-        )
+        .select("name", *_keyed(F.col("name"), F.col("first_growth"), F.col("second_growth")))
     )
+    pattern_count = 2 * (F.max(F.length("blanked")) + 2) ** 2
+    sizes = index.groupBy("key").agg((F.count("*") > pattern_count).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded"))
+    pairs = probes.join(index.join(crowded, "key", "left_anti"), "key")
+
+    by_pattern = ["key", "pattern"]
+    lowest = (
+        _with_patterns(index.join(crowded, "key", "left_semi"))
+        .groupBy(by_pattern)
+        .agg(F.min(F.struct("label", "known_name")).alias("lowest"))
+    )
+    divided = _with_patterns(probes.join(crowded, "key", "left_semi")).join(lowest, by_pattern)
+    return pairs.select("name", "label", "known_name").union(divided.select("name", "lowest.*"))
+
+
+def _with_patterns(rows: DataFrame) -> DataFrame:
+    """Place two wildcards: at an odd place for a character, an even one for a gap, or -1."""
+    text, one, other = F.col("blanked"), F.col("one"), F.col("other")
+    last = 2 * F.length(text)
+
+    def between(after: Column, before: Column) -> Column:
+        start, stop = ((after + 1) / 2).cast("int"), (before / 2).cast("int")
+        return F.substring(text, start + 1, stop - start)
+
+    pieces = between(F.lit(0), one), between(one, other), between(other, last)
     return (
-        probes.join(index, "key")
-        .select(
-            "name",
-            "known_name",
-            F.levenshtein("name", "known_name", MAX_EDITS).alias("edit_distance"),
-        )
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
+        rows.withColumn("one", F.explode(F.sequence(F.lit(-1), last)))
+        .withColumn("other", F.explode(F.sequence(one, last)))
+        .withColumn("pattern", F.xxhash64(one < 0, other < 0, *pieces))
     )
 
 
@@ -49,18 +89,19 @@ def _with_blanked_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _key(name: Column, first_growth: Column, second_growth: Column) -> Column:
-    """Hash the text around the blanked parts, given how much longer each has become."""
+def _keyed(name: Column, first_growth: Column, second_growth: Column) -> tuple[Column, Column]:
+    """The ``key`` of the text around two parts, and their ``blanked`` text, given their growth."""
     first, second = F.col("first"), F.col("second")
     original_length = F.length(name) - first_growth - second_growth
 
     def start_of(segment: Column) -> Column:
         return F.floor(segment * original_length / SEGMENTS).cast("int")
 
-    def text(begin: Column, end: Column, shift: Column) -> Column:
-        return F.substring(name, start_of(begin) + shift + 1, start_of(end) - start_of(begin))
+    def text(begin: Column, end: Column, shift: Column, growth: Column | int = 0) -> Column:
+        length = start_of(end) - start_of(begin) + growth
+        return F.substring(name, start_of(begin) + shift + 1, length)
 
-    return F.xxhash64(
+    key = F.xxhash64(
         original_length,
         first,
         second,
@@ -68,3 +109,9 @@ def _key(name: Column, first_growth: Column, second_growth: Column) -> Column:
         text(first + 1, second, first_growth),
         text(second + 1, F.lit(SEGMENTS), first_growth + second_growth),
     )
+    blanked = F.concat(
+        text(first, first + 1, F.lit(0), first_growth),
+        F.when(start_of(second) > start_of(first + 1), PART_BREAK).otherwise(""),
+        text(second, second + 1, first_growth, second_growth),
+    )
+    return key.alias("key"), blanked.alias("blanked")

@@ -15,13 +15,15 @@ from plumewatch.operators.medians import median_and_spread
 from plumewatch.operators.parsing import Layout, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, process_matches, stage_event
 from plumewatch.operators.rules import RuleSet, meets_rule
-from plumewatch.operators.similar_names import within_two_edits
+from plumewatch.operators.similar_names import candidate_pairs, closest_within_two_edits
 from plumewatch.operators.watermarks import UNTIMED, report_untimed
 from plumewatch.sizing import SLICE_ROWS_SETTING
 from plumewatch.sources.tables import read_tables
 from tests.compare import rows_of, values_of
 from tests.inputs import reading
 
+KNOWN_NAMES = "known_name string, label string"
+
 
 def edit_distance_up_to_3(left, right):
     @cache
@@ -36,6 +38,12 @@ def edit_distance_up_to_3(left, right):
     return next((edits for edits in range(3) if within(0, 0, edits)), 3)
 
 
+def assert_closest_names_are_found(frame, names, known):
+    closest = [(name, *min((edit_distance_up_to_3(name, k), k) for k in known)) for name in names]
+    inputs = frame("name string", zip(names)), frame(KNOWN_NAMES, zip(known, known))
+    assert rows_of(closest_within_two_edits(*inputs)) == sorted(c for c in closest if c[1] <= 2)
+
+
 def test_similar_names_are_all_found(frame):
     rng = random.Random(0)
     letters = "abø🌫"
@@ -49,11 +57,26 @@ def test_similar_names_are_all_found(frame):
     lengths = [*range(30), *range(30), 200, 3000]
     known = {"".join(rng.choices(letters, k=length)) for length in lengths}
     names = {misspell(name) for name in sorted(known) for _ in range(12)}
-    pairs = [(a, b, edit_distance_up_to_3(a, b)) for a in names for b in known]
-    found = within_two_edits(
-        frame("name string", zip(names)), frame("known_name string", zip(known))
-    )
-    assert rows_of(found) == sorted(pair for pair in pairs if pair[2] <= 2)
+    assert_closest_names_are_found(frame, names, known)
+
+
+@pytest.mark.parametrize("shape", ["Harbour Road {}{}", "Unit {} of Road {}"])
+def test_names_that_differ_only_in_a_number_are_not_all_compared(frame, shape):
+    def numbered(count, step=1):
+        return [shape.format(f"{n // 100:02}", f"{n % 100:02}") for n in range(0, count, step)]
+
+    def pair_count(known):
+        inputs = frame("name string", zip(names)), frame(KNOWN_NAMES, zip(known, known))
+        return candidate_pairs(*inputs).distinct().count()
+
+    rng = random.Random(0)
+    names = set()
+    for name in numbered(10_000, 97):
+        for at in rng.sample(range(len(name)), 2):
+            name = name[:at] + rng.choice(["", "7", "x"]) + name[at + rng.randrange(2) :]
+        names.add(name)
+    assert_closest_names_are_found(frame, names, numbered(10_000, 11))
+    assert pair_count(numbered(10_000)) < 300 * len(names)
 
 
 def test_name_repair_prefers_the_closest_then_the_lowest_name(frame):
