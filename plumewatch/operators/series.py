@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.operators.search import with_rank_in
 from plumewatch.sizing import estimated_bytes, min_slice_rows, task_count
+from plumewatch.storage.scratch import materialize
 
 TYPICAL_ROW_BYTES = 32
 SLICES_PER_TASK = 4
@@ -132,6 +133,13 @@ class Series:
         carried = self._carried(rows, totals)
         return _attach(inside, carried, slice_keys).withColumns(whole).drop("_carried")
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The result of one :meth:`running` call, made fit to be the input of another.
+
+        With cuts each call reads its input twice, which would double at every link of a chain.
+        """
+        return materialize(rows) if self.has_cuts else rows
+
     def _within_groups(
         self, rows: DataFrame, keys: list[str], totals: dict[str, Running]
     ) -> DataFrame:

@@ -62,7 +62,7 @@ def with_feed_progress(readings: DataFrame, start: DataFrame | None = None) -> D
     series = Series(readings, FEED, ["reading_id"])
     rows = readings if start is None else readings.unionByName(start, allowMissingColumns=True)
     tracked = series.running(rows, progress_ms=earlier(F.max, F.col("ts_ms")))
-    return tracked.where(F.isnotnull("reading_id"))
+    return series.stored(tracked.where(F.isnotnull("reading_id")))
 
 
 def with_station_watermark(readings: DataFrame, start: DataFrame | None = None) -> DataFrame:

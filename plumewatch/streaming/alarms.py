@@ -35,7 +35,7 @@ def start(
     usable = readings.where(is_usable()).select(
         "reading_id", "station", "ts_ms", "co", demands.alias("is_raised")
     )
-    return start_commits(usable, out, _advance, poll_seconds)
+    return start_commits(usable, out, _advance, poll_seconds, ordered_by="reading_id")
 
 
 def _advance(batch: DataFrame, commit: Commit) -> None:
@@ -61,9 +61,10 @@ def _changes(batch: DataFrame, alarms: DataFrame) -> DataFrame:
         (F.col("ts_ms") == F.col("newest_ms")) & F.isnotnull("is_raised")
     )
     flips = series.running(
-        decisive, previous=earlier(F.max, F.struct("reading_id", "is_raised"))
+        series.stored(decisive), previous=earlier(F.max, F.struct("reading_id", "is_raised"))
     ).where(is_stored | (F.col("is_raised") != F.ifnull("previous.is_raised", F.lit(False))))
-    numbered = series.running(flips, total=so_far(F.sum, F.ifnull("change_no", F.lit(1))))
+    total = so_far(F.sum, F.ifnull("change_no", F.lit(1)))
+    numbered = series.running(series.stored(flips), total=total)
     return numbered.where(~is_stored).select(
         "reading_id",
         "station",

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.conditions import co_above, is_usable
-from plumewatch.functions.times import HOUR_MS
+from plumewatch.functions.times import HOUR_MS, period_no
 from plumewatch.operators.feeds import union_all
-from plumewatch.operators.series import Series, position
+from plumewatch.operators.series import Series, earlier, position
+from plumewatch.sizing import min_slice_rows
 from plumewatch.storage.output import Commit
 from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
@@ -39,7 +40,8 @@ def start(
     matches = readings.where(is_usable() & co_above(threshold)).select(
         "reading_id", "station", "co", F.unix_micros("received_at").alias("received_us")
     )
-    return start_commits(matches, out, partial(_advance, cooldown_ms * 1000), poll_seconds)
+    step = partial(_advance, cooldown_ms * 1000)
+    return start_commits(matches, out, step, poll_seconds, ordered_by="reading_id")
 
 
 def _advance(cooldown_us: int, matches: DataFrame, commit: Commit) -> None:
@@ -88,23 +90,14 @@ def _due_matches(matches: DataFrame, due: DataFrame, cooldown_us: int) -> DataFr
     that a busy station jumps to its next slice that holds a due match, which takes at most one
     pass per cooldown that the batch spans.
     """
-    series = Series(matches, ["station"], ["reading_id"])
-    slices = (
-        series.running(series.sliced(matches), place=position())
-        .groupBy("station", F.col(series.slice_column).alias("slice_no"))
-        .agg(
-            F.collect_list(F.struct("place", "reading_id", "co", "received_us")).alias("matches"),
-            F.max("received_us").alias("latest_us"),
-        )
-    )
-    if not series.has_cuts:
+    slices = materialize(candidate_slices(matches))
+    if slices.where(F.col("slice_no") > 0).isEmpty():
         return _walk(slices.join(due, "station", "left"), cooldown_us)
 
-    slices = materialize(slices)
     ahead = slices.drop("matches").join(due, "station", "left")
     passes: list[DataFrame] = []
     while True:
-        visits = materialize(
+        visits = (
             ahead.where(F.isnull("due_us") | (F.col("latest_us") >= F.col("due_us")))
             .groupBy("station", "due_us")
             .agg(F.min("slice_no").alias("slice_no"))
@@ -119,6 +112,25 @@ def _due_matches(matches: DataFrame, due: DataFrame, cooldown_us: int) -> DataFr
         ahead = slices.drop("matches").join(due, "station")
 
 
+def candidate_slices(matches: DataFrame) -> DataFrame:
+    """Arrays of a fixed greatest length, of the matches that arrived later than all before them.
+
+    No other match can be sent, since one before it would have been due first.
+    """
+    latest_us = earlier(F.max, F.col("received_us"))
+    slice_no = period_no(F.col("place") - 1, min_slice_rows(matches.sparkSession))
+    return (
+        Series(matches, ["station"], ["reading_id"])
+        .running(matches, place=position(), latest_us=latest_us)
+        .where(F.isnull("latest_us") | (F.col("received_us") > F.col("latest_us")))
+        .groupBy("station", slice_no.alias("slice_no"))
+        .agg(
+            F.collect_list(F.struct("place", "reading_id", "co", "received_us")).alias("matches"),
+            F.max("received_us").alias("latest_us"),
+        )
+    )
+
+
 def _walk(slices: DataFrame, cooldown_us: int) -> DataFrame:
     def send_if_due(sent: Column, match: Column) -> Column:
         last_us = F.try_element_at(sent, F.lit(-1))["received_us"]

@@ -51,6 +51,11 @@ def test_nothing_pairs_all_rows_or_leaves_the_jvm(plan_of, small_slices, query):
         assert step not in plan
 
 
+@pytest.mark.parametrize("query", [event_time.merged_watermark, event_time.alert_release_delay])
+def test_chained_running_totals_do_not_multiply_scans(plan_of, small_slices, query):
+    assert plan_of(query).count("readings.parquet") <= 4
+
+
 def test_conditions_and_columns_reach_the_scan(plan_of):
     plan = plan_of(reports.top_alerting_stations)
     assert "GreaterThan(co,50.0)" in plan and "LessThanOrEqual(ts_ms,4000000000000)" in plan
