@@ -14,8 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.messages import READING, render, shortest_digits
 from plumewatch.operators.feeds import tag_feeds, with_layout
-from plumewatch.operators.parsing import CO_FIRST, default_malformed, is_malformed, parse_lines
-from plumewatch.sources.text_files import Feed, as_feed_lines, feed_list, locate_lines, watch_files
+from plumewatch.operators.parsing import (
+    CO_FIRST,
+    Layout,
+    default_malformed,
+    is_malformed,
+    parse_lines,
+)
+from plumewatch.sources.follower import start_following
+from plumewatch.sources.text_files import Feed, as_feed_lines, feed_list
 from plumewatch.storage.output import Commit
 from plumewatch.storage.sinks import text_lines
 from plumewatch.streaming.runner import start_commits
@@ -34,27 +41,42 @@ def start(feeds: DataFrame, lines: DataFrame, out: str, live: bool = False) -> S
 def start_on_files(
     spark: SparkSession, feeds: Sequence[Feed], out: str, live: bool = False
 ) -> StreamingQuery:
-    """Echo the feeds' text files in line order, each once and as soon as it appears."""
+    """Echo the feeds' text files in line order: appended lines once, a rewritten file again.
+
+    When ``live``, a last line without an ending waits for it, as the logger may be mid-line.
+    """
     listed = feed_list(spark, feeds)
 
-    def step(scanned: DataFrame, commit: Commit) -> None:
-        _echo(listed, as_feed_lines(locate_lines(scanned), listed), commit, in_line_order=True)
+    def step(lines: DataFrame, commit: Commit) -> None:
+        place = ["feed_id", "generation", "byte_offset"]
+        tagged = _tagged(listed, as_feed_lines(lines, listed, "generation"))
+        print_readings(tagged, place, CO_FIRST, commit, in_order=True)
 
-    text = watch_files(spark, [feed.path for feed in feeds])
-    return start_commits(text, out, step, POLL_SECONDS if live else None)
+    paths = [feed.path for feed in feeds]
+    return start_following(spark, paths, out, step, POLL_SECONDS if live else None, live)
 
 
-def _echo(feeds: DataFrame, lines: DataFrame, commit: Commit, in_line_order: bool = False) -> None:
-    tagged = tag_feeds(lines, with_layout(feeds, "co_first"))
-    typed = parse_lines(tagged, CO_FIRST, co_type="bigint")
-    place = ["feed_id", "byte_offset", "station"]
-    commit.append(BAD_LINES, typed.where(is_malformed()).select(*place, "raw_line", "error_kind"))
+def print_readings(
+    lines: DataFrame, place: Sequence[str], layout: Layout, commit: Commit, in_order: bool = False
+) -> None:
+    """Append lines with a ``station`` to the three outputs, with the columns of their place."""
+    typed = parse_lines(lines, layout, co_type="bigint")
+    bad_lines = typed.where(is_malformed()).select(*place, "station", "raw_line", "error_kind")
+    commit.append(BAD_LINES, bad_lines)
 
     co = F.col("co").cast("double")
     message = render(READING, co=shortest_digits(co)).alias("message")
-    readings = default_malformed(typed).select(*place, co, "ts_ms", message)
-    if in_line_order:
-        readings = readings.orderBy("feed_id", "byte_offset")
+    readings = default_malformed(typed).select(*place, "station", co, "ts_ms", message)
+    if in_order:
+        readings = readings.orderBy(*place)
     commit.append(READINGS, readings)
-    printed = readings if in_line_order else commit.written(READINGS)
+    printed = readings if in_order else commit.written(READINGS)
     commit.append(MESSAGES, text_lines(printed, "message"), "text")
+
+
+def _echo(feeds: DataFrame, lines: DataFrame, commit: Commit) -> None:
+    print_readings(_tagged(feeds, lines), ["feed_id", "byte_offset"], CO_FIRST, commit)
+
+
+def _tagged(feeds: DataFrame, lines: DataFrame) -> DataFrame:
+    return tag_feeds(lines, with_layout(feeds, "co_first"))

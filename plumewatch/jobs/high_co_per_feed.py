@@ -17,7 +17,7 @@ from plumewatch.operators.lines import STOP, first_line_where, is_before_stop, w
 from plumewatch.operators.parsing import CO_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import high_co, text_alerts
 from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.scratch import materialize
+from plumewatch.storage.scratch import materialize, scratch_scope
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.thresholds import HIGH_CO
 
@@ -26,6 +26,7 @@ STOPPED_FEEDS = "stopped_feeds"
 FEED_BUCKETS = 16
 
 
+@scratch_scope()
 def run(
     feeds: DataFrame, lines: DataFrame, out: str, threshold: float = HIGH_CO, strict: bool = False
 ) -> OutputFolder:

@@ -7,7 +7,8 @@ becomes a default record, which alerts with id 0. The output folder gets the tab
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from plumewatch.functions.fields import is_short
 from plumewatch.operators.lines import PATH, explode_lines, finished_uploads
 from plumewatch.operators.parsing import TIME_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, typed_alerts
+from plumewatch.sources.blocks import read_file_lines
 from plumewatch.sources.tables import listed_table
 from plumewatch.sources.watcher import FolderWatcher
 from plumewatch.storage.files import qualify
@@ -42,21 +44,7 @@ def start(
 
     With ``strict``, a short line fails the query before its micro-batch is published.
     """
-
-    def step(batch: DataFrame, commit: Commit) -> None:
-        watched = batch.join(folders, "folder")
-        commit.append(STOPPED_FILES, _first_short_lines(watched))
-        stopped = commit.written(STOPPED_FILES)
-        if strict:
-            fail_on_any(stopped, "a line has too few fields")
-        stops = stopped.select("drop_id", F.col("line_no").alias("stop_line_no"))
-        lines = explode_lines(watched.join(stops, "drop_id", "left")).where(
-            F.isnull("stop_line_no") | (F.col("line_no") < F.col("stop_line_no"))
-        )
-        events = default_malformed(parse_lines(lines, TIME_FIRST))
-        matches = low_co(threshold).match(events, keep=["drop_id", "line_no"])
-        commit.append(ALERTS, typed_alerts(matches))
-
+    step = partial(_alert, _split_texts, folders, threshold, strict)
     return start_commits(finished_uploads(files), out, step, POLL_SECONDS if live else None)
 
 
@@ -71,16 +59,40 @@ def watch(
     """Run the job on real folders, over their new and changed files."""
     pairs = [(qualify(spark, folder), station) for folder, station in station_by_folder.items()]
     folders = listed_table(spark, "watched_folders", pairs)
-    FolderWatcher(spark, list(station_by_folder), f"{out}/journal").run(
-        lambda files: start(files, folders, out, threshold, strict, live),
-        POLL_SECONDS if live else None,
-    )
+    step = partial(_alert, read_file_lines, folders, threshold, strict)
+    watcher = FolderWatcher(list(station_by_folder), recursive=False)
+    watcher.start(spark, out, step, POLL_SECONDS if live else None).awaitTermination()
+
+
+def _alert(
+    lines_of: Callable[..., DataFrame],
+    folders: DataFrame,
+    threshold: float,
+    strict: bool,
+    files: DataFrame,
+    commit: Commit,
+) -> None:
+    """``lines_of`` turns files into numbered lines that keep the columns named."""
+    watched = files.join(folders, "folder")
+    commit.append(STOPPED_FILES, _first_short_lines(lines_of(watched, "drop_id", *PATH, "station")))
+    stopped = commit.written(STOPPED_FILES)
+    if strict:
+        fail_on_any(stopped, "a line has too few fields")
+    stops = stopped.select("drop_id", F.col("line_no").alias("stop_line_no"))
+    lines = lines_of(watched.join(stops, "drop_id", "left"), "drop_id", "station", "stop_line_no")
+    read = lines.where(F.isnull("stop_line_no") | (F.col("line_no") < F.col("stop_line_no")))
+    events = default_malformed(parse_lines(read, TIME_FIRST))
+    matches = low_co(threshold).match(events, keep=["drop_id", "line_no"])
+    commit.append(ALERTS, typed_alerts(matches))
+
+
+def _split_texts(files: DataFrame, *keep: str) -> DataFrame:
+    return explode_lines(files.select(*keep, "file_text"))
 
 
-def _first_short_lines(files: DataFrame) -> DataFrame:
+def _first_short_lines(lines: DataFrame) -> DataFrame:
     return (
-        explode_lines(files)
-        .where(is_short(F.col("raw_line")))
+        lines.where(is_short(F.col("raw_line")))
         .groupBy("drop_id", *PATH, "station")
         .agg(F.min("line_no").alias("line_no"), F.min_by("raw_line", "line_no").alias("raw_line"))
     )

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.functions.fields import is_hidden
 from plumewatch.functions.messages import LOW_POLLUTION_ALERT, render, shortest_digits
-from plumewatch.operators.lines import PATH, explode_lines, finished_uploads
+from plumewatch.operators.lines import PATH, explode_lines, finished_uploads, path_bucket
 from plumewatch.operators.parsing import TIME_FIRST, default_malformed, parse_lines
 from plumewatch.operators.patterns import low_co, select_matches, stage_event
-from plumewatch.sources.text_files import locate_lines, watch_tree
-from plumewatch.storage.output import Commit
+from plumewatch.sources.blocks import read_file_lines
+from plumewatch.sources.watcher import FolderWatcher
+from plumewatch.storage.output import Commit, partitions_of
+from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import append_alerts
+from plumewatch.storage.totals import extend_partitions
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO_TREE
 
@@ -35,14 +37,18 @@ def start(
     """Alert on a stream of ``dropped_files``. The table ``files_read`` keeps out later versions."""
 
     def step(batch: DataFrame, commit: Commit) -> None:
-        firsts = batch.groupBy(*PATH).agg(F.min("drop_id").alias("drop_id"))
-        known = commit.before.read_or_empty(FILES_READ, firsts.schema)
-        commit.append(FILES_READ, firsts.join(known, list(PATH), "left_anti"))
+        firsts = batch.groupBy(*PATH).agg(F.min("drop_id").alias("drop_id"), path_bucket())
+        if commit.before.has_table(FILES_READ):
+            buckets = partitions_of(batch.select(path_bucket()), "path_bucket")
+            firsts = firsts.join(commit.before.read(FILES_READ, buckets), list(PATH), "left_anti")
+        firsts = materialize(firsts)
+        extend_partitions(commit, FILES_READ, firsts, "path_bucket")
         # Nothing is shuffled once a file is split, so its alerts stay in line order.
-        lines = explode_lines(batch.join(commit.written(FILES_READ), "drop_id", "left_semi"))
+        lines = explode_lines(batch.join(firsts, "drop_id", "left_semi"))
         append_alerts(commit, _alerts(lines, "drop_id", delimiter, threshold), keep_order=True)
 
-    return start_commits(finished_uploads(files), out, step, POLL_SECONDS if live else None)
+    poll_seconds = POLL_SECONDS if live else None
+    return start_commits(finished_uploads(files), out, step, poll_seconds, ordered_by="drop_id")
 
 
 def start_on_files(
@@ -55,13 +61,11 @@ def start_on_files(
 ) -> StreamingQuery:
     """Alert on the text files under ``root``, of any size and at any depth."""
 
-    def step(scanned: DataFrame, commit: Commit) -> None:
-        alerts = _alerts(locate_lines(scanned), "file_path", delimiter, threshold)
-        append_alerts(commit, alerts.orderBy("file_path", "line_no"), keep_order=True)
+    def step(files: DataFrame, commit: Commit) -> None:
+        lines = read_file_lines(files, "file_path")
+        append_alerts(commit, _alerts(lines, "file_path", delimiter, threshold), keep_order=True)
 
-    # Spark hides most such names itself, but not those with '=' in them.
-    text = watch_tree(spark, root).where(~is_hidden(F.substring_index("file_uri", "/", -1)))
-    return start_commits(text, out, step, POLL_SECONDS if live else None)
+    return FolderWatcher([root], once=True).start(spark, out, step, POLL_SECONDS if live else None)
 
 
 def _alerts(lines: DataFrame, file_column: str, delimiter: str, threshold: float) -> DataFrame:

@@ -9,9 +9,22 @@ from plumewatch.functions.fields import is_hidden, split_lines
 from plumewatch.operators.series import Series, position
 
 PATH = ("folder", "file_name")
+PATH_BUCKETS = 16
 STOP = "stop_offset"
 
 
+def path_bucket() -> Column:
+    """The partition in which a table with a row for each path keeps the row's own."""
+    return F.pmod(F.xxhash64(*PATH), F.lit(PATH_BUCKETS)).alias("path_bucket")
+
+
+def with_path_parts(rows: DataFrame) -> DataFrame:
+    """Add the ``folder`` and ``file_name`` of each ``file_path``."""
+    folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
+    name = F.substring_index("file_path", "/", -1)
+    return rows.withColumns({"folder": folder, "file_name": name})
+
+
 def file_series(lines: DataFrame) -> Series:
     """Each file's lines in the order in which they were written."""
     return Series(lines, ["file_id"], ["byte_offset"])

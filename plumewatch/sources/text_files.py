@@ -2,139 +2,107 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
+import json
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.operators.feeds import union_all
-from plumewatch.sources.tables import FOREVER, listed_table
-from plumewatch.storage.files import FileSystem, escape_glob, qualify
+from plumewatch.sources.blocks import read_file_lines
+from plumewatch.sources.tables import listed_table
+from plumewatch.storage.files import qualify
 from plumewatch.storage.scratch import materialize
+from plumewatch.workers import locate
+
+LISTING = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified_ns": pa.int64()})
 
 
 class Feed(NamedTuple):
-    """A file, the station that its readings belong to, and the order of its fields."""
+    """A file, the station that its readings belong to, and the order of its fields.
+
+    Without a ``feed_id`` it gets one from its path and station, the same in every run.
+    """
 
     path: str
     station: str
     layout: str
+    feed_id: int | None = None
 
 
-def scan_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read files, and folders at any depth, for :func:`locate_lines`."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    return _with_source(reader.text([escape_glob(path) for path in paths]))
-
-
-def watch_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the lines of every file that appears under ``root``. Each is read once."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return _with_source(reader.option("maxFileAge", FOREVER).text(escape_glob(root)))
-
-
-def watch_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Stream the lines of the named files. Each is read once, as soon as it exists."""
-    names_by_folder = defaultdict(set)
-    for path in paths:
-        folder, _, name = escape_glob(qualify(spark, path)).rpartition("/")
-        names_by_folder[folder].add(name)
-    reader = spark.readStream.option("maxFileAge", FOREVER)
-    return union_all(
-        *(
-            _with_source(reader.text(f"{folder}/{{{','.join(sorted(names))}}}"))
-            for folder, names in sorted(names_by_folder.items())
-        )
-    )
-
-
-def _with_source(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("raw_line"),
-    )
-
+def list_files(
+    spark: SparkSession, paths: Iterable[str], recursive: bool = True, unfinished: bool = True
+) -> pa.Table:
+    """The named files that exist and the files in the named folders, sorted by qualified path.
 
-def locate_lines(scanned: DataFrame) -> DataFrame:
-    """Give lines their ``file_path``, ``line_no`` from 1 and ``byte_offset``.
-
-    ``scanned`` is a scan or micro-batch whose rows are still in the order in which they were
-    read. Lines are counted within the block that one task reads, and stored, so the files are
-    read only once. Each block then adds the totals of the blocks before it. Spark does not tell
-    which ending a line had, so offsets count every ending as one byte.
+    Without ``unfinished``, a folder's files whose names start with '.' or '_' are left out.
     """
-    block = ["file_uri", "block_start"]
-    size = F.octet_length("raw_line").cast("bigint") + 1
-    in_block = (
-        Window.partitionBy(*block)
-        .orderBy("read_order")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lines = materialize(
-        scanned.withColumn("read_order", F.monotonically_increasing_id()).select(
-            *block,
-            "raw_line",
-            F.count("*").over(in_block).alias("lines"),
-            F.sum(size).over(in_block).alias("bytes"),
-        )
-    )
-    before = (
-        Window.partitionBy("file_uri")
-        .orderBy("block_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    blocks = materialize(
-        lines.groupBy(*block).agg(
-            F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-            F.zeroifnull(F.sum(F.max("lines")).over(before)).alias("lines_before"),
-            F.zeroifnull(F.sum(F.max("bytes")).over(before)).alias("bytes_before"),
-        )
-    )
-    return lines.join(blocks, block).select(
-        "file_path",
-        (F.col("lines_before") + F.col("lines")).alias("line_no"),
-        (F.col("bytes_before") + F.col("bytes") - size).alias("byte_offset"),
-        "raw_line",
-    )
+    found = {}
+    for root in {qualify(spark, path) for path in paths}:
+        files, base = locate(root)
+        entries = [files.get_file_info(base)]
+        if not entries[0].is_file:
+            inside = files.get_file_info(FileSelector(base, True, recursive))
+            entries = [e for e in inside if e.is_file and _is_data(e.base_name, unfinished)]
+        found |= {root + entry.path.removeprefix(base): entry for entry in entries}
+    paths = sorted(found)
+    sizes, times = [found[path].size for path in paths], [found[path].mtime_ns for path in paths]
+    return pa.table([paths, sizes, times], schema=LISTING)
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The numbered lines of text files or folders, whichever line endings they use."""
-    return locate_lines(scan_text(spark, paths))
+    """The numbered lines of text files or whole folders, whatever their names and line endings."""
+    files = spark.createDataFrame(list_files(spark, paths))
+    return read_file_lines(files, "file_path").drop("is_ended")
 
 
 def feed_list(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    """Feeds in the form of the ``feeds`` table, numbered from 1. They may share a file."""
-    file_ids: dict[str, int] = {}
-    rows = []
-    for feed_id, feed in enumerate(feeds, start=1):
+    """Feeds in the form of the ``feeds`` table. They may share a file, or be listed twice."""
+    rows, listed = [], Counter()
+    for feed in feeds:
         path = qualify(spark, feed.path)
-        file_id = file_ids.setdefault(path, len(file_ids) + 1)
-        rows.append((feed_id, feed.station, file_id, path, feed.layout))
+        listed[path, feed.station] += 1
+        derived = _stable_id(path, feed.station, listed[path, feed.station])
+        feed_id = derived if feed.feed_id is None else feed.feed_id
+        rows.append((feed_id, feed.station, _stable_id(path), path, feed.layout))
     return listed_table(spark, "feeds", rows)
 
 
-def as_feed_lines(located: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The located lines of the feeds' files, in the form of the ``feed_lines`` table."""
+def as_feed_lines(located: DataFrame, feeds: DataFrame, *columns: str) -> DataFrame:
+    """Lines with a ``file_path`` in the form of the ``feed_lines`` table, with more ``columns``."""
     files = feeds.select("file_path", "file_id").distinct()
-    return located.join(files, "file_path").select("file_id", "byte_offset", "raw_line")
+    return located.join(files, "file_path").select("file_id", "byte_offset", "raw_line", *columns)
 
 
 def open_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[DataFrame, DataFrame]:
-    """The ``feeds`` and ``feed_lines`` that jobs take. A missing file simply has no lines."""
+    """The ``feeds`` and ``feed_lines`` that jobs take. A missing file simply has no lines.
+
+    Jobs pass over the lines several times, so they get a snapshot that a logger cannot change.
+    """
     listed = feed_list(spark, feeds)
-    paths = {qualify(spark, feed.path) for feed in feeds}
-    present = sorted(path for path in paths if FileSystem(spark, path).exists(path))
-    return listed, as_feed_lines(read_lines(spark, *present), listed)
+    return listed, materialize(_lines_of(listed, [feed.path for feed in feeds]))
 
 
 def read_feed_files(feeds: DataFrame, root: str) -> DataFrame:
     """The ``feed_lines`` for a feed table of any size whose paths are relative to ``root``."""
-    spark = feeds.sparkSession
-    prefix = F.lit(f"{qualify(spark, root)}/")
-    return as_feed_lines(
-        read_lines(spark, root), feeds.withColumn("file_path", F.concat(prefix, "file_path"))
-    )
+    prefix = F.lit(f"{qualify(feeds.sparkSession, root)}/")
+    return _lines_of(feeds.withColumn("file_path", F.concat(prefix, "file_path")), [root])
+
+
+def _lines_of(feeds: DataFrame, paths: Iterable[str]) -> DataFrame:
+    present = feeds.sparkSession.createDataFrame(list_files(feeds.sparkSession, paths))
+    files = present.join(feeds.select("file_path", "file_id").distinct(), "file_path")
+    return read_file_lines(files, "file_id", numbered=False).drop("is_ended")
+
+
+def _is_data(name: str, unfinished: bool) -> bool:
+    is_checksum = name.startswith(".") and name.endswith(".crc")
+    return not is_checksum and (unfinished or not name.startswith((".", "_")))
+
+
+def _stable_id(*parts: str | int) -> int:
+    return int.from_bytes(hashlib.sha256(json.dumps(parts).encode()).digest()[:8]) >> 1

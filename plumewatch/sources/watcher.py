@@ -1,95 +1,94 @@
-"""Watch folders for new files and for new versions of known ones.
+"""Watch files and folders for new files and for new versions of known ones.
 
-Spark's file streams never look at a path twice. The watcher instead compares each listing with a
-journal of the versions it has seen, and appends the new ones in the form of the ``dropped_files``
-table. Jobs stream that journal.
+Spark's file streams never look at a path twice. Here each trigger lists the files instead, and a
+listing that is like the last one costs nothing more. Otherwise it is compared with the table
+``files``, which has one short row for each path and is published together with the job's output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.operators.lines import PATH
-from plumewatch.operators.series import Series, position
-from plumewatch.sources.tables import FOREVER, SCHEMAS
-from plumewatch.storage.files import FileSystem, escape_glob, qualify
-from plumewatch.storage.output import OutputFolder
-from plumewatch.storage.scratch import materialize
+from plumewatch.functions.times import period_no
+from plumewatch.operators.lines import PATH, with_path_parts
+from plumewatch.operators.series import Series, earlier, position
+from plumewatch.sizing import bytes_per_trigger
+from plumewatch.sources.text_files import LISTING, list_files
+from plumewatch.storage.output import Commit, OutputFolder, partitions_of
+from plumewatch.storage.scratch import materialize, scratch_scope
+from plumewatch.streaming.runner import Step, start_timer
 
 FILES = "files"
-VERSION = [*PATH, "modified_at", "length"]
 IDS_PER_POLL = 2**32
 
 
+@dataclass(frozen=True)
 class FolderWatcher:
-    """Records the files under ``roots``, at any depth, in the output folder ``journal``.
+    """Watches ``paths``: files, and the finished uploads in folders, at any depth if ``recursive``.
 
-    A version is told by its time and length, and is read as one value, so this suits uploads of
-    up to some hundred megabytes each. Spark does not list empty files or hidden names.
+    A version is told by its time and length. With ``once``, only a path's first version counts.
     """
 
-    def __init__(self, spark: SparkSession, roots: Sequence[str], journal: str) -> None:
-        self._spark = spark
-        folders = {qualify(spark, root) for root in roots}
-        inside_another = tuple(f"{folder}/" for folder in folders)
-        self._roots = sorted(folder for folder in folders if not folder.startswith(inside_another))
-        self._journal = OutputFolder(spark, journal)
-
-    def stream(self) -> DataFrame:
-        """Every recorded version, as a stream with the columns of ``dropped_files``."""
-        reader = self._spark.readStream.schema(SCHEMAS["dropped_files"])
-        return reader.option("maxFileAge", FOREVER).parquet(self._journal.appended_at(FILES))
-
-    def poll(self) -> int:
-        """Record the versions that have appeared since the last call, and return their number."""
-        present = [root for root in self._roots if FileSystem(self._spark, root).exists(root)]
-        if not present:
-            return 0
-        listing = self._list(present)
-        new = listing.select(*VERSION)
-        if self._journal.has_table(FILES):
-            new = new.join(self._journal.read(FILES), VERSION, "left_anti")
-        count, oldest = new.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        if count:
-            # The scan tests this before it opens a file, so older files are not read again.
-            recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            self._record(new, recent)
-        return count
-
-    def run(
-        self, start: Callable[[DataFrame], StreamingQuery], poll_seconds: float | None = None
-    ) -> None:
-        """Feed a streaming job what is there now or, with ``poll_seconds``, until it is stopped."""
-        self.poll()
-        query = start(self.stream())
-        try:
-            while poll_seconds is not None and not query.awaitTermination(poll_seconds):
-                self.poll()
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def _list(self, roots: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        # A file may be renamed or withdrawn between the listing and the read.
-        found = reader.option("ignoreMissingFiles", True).load(list(map(escape_glob, roots)))
-        return found.select(
-            F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-
-    def _record(self, new: DataFrame, contents: DataFrame) -> None:
-        with self._journal.commit() as commit:
-            new = materialize(new.withColumn("poll", F.lit(self._journal.commit_count)))
-            series = Series(new, ["poll"], ["modified_at", *PATH])
-            numbered = series.running(new, place=position()).select(
-                *VERSION, (F.col("poll") * IDS_PER_POLL + F.col("place")).alias("drop_id")
-            )
-            commit.append(FILES, contents.join(numbered, VERSION))
+    paths: Sequence[str]
+    recursive: bool = True
+    once: bool = False
+
+    def start(
+        self,
+        spark: SparkSession,
+        out: str,
+        step: Step,
+        poll_seconds: float | None = None,
+        after_poll: Callable[[OutputFolder], None] = lambda output: None,
+    ) -> StreamingQuery:
+        """Call :meth:`poll` once or, with ``poll_seconds``, until the query is stopped."""
+        output, handled = OutputFolder(spark, out), None
+
+        def poll_if_changed() -> None:
+            nonlocal handled
+            listing = list_files(spark, self.paths, self.recursive, unfinished=False)
+            if listing != handled:
+                self._take_changes(spark.createDataFrame(listing), output, step)
+            handled = listing
+            after_poll(output)
+
+        return start_timer(spark, poll_if_changed, poll_seconds)
+
+    def poll(self, output: OutputFolder, step: Step) -> None:
+        """Hand ``step`` the versions that ``output`` has not seen, oldest first.
+
+        It gets their ``drop_id``, ``folder``, ``file_name``, ``file_path`` and ``length``, and
+        reads the files itself. A backlog is divided into commits of a bounded number of bytes.
+        """
+        listing = list_files(output.spark, self.paths, self.recursive, unfinished=False)
+        self._take_changes(output.spark.createDataFrame(listing), output, step)
+
+    @scratch_scope()
+    def _take_changes(self, listing: DataFrame, output: OutputFolder, step: Step) -> None:
+        identity = ["file_path"] if self.once else LISTING.names
+        changed = listing.join(output.read_or_empty(FILES, listing.schema), identity, "left_anti")
+        queue = materialize(_queued(changed.withColumn("poll", F.lit(output.commit_count))))
+        for batch_no in sorted(map(int, partitions_of(queue, "batch_no"))):
+            batch = queue.where(F.col("batch_no") == batch_no).drop("batch_no")
+            with output.commit() as commit:
+                seen = output.read_or_empty(FILES, listing.schema)
+                others = seen.join(batch, "file_path", "left_anti")
+                commit.replace(FILES, others.unionByName(batch.select(*LISTING.names)))
+                step(batch, commit)
+
+
+def _queued(changed: DataFrame) -> DataFrame:
+    batch_bytes = bytes_per_trigger(changed.sparkSession)
+    series = Series(changed, ["poll"], ["modified_ns", "file_path"])
+    placed = series.running(changed, place=position(), before=earlier(F.sum, F.col("length")))
+    return with_path_parts(placed).select(
+        (F.col("poll") * IDS_PER_POLL + F.col("place")).alias("drop_id"),
+        *PATH,
+        *LISTING.names,
+        period_no(F.zeroifnull("before"), batch_bytes).alias("batch_no"),
+    )

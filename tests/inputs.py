@@ -34,6 +34,13 @@ def upload(path: Path, lines: Iterable[str], ending: str = "\n") -> str:
     return str(unfinished.replace(path))
 
 
+def append(path: Path, text: str) -> str:
+    """Add text to a file in place, as a logger would."""
+    with path.open("ab") as file:
+        file.write(text.encode())
+    return str(path)
+
+
 def text_in(out: Path, table: str) -> list[str]:
     """The lines of a published text table, in the order of its files."""
     files = sorted(out.glob(f"commit-*/{table}/part-*"))

@@ -2,37 +2,59 @@
 
 import gzip
 import os
+import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch.operators.lines import explode_lines
+from plumewatch.sizing import BLOCK_BYTES_SETTING, TRIGGER_BYTES_SETTING
+from plumewatch.sources.follower import release_unended, start_following
 from plumewatch.sources.replay import DELIVERIES_SETTING, replay
 from plumewatch.sources.tables import stream_table
-from plumewatch.sources.text_files import (
-    Feed,
-    open_feeds,
-    read_feed_files,
-    read_lines,
-    scan_text,
-    watch_tree,
-)
+from plumewatch.sources.text_files import Feed, feed_list, open_feeds, read_feed_files, read_lines
 from plumewatch.sources.watcher import FILES, FolderWatcher
 from plumewatch.storage.output import OutputFolder
 from plumewatch.streaming.runner import start_commits, start_file_sink
 from tests.compare import rows_of, values_of
-from tests.inputs import Inbox, reading, upload
+from tests.inputs import Inbox, append, reading, upload
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_a_file_read_by_many_tasks_keeps_its_line_order(spark, configure, tmp_path, ending):
-    configure("spark.sql.files.maxPartitionBytes", 997)
+    configure(BLOCK_BYTES_SETTING, 29)
     lines = ["" if number % 7 == 0 else "ø" * (number % 23) + str(number) for number in range(900)]
-    path = upload(tmp_path / "long.csv", lines, ending)
-    offsets = [sum(len(line.encode()) + 1 for line in lines[:index]) for index in range(900)]
+    upload(tmp_path / "long.csv", lines, ending)
+    offsets = accumulate((len((line + ending).encode()) for line in lines), initial=0)
+
+    located = read_lines(spark, str(tmp_path))
+    assert located.select(F.spark_partition_id()).distinct().count() > 4
+    in_order = located.select("line_no", "byte_offset", "raw_line").collect()
+    assert in_order == list(zip(range(1, 901), offsets, lines))
 
-    assert scan_text(spark, [path]).select("block_start").distinct().count() > 20
-    located = rows_of(read_lines(spark, str(tmp_path)), "line_no", "byte_offset", "raw_line")
-    assert located == list(zip(range(1, 901), offsets, lines))
+
+def test_files_on_disk_give_the_lines_of_files_in_a_table(spark, frame, tmp_path, capsys):
+    texts = {
+        "_old/a.csv": "\ufeffheader\r\n1\r\n",
+        "_h.csv": "2\r\r3\x0b4",
+        ".git/.b": "\n" + "x" * 3_000_000 + "\n5",
+        "empty.csv": "",
+    }
+    paths = [f"file:{upload(tmp_path / name, [text], '')}" for name, text in texts.items()]
+    files = frame("file_path string, file_text string", zip(paths, texts.values()))
+    in_table = explode_lines(files)
+    on_disk = read_lines(spark, str(tmp_path))
+    assert rows_of(on_disk, *in_table.columns) == rows_of(in_table)
+
+    on_disk.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("raw_line" in columns for columns in shuffled)
 
 
 def test_feeds_may_share_lack_or_compress_their_file(spark, tmp_path):
@@ -40,8 +62,16 @@ def test_feeds_may_share_lack_or_compress_their_file(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"3\n4"))
     paths = [shared, shared, str(tmp_path / "absent.csv"), str(tmp_path / "packed.csv.gz")]
     feeds, lines = open_feeds(spark, [Feed(path, "Quay", "co_first") for path in paths])
-    assert rows_of(feeds, "feed_id", "file_id") == [(1, 1), (2, 1), (3, 2), (4, 3)]
-    assert rows_of(lines) == [(1, 0, "1"), (1, 2, "2"), (3, 0, "3"), (3, 2, "4")]
+    file_ids = [feed.file_id for feed in feeds.collect()]
+    assert len(set(values_of(feeds, "feed_id"))) == 4 and len(set(file_ids)) == 3
+    placed = sorted((file_ids.index(file_id), *line) for file_id, *line in lines.collect())
+    assert placed == [(0, 0, "1"), (0, 2, "2"), (3, 0, "3"), (3, 2, "4")]
+
+
+def test_a_feed_keeps_its_id_in_any_list(spark):
+    quay, park = Feed("a.csv", "Quay", "co_first"), Feed("a.csv", "Park", "co_first")
+    forwards, backwards = (feed_list(spark, feeds) for feeds in ([quay, park], [park, quay]))
+    assert forwards.collect() == backwards.collect()[::-1]
 
 
 def test_feeds_without_any_file_have_no_lines(spark, tmp_path):
@@ -56,40 +86,76 @@ def test_a_feed_table_names_files_relative_to_a_root(frame, tmp_path):
     assert rows_of(read_feed_files(feeds, str(tmp_path))) == [(9, 0, "1,2")]
 
 
-def test_a_watched_tree_reads_each_file_once_however_old(spark, tmp_path):
-    root, out = tmp_path / "data", str(tmp_path / "out")
+def test_a_watched_tree_reads_each_file_once_however_old(spark, tmp_path, out):
+    root, seen = tmp_path / "data", []
 
     def catch_up():
-        start_file_sink(watch_tree(spark, str(root)), out).awaitTermination()
-        return values_of(spark.read.parquet(out), "raw_line")
+        def note(files, commit):
+            seen.extend(rows_of(files, "file_name", "length"))
+
+        FolderWatcher([str(root)], once=True).start(spark, out, note).awaitTermination()
+        return seen
 
-    upload(root / "a/b/first.csv", ["1"])
+    upload(root / "_old/.b/first.csv", ["1"])
     upload(root / "_unfinished.csv", ["2"])
-    assert catch_up() == ["1"]
-    upload(root / "a/b/first.csv", ["1", "3"])
-    os.utime(upload(root / "archived.csv", ["4"]), (1000, 1000))
-    assert catch_up() == ["1", "4"]
+    assert catch_up() == [("first.csv", 2)]
+    upload(root / "_old/.b/first.csv", ["1", "3"])
+    os.utime(upload(root / "archived.csv", ["44"]), (1000, 1000))
+    assert catch_up() == [("first.csv", 2), ("archived.csv", 3)]
 
 
-def test_the_watcher_records_each_version_once(spark, tmp_path):
-    root, journal = tmp_path / "data", str(tmp_path / "journal")
+def test_the_watcher_hands_over_each_version_once(spark, configure, tmp_path, out):
+    configure(TRIGGER_BYTES_SETTING, 4)
+    root = tmp_path / "data"
 
     def poll():
-        return FolderWatcher(spark, [str(root), str(root / "sub")], journal).poll()
-
-    assert poll() == 0
+        batches = []
+        FolderWatcher([str(root), str(root / "sub")]).poll(
+            OutputFolder(spark, out),
+            lambda files, _: batches.append(rows_of(files, "folder", "file_name", "length")),
+        )
+        return batches
+
+    assert poll() == []
     upload(root / "a b.csv", ["1"])
     upload(root / ".unfinished", ["2"])
-    assert (poll(), poll()) == (1, 0)
-    upload(root / "a b.csv", ["1", "ø"])
-    os.utime(upload(root / "sub/archived.csv", ["4"]), (1000, 1000))
-    assert poll() == 2
-    recorded = OutputFolder(spark, journal).read(FILES).orderBy("drop_id")
-    assert recorded.select("folder", "file_name", "file_text").collect() == [
-        (f"file:{root}", "a b.csv", "1\n"),
-        (f"file:{root}/sub", "archived.csv", "4\n"),
-        (f"file:{root}", "a b.csv", "1\nø\n"),
-    ]
+    assert (poll(), poll()) == ([[(f"file:{root}", "a b.csv", 2)]], [])
+    upload(root / "a b.csv", [])
+    os.utime(upload(root / "sub/archived.csv", ["4444"]), (1000, 1000))
+    assert poll() == [[(f"file:{root}/sub", "archived.csv", 5)], [(f"file:{root}", "a b.csv", 0)]]
+    assert OutputFolder(spark, out).read(FILES).count() == 2
+
+
+def test_a_followed_file_gives_each_line_once_per_generation(spark, tmp_path, out):
+    path, lines = tmp_path / "log.csv", []
+
+    def note(new, commit):
+        lines.extend(rows_of(new, "generation", "line_no", "byte_offset", "raw_line"))
+
+    def after(text, **options):
+        lines.clear()
+        start_following(spark, [append(path, text)], out, note, **options).awaitTermination()
+        return lines
+
+    assert after("a\r") == [(1, 1, 0, "a")]
+    assert after("\nb\r\nc") == [(1, 2, 3, "b")]
+    assert after("c\r\nd", hold_unended=False) == [(1, 3, 6, "cc"), (1, 4, 10, "d")]
+    assert after("\ne") == []
+    path.write_bytes(b"x\n" + b"y" * 11)
+    assert after("") == [(1, 5, 12, "e"), (2, 1, 0, "x")]
+    for _ in range(2):
+        release_unended(OutputFolder(spark, out), note)
+    assert lines[2:] == [(2, 2, 2, "y" * 11)]
+
+
+def test_a_backlog_is_streamed_in_bounded_batches(spark, configure, tmp_path, out):
+    configure(TRIGGER_BYTES_SETTING, 1)
+    table, batches = Inbox(spark, tmp_path / "readings.parquet"), []
+    table.deliver(reading(1, 1.0, 1))
+    table.deliver(reading(2, 1.0, 1))
+    stream = stream_table(spark, str(tmp_path), "readings")
+    start_commits(stream, out, lambda batch, _: batches.append(batch.count())).awaitTermination()
+    assert batches == [1, 1]
 
 
 def test_a_table_of_many_files_can_be_streamed(spark, tmp_path):
