@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.times import utc_date
 from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import materialize
+from plumewatch.storage.scratch import materialize, scratch_scope
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.thresholds import LOW_CO
 
 
+@scratch_scope()
 def backfill(readings: DataFrame, out: str, threshold: float = LOW_CO) -> set[str]:
     """Add the alerts that the table lacks, however old. Returns the days that were written."""
     output = OutputFolder(readings.sparkSession, out)

@@ -1,8 +1,13 @@
-"""A table with one current reading per sensor and time: resends collapse and corrections win."""
+"""A table with one current reading per sensor and time: resends collapse and corrections win.
+
+The table ``applied`` has the id of every reading ever loaded, by the date of its arrival. Loads may
+therefore overlap, repeat, hold part of a day and come in any order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +15,11 @@ from pyspark.sql import functions as F
 from plumewatch.functions.conditions import unusable_reason
 from plumewatch.functions.times import utc_date
 from plumewatch.storage.files import escape_glob
-from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import scratch_folder, scratch_scope
-from plumewatch.storage.totals import TotalsTable
+from plumewatch.storage.output import OutputFolder, partitions_of, rows_by_partition
+from plumewatch.storage.scratch import materialize, scratch_folder, scratch_scope
+from plumewatch.storage.totals import TotalsTable, extend_partitions
 
+APPLIED = "applied"
 QUARANTINE = "quarantine"
 CURRENT = TotalsTable(
     "current",
@@ -23,36 +29,34 @@ CURRENT = TotalsTable(
 )
 
 
-def upsert_load(readings: DataFrame, out: str, load: str) -> OutputFolder:
-    """Apply one complete delivery. Loads may come in any order; a known name is skipped."""
+@scratch_scope()
+def upsert_load(readings: DataFrame, out: str) -> OutputFolder:
+    """Apply, as one load, those of the readings that no earlier load held."""
     output = OutputFolder(readings.sparkSession, out)
-    if not output.has_load(load):
-        checked = _check(readings)
-        days = partitions_of(checked.where(F.isnull("reason")), "event_date")
-        _apply(checked, output, load, days)
+    new = materialize(_unapplied(readings, output))
+    _apply(new, output, rows_by_partition(new, "event_date"))
     return output
 
 
+@scratch_scope()
 def upsert_daily(readings: DataFrame, out: str) -> OutputFolder:
-    """Apply a backlog of whole days, as one load for each UTC date of ``received_at``.
+    """Like :func:`upsert_load`, as one load for each UTC date of ``received_at``.
 
-    The backlog is first divided by that date, so that each load reads only its own rows.
+    What is new is first divided by that date, so that each load reads only its own rows.
     """
     spark = readings.sparkSession
     output = OutputFolder(spark, out)
-    checked = _check(readings).withColumn("load_date", utc_date(F.unix_millis("received_at")))
-    with scratch_scope():
-        folder = scratch_folder(spark)
-        checked.write.partitionBy("load_date").parquet(f"{folder}/loads")
-        backlog = spark.read.schema(checked.schema).parquet(escape_glob(f"{folder}/loads"))
-        days = F.collect_set(F.col("event_date").cast("string"))
-        loads = backlog.select("load_date", "event_date").distinct().groupBy("load_date").agg(days)
-        for load_date, event_dates in sorted(loads.collect()):
-            if not output.has_load(str(load_date)):
-                rows = backlog.where(F.col("load_date") == load_date).drop("load_date")
-                _apply(rows, output, str(load_date), event_dates)
-    if not output.has_table(CURRENT.name):
-        _apply(_check(readings), output, load=None, days=())
+    new = _unapplied(readings, output)
+    folder = f"{scratch_folder(spark)}/loads"
+    new.write.partitionBy("load_date").parquet(folder)
+    backlog = spark.read.schema(new.schema).parquet(escape_glob(folder))
+
+    loads = defaultdict(dict)
+    counts = backlog.groupBy("load_date", F.col("event_date").cast("string")).count()
+    for load_date, event_date, count in counts.collect():
+        loads[load_date][event_date] = count
+    for load_date in sorted(loads) or [None]:
+        _apply(backlog.where(F.col("load_date") == load_date), output, loads[load_date])
     return output
 
 
@@ -66,14 +70,23 @@ def read_current(output: OutputFolder) -> DataFrame:
     )
 
 
-def _check(readings: DataFrame) -> DataFrame:
-    checked = readings.withColumn("reason", unusable_reason())
-    return checked.withColumn("event_date", F.when(F.isnull("reason"), utc_date(F.col("ts_ms"))))
+def _unapplied(readings: DataFrame, output: OutputFolder) -> DataFrame:
+    """The new readings, with their ``load_date`` and either a ``reason`` or an ``event_date``."""
+    checked = readings.withColumn("reason", unusable_reason()).withColumns(
+        {
+            "event_date": F.when(F.isnull("reason"), utc_date(F.col("ts_ms"))),
+            "load_date": utc_date(F.unix_millis("received_at")),
+        }
+    )
+    if not output.has_table(CURRENT.name):
+        return checked
+    applied = output.read(APPLIED, partitions_of(checked, "load_date"))
+    return checked.join(applied, "reading_id", "left_anti")
 
 
-def _apply(
-    checked: DataFrame, output: OutputFolder, load: str | None, days: Collection[str]
-) -> None:
+def _apply(checked: DataFrame, output: OutputFolder, sizes: Mapping[str | None, int]) -> None:
+    if not sizes and output.has_table(CURRENT.name):
+        return
     deliveries = checked.where(F.isnull("reason")).select(
         *CURRENT.keys,
         "event_date",
@@ -82,6 +95,8 @@ def _apply(
         F.col("co").alias("min_co"),
         F.col("co").alias("max_co"),
     )
-    with output.commit(load) as commit:
-        CURRENT.add(deliveries, commit, days)
-        commit.append(QUARANTINE, checked.where(F.isnotnull("reason")).drop("event_date"))
+    unused = checked.where(F.isnotnull("reason")).drop("event_date", "load_date")
+    with output.commit() as commit:
+        CURRENT.add(deliveries, commit, {day: count for day, count in sizes.items() if day})
+        commit.append(QUARANTINE, unused)
+        extend_partitions(commit, APPLIED, checked.select("reading_id", "load_date"), "load_date")

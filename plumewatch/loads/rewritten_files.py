@@ -11,13 +11,14 @@ from plumewatch.operators.lines import PATH, explode_lines, readable_versions
 from plumewatch.operators.parsing import TIME_FIRST, drop_malformed, parse_lines
 from plumewatch.operators.series import Series, earlier, later
 from plumewatch.storage.output import OutputFolder, partitions_of
-from plumewatch.storage.scratch import materialize
+from plumewatch.storage.scratch import materialize, scratch_scope
 from plumewatch.thresholds import LOW_CO_FOLDERS
 
 READINGS = "readings"
 VERSIONS = "versions"
 
 
+@scratch_scope()
 def merge_load(files: DataFrame, out: str) -> OutputFolder:
     """Merge any batch of ``dropped_files`` into the table ``readings``.
 

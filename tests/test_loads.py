@@ -1,5 +1,7 @@
 """Loads can be repeated and reordered, and leave alone what they do not change."""
 
+import re
+
 import pytest
 
 from plumewatch.functions.times import DAY_MS
@@ -12,12 +14,13 @@ from plumewatch.loads import (
 )
 from plumewatch.plans.ingestion import tag_station
 from plumewatch.sources.tables import read_table, read_tables
+from plumewatch.sources.text_files import Feed, open_feeds
 from plumewatch.storage.files import FileSystem
-from plumewatch.storage.output import OutputFolder
+from plumewatch.storage.output import Commit, OutputFolder
 from plumewatch.storage.sinks import ALERTS
 from tests.awkward_tables import instant
 from tests.compare import rows_of, values_of
-from tests.inputs import reading, records_in
+from tests.inputs import reading, records_in, upload
 
 
 @pytest.fixture
@@ -50,6 +53,13 @@ def test_a_later_feed_load_replaces_only_its_own_feeds(frame, out):
     assert values_of(output.read(feed_table.QUARANTINE), "feed_id") == [1]
 
 
+def test_loading_other_files_keeps_the_earlier_ones(spark, tmp_path):
+    quay, park = (Feed(upload(tmp_path / name, ["1,1"]), name, "co_first") for name in ("Q", "P"))
+    for feeds in ([quay], [park], [park]):
+        output = feed_table.ingest(*open_feeds(spark, feeds), str(tmp_path / "out"))
+    assert values_of(output.read(feed_table.READINGS), "station") == ["P", "Q"]
+
+
 def test_history_files_hold_each_station_together_and_in_order(
     spark, awkward_tables, configure, small_slices, tmp_path
 ):
@@ -95,14 +105,39 @@ def test_old_repeated_and_interrupted_file_loads_do_no_harm(spark, frame, out, m
 def test_deliveries_may_come_in_any_order_and_twice(frame, out):
     monday = [reading(1, 10.0, 5), reading(2, None, 6)]
     tuesday = [reading(3, 11.0, 5, received_ms=DAY_MS)]
-    current_readings.upsert_load(frame("readings", tuesday), out, load="1970-01-02")
+    current_readings.upsert_load(frame("readings", tuesday), out)
     current_readings.upsert_daily(frame("readings", monday + tuesday), out)
-    output = current_readings.upsert_load(frame("readings", monday), out, load="1970-01-01")
+    output = current_readings.upsert_load(frame("readings", monday), out)
     assert rows_of(current_readings.read_current(output)) == [(1, 5, 3, "Quay", 11.0, 2, True)]
     quarantine = output.read(current_readings.QUARANTINE)
     assert rows_of(quarantine, "reading_id", "reason") == [(2, "bad_co")]
 
 
+def test_part_of_a_day_and_then_all_of_it_equal_one_load(frame, out):
+    day = [reading(1, 12.0, 4), reading(2, 10.0, 5), reading(3, 11.0, 5), reading(4, 13.0, 6)]
+    current_readings.upsert_daily(frame("readings", day[1:2]), out)
+    for _ in range(2):
+        output = current_readings.upsert_daily(frame("readings", day), out)
+    current = rows_of(current_readings.read_current(output), "ts_ms", "co", "delivery_count")
+    assert current == [(4, 12, 1), (5, 11, 2), (6, 13, 1)] and output.commit_count == 2
+
+
+def test_one_late_row_does_not_shuffle_its_day(frame, configure, monkeypatch, capsys, out):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    current_readings.upsert_load(frame("readings", [reading(n, 1.0, n) for n in range(99)]), out)
+    write = Commit.replace_partitions
+
+    def explain_and_write(commit, name, rows, *arguments, **options):
+        if name == current_readings.CURRENT.name:
+            rows.explain()
+        write(commit, name, rows, *arguments, **options)
+
+    monkeypatch.setattr(Commit, "replace_partitions", explain_and_write)
+    output = current_readings.upsert_load(frame("readings", [reading(100, 2.0, 7)]), out)
+    assert re.search(r"^   \+- BroadcastHashJoin .*LeftAnti", capsys.readouterr().out, re.MULTILINE)
+    assert values_of(current_readings.read_current(output), "co") == [1] * 98 + [2]
+
+
 def test_a_backfill_touches_only_days_that_gain_alerts(spark, frame, out):
     def files_of(day):
         return OutputFolder(spark, out).read(ALERTS, [day]).inputFiles()
