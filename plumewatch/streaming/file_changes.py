@@ -1,56 +1,34 @@
-"""Log what a folder watcher finds: new, grown, rewritten, unchanged, hidden and unreadable files.
-
-The table ``changes`` is both the log and the memory of the paths seen. It keeps each text's length
-and SHA-256 digest rather than the text: a file has grown if its beginning has the old digest.
-"""
+"""Log what a folder watcher finds: new, grown, rewritten, unchanged, hidden and unreadable."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.fields import is_hidden
 from plumewatch.operators.lines import PATH
-from plumewatch.operators.series import Series, earlier, position
 from plumewatch.storage.output import Commit
 from plumewatch.streaming.runner import start_commits
+from plumewatch.streaming.versions import with_previous_version
 
 CHANGES = "changes"
 
 
 def start(files: DataFrame, out: str, poll_seconds: float | None = None) -> StreamingQuery:
-    """Log a stream of ``dropped_files`` that arrives in ``drop_id`` order from batch to batch."""
-    return start_commits(files.drop("modified_at"), out, _log, poll_seconds)
-
-
-def _digest(content: Column) -> Column:
-    return F.unhex(F.sha2(content, 256))
+    """Log a stream of ``dropped_files`` in ``drop_id`` order to the table ``changes``."""
+    return start_commits(files.drop("modified_at"), out, _log, poll_seconds, ordered_by="drop_id")
 
 
 def _log(files: DataFrame, commit: Commit) -> None:
-    content = F.col("file_text").cast("binary")
-    versions = files.select(
-        "drop_id",
-        *PATH,
-        F.length(content).cast("bigint").alias("text_bytes"),
-        _digest(content).alias("digest"),
-    )
-    logged = commit.before.read_or_empty(CHANGES, versions.schema).select(*versions.columns)
-    history = versions.unionByName(logged.join(files, list(PATH), "left_semi"))
-    readable = F.when(F.isnotnull("digest"), F.struct("drop_id", "text_bytes", "digest"))
-    compared = Series(history, PATH, ["drop_id"]).running(
-        history, version_no=position(), previous=earlier(F.max, readable)
-    )
-
-    beginning = F.substring(content, F.lit(1), F.col("previous.text_bytes").cast("int"))
     status = (
         F.when(is_hidden(F.col("file_name")), "hidden")
-        .when(F.isnull("digest"), "unreadable")
+        .when(F.isnull("current"), "unreadable")
         .when(F.isnull("previous"), "new")
-        .when(F.col("digest") == F.col("previous.digest"), "unchanged")
-        .when(_digest(beginning) == F.col("previous.digest"), "appended")
+        .when(F.col("current.digest") == F.col("previous.digest"), "unchanged")
+        .when(F.col("has_grown"), "appended")
         .otherwise("rewritten")
     )
-    arrivals = compared.join(files.select("drop_id", "file_text"), "drop_id")
-    commit.append(CHANGES, arrivals.select(*versions.columns, "version_no", status.alias("status")))
+    described = ["drop_id", *PATH, "current.text_bytes", "current.digest", "version_no"]
+    compared = with_previous_version(files, commit)
+    commit.append(CHANGES, compared.select(*described, status.alias("status")))

@@ -1,7 +1,8 @@
 """Raise each low-CO alert once, although sensors resend their readings.
 
 ``dropDuplicates`` would keep an arbitrary one of the deliveries in a micro-batch, and would hold
-every key in the state store for ever. Here the table of alerts is itself the memory.
+every key in the state store for ever. Here the memory is the narrow table ``raised``, divided by
+day, of which a batch opens only the days that its own readings fall on.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.times import utc_date
-from plumewatch.storage.output import Commit
+from plumewatch.storage.output import Commit, partitions_of
 from plumewatch.storage.sinks import ALERTS
+from plumewatch.storage.totals import extend_partitions
 from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
 
+RAISED = "raised"
 ALERT_KEY = ["sensor_id", "ts_ms"]
 
 
@@ -25,7 +28,7 @@ def start(
 ) -> StreamingQuery:
     """Append the first matching delivery for each sensor and time to the table ``alerts``."""
     matches = readings.where(is_usable() & co_below(threshold)).drop("received_at")
-    return start_commits(matches, out, _append_new, poll_seconds)
+    return start_commits(matches, out, _append_new, poll_seconds, ordered_by="reading_id")
 
 
 def _append_new(matches: DataFrame, commit: Commit) -> None:
@@ -36,8 +39,8 @@ def _append_new(matches: DataFrame, commit: Commit) -> None:
         .select(*ALERT_KEY, "first.*", event_date)
     )
     if commit.before.has_table(ALERTS):
-        # Only alerts of the same days can be repeats, and the scan skips the others' row groups.
-        days = [day for (day,) in matches.select(event_date).distinct().collect()]
-        raised = commit.before.read(ALERTS).where(F.col("event_date").isin(days))
-        firsts = firsts.join(raised, ALERT_KEY, "left_anti")
+        days = partitions_of(matches.select(event_date), "event_date")
+        firsts = firsts.join(commit.before.read(RAISED, days), ALERT_KEY, "left_anti")
     commit.append(ALERTS, firsts)
+    raised = commit.written(ALERTS).select(*ALERT_KEY, "event_date")
+    extend_partitions(commit, RAISED, raised, "event_date")

@@ -1,34 +1,44 @@
-"""Low-CO alerts in event time over endless feeds, under Spark's own shared watermark.
+"""Low-CO alerts in event time over endless feeds, under one watermark shared by all stations.
 
-The watermark moves once per trigger, to the newest event time less the allowed delay; with several
-feeds it follows the slowest. An alert waits in the state store until the watermark has passed it,
-and a reading that arrives behind the watermark is dropped. State therefore stays bounded for
-ever, but what counts as late depends on the triggers, and the newest alerts are always still held.
-For a result that depends on arrival order alone, see :mod:`plumewatch.streaming.ordered_release`.
+The watermark moves at each tick of a timer on ``received_at``, to the newest event time less the
+allowed delay; with several feeds it follows the slowest. Spark's own watermark would move once per
+micro-batch, so that the size of a backlog or of the cluster would decide what is late.
+
+Every low reading ends in exactly one place: the table ``alerts`` once the watermark has passed it,
+``late`` if it arrived behind the watermark, ``quarantine`` if its clock is far ahead, or else the
+backlog. The table ``ticks`` has the feeds' progress up to the last two ticks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumewatch.functions.conditions import co_below, is_usable
 from plumewatch.functions.messages import LOW_CO_ALERT, render
-from plumewatch.functions.times import MINUTE_MS
+from plumewatch.functions.times import MINUTE_MS, period_no
 from plumewatch.operators.feeds import union_all
-from plumewatch.session import temporary_setting
-from plumewatch.storage.output import Commit
+from plumewatch.storage.output import Commit, OutputFolder
 from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
-from plumewatch.streaming.runner import start_commits
+from plumewatch.streaming import backlog
+from plumewatch.streaming.runner import finish_stream, start_commits
 from plumewatch.thresholds import LOW_CO
 
+TICK_MS = MINUTE_MS
 DELAY_MS = 10 * MINUTE_MS
 CLOCK_LEAD_MS = 10 * MINUTE_MS
 
+LATE = "late"
+QUARANTINE = "quarantine"
+TICKS = "ticks"
+EVENT_SCHEMA = "feed_no int, reading_id bigint, station string, ts_ms bigint, co double"
+EVENT = ["feed_no", "reading_id", "station", "ts_ms", "co"]
+
 
 def start(
     feeds: DataFrame | Sequence[DataFrame],
@@ -36,49 +46,79 @@ def start(
     threshold: float = LOW_CO,
     delay_ms: int = DELAY_MS,
     clock_lead_ms: int = CLOCK_LEAD_MS,
-    state_partitions: int | None = None,
+    tick_ms: int = TICK_MS,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Append released alerts to the table ``alerts``, each batch in station and time order.
 
-    One clock that is far ahead would make all other stations late. A reading dated more than
-    ``clock_lead_ms`` after its arrival is therefore left out. The query's progress reports count
-    these as ``feed_<n>.ahead_of_clock``, and late alerts as ``numRowsDroppedByWatermark``.
-
-    The first start fixes the number of ``state_partitions``, by default the session's shuffle
-    partitions. Each writes a file at every trigger, so more than there are cores only cost time.
+    One clock that is far ahead would make all other stations late, so any reading dated more than
+    ``clock_lead_ms`` after its arrival is quarantined. Batch boundaries change nothing as long as
+    batches come in order of ``received_at``; a straggler counts as arriving in the current tick.
     """
     feeds = [feeds] if isinstance(feeds, DataFrame) else feeds
-    merged = union_all(
-        *(
-            _watermarked(feed, f"feed_{number}", delay_ms, clock_lead_ms)
-            for number, feed in enumerate(feeds, start=1)
-        )
-    )
-    # Readings that do not match must still move the watermark. Spark would test a plain filter
-    # before it, but leaves one that involves the event time where it is.
-    matching = merged.where(F.when(F.isnotnull("event_time"), co_below(threshold)))
-    columns = ["reading_id", "station", "ts_ms", "co"]
-    released = (
-        matching.groupBy(F.window("event_time", "1 millisecond"), *columns)
-        .count()
-        .select(*columns, render(LOW_CO_ALERT).alias("alert"))
-    )
-    with temporary_setting(merged.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        return start_commits(released, out, _append_in_order, poll_seconds)
-
-
-def _watermarked(feed: DataFrame, name: str, delay_ms: int, clock_lead_ms: int) -> DataFrame:
-    is_ahead = F.col("ts_ms") > F.unix_millis("received_at") + clock_lead_ms
-    return (
-        feed.where(is_usable())
-        .observe(name, F.count_if(is_ahead).alias("ahead_of_clock"))
-        .where(~is_ahead)
-        .withColumn("event_time", F.timestamp_millis("ts_ms"))
-        .withWatermark("event_time", f"{delay_ms} milliseconds")
+    received_ms = F.unix_millis("received_at").alias("received_ms")
+    numbered = (feed.withColumn("feed_no", F.lit(n)) for n, feed in enumerate(feeds, start=1))
+    merged = union_all(*(feed.where(is_usable()).select(*EVENT, received_ms) for feed in numbered))
+    timer = _Timer(len(feeds), threshold, delay_ms, clock_lead_ms, tick_ms)
+    return start_commits(merged, out, timer.advance, poll_seconds)
+
+
+def finish(spark: SparkSession, out: str) -> OutputFolder:
+    """Declare the end of the input after the query has stopped, and release all that is held."""
+    return finish_stream(
+        spark, out, lambda commit: _append(backlog.release_all(commit, EVENT_SCHEMA), commit)
     )
 
 
-def _append_in_order(batch: DataFrame, commit: Commit) -> None:
-    # A sort samples its input first, which would run the stateful step twice.
-    commit.append(ALERTS, materialize(batch).orderBy("station", "ts_ms", "reading_id"))
+@dataclass(frozen=True)
+class _Timer:
+    feed_count: int
+    threshold: float
+    delay_ms: int
+    clock_lead_ms: int
+    tick_ms: int
+
+    def advance(self, batch: DataFrame, commit: Commit) -> None:
+        """Judge each reading by the watermark of its tick, and release by that of the last."""
+        is_ahead = F.col("ts_ms") > F.col("received_ms") + self.clock_lead_ms
+        commit.append(QUARANTINE, batch.where(is_ahead))
+        current_tick = commit.before.mark(TICKS)
+        tick = F.greatest(period_no(F.col("received_ms"), self.tick_ms), F.lit(current_tick))
+        credible = batch.where(~is_ahead).withColumn("tick", tick)
+
+        ticks = self._watermarks(credible, commit)
+        last_tick, passed_ms = ticks.agg(F.max("tick"), F.zeroifnull(F.max("watermark_ms"))).first()
+        if last_tick is not None:
+            commit.marks[TICKS] = last_tick
+
+        def with_watermark(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("passed_ms", F.lit(passed_ms))
+
+        matching = materialize(credible.where(co_below(self.threshold)).join(ticks, "tick"))
+        is_late = F.col("ts_ms") < F.col("watermark_ms")
+        commit.append(LATE, matching.where(is_late).drop("tick"))
+        on_time = with_watermark(matching.where(~is_late).select(*EVENT))
+        _append(backlog.release(on_time, with_watermark, commit), commit)
+
+    def _watermarks(self, credible: DataFrame, commit: Commit) -> DataFrame:
+        """The watermark of each tick. The window has one row per tick, however many readings."""
+        own_times = {
+            f"newest_{number}": F.when(F.col("feed_no") == number, F.col("ts_ms"))
+            for number in range(1, self.feed_count + 1)
+        }
+        times = credible.withColumns(own_times).select("tick", *own_times)
+        by_tick = Window.orderBy("tick")
+        slowest = F.array_min(F.array(*(F.zeroifnull(name) for name in own_times)))
+        ticks = materialize(
+            times.unionByName(commit.before.read_or_empty(TICKS, times.schema))
+            .groupBy("tick")
+            .agg(*(F.max(F.max(name)).over(by_tick).alias(name) for name in own_times))
+            .withColumn("watermark_ms", F.lag(slowest, default=0).over(by_tick) - self.delay_ms)
+        )
+        commit.replace(TICKS, ticks.drop("watermark_ms").orderBy(F.desc("tick")).limit(2))
+        return ticks.select("tick", "watermark_ms")
+
+
+def _append(released: DataFrame, commit: Commit) -> None:
+    alerts = released.select(*EVENT, render(LOW_CO_ALERT).alias("alert"))
+    commit.append(ALERTS, alerts.orderBy("station", "ts_ms", "reading_id", "feed_no"))

@@ -1,44 +1,23 @@
 """Hold low-CO alerts until the station's slowest feed has passed, and release them in time order.
 
-Spark's watermark is one value for the whole query and moves only between micro-batches. Here each
-station has its own, which moves with every reading, so one silent station holds back no other and
-batch boundaries change nothing. The stream must arrive in ``reading_id`` order from batch to batch.
-
-Tables: ``alerts`` grows as alerts are released; ``held`` has those that wait; ``feeds`` has each
-feed's progress; ``counts`` has each station's numbers of released alerts and of late readings.
+The table ``alerts`` grows as they are released, beside those of
+:mod:`plumewatch.streaming.station_order`.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumewatch.functions.conditions import co_below, is_usable
+from plumewatch.functions.conditions import co_below
 from plumewatch.operators.series import Series, position
-from plumewatch.operators.watermarks import FEED, feed_progress, with_station_watermark
 from plumewatch.storage.output import Commit, OutputFolder
-from plumewatch.storage.scratch import materialize
 from plumewatch.storage.sinks import ALERTS
-from plumewatch.streaming.runner import start_commits
+from plumewatch.streaming import station_order
+from plumewatch.streaming.station_order import COUNTS, COUNTS_SCHEMA, EVENT
 from plumewatch.thresholds import LOW_CO
 
-FEEDS = "feeds"
-HELD = "held"
-HELD_SCHEMA = "reading_id bigint, station string, ts_ms bigint, co double"
-COUNTS = "counts"
-COUNTS_SCHEMA = "station string, released_count bigint, late_count bigint"
-END_OF_INPUT = "end-of-input"
-
-ALERT_COLUMNS = ["reading_id", "station", "ts_ms", "co"]
-
-
-def expected_feeds(readings: DataFrame) -> DataFrame:
-    """The pairs of station and sensor that occur in a table of readings."""
-    return readings.where(is_usable()).select(*FEED).distinct()
-
 
 def start(
     readings: DataFrame,
@@ -47,63 +26,19 @@ def start(
     threshold: float = LOW_CO,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Stream readings, waiting for each of the station and sensor pairs in ``feeds``.
-
-    ``feeds`` is read at the first start. A feed that it lacks is waited for only from the batch in
-    which it appears, so its first alerts may be older than ones already released.
-    """
-    output = OutputFolder(readings.sparkSession, out)
-    if output.has_load(END_OF_INPUT):
-        raise ValueError(f"the stream in {out} has been finished")
-    if not output.has_table(FEEDS):
-        with output.commit() as commit:
-            commit.replace(FEEDS, feeds.select(*FEED, F.lit(None).cast("bigint").alias("ts_ms")))
-    usable = readings.where(is_usable()).select("sensor_id", *ALERT_COLUMNS)
-    return start_commits(usable, out, partial(_advance, threshold), poll_seconds)
+    """Stream readings, waiting for each of the station and sensor pairs in ``feeds``."""
+    return station_order.start(readings, feeds, out, co_below(threshold), _append, poll_seconds)
 
 
 def finish(spark: SparkSession, out: str) -> OutputFolder:
     """Declare the end of the input after the query has stopped, and release all that is held."""
-    output = OutputFolder(spark, out)
-    if not output.has_load(END_OF_INPUT):
-        with output.commit(END_OF_INPUT) as commit:
-            held = output.read_or_empty(HELD, HELD_SCHEMA)
-            _record(held.withColumn("fate", F.lit("released")), commit)
-    return output
-
+    return station_order.finish(spark, out, _append)
 
-def _advance(threshold: float, batch: DataFrame, commit: Commit) -> None:
-    progress = commit.before.read(FEEDS)
-    commit.replace(FEEDS, feed_progress(batch, progress))
-    arrived = with_station_watermark(batch, progress).where(F.col("is_late") | co_below(threshold))
-    held = commit.before.read_or_empty(HELD, HELD_SCHEMA)
-    slowest = F.min(F.ifnull("ts_ms", F.lit(-1))).alias("passed_ms")
-    stations = commit.written(FEEDS).groupBy("station").agg(slowest)
-    fate = (
-        F.when(F.col("is_late"), "late")
-        .when(F.col("ts_ms") < F.col("passed_ms"), "released")
-        .otherwise("held")
-    )
-    checked = (
-        arrived.unionByName(held, allowMissingColumns=True)
-        .join(stations, "station")
-        .select(*ALERT_COLUMNS, fate.alias("fate"))
-    )
-    _record(materialize(checked), commit)
 
-
-def _record(checked: DataFrame, commit: Commit) -> None:
-    """Write down the ``fate`` of readings. Released ones continue their station's numbering."""
-    fate = F.col("fate")
+def _append(released: DataFrame, commit: Commit) -> None:
+    """Released alerts continue their station's numbering."""
     counts = commit.before.read_or_empty(COUNTS, COUNTS_SCHEMA)
-    tallies = {f"{name}_count": (fate == name).cast("int") for name in ("released", "late")}
-    added = checked.withColumns(tallies).select("station", *tallies)
-    sums = (F.sum(name).alias(name) for name in tallies)
-    commit.replace(COUNTS, counts.unionByName(added).groupBy("station").agg(*sums))
-    commit.replace(HELD, checked.where(fate == "held").drop("fate"))
-
-    released = checked.where(fate == "released").join(counts, "station", "left")
-    series = Series(checked, ["station"], ["ts_ms", "reading_id"])
+    series = Series(released, ["station"], ["ts_ms", "reading_id"])
+    numbered = series.running(released.join(counts, "station", "left"), place=position())
     alert_no = (F.zeroifnull("released_count") + F.col("place")).alias("alert_no")
-    numbered = series.running(released, place=position())
-    commit.append(ALERTS, numbered.select(*ALERT_COLUMNS, alert_no))
+    commit.append(ALERTS, numbered.select(*EVENT, alert_no))

@@ -1,12 +1,12 @@
 """Group each station's low-CO alerts into sessions, which a late alert may extend or join.
 
 ``session_window`` can only emit a session once a watermark has closed it for good. The table
-``sessions`` instead always holds the current ones, divided by the day on which they start.
+``sessions`` instead always holds the current ones, divided by the day on which they start, and
+``session_days`` has the span of each such day's sessions, which tells a batch what to open.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,8 @@ from plumewatch.streaming.runner import start_commits
 from plumewatch.thresholds import LOW_CO
 
 SESSIONS = "sessions"
+SESSION_DAYS = "session_days"
+SESSION_DAYS_SCHEMA = "start_date date, start_ms bigint, end_ms bigint"
 
 
 def start(
@@ -56,12 +58,17 @@ def _merge(spans: Spans, alerts: DataFrame, commit: Commit) -> None:
         reach = F.sequence(
             utc_date(F.col("start_ms") - 2 * spans.gap), utc_date(F.col("end_ms") + spans.gap)
         )
-        touched = (
-            commit.before.read(SESSIONS)
-            .withColumn("day", F.explode(reach))
-            .where(F.col("day").isin([date.fromisoformat(day) for day in days]))
-        )
+        reached = commit.before.read(SESSION_DAYS).withColumn("day", F.explode(reach))
+        touched = reached.where(F.col("day").cast("string").isin(sorted(days)))
         days |= partitions_of(touched, "start_date")
     stored = commit.before.read_or_empty(SESSIONS, pieces.schema, days)
     merged = _dated(spans.merge(pieces.unionByName(stored)))
     commit.replace_partitions(SESSIONS, merged, "start_date", days)
+    commit.replace(SESSION_DAYS, _day_spans(commit, days))
+
+
+def _day_spans(commit: Commit, rewritten: set[str]) -> DataFrame:
+    stored = commit.before.read_or_empty(SESSION_DAYS, SESSION_DAYS_SCHEMA)
+    others = stored.where(~F.col("start_date").cast("string").isin(sorted(rewritten)))
+    by_day = commit.written(SESSIONS).groupBy("start_date")
+    return others.union(by_day.agg(F.min("start_ms"), F.max("end_ms")))
