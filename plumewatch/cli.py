@@ -16,7 +16,9 @@ from plumewatch.functions.messages import RULE_ALERT, TYPED_ALERT
 from plumewatch.jobs import (
     configured_alerts,
     echo_readings,
+    follow_files,
     high_co_per_feed,
+    live_feed_alerts,
     low_co_batch,
     low_co_directories,
     low_co_event_time,
@@ -29,22 +31,28 @@ from plumewatch.loads import (
     rewritten_files,
     station_history,
 )
+from plumewatch.operators.parsing import LAYOUTS
+from plumewatch.operators.sequences import climb
 from plumewatch.plans.catalog import all_queries
 from plumewatch.session import build_session
 from plumewatch.sources.tables import SCHEMAS, read_table, read_tables, stream_table
 from plumewatch.sources.text_files import Feed, open_feeds
 from plumewatch.storage.console import printing
+from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming import (
     alarms,
+    alert_history,
     confirmed_alerts,
     cooldown,
     file_changes,
     first_alerts,
     live_watermark,
     ordered_release,
+    sequences,
     sessions,
     silences,
+    station_order,
     summaries,
 )
 from plumewatch.thresholds import HIGH_CO, LOW_CO, LOW_CO_FILES, LOW_CO_FOLDERS, LOW_CO_TREE
@@ -52,6 +60,7 @@ from plumewatch.thresholds import HIGH_CO, LOW_CO, LOW_CO_FILES, LOW_CO_FOLDERS,
 # For each name, the function to call and the tables that it takes before its output folder.
 STREAMS = {
     "alarms": (alarms.start, ["readings"]),
+    "alert-history": (alert_history.start, ["readings"]),
     "confirmed-alerts": (confirmed_alerts.start, ["readings", "observations"]),
     "cooldown": (cooldown.start, ["readings"]),
     "file-changes": (file_changes.start, ["dropped_files"]),
@@ -76,8 +85,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--live": {"action": "store_true", "help": "keep polling for input until interrupted"},
     "--poll-seconds": {"type": float, "help": "keep running, and poll this often"},
     "--strict": {"action": "store_true", "help": "fail on input that is otherwise reported"},
+    "--finish": {"action": "store_true", "help": "end the input, and release all that is held"},
     "--print": {"action": "store_true", "help": "also print the new output lines"},
 }
+PATH_AND_STATION: dict[str, Any] = {
+    "nargs": 2,
+    "action": "append",
+    "required": True,
+    "metavar": ("PATH", "STATION"),
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -117,6 +133,23 @@ def _echo(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Print each reading that is appended to the stations' files, and rewritten files again."""
+    layout = LAYOUTS[options.layout]
+    follow_files.start_on_files(
+        spark, dict(options.path), options.out, layout, options.live, options.finish
+    ).awaitTermination()
+
+
+def _live_feed_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Alert on low CO in growing CO-first files, as soon as all of a station's have passed it."""
+    live_feed_alerts.start_on_files(
+        spark, _listed_feeds(options), options.out, options.threshold, options.live
+    ).awaitTermination()
+    if options.finish:
+        live_feed_alerts.finish(spark, options.out, options.threshold)
+
+
 def _low_co_event_time(spark: SparkSession, options: Namespace) -> None:
     """Alert on low CO in CO-first feeds, in time order and without late readings."""
     low_co_event_time.run(*_feeds_and_lines(spark, options), options.out, options.threshold)
@@ -164,7 +197,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _ordered_alerts(spark: SparkSession, options: Namespace) -> None:
     """Release low-CO alerts in time order, waiting for the feeds that are in the readings now."""
-    feeds = ordered_release.expected_feeds(read_table(spark, options.tables, "readings"))
+    feeds = station_order.expected_feeds(read_table(spark, options.tables, "readings"))
     readings = stream_table(spark, options.tables, "readings")
     query = ordered_release.start(readings, feeds, options.out, poll_seconds=options.poll_seconds)
     query.awaitTermination()
@@ -172,6 +205,20 @@ def _ordered_alerts(spark: SparkSession, options: Namespace) -> None:
         ordered_release.finish(spark, options.out)
 
 
+def _climbs(spark: SparkSession, options: Namespace) -> None:
+    """Find CO that climbs from raised through high to severe without clearing in between."""
+    feeds = station_order.expected_feeds(read_table(spark, options.tables, "readings"))
+    readings = stream_table(spark, options.tables, "readings")
+    sequences.start(readings, feeds, options.out, climb(), options.poll_seconds).awaitTermination()
+    if options.finish:
+        sequences.finish(spark, options.out, climb())
+
+
+def _upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Merge small files and expire old alerts in the output of a stopped alert-history stream."""
+    alert_history.upkeep(OutputFolder(spark, options.out), options.keep_days, options.file_bytes)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Build or update a table from the stored tables."""
     load, names = LOADS[options.name]
@@ -211,6 +258,13 @@ def _parser() -> ArgumentParser:
     echo.set_defaults(printed=(echo_readings.READINGS, "{message}"))
     _takes_feeds(echo, "co_first")
     _takes_feeds(job("low-co-event-time", _low_co_event_time, threshold=LOW_CO), "co_first")
+    follow = job("follow", _follow, "--live", "--finish")
+    follow.add_argument("--path", help="a file or folder; may be repeated", **PATH_AND_STATION)
+    follow.add_argument("--layout", choices=LAYOUTS, default="time_first")
+    follow.set_defaults(printed=(echo_readings.READINGS, "{message}"))
+    growing = job("live-feed-alerts", _live_feed_alerts, "--live", "--finish", threshold=LOW_CO)
+    growing.add_argument("--feed", help="may be repeated", **PATH_AND_STATION)
+    growing.set_defaults(implied_layout=["co_first"])
     per_feed = job("high-co-per-feed", _high_co_per_feed, "--strict", threshold=HIGH_CO)
     _takes_feeds(per_feed, "co_first")
     batch = job("low-co-batch", _low_co_batch, "--strict", threshold=LOW_CO_FILES)
@@ -219,9 +273,7 @@ def _parser() -> ArgumentParser:
     folders = job(
         "low-co-directories", _low_co_directories, "--strict", "--live", threshold=LOW_CO_FOLDERS
     )
-    folders.add_argument(
-        "--folder", nargs=2, action="append", required=True, metavar=("PATH", "STATION")
-    )
+    folders.add_argument("--folder", help="may be repeated", **PATH_AND_STATION)
     folders.set_defaults(printed=(ALERTS, TYPED_ALERT))
 
     tree = job("low-co-unkeyed", _low_co_unkeyed, "--live", threshold=LOW_CO_TREE)
@@ -233,8 +285,11 @@ def _parser() -> ArgumentParser:
     configured.set_defaults(printed=(ALERTS, RULE_ALERT))
     _takes_feeds(configured)
 
-    ordered = command("ordered-alerts", _ordered_alerts, "--tables", "--out", "--poll-seconds")
-    ordered.add_argument("--finish", action="store_true", help="end the input and release all")
+    for name, run in (("ordered-alerts", _ordered_alerts), ("climbs", _climbs)):
+        command(name, run, "--tables", "--out", "--poll-seconds", "--finish")
+    upkeep = command("upkeep", _upkeep, "--out")
+    upkeep.add_argument("--keep-days", type=int, default=alert_history.KEEP_DAYS)
+    upkeep.add_argument("--file-bytes", type=int, default=alert_history.TARGET_FILE_BYTES)
     stream = command("stream", _stream, "--tables", "--out", "--poll-seconds")
     stream.add_argument("name", choices=STREAMS)
     command("load", _load, "--tables", "--out").add_argument("name", choices=LOADS)

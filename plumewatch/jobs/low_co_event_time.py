@@ -35,7 +35,7 @@ def run(feeds: DataFrame, lines: DataFrame, out: str, threshold: float = LOW_CO)
     output = OutputFolder(feeds.sparkSession, out)
     with output.commit() as commit:
         commit.replace(MISSING_FILES, missing_files(feeds, lines))
-        tracked = materialize(track_lines(feeds, lines))
+        tracked = materialize(track_lines(feeds, lines).drop("newest_ms"))
         commit.replace(REJECTS, rejected_lines(feeds, tracked))
         commit.replace(FEED_COUNTS, line_counts(feeds, tracked, threshold))
         replace_alerts(commit, ordered_alerts(feeds, tracked, threshold), keep_order=True)
@@ -53,7 +53,7 @@ def report_rejects(feeds: DataFrame, lines: DataFrame, out: str) -> OutputFolder
 
 
 def track_lines(feeds: DataFrame, lines: DataFrame) -> DataFrame:
-    """Type and number the lines of the feeds' files, and mark the late ones.
+    """Type and number the lines of the feeds' files, and mark those older than ``newest_ms``.
 
     A file is worked on once however many feeds share it, and only bad lines keep their text.
     """
@@ -65,9 +65,8 @@ def track_lines(feeds: DataFrame, lines: DataFrame) -> DataFrame:
     )
     tracked = series.running(typed, line_no=position(), newest_ms=earlier(F.max, F.col("ts_ms")))
     is_late = (F.col("ts_ms") < F.col("newest_ms")).eqNullSafe(True)
-    return tracked.select(
-        "file_id", "byte_offset", "line_no", "co", "ts_ms", "raw_line", is_late.alias("is_late")
-    )
+    columns = ("file_id", "byte_offset", "line_no", "co", "ts_ms", "raw_line", "newest_ms")
+    return tracked.select(*columns, is_late.alias("is_late"))
 
 
 def ordered_alerts(feeds: DataFrame, tracked: DataFrame, threshold: float = LOW_CO) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from plumewatch.analytics import lateness
 from plumewatch.functions.conditions import is_usable
 from plumewatch.operators import watermarks
+from plumewatch.operators.sequences import climb
 from plumewatch.plans import sql
 from plumewatch.sources.replay import replay
 from plumewatch.sources.tables import read_table
 from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.scratch import scratch_folder
 from plumewatch.storage.sinks import ALERTS
-from plumewatch.streaming import live_watermark, ordered_release
+from plumewatch.streaming import live_watermark, ordered_release, sequences, station_order
 
 
 def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def match_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Low-CO alerts from the stream, released in time order as each station's feeds pass them."""
     out = scratch_folder(spark)
     readings = read_table(spark, sf_dir, "readings").drop("received_at")
-    feeds = ordered_release.expected_feeds(readings)
+    feeds = station_order.expected_feeds(readings)
     replay(readings, "reading_id", lambda stream: ordered_release.start(stream, feeds, out))
     return ordered_release.finish(spark, out).read(ALERTS)
 
@@ -100,13 +101,57 @@ WHERE NOT is_late AND co < 55
 """
 
 
+def match_event_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """CO that climbs from raised through high to severe within three hours, without clearing."""
+    out, pattern = scratch_folder(spark), climb()
+    readings = read_table(spark, sf_dir, "readings").drop("received_at")
+    feeds = station_order.expected_feeds(readings)
+    replay(readings, "reading_id", lambda stream: sequences.start(stream, feeds, out, pattern))
+    matches = sequences.finish(spark, out, pattern).read(sequences.MATCHES)
+    return matches.select(
+        F.col("raised.reading_id").alias("raised_id"),
+        F.col("high.reading_id").alias("high_id"),
+        F.col("severe.reading_id").alias("severe_id"),
+        "station",
+        F.col("raised.ts_ms").alias("start_ms"),
+        F.col("severe.ts_ms").alias("end_ms"),
+        F.col("severe.co").alias("severe_co"),
+    )
+
+
+MATCH_EVENT_SEQUENCE_SQL = f"""
+WITH events AS MATERIALIZED (
+    SELECT reading_id, station, ts_ms, co, row_number() OVER in_time AS place,
+        count(*) FILTER (co <= 50) OVER in_time AS clearings
+    FROM readings JOIN ({MERGED_WATERMARK_SQL}) USING (reading_id, station) WHERE NOT is_late
+    WINDOW in_time AS (PARTITION BY station ORDER BY ts_ms, reading_id))
+SELECT r.reading_id AS raised_id, h.reading_id AS high_id, s.reading_id AS severe_id, r.station,
+    r.ts_ms AS start_ms, s.ts_ms AS end_ms, s.co AS severe_co
+FROM (FROM events WHERE co > 50 AND co <= 120) r
+ASOF JOIN (FROM events WHERE co > 120 AND co <= 200) h
+    ON r.station = h.station AND r.place < h.place
+ASOF JOIN (FROM events WHERE co > 200) s ON h.station = s.station AND h.place < s.place
+WHERE s.ts_ms - r.ts_ms < 10800000 AND s.clearings = r.clearings
+"""
+
+
 def live_watermark_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The low-CO alerts that one shared watermark has released; the newest are still held."""
+    """The low-CO alerts that are on time under one shared watermark, which ticks every minute."""
     out = scratch_folder(spark)
     readings = read_table(spark, sf_dir, "readings").drop("sensor_id")
-    cores = spark.sparkContext.defaultParallelism
-    replay(readings, "reading_id", partial(live_watermark.start, out=out, state_partitions=cores))
-    return OutputFolder(spark, out).read(ALERTS)
+    by_arrival = readings.withColumn("received_us", F.unix_micros("received_at"))
+    replay(by_arrival, "received_us", partial(live_watermark.start, out=out))
+    return live_watermark.finish(spark, out).read(ALERTS).drop("feed_no")
+
+
+LIVE_WATERMARK_ALERTS_SQL = f"""
+SELECT reading_id, station, ts_ms, co,
+    printf('Low CO Alert: %f, Station Name: %s', co, station) AS alert
+FROM {sql.USABLE} WHERE ts_ms <= epoch_us(received_at) // 1000 + 600000
+QUALIFY co < 55 AND ts_ms + 600000 >= coalesce(max(ts_ms) OVER (
+    ORDER BY floor(epoch_us(received_at) / 60e6) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+), 0)
+"""
 
 
 def lateness_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plumewatch.jobs import (
     configured_alerts,
     echo_readings,
+    follow_files,
     high_co_per_feed,
+    live_feed_alerts,
     low_co_batch,
     low_co_directories,
     low_co_event_time,
@@ -38,6 +40,32 @@ FROM (
     FROM {sql.typed_feed_lines("BIGINT")} WHERE layout = 'co_first')
 """
 
+
+def job_follow_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each line of the stations' changing files once, and again if its file is rewritten."""
+    out = scratch_folder(spark)
+    files, folders = read_tables(spark, sf_dir, "dropped_files", "watched_folders")
+    replay(files, "drop_id", lambda stream: follow_files.start(stream, folders, out))
+    return follow_files.finish(folders, out).read(echo_readings.READINGS).drop("message")
+
+
+_GENERATIONS = f"""(
+    SELECT *, count(*) FILTER (has_grown IS NOT true) OVER so_far AS generation,
+        len(regexp_extract_all(file_text, '\\r\\n|\\r|\\n')) AS ended
+    FROM (
+        SELECT *, starts_with(file_text, lag(file_text) OVER path) AS has_grown
+        FROM {sql.READABLE} JOIN watched_folders USING (folder)
+        WINDOW path AS (PARTITION BY folder, file_name ORDER BY drop_id))
+    WINDOW so_far AS (PARTITION BY folder, file_name ORDER BY drop_id))"""
+JOB_FOLLOW_FILES_SQL = f"""
+SELECT folder, file_name, generation, line_no,
+    coalesce(min(drop_id) FILTER (line_no <= ended), max(drop_id)) AS drop_id,
+    arg_max(if(is_valid, station, ''), drop_id) AS station,
+    arg_max(if(is_valid, co, 0)::DOUBLE, drop_id) AS co,
+    arg_max(if(is_valid, ts_ms, 0), drop_id) AS ts_ms
+FROM {sql.typed(sql.lines_of(_GENERATIONS), co_field=1, co_type="BIGINT")} GROUP BY ALL
+"""
+
 _TRACKED_LINES = f"""(
 SELECT *, row_number() OVER earlier AS line_no,
     is_valid AND coalesce(ts_ms < max(if(is_valid, ts_ms, NULL)) OVER earlier, false) AS is_late
@@ -59,6 +87,24 @@ FROM {_TRACKED_LINES} WHERE is_valid AND NOT is_late AND co < 55
 """
 
 
+def job_live_feed_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The event-time alerts from a stream of lines, with how far the feeds were read for each."""
+    feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")
+    return live_feed_alerts.run(feeds, lines, scratch_folder(spark)).read(ALERTS)
+
+
+JOB_LIVE_FEED_ALERTS_SQL = f"""
+WITH alerts AS MATERIALIZED ({JOB_LOW_CO_EVENT_TIME_SQL}),
+passes AS (
+    SELECT a.feed_id, a.byte_offset, coalesce(
+        min(t.byte_offset) FILTER (t.is_valid AND t.ts_ms > a.ts_ms), max(t.byte_offset)) AS passed
+    FROM alerts a JOIN {_TRACKED_LINES} t USING (station)
+    GROUP BY a.feed_id, a.byte_offset, t.feed_id)
+SELECT feed_id, byte_offset, station, co, ts_ms, max(passed) AS released_offset, alert_no, alert
+FROM alerts JOIN passes USING (feed_id, byte_offset) GROUP BY ALL
+"""
+
+
 def reject_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that the event-time job skips, with their feed and line number."""
     feeds, lines = read_tables(spark, sf_dir, "feeds", "feed_lines")

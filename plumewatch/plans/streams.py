@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from plumewatch.storage.scratch import scratch_folder
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming import (
     alarms,
+    alert_history,
     confirmed_alerts,
     cooldown,
     file_changes,
@@ -209,3 +211,19 @@ SELECT reading_id, station, ts_ms, co FROM {sql.USABLE} WHERE co > 50 AND EXISTS
     SELECT 1 FROM observations WHERE station_id = station AND carbon_monoxide > 50
         AND time_interval BETWEEN ts_ms::HUGEINT - 900000 AND ts_ms::HUGEINT + 900000)
 """
+
+
+def compact_alert_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Low-CO alerts per station and day, from a table that keeps only the last week's singly."""
+    start = partial(alert_history.start, batches_per_upkeep=1)
+    output = _replay_readings(spark, sf_dir, start, "received_at", *_EVENT)
+    return alert_history.read_history(output)
+
+
+COMPACT_ALERT_HISTORY_SQL = f"""
+SELECT station, event_date, count(*) AS alert_count, min(co) AS min_co, count(*) FILTER (
+    event_date > (SELECT make_timestamp(epoch_us(max(received_at)))::DATE - 7 FROM readings)
+) AS kept_count
+FROM (SELECT *, {sql.EVENT_DATE} AS event_date FROM {sql.USABLE} WHERE co < 55)
+GROUP BY station, event_date
+"""

@@ -2,6 +2,7 @@
 
 LOW_CO = 55
 HIGH_CO = 50
+VERY_HIGH_CO = 120
 SEVERE_CO = 200
 
 # Low-CO thresholds for time-first input: finished files, station folders and whole trees.

@@ -28,6 +28,11 @@ def run(spark, tmp_path):
     [
         ("echo --feed @/data/a.csv Quay", "station name: Quay, carbon monoxide: 52.0"),
         ("low-co-event-time --feed @/data/a.csv Q", "Low CO Alert: 52.000000, Station Name: Q"),
+        ("follow --path @/data Quay", "station name: Quay, carbon monoxide: 53.0"),
+        (
+            "live-feed-alerts --feed @/data/a.csv Q --finish",
+            "Low CO Alert: 52.000000, Station Name: Q",
+        ),
         ("high-co-per-feed --feed @/data/a.csv Quay", "Station alert - CO: 52, Name: Quay"),
         ("low-co-batch --feed @/data/a.csv Quay", "Pollution Alert: Quay, carbon: 53"),
         ("low-co-batch --feed @/data/a.csv Quay --threshold 53", ""),
@@ -63,13 +68,19 @@ def test_a_live_job_follows_new_files_until_stopped(spark, run, tmp_path, capsys
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
+    def wait_for_two_more_polls():
+        (query,) = spark.streams.active
+        polls = len(query.recentProgress)
+        while len(query.recentProgress) < polls + 2:
+            assert not query.awaitTermination(0.2)
+
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(run, f"{command} --out @/out --live --print")
         try:
             wait_for_alerts(1)
             upload(tmp_path / "data/b.csv", ["1,2"])
             wait_for_alerts(2)
-            spark.streams.active[0].processAllAvailable()
+            wait_for_two_more_polls()
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -81,8 +92,11 @@ def test_streams_loads_and_queries_run_on_stored_tables(spark, run, tmp_path):
     write_tables(tmp_path / "tables", readings=[reading(1, 10.0, 0), reading(2, 60.0, 0)])
     run("stream first-alerts --tables @/tables --out @/stream")
     run("ordered-alerts --tables @/tables --out @/ordered --finish")
+    run("climbs --tables @/tables --out @/climbs --finish")
+    run("stream alert-history --tables @/tables --out @/history")
+    run("upkeep --out @/history")
     run("load alert-days --tables @/tables --out @/load")
     run("query filter_above --tables @/tables --save @/query")
-    for folder in ("stream", "ordered", "load"):
+    for folder in ("stream", "ordered", "history", "load"):
         assert values_of(OutputFolder(spark, str(tmp_path / folder)).read(ALERTS), "co") == [10]
     assert values_of(spark.read.parquet(str(tmp_path / "query")), "co") == [60]

@@ -8,7 +8,9 @@ from plumewatch.errors import BadInputError
 from plumewatch.jobs import (
     configured_alerts,
     echo_readings,
+    follow_files,
     high_co_per_feed,
+    live_feed_alerts,
     low_co_batch,
     low_co_directories,
     low_co_event_time,
@@ -18,7 +20,7 @@ from plumewatch.sources.text_files import Feed, open_feeds
 from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.sinks import ALERT_TEXT, ALERTS
 from tests.compare import rows_of, values_of
-from tests.inputs import text_in, upload
+from tests.inputs import append, text_in, upload
 
 CO_FIRST_LINES = [
     *("carbon_monoxide,timestamp", "54,1000", "55,2000", "50,3000", "51,3000", "-5,4000"),
@@ -37,17 +39,22 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
+def numbered(feeds):
+    """The feeds with ids from 1."""
+    return [feed._replace(feed_id=number) for number, feed in enumerate(feeds, start=1)]
+
+
 def files_with_short_lines(folder, layout):
     """One feed per kind of short line, which stands between two lines that would alert."""
     return [
-        Feed(upload(folder / f"{number}.csv", ["60,60", line, "70,70"]), "Quay", layout)
+        Feed(upload(folder / f"{number}.csv", ["60,60", line, "70,70"]), "Quay", layout, number)
         for number, line in enumerate(SHORT_LINES, start=1)
     ]
 
 
 def test_echo_prints_every_line_and_resumes(spark, tmp_path, out):
     feeds = [
-        Feed(upload(tmp_path / "first, 1.csv", CO_FIRST_LINES), "Quay", "co_first"),
+        Feed(upload(tmp_path / "first, 1.csv", CO_FIRST_LINES), "Quay", "co_first", feed_id=1),
         Feed(str(tmp_path / "later/second.csv"), "Park", "co_first"),
     ]
     echo_readings.start_on_files(spark, feeds, str(out)).awaitTermination()
@@ -58,7 +65,7 @@ def test_echo_prints_every_line_and_resumes(spark, tmp_path, out):
     ]
     assert text_in(out, echo_readings.MESSAGES) == expected
     bad_lines = OutputFolder(spark, str(out)).read(echo_readings.BAD_LINES)
-    assert rows_of(bad_lines)[0] == (1, 0, "Quay", CO_FIRST_LINES[0], "bad_co")
+    assert rows_of(bad_lines)[0] == (1, 1, 0, "Quay", CO_FIRST_LINES[0], "bad_co")
     assert bad_lines.count() == 6
 
     upload(tmp_path / "later/second.csv", ["-0,1"])
@@ -67,6 +74,58 @@ def test_echo_prints_every_line_and_resumes(spark, tmp_path, out):
     assert text_in(out, echo_readings.MESSAGES) == expected
 
 
+def test_echo_follows_a_file_that_grows_and_is_rewritten(spark, tmp_path, out):
+    def printed_after(path):
+        feeds = [Feed(path, "Quay", "co_first")]
+        echo_readings.start_on_files(spark, feeds, str(out)).awaitTermination()
+        return [line.split()[-1] for line in text_in(out, echo_readings.MESSAGES)]
+
+    assert printed_after(append(tmp_path / "log.csv", "1,1\n2,2")) == ["1.0", "2.0"]
+    assert printed_after(append(tmp_path / "log.csv", "\n3,3\n")) == ["1.0", "2.0", "3.0"]
+    corrected = upload(tmp_path / "log.csv", ["1,1", "9,2", "3,3"])
+    assert printed_after(corrected)[3:] == ["1.0", "9.0", "3.0"]
+
+
+def test_followed_files_and_folders_print_and_report(spark, tmp_path, out):
+    upload(tmp_path / "quay/a.csv", ["time,co\n1,10\n2,2"], ending="")
+    upload(tmp_path / "quay/archive/b.csv", ["1,99"])
+    stations = {str(tmp_path / "quay"): "Quay", upload(tmp_path / "park.csv", ["1,30"]): "Park"}
+    follow_files.start_on_files(spark, stations, str(out)).awaitTermination()
+    append(tmp_path / "quay/a.csv", "0")
+    follow_files.start_on_files(spark, stations, str(out), input_ends=True).awaitTermination()
+
+    printed = [("Park", 30), ("", 0), ("Quay", 10), ("Quay", 20)]
+    expected = [f"station name: {station}, carbon monoxide: {co}.0" for station, co in printed]
+    assert text_in(out, echo_readings.MESSAGES) == expected
+    bad_lines = OutputFolder(spark, str(out)).read(echo_readings.BAD_LINES)
+    assert rows_of(bad_lines, "file_name", "line_no", "raw_line") == [("a.csv", 1, "time,co")]
+
+
+def test_live_feed_alerts_end_up_as_those_of_the_batch_job(spark, tmp_path, out, caplog):
+    fast, slow = tmp_path / "fast.csv", tmp_path / "slow.csv"
+    paths = [upload(fast, CO_FIRST_LINES[:7]), upload(slow, ["2,1500", "99,3000"]), "absent.csv"]
+    feeds = numbered(Feed(path, "Quay", "co_first") for path in paths)
+
+    def released(listed=feeds):
+        live_feed_alerts.start_on_files(spark, listed, str(out)).awaitTermination()
+        return rows_of(OutputFolder(spark, str(out)).read(ALERTS), "alert_no", "co")
+
+    assert released() == [(1, 54), (2, 2)]
+    append(fast, "\n".join(CO_FIRST_LINES[7:]))
+    append(slow, "3,2999\n4,4500\n")
+    assert released()[2:] == [(3, 50), (4, 51), (5, -5)]
+    with pytest.raises(BadInputError, match="added after the first start"):
+        released([Feed(str(fast), "Park", "co_first")])
+
+    live = live_feed_alerts.finish(spark, str(out))
+    assert "Quay - File not found" in caplog.text
+    batch = low_co_event_time.run(*open_feeds(spark, feeds), str(tmp_path / "batch"))
+    for table in (ALERTS, low_co_event_time.REJECTS, low_co_event_time.MISSING_FILES):
+        assert rows_of(live.read(table).drop("released_offset")) == rows_of(batch.read(table))
+    counts = rows_of(live.read(live_feed_alerts.FEEDS), "feed_id", "line_count", "late_count")
+    assert counts == [(1, 14, 1), (2, 4, 1), (3, 0, 0)]
+
+
 def test_event_time_alerts_come_in_order_with_their_reports(spark, tmp_path, out, caplog):
     shared = upload(tmp_path / "shared.csv", CO_FIRST_LINES)
     feeds = [
@@ -75,7 +134,7 @@ def test_event_time_alerts_come_in_order_with_their_reports(spark, tmp_path, out
         Feed(upload(tmp_path / "other.csv", ["1,3500"]), "Park", "co_first"),
         Feed(str(tmp_path / "absent.csv"), "Yard", "co_first"),
     ]
-    output = low_co_event_time.run(*open_feeds(spark, feeds), str(out))
+    output = low_co_event_time.run(*open_feeds(spark, numbered(feeds)), str(out))
 
     in_order = {"Park": [54, 50, 51, 1, -5, 7, 42], "Quay": [54, 50, 51, -5, 7, 42]}
     assert text_in(out, ALERT_TEXT) == [
@@ -97,7 +156,7 @@ def test_event_time_alerts_come_in_order_with_their_reports(spark, tmp_path, out
 def test_high_alerts_are_kept_apart_by_feed(spark, tmp_path, out):
     path = upload(tmp_path / "shared.csv", CO_FIRST_LINES)
     feeds = [Feed(path, station, "co_first") for station in ("Quay", "", " ")]
-    output = high_co_per_feed.run(*open_feeds(spark, feeds), str(out), strict=True)
+    output = high_co_per_feed.run(*open_feeds(spark, numbered(feeds)), str(out), strict=True)
     for feed_id, feed in enumerate(feeds, start=1):
         expected = [f"Station alert - CO: {co}, Name: {feed.station}" for co in (51, 54, 55)]
         alerts = values_of(high_co_per_feed.alerts_of_feed(output, feed_id), "alert")
@@ -118,7 +177,7 @@ def test_batch_job_refuses_whole_files(spark, tmp_path, out):
     feeds = files_with_short_lines(tmp_path, "time_first")
     feeds.append(Feed(str(tmp_path / "absent.csv"), "Yard", "time_first"))
     feeds.append(Feed(upload(tmp_path / "good.csv", TIME_FIRST_LINES), "Park", "time_first"))
-    listed, lines = open_feeds(spark, feeds)
+    listed, lines = open_feeds(spark, numbered(feeds))
     with pytest.raises(BadInputError, match="file_id=.*raw_line="):
         short_lines(lines, strict=True)
     with pytest.raises(BadInputError, match="cannot be loaded"):
@@ -163,9 +222,9 @@ def test_watched_folders_can_fail_on_a_short_line(spark, tmp_path, out):
 def test_tree_job_reads_each_file_once_in_line_order(spark, tmp_path, out):
     root = tmp_path / "data"
     lines = [line.replace(",", "|") for line in TIME_FIRST_LINES + SHORT_LINES]
-    upload(root / "deep/down/a.csv", lines, ending="\r\n")
+    upload(root / "_deep/.down/a.csv", lines, ending="\r\n")
     low_co_unkeyed.start_on_files(spark, str(root), str(out), delimiter="|").awaitTermination()
-    upload(root / "deep/down/a.csv", ["1|1"])
+    upload(root / "_deep/.down/a.csv", ["1|1"])
     upload(root / "_part=1.csv", ["1|1"])
     upload(root / "b.csv", ["1|1e-4", "2|-0", "3|-Infinity"])
     low_co_unkeyed.start_on_files(spark, str(root), str(out), delimiter="|").awaitTermination()

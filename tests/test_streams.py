@@ -1,32 +1,39 @@
 """What the streams show between batches, and how they come back after a stop."""
 
-import math
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from plumewatch.functions.times import DAY_MS, HOUR_MS, LATEST_EVENT_MS, MINUTE_MS
+from plumewatch.functions.conditions import co_below, is_usable
+from plumewatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from plumewatch.operators.feeds import observations_as_events
 from plumewatch.operators.patterns import high_co
-from plumewatch.plans.event_time import live_watermark_alerts
+from plumewatch.operators.sequences import climb
+from plumewatch.plans.event_time import LIVE_WATERMARK_ALERTS_SQL, live_watermark_alerts
+from plumewatch.sources.replay import DELIVERIES_SETTING
 from plumewatch.storage.files import FileSystem
-from plumewatch.storage.output import OutputFolder
+from plumewatch.storage.output import Commit, OutputFolder
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming import (
     alarms,
+    alert_history,
+    backlog,
     confirmed_alerts,
     cooldown,
+    file_changes,
+    first_alerts,
     live_watermark,
     ordered_release,
     processing_time,
+    sequences,
     sessions,
     silences,
+    station_order,
     summaries,
 )
-from plumewatch.streaming.runner import STREAM_LOAD
+from plumewatch.streaming.runner import OUT_OF_ORDER, STREAM_LOAD
 from tests.awkward_tables import awkward_rows, instant, write_tables
-from tests.compare import rows_of, values_of
+from tests.compare import assert_matches_sql, rows_of, values_of
 from tests.inputs import Inbox, reading, records_in
 
 
@@ -72,6 +79,20 @@ def crash(resume, monkeypatch):
     return run
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The folders of stored tables that have been read, each as ``commit/table/partition``."""
+    folders, locations = [], OutputFolder.locations
+
+    def note(output, *arguments):
+        found = locations(output, *arguments)
+        folders.extend(folder.removeprefix(f"{output.path}/") for folder in found)
+        return found
+
+    monkeypatch.setattr(OutputFolder, "locations", note)
+    return folders
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_replayed_batch_counts_once(resume, crash, published):
     start = summaries.start_station_status
@@ -116,70 +137,192 @@ def test_alerts_wait_for_their_own_stations_slowest_feed(spark, frame, resume, c
     crash(start, *slow_feed, reading(8, 1.0, 5000), published=True)
     output = resume(start)
     assert released(output) == [("Park", 1, 3), ("Quay", 1, 5), ("Quay", 2, 1)]
-    assert values_of(output.read(ordered_release.HELD), "reading_id") == [2, 8]
+    assert values_of(backlog.held_rows(output, station_order.EVENT_SCHEMA), "reading_id") == [2, 8]
 
     ordered_release.finish(spark, out)
     output = ordered_release.finish(spark, out)
     assert released(output)[3:] == [("Quay", 3, 8), ("Quay", 4, 2)]
-    assert rows_of(output.read(ordered_release.COUNTS)) == [("Park", 1, 0), ("Quay", 4, 1)]
+    assert rows_of(output.read(station_order.COUNTS)) == [("Park", 1, 0), ("Quay", 4, 1)]
     with pytest.raises(ValueError, match="finished"):
         resume(start)
 
 
-def test_the_shared_watermark_holds_releases_and_drops(resume, crash):
+def test_a_dead_sensors_backlog_is_neither_opened_nor_rewritten(frame, resume, opened):
+    feeds = frame("station string, sensor_id bigint", [("Quay", 1), ("Quay", 2), ("Park", 3)])
+
+    def start(stream, out):
+        return ordered_release.start(stream, feeds, out)
+
+    resume(start, reading(1, 1.0, 0), reading(2, 2.0, DAY_MS), reading(3, 3.0, DAY_MS, 3, "Park"))
+    output = resume(start, reading(4, 4.0, 1), reading(5, 99.0, DAY_MS + 1, 3, "Park"))
+    assert [f for f in opened if "/held/" in f] == ["commit-000001/held/held_day_part=1"]
+    assert values_of(output.read_since(backlog.HELD, 2), "reading_id") == [4]
+    assert values_of(output.read(ALERTS), "reading_id") == [3]
+
+
+def test_an_unexpected_feed_gets_nothing_released_twice(spark, frame, resume, out):
+    def start(stream, out):
+        return ordered_release.start(stream, frame("station string, sensor_id bigint", []), out)
+
+    resume(start, reading(1, 1.0, 10))
+    resume(start, reading(2, 2.0, 20), reading(3, 3.0, 0, 9, "Park"))
+    resume(start, reading(4, 4.0, 5, sensor_id=2))
+    assert values_of(ordered_release.finish(spark, out).read(ALERTS), "reading_id") == [1, 2, 3, 4]
+
+
+def test_an_attempt_outlasts_restarts_and_matches_once(spark, frame, resume, crash, out):
+    feeds = frame("station string, sensor_id bigint", [("Quay", 1)])
+
     def start(stream, out):
-        return live_watermark.start(stream, out, delay_ms=0)
+        return sequences.start(stream, feeds, out, climb(within_ms=10))
 
-    def alerts_after(*pairs):
-        output = resume(start, *(reading(co, float(co), ts_ms) for co, ts_ms in pairs))
-        return values_of(output.read(ALERTS), "co")
+    def matches(output):
+        ids = (f"{stage}.reading_id" for stage in ("raised", "high", "severe"))
+        return rows_of(output.read(sequences.MATCHES), *ids)
 
-    crash(start, reading(10, 10.0, 3000), published=True)
-    assert alerts_after((11, 4000), (12, 5000)) == [10, 11]
-    assert alerts_after((13, 2000), (14, 5000), (15, 4999), (16, 6000)) == [10, 11, 12, 14]
-    assert alerts_after((99, 9000)) == [10, 11, 12, 14, 16]
+    def at(*pairs):
+        return [reading(time, float(co), time) for time, co in pairs]
+
+    resume(start, *at((1, 60), (2, 50), (3, 51), (4, 120), (5, 201), (6, 200)))
+    crash(start, *at((7, 121), (13, 201), (14, 60)), published=True)
+    assert matches(resume(start, *at((15, 130), (16, 300)))) == [(4, 6, 13)]
+    assert matches(sequences.finish(spark, out, climb(10))) == [(4, 6, 13), (14, 15, 16)]
+
+
+def test_the_shared_watermark_holds_releases_and_drops(spark, resume, crash, out):
+    def start(stream, out):
+        return live_watermark.start(stream, out, delay_ms=0, tick_ms=1)
+
+    def alerts_after(tick, *pairs):
+        rows = (reading(co, float(co), ts_ms, received_ms=tick) for co, ts_ms in pairs)
+        return values_of(resume(start, *rows).read(ALERTS), "co")
+
+    crash(start, reading(10, 10.0, 3000, received_ms=0), published=True)
+    assert alerts_after(1, (11, 4000), (12, 5000)) == []
+    assert alerts_after(2, (13, 2000), (14, 5000), (15, 4999), (16, 6000)) == [10, 11]
+    assert alerts_after(2, (17, 5500)) == [10, 11]
+    assert alerts_after(3, (99, 9000)) == [10, 11, 12, 14, 17]
+    output = live_watermark.finish(spark, out)
+    assert values_of(output.read(ALERTS), "co") == [10, 11, 12, 14, 16, 17]
+    assert values_of(output.read(live_watermark.LATE), "co") == [13, 15]
 
 
 def test_the_shared_watermark_follows_the_slower_feed(spark, tmp_path, resume):
     other = Inbox(spark, tmp_path / "other")
 
     def start(stream, out):
-        return live_watermark.start([stream, other.stream], out, delay_ms=0)
+        return live_watermark.start([stream, other.stream], out, delay_ms=0, tick_ms=1)
+
+    def at(tick, *pairs):
+        return [reading(co, float(co), ts_ms, received_ms=tick) for co, ts_ms in pairs]
 
-    other.deliver(reading(3, 3.0, 3000))
-    output = resume(start, reading(1, 1.0, 1000), reading(2, 2.0, 9000))
-    assert values_of(output.read(ALERTS), "co") == [1]
-    other.deliver(reading(7, 99.0, 20_000))
-    resume(start, reading(4, 4.0, 2000), reading(5, 5.0, 4000), reading(6, 99.0, 20_000))
-    assert [row["co"] for row in records_in(tmp_path / "out", ALERTS)] == [1, 3, 5, 2]
+    other.deliver(*at(0, (1, 1000), (3, 3000)))
+    output = resume(start, *at(0, (1, 1000), (2, 9000)), *at(1, (4, 2000)))
+    assert rows_of(output.read(ALERTS), "feed_no", "co") == [(1, 1), (2, 1)]
+    other.deliver(*at(1, (99, 20_000)))
+    resume(start, *at(1, (5, 4000), (98, 20_000)), *at(2, (97, 0)))
+    assert [row["co"] for row in records_in(tmp_path / "out", ALERTS)] == [1, 1, 3, 5, 2]
 
 
-def test_live_alerts_equal_a_plain_replay_of_the_watermark(resume):
-    """Each batch is cut at the watermark that the batches before it left."""
-    rows = sorted(awkward_rows(seed=2)["readings"], key=lambda row: row[0])
-    watermark, accepted = 0, {}
-    for batch in (rows[:800], rows[800:1600], rows[1600:]):
+def test_every_low_reading_is_released_late_quarantined_or_held(frame, resume):
+    rows = sorted(awkward_rows(seed=2)["readings"], key=lambda row: row[-1])
+    for batch in (rows[:800], rows[800:1600]):
         output = resume(live_watermark.start, *batch)
-        credible = [
-            (reading_id, co, ts_ms)
-            for reading_id, _, station, co, ts_ms, received_at in batch
-            if station and co is not None and math.isfinite(co) and ts_ms is not None
-            if 0 <= ts_ms <= LATEST_EVENT_MS
-            if instant(ts_ms - live_watermark.CLOCK_LEAD_MS) <= received_at
-        ]
-        accepted |= {key: ts_ms for key, co, ts_ms in credible if co < 55 and ts_ms >= watermark}
-        watermark = max(watermark, *(ts_ms - live_watermark.DELAY_MS for _, _, ts_ms in credible))
-    released = sorted(key for key, ts_ms in accepted.items() if ts_ms < watermark)
-    assert released and values_of(output.read(ALERTS), "reading_id") == released
+    fates = [output.read(name) for name in (ALERTS, live_watermark.LATE, live_watermark.QUARANTINE)]
+    fates.append(backlog.held_rows(output, live_watermark.EVENT_SCHEMA))
+    low, *ids = (
+        values_of(table.where(is_usable() & co_below(55)), "reading_id")
+        for table in (frame("readings", rows[:1600]), *fates)
+    )
+    assert all(ids) and sorted(sum(ids, [])) == low
+
+
+@pytest.mark.parametrize("deliveries", [1, 5])
+def test_live_alerts_do_not_depend_on_the_batches(spark, sample_tables, configure, deliveries):
+    configure(DELIVERIES_SETTING, deliveries)
+    alerts = live_watermark_alerts(spark, sample_tables)
+    assert_matches_sql(alerts, LIVE_WATERMARK_ALERTS_SQL, sample_tables)
 
 
 def test_a_clock_far_ahead_makes_no_other_station_late(spark, tmp_path):
     wrong_clock = reading(1, 1.0, 365 * DAY_MS, station="Park", received_ms=0)
-    rows = [wrong_clock, reading(8, 2.0, 1000), reading(9, 3.0, HOUR_MS)]
+    rows = [wrong_clock, reading(9, 2.0, HOUR_MS)]
     alerts = live_watermark_alerts(spark, write_tables(tmp_path, readings=rows))
     assert values_of(alerts, "alert") == ["Low CO Alert: 2.000000, Station Name: Quay"]
 
 
+def test_rows_that_break_the_order_are_reported(resume, caplog):
+    resume(first_alerts.start, reading(9, 9.0, 0))
+    output = resume(first_alerts.start, reading(1, 1.0, 0), reading(10, 10.0, 1))
+    assert values_of(output.read(ALERTS), "reading_id") == [9, 10]
+    assert values_of(output.read(OUT_OF_ORDER), "reading_id") == [1]
+    assert "reading_id 1 came after 9" in caplog.text
+
+
+@pytest.mark.parametrize("start", [first_alerts.start, sessions.start])
+def test_a_small_late_batch_opens_no_other_day(resume, opened, start):
+    resume(start, *(reading(day, 1.0, day * DAY_MS + 12 * HOUR_MS) for day in range(4)))
+    resume(start, reading(9, 1.0, DAY_MS + 12 * HOUR_MS))
+    assert {folder[-10:] for folder in opened if "session_days" not in folder} == {"1970-01-02"}
+
+
+def test_a_file_change_opens_only_its_own_bucket(spark, tmp_path, opened, out):
+    files = Inbox(spark, tmp_path / "files", "dropped_files")
+    texts = ["a", "ab", "ab", None, "b"]
+    first = [(number, "data", f"{number}.csv", instant(0), "") for number in range(50)]
+    for batch in (first, [(50 + n, "data", "7.csv", instant(0), t) for n, t in enumerate(texts)]):
+        files.deliver(*batch)
+        file_changes.start(files.stream, out).awaitTermination()
+    assert len(set(opened)) == 1
+    changes = OutputFolder(spark, out).read(file_changes.CHANGES).where("file_name = '7.csv'")
+    statuses = ["new", "appended", "appended", "unchanged", "unreadable", "rewritten"]
+    assert rows_of(changes, "version_no", "status") == list(enumerate(statuses, start=1))
+
+
+def test_upkeep_merges_expires_and_survives_a_stop(spark, resume, monkeypatch, out):
+    def die(*_):
+        raise OSError("power cut")
+
+    resume(alert_history.start, *(reading(day, 5.0, day * DAY_MS) for day in (0, 1, 2)))
+    output = resume(alert_history.start, reading(3, 4.0, DAY_MS), reading(4, None, 7 * DAY_MS))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileSystem, "rename", die)
+        alert_history.upkeep(output)
+    alert_history.upkeep(OutputFolder(spark, out))
+    output = resume(alert_history.start, reading(5, 3.0, 0))
+    for _ in range(2):
+        alert_history.upkeep(output)
+
+    history = [row[2:] for row in rows_of(alert_history.read_history(output))]
+    assert history == [(2, 3, 0), (2, 4, 2), (1, 5, 1)]
+    assert output.partitions(ALERTS) == {
+        "1970-01-02": "commit-000002",
+        "1970-01-03": "commit-000000",
+    }
+    report = [row[1:] for row in rows_of(output.read(alert_history.UPKEEP))]
+    assert report == [(True, 1, 1, 0, 0), (True, 1, 1, 0, 0), (False, 2, 2, 1, 2)]
+
+
+def test_alarms_do_not_multiply_scans(small_slices, monkeypatch, capsys, resume):
+    append = Commit.append
+
+    def explain_and_append(commit, name, rows):
+        rows.explain()
+        append(commit, name, rows)
+
+    monkeypatch.setattr(Commit, "append", explain_and_append)
+    resume(alarms.start, *(reading(n, 45.0 + n % 3 * 5, n) for n in range(2000)))
+    plan = capsys.readouterr().out
+    assert "slice_" in plan and plan.count("Scan ") <= 2
+
+
+def test_a_busy_stations_cooldown_is_walked_in_bounded_slices(frame, small_slices):
+    matches = frame("readings", [reading(n, 60.0, n * MINUTE_MS) for n in range(4000)])
+    timed = matches.withColumn("received_us", F.unix_micros("received_at"))
+    slices = cooldown.candidate_slices(timed)
+    assert set(values_of(slices.select(F.size("matches").alias("size")), "size")) == {40}
+
+
 def test_each_matched_stream_restarts_alone(spark, tmp_path, inbox, out):
     analysers = Inbox(spark, tmp_path / "observations", "observations")
     streams = {"sensor": inbox.stream, "analyser": observations_as_events(analysers.stream)}
