@@ -1,10 +1,10 @@
-"""Column expressions that the corpus operators share."""
+"""Expressions and hints that the corpus operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,3 +33,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def hash_bucket(count: Column | int, *keys: Column | str) -> Column:
     """A repeatable pseudo-random number from 0 to ``count - 1`` for each key."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Mark the side of a join that has a short row for each document, to meet texts unsorted.
+
+    It grows with the corpus, so it is hashed partition by partition and never broadcast.
+    """
+    return narrow.hint("shuffle_hash")

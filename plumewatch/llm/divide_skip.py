@@ -42,7 +42,8 @@ class InvertedLists:
         lists = self._list_of[self._offsets[query] : self._offsets[query + 1]]
         lengths = self._bounds[lists + 1] - self._bounds[lists]
         longest_first = lists[np.argsort(-lengths)][: np.count_nonzero(lengths > 1)]
-        long_count = min(threshold - 1, int(threshold / (_PROBE_COST * math.log2(lengths.max()) + 1)))
+        worth_probing = threshold / (_PROBE_COST * math.log2(lengths.max()) + 1)
+        long_count = min(threshold - 1, int(worth_probing))
         long_lists = longest_first[:long_count] * len(self._offsets)
 
         short_lists = longest_first[long_count:]
@@ -91,7 +92,8 @@ def spanning_links(
     index = None
     for query in range(len(sizes) - 1):
         required = -(-percent * (sizes + sizes[query]) // (100 + percent))
-        is_wanted = (components != components[query]) & (np.minimum(sizes, sizes[query]) >= required)
+        is_wanted = components != components[query]
+        is_wanted &= np.minimum(sizes, sizes[query]) >= required
         is_wanted[:query] = False
         if not len(others := np.flatnonzero(is_wanted)):
             continue

@@ -38,7 +38,8 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(irreducible)
     others = previous[starts]
     ends = np.zeros_like(order)
-    ends[starts] = starts + _common_prefixes(text, starts, others, size - np.maximum(starts, others))
+    limits = size - np.maximum(starts, others)
+    ends[starts] = starts + _common_prefixes(text, starts, others, limits)
     return np.maximum.accumulate(ends) - np.arange(size, dtype=ends.dtype)
 
 

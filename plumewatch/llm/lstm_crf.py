@@ -68,7 +68,9 @@ def loss_and_gradients(
     by_gate, by_input = _through_time(weights, gates, cells, weights["output"].mT @ by_emitted)
     both_ways = np.stack([symbols, symbols[::-1]], axis=1).ravel()
     width, alphabet = weights["embeddings"].shape
-    by_embedding = [np.bincount(both_ways, by_input[:, :, i].ravel(), alphabet) for i in range(width)]
+    by_embedding = [
+        np.bincount(both_ways, by_input[:, :, row].ravel(), alphabet) for row in range(width)
+    ]
     return loss, {
         "embeddings": np.array(by_embedding),
         "gates": (by_gate @ inputs.mT).sum(axis=0),

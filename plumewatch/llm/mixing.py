@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumewatch.llm.columns import hash_bucket, whole_text, words_of
+from plumewatch.llm.columns import hash_bucket, hashed, whole_text, words_of
 from plumewatch.storage.scratch import materialize
 
 # Together these bound the classifier, which is broadcast, at 32 MB.
@@ -92,7 +92,7 @@ def draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as the mixture has ``copies`` of its id."""
     drawn = mixture.rates.where(F.col("copies") > 0).select("doc_id", "copies")
     packed = docs.select(F.struct("*").alias("row"))
-    joined = packed.join(drawn, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    joined = packed.join(hashed(drawn), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

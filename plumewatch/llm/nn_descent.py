@@ -56,7 +56,8 @@ class Edges(NamedTuple):
     def of(cls, lists: pa.Table) -> Edges:
         """The edges of rows of ``node``, ``neighbours`` and ``scores``."""
         others, offsets = from_lists(lists["neighbours"])
-        return cls(np.repeat(lists["node"], np.diff(offsets)), others, from_lists(lists["scores"])[0])
+        owners = np.repeat(lists["node"], np.diff(offsets))
+        return cls(owners, others, from_lists(lists["scores"])[0])
 
     def best(self, count: int) -> np.ndarray:
         """The places of each owner's ``count`` best distinct edges, by owner and then best first.
@@ -104,7 +105,9 @@ def join_blocks(
     return _by_block(left, blocks).cogroup(other).applyInArrow(join, schema)
 
 
-def merge_offers(own: pa.Table, offers: Edges, count: int) -> tuple[dict[str, pa.Array], np.ndarray]:
+def merge_offers(
+    own: pa.Table, offers: Edges, count: int
+) -> tuple[dict[str, pa.Array], np.ndarray]:
     """The ``count`` best edges and the vector of some nodes, and whether each edge was an offer."""
     own = own.sort_by("node")
     known = Edges.of(own)
@@ -115,7 +118,7 @@ def merge_offers(own: pa.Table, offers: Edges, count: int) -> tuple[dict[str, pa
 
 
 def build_graph(nodes: DataFrame, count: int, blocks: int, descent: Descent) -> DataFrame:
-    """For ``count`` rows of ``node`` and ``vector``, each ``centre`` and the ``members`` near it."""
+    """For ``count`` rows of ``node`` and ``vector``, each ``centre`` and its ``members``."""
     graph = nodes.select(
         "node",
         "vector",
@@ -188,7 +191,8 @@ def _request(blocks: int, neighbourhoods: pa.Table) -> pa.Table:
 
 def _reply(requests: pa.Table, nodes: pa.Table) -> pa.Table:
     asked, nodes = unpack(requests["parcel"]), nodes.drop_columns("block").sort_by("node")
-    return pack(nodes.take(np.searchsorted(nodes["node"], asked["node"])), np.asarray(asked["asker"]))
+    answers = nodes.take(np.searchsorted(nodes["node"], asked["node"]))
+    return pack(answers, np.asarray(asked["asker"]))
 
 
 def _introduce(

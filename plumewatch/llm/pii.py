@@ -47,7 +47,8 @@ def train_tagger(
         for row in (row for batch in batches for row in batch.to_pylist()):
             spans = [Span(**span) for span in row["spans"] or []]
             symbols, tags = zip(*pii_tagger.cut_passages(row["text"], spans), strict=True)
-            yield pa.record_batch({"symbols": symbols, "tags": tags, "tagged": list(map(any, tags))})
+            tagged = list(map(any, tags))
+            yield pa.record_batch({"symbols": symbols, "tags": tags, "tagged": tagged})
 
     rows = labelled.select(whole_text().alias("text"), "spans")
     passages = (

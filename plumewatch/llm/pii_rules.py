@@ -54,7 +54,8 @@ def is_plausible(kind: str, value: str) -> bool:
         case "card":
             return bool(_GROUPED_DIGITS.fullmatch(value) or value.isdigit()) and _is_card(value)
         case "phone":
-            return bool(_GROUPED_DIGITS.fullmatch(value)) and _is_phone(value) and not _IP.match(value)
+            is_grouped = bool(_GROUPED_DIGITS.fullmatch(value))
+            return is_grouped and _is_phone(value) and not _IP.match(value)
         case _:
             return bool(_RANDOM_STRING.fullmatch(value))
 

@@ -124,7 +124,8 @@ def _plant(symbols: bytes, random: Random) -> Passage:
     value = "".join(text for _, text in parts).encode()
     tags = b"".join(bytes([_TAG_OF[kind]]) * len(text) for kind, text in parts)
     at = random.randint(0, _PASSAGE - len(value))
-    return symbols[:at] + value + symbols[at + len(value) :], (bytes(at) + tags).ljust(_PASSAGE, b"\0")
+    planted = symbols[:at] + value + symbols[at + len(value) :]
+    return planted, (bytes(at) + tags).ljust(_PASSAGE, b"\0")
 
 
 def _symbols(text: str) -> np.ndarray:

@@ -207,7 +207,7 @@ def _cut_pieces(window: int, batches: Batches) -> Batches:
         owners = np.asarray(batch["runs"].value_parent_indices())
         first, stop, shards = batch["runs"].flatten().flatten()
         first, stop = np.asarray(first), np.asarray(stop)
-        # Adjoining runs for one shard make one piece. Crowded ones stay apart, to find their equals.
+        # Adjoining runs for one shard make one piece. Crowded ones stay apart to find their equals.
         is_apart = np.asarray(shards.is_null()) | (first != np.roll(stop, 1))
         cuts = run_offsets(owners, np.asarray(shards.fill_null(0)), is_apart.cumsum())
         rows, starts, ends = owners[cuts[:-1]], first[cuts[:-1]], stop[cuts[1:] - 1] + window - 1

@@ -52,7 +52,9 @@ class VectorIndex:
     max_k: int
 
 
-def build_index(embeddings: DataFrame, max_k: int = 20, descent: Descent = Descent()) -> VectorIndex:
+def build_index(
+    embeddings: DataFrame, max_k: int = 20, descent: Descent = Descent()
+) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding``, for searches of up to ``max_k`` results.
 
     Equal vectors are one node, however many they are. A vector that is null, empty or zero, or has
@@ -72,7 +74,8 @@ def build_index(embeddings: DataFrame, max_k: int = 20, descent: Descent = Desce
     )
     count = nodes.count()
     blocks = max(1, math.ceil(count * max(dimensions, 2 * descent.degree) / _BLOCK_NUMBERS))
-    graph = materialize_step(nodes.sparkSession, partial(build_graph, nodes, count, blocks, descent))
+    descend = partial(build_graph, nodes, count, blocks, descent)
+    graph = materialize_step(nodes.sparkSession, descend)
     return VectorIndex(nodes, graph, dimensions, blocks, max_k)
 
 
@@ -194,7 +197,7 @@ def _score(requests: pa.Table, nodes: pa.Table) -> pa.Table:
 
 
 def _advance(wanted: int, beam: int, queries: pa.Table, scored: pa.Table) -> pa.Table:
-    """Merge scored nodes into the beams. The new ones are the frontier, if any is among the leaders."""
+    """Merge scored nodes into the beams. The new ones are the frontier, if any of them leads."""
     merged, is_new = merge_offers(queries, Edges.of(scored), beam)
     nodes, offsets = from_lists(merged["neighbours"])
     leaders = 2 * wanted
