@@ -14,7 +14,6 @@ from plumewatch.operators.sequences import climb
 from plumewatch.plans import sql
 from plumewatch.sources.replay import replay
 from plumewatch.sources.tables import read_table
-from plumewatch.storage.output import OutputFolder
 from plumewatch.storage.scratch import scratch_folder
 from plumewatch.storage.sinks import ALERTS
 from plumewatch.streaming import live_watermark, ordered_release, sequences, station_order
