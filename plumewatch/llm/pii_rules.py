@@ -28,6 +28,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_LONGEST_EMAIL = 254
 _AT_SIGN = re.compile(r"\w ?(@|[\[({]at[\])}]) ?\w.*(\.|dot).*\w", re.IGNORECASE)
 _GROUPED_DIGITS = re.compile(r"[+(]?[0-9]+([ ()./-]{1,2}[0-9]+)+")
 _RANDOM_STRING = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
@@ -48,7 +49,7 @@ def is_plausible(kind: str, value: str) -> bool:
     """Whether a string that a model tagged can be of that kind at all."""
     match kind:
         case "email":
-            return bool(_AT_SIGN.search(value))
+            return len(value) <= _LONGEST_EMAIL and bool(_AT_SIGN.search(value))
         case "ip":
             return _is_address(value)
         case "card":
