@@ -7,6 +7,7 @@ the first stage, a repeated row by the second, and an empty table passes through
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from plumewatch.llm import mixing, near_duplicates, pii, quality
 from plumewatch.llm.queries import DOMAIN_WEIGHTS, encode_and_digest, labelled_domains
 from plumewatch.llm.tables import read_corpus_table
+from plumewatch.session import build_session
 from plumewatch.storage.scratch import materialize_step
 
 # The part of all tokens that the mix keeps. Much more could not be met without repeating documents.
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
