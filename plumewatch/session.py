@@ -33,10 +33,10 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: object | None) -> Iterator[None]:
-    """Change one of Spark's settings within a block, unless ``value`` is None."""
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one of Spark's settings within a block."""
     previous = spark.conf.get(key)
-    spark.conf.set(key, previous if value is None else str(value))
+    spark.conf.set(key, str(value))
     try:
         yield
     finally:
