@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import Batches, map_batches, map_column, whole_groups
-from plumewatch.llm.columns import hash_bucket, named, whole_text
+from plumewatch.llm.columns import hash_bucket, hashed, named, whole_text
 from plumewatch.llm.divide_skip import spanning_links
 from plumewatch.llm.ragged import from_lists, run_offsets, to_lists
 from plumewatch.llm.shingles import count_private, shingle_sets
@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     Of rows that share that id, the one with the greatest text stays.
     """
     firsts = find_components(docs, join).where(F.col("doc_id") == F.col("component_id"))
-    kept = docs.join(firsts, "doc_id", "left_semi")
+    kept = docs.join(hashed(firsts), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     row = F.struct(*map(named, docs.columns)).alias("row")
     return kept.select(row, place.alias("place")).where(F.col("place") == 1).select("row.*")
@@ -79,7 +79,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), whole_text().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        whole_text().alias("text"),
     )
     documents = materialize(_summarize(texts, join.words))
     classes = materialize(
@@ -131,7 +133,7 @@ def _linkable_sets(texts: DataFrame, classes: DataFrame, join: JaccardJoin) -> D
         .select("doc_id", "version", "size", "oddness")
     )
     return map_column(
-        texts.join(linkable, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]),
+        texts.join(hashed(linkable), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]),
         F.col("text"),
         lambda batch: [to_lists(*shingle_sets(batch, join.words))],
         "shingles array<bigint>",
@@ -231,7 +233,7 @@ def _search(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
             a, b = np.asarray(batch["doc_id"])[np.array(pairs, int).reshape(-1, 2).T]
             yield pa.record_batch({"a": a, "b": b})
 
-    by_tile = tiles.join(sets, "doc_id").repartition(*_TILE_KEY)
+    by_tile = hashed(tiles).join(sets, "doc_id").repartition(*_TILE_KEY)
     typical_first = by_tile.sortWithinPartitions(*_TILE_KEY, "oddness")
     return materialize(map_batches(typical_first, search, "a bigint, b bigint"))
 

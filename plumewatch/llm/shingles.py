@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -10,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import Batches, map_batches
+from plumewatch.llm.parcels import PARCELS_SCHEMA, block_of, pack, unpack
 from plumewatch.llm.ragged import (
     hash_strings,
     offsets_of,
@@ -21,8 +22,9 @@ from plumewatch.llm.ragged import (
     scramble,
     split_words,
 )
+from plumewatch.sizing import task_count
 
-_BUCKET_POSTINGS = 1_000_000
+_BLOCK_RECORDS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,48 +57,66 @@ def count_private(texts: DataFrame, words: int, total_shingles: int) -> DataFram
     """A lower bound, ``n_private``, on each ``doc_id``'s shingles that no other row has.
 
     It is the exact count among the shingles with a non-negative hash, which halves the shuffle.
-    These travel packed, to buckets of a fixed size, and a batch sends a shingle twice at most.
+    These travel in parcels, to blocks of a fixed size, and a batch sends a shingle twice at most.
+    The blocks' counts travel on in parcels too, to be added up by document.
     """
-    buckets = max(1, math.ceil(total_shingles / 2 / _BUCKET_POSTINGS))
-    bucket_width = np.iinfo(np.int64).max // buckets
+    blocks = max(1, math.ceil(total_shingles / 2 / _BLOCK_RECORDS))
 
-    def send(batches: Batches) -> Batches:
+    def send_postings(batches: Batches) -> Batches:
         for batch in batches:
             shingles, offsets = shingle_sets(batch["text"], words)
-            postings = np.stack([shingles, np.repeat(batch["doc_id"], np.diff(offsets))])
-            postings = _twice_at_most(postings.compress(shingles >= 0, axis=1))
-            if postings.size:
-                bucket = np.minimum(postings[0] // bucket_width, buckets - 1)
-                cuts = run_offsets(bucket)
-                parcels = [postings[:, start:end].tobytes() for start, end in pairwise(cuts)]
-                yield pa.record_batch({"bucket": bucket[cuts[:-1]], "postings": parcels})
-
-    parcels = map_batches(texts.select("doc_id", "text"), send, "bucket bigint, postings binary")
-    by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    counts = map_batches(by_bucket, _count_in_buckets, "doc_id bigint, n_private bigint")
-    return counts.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
-
-
-def _count_in_buckets(batches: Batches) -> Batches:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, bucket in groupby(parcels, itemgetter("bucket")):
+            doc_ids = np.repeat(batch["doc_id"], np.diff(offsets))
+            postings = pa.table({"shingle": shingles, "doc_id": doc_ids}).filter(shingles >= 0)
+            yield from _addressed(_twice_at_most(postings), "shingle", blocks)
+
+    def send_counts(parcels: Batches) -> Batches:
+        for postings in _gather(parcels, _twice_at_most):
+            runs = run_offsets(np.asarray(postings["shingle"]))
+            owners = postings["doc_id"].take(runs[:-1][np.diff(runs) == 1])
+            ones = pa.table({"doc_id": owners, "n_private": np.ones(len(owners), np.int64)})
+            yield from _addressed(_summed(ones), "doc_id", blocks)
+
+    def add_up(parcels: Batches) -> Batches:
+        for counts in _gather(parcels, _summed):
+            yield from counts.to_batches()
+
+    postings = map_batches(texts.select("doc_id", "text"), send_postings, PARCELS_SCHEMA)
+    counts = map_batches(_delivered(postings), send_counts, PARCELS_SCHEMA)
+    return map_batches(_delivered(counts), add_up, "doc_id bigint, n_private bigint")
+
+
+def _addressed(records: pa.Table, key: str, blocks: int) -> list[pa.RecordBatch]:
+    return pack(records, block_of(np.asarray(records[key]), blocks)).to_batches()
+
+
+def _delivered(parcels: DataFrame) -> DataFrame:
+    """Blocks are equally large, so they are dealt to the tasks in turn and not by hash."""
+    dealt = parcels.repartitionById(task_count(parcels.sparkSession), "block")
+    return dealt.sortWithinPartitions("block")
+
+
+def _gather(batches: Batches, reduce: Callable[[pa.Table], pa.Table]) -> Iterator[pa.Table]:
+    """Each block's records after ``reduce``, which also keeps a hot key from overfilling it."""
+    parcels = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for _, block in groupby(parcels, itemgetter(0)):
         held, added = [], 0
-        for parcel in bucket:
-            held.append(np.frombuffer(parcel["postings"], np.int64).reshape(2, -1))
-            # Only very common shingles can overfill a bucket, and this drops their surplus.
-            if (added := added + held[-1].shape[1]) > 2 * _BUCKET_POSTINGS:
-                held, added = [_twice_at_most(np.hstack(held))], 0
-        shingles, doc_ids = np.hstack(held)
-        order = shingles.argsort()
-        runs = run_offsets(shingles[order])
-        owners = np.sort(doc_ids[order[runs[:-1][np.diff(runs) == 1]]])
-        runs = run_offsets(owners)
-        yield pa.record_batch({"doc_id": owners[runs[:-1]], "n_private": np.diff(runs)})
-
-
-def _twice_at_most(postings: np.ndarray) -> np.ndarray:
-    """Rows of shingles and owners, sorted by shingle. Two owners prove that one is not private."""
-    postings = postings.take(postings[0].argsort(), axis=1)
-    needed = np.ones(postings.shape[1], bool)
-    needed[2:] = postings[0, 2:] != postings[0, :-2]
-    return postings.compress(needed, axis=1)
+        for _, parcel in block:
+            held.append(unpack([parcel]))
+            if (added := added + len(held[-1])) > 2 * _BLOCK_RECORDS:
+                held, added = [reduce(pa.concat_tables(held))], 0
+        yield reduce(pa.concat_tables(held))
+
+
+def _twice_at_most(postings: pa.Table) -> pa.Table:
+    """Postings sorted by shingle. Two of them are enough to prove that it is not private."""
+    shingles = np.asarray(postings["shingle"])
+    order = shingles.argsort()
+    shingles = shingles[order]
+    needed = np.ones(len(order), bool)
+    needed[2:] = shingles[2:] != shingles[:-2]
+    return postings.take(order[needed])
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by("doc_id", use_threads=False).aggregate([("n_private", "sum")])
+    return sums.rename_columns({"n_private_sum": "n_private"})
