@@ -8,10 +8,10 @@ bytes exactly when every two neighbours, encoded on their own, come out as thems
 from __future__ import annotations
 
 import base64
-import heapq
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -44,7 +44,8 @@ def encode_documents(
     ``ranks_path`` is a rank file on the submitting machine: a base64 token and its rank on each
     line. There are no special tokens. Null and empty texts have no ids, and an unbroken piece of
     any length takes near-linear time. Each row is encoded alone, whether its id is null or
-    repeated. A kept column called ``token_ids`` is replaced.
+    repeated. A kept column called ``token_ids`` is replaced. What counts as a letter or a
+    number follows the Unicode version of the ``regex`` module.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
@@ -156,7 +157,9 @@ class Vocabulary:
         tokens = (data,) if data in self._ranks else self._reduce(data)
         packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
         if len(self._pieces) >= _CACHED_PIECES:
-            self._pieces.clear()
+            # Common pieces turn up early, so the later half is the one to forget.
+            for _ in range(_CACHED_PIECES // 2):
+                self._pieces.popitem()
         if len(data) <= _LONGEST_CACHED:
             self._pieces[piece] = packed
         return packed
@@ -169,23 +172,22 @@ class Vocabulary:
 
     def _merge(self, data: bytes) -> Tokens:
         """Apply the merges one by one to a leaf or a window."""
-        end_of = {start: start + 1 for start in range(len(data))}
-        start_of = {end: start for start, end in end_of.items()}
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(seam: int) -> None:
-            if 0 < seam < len(data):
-                start, end = start_of[seam], end_of[seam]
-                if (rank := self._ranks.get(data[start:end])) is not None:
-                    heapq.heappush(waiting, (rank, start, seam, end))
-
-        for seam in range(1, len(data)):
-            offer(seam)
+        size, rank_of = len(data), self._ranks.get
+        # The tokens so far, as where the one that starts or ends at each byte has its other end.
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+        waiting = [
+            (rank, start, start + 1, start + 2)
+            for start in range(size - 1)
+            if (rank := rank_of(data[start : start + 2])) is not None
+        ]
+        heapify(waiting)
         while waiting:
-            _, start, seam, end = heapq.heappop(waiting)
-            if end_of.get(start) == seam and end_of.get(seam) == end:
-                del end_of[seam]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return tuple(data[start:end] for start, end in end_of.items())
+            _, start, seam, end = heappop(waiting)
+            if end_of[start] != seam or end_of[seam] != end:
+                continue
+            end_of[start], end_of[seam], start_of[end] = end, 0, start
+            if start and (rank := rank_of(data[start_of[start] : end])) is not None:
+                heappush(waiting, (rank, start_of[start], start, end))
+            if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
+                heappush(waiting, (rank, start, end, end_of[end]))
+        return tuple([data[start:end] for start, end in enumerate(end_of) if end])

@@ -79,13 +79,13 @@ class InvertedLists:
                 target = heap[0][0]
 
 
-def spanning_links(
-    shingles: np.ndarray, offsets: np.ndarray, components: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of sets with a Jaccard similarity of ``percent`` or more that connect all such pairs.
+def similar_pairs(
+    shingles: np.ndarray, offsets: np.ndarray, components: np.ndarray, percent: int, spanning: bool
+) -> Iterator[tuple[int, int, int]]:
+    """The pairs of sets with a Jaccard similarity of ``percent`` or more, and their overlaps.
 
-    Sets with the same entry in ``components``, or linked meanwhile, are not compared, so a group
-    of near copies costs one search for each member and not one for each pair.
+    Sets with the same entry in ``components`` are not compared. If ``spanning``, nor are those
+    connected meanwhile, so a group of near copies costs a search for each member, not each pair.
     """
     sizes, components = np.diff(offsets), components.copy()
     parities = _parities(shingles, offsets)
@@ -106,8 +106,10 @@ def spanning_links(
         index = index or InvertedLists(shingles, offsets)
         wanted = bytearray(is_wanted)
         for other, overlap in index.search(query, int(required[is_wanted].min()), wanted):
-            if overlap >= required[other]:
-                yield query, other
+            if overlap < required[other]:
+                continue
+            yield query, other, overlap
+            if spanning:
                 joined = components == components[other]
                 components[joined] = components[query]
                 np.frombuffer(wanted, bool)[joined] = False

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reduced to connected components.
+"""An exact Jaccard self-join on word shingles, as connected components or as pairs.
 
 Spark narrows the corpus down to bounded *tiles* such that every similar pair meets in one, and
 each tile is searched with DivideSkip. No step loses a link:
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import Batches, map_batches, map_column, whole_groups
 from plumewatch.llm.columns import hash_bucket, hashed, named, whole_text
-from plumewatch.llm.divide_skip import spanning_links
+from plumewatch.llm.divide_skip import similar_pairs
 from plumewatch.llm.ragged import from_lists, run_offsets, to_lists
 from plumewatch.llm.shingles import count_private, shingle_sets
 from plumewatch.operators.components import with_component
@@ -64,6 +64,22 @@ def find_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     return materialize_step(docs.sparkSession, partial(_components, docs, join))
 
 
+def find_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with the least id of the same set as ``class_id``, and the linked classes.
+
+    Links have ``a`` below ``b`` and the ``overlap`` of their sets. Rows are treated as in
+    :func:`find_components`, which is far cheaper where near copies are many, as their links are.
+    """
+    documents, classes, sets, members, groups = _narrow_down(docs, join)
+    membership = documents.join(classes.select("digest", _node()), "digest", "left")
+    links = _search(sets, _all_tiles(members, groups), join.percent, spanning=False)
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return (
+        membership.select("doc_id", F.coalesce("node", "doc_id").alias("class_id")),
+        links.select(*ends, "overlap").distinct(),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The one row with the least ``doc_id`` of each component, with all its columns.
 
@@ -76,7 +92,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.select(row, place.alias("place")).where(F.col("place") == 1).select("row.*")
 
 
-def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _narrow_down(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, ...]:
+    """The documents, their classes of equal sets, the linkable sets, members and groups."""
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"),
@@ -91,7 +108,22 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .select("digest", "first.*")
     )
     sets = materialize_step(spark, partial(_linkable_sets, texts, classes, join))
-    links = _links(sets, materialize_step(spark, partial(_groups, sets, join)), join)
+    members = materialize_step(spark, partial(_members, sets, join))
+    groups = materialize(
+        members.groupBy("leader")
+        .agg(F.ceil(F.sum("fill")).alias("slices"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
+    )
+    return documents, classes, sets, members, groups
+
+
+def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    documents, classes, sets, members, groups = _narrow_down(docs, join)
+    links = _search(sets, _slice_tiles(members, groups), join.percent)
+    if not (large := groups.where(F.col("slices") > 1)).isEmpty():
+        sliced = with_component(members.join(large, "leader").select("*", _node()), links)
+        links = links.unionByName(_search(sets, _stray_tiles(materialize(sliced)), join.percent))
 
     labelled = materialize(with_component(classes.select("digest", _node()), links))
     least = materialize(labelled.groupBy("component").agg(F.min("node").alias("least")))
@@ -141,7 +173,7 @@ def _linkable_sets(texts: DataFrame, classes: DataFrame, join: JaccardJoin) -> D
     )
 
 
-def _groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+def _members(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The members of each ``leader``'s group, with the part of a slice that each one fills.
 
     Shingles are ordered by the length of their list and then by leader. If a pair's first common
@@ -172,19 +204,17 @@ def _groups(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    groups = materialize(
-        members.groupBy("leader")
-        .agg(F.ceil(F.sum("fill")).alias("slices"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
+def _all_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each slice of a group alone, and every two together with only their crossing pairs open."""
+    own, other = hash_bucket(F.col("slices"), "doc_id"), F.col("other")
+    paired = members.join(groups, "leader").withColumn("other", _each_below(F.col("slices")))
+    return paired.select(
+        "leader",
+        F.least(own, other).alias("block"),
+        F.greatest(own, other).alias("slice"),
+        "doc_id",
+        F.when(own == other, F.col("doc_id")).otherwise(own).alias("component"),
     )
-    links = _search(sets, _slice_tiles(members, groups), join.percent)
-    large = groups.where(F.col("slices") > 1)
-    if large.isEmpty():
-        return links
-    sliced = with_component(members.join(large, "leader").select("*", _node()), links)
-    return links.unionByName(_search(sets, _stray_tiles(materialize(sliced)), join.percent))
 
 
 def _slice_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -219,8 +249,8 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     return everyone.unionByName(strays).select(*_TILE_KEY, "doc_id", "component")
 
 
-def _search(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect whatever is similar within each tile."""
+def _search(sets: DataFrame, tiles: DataFrame, percent: int, spanning: bool = True) -> DataFrame:
+    """The links within each tile or, if ``spanning``, enough of them to connect the same sets."""
 
     def search(batches: Batches) -> Batches:
         for batch in whole_groups(batches, *_TILE_KEY):
@@ -229,13 +259,15 @@ def _search(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
             for first, stop in pairwise(run_offsets(*(np.asarray(batch[k]) for k in _TILE_KEY))):
                 cuts = offsets[first : stop + 1]
                 tile = shingles[cuts[0] : cuts[-1]], cuts - cuts[0], components[first:stop]
-                pairs += [(first + a, first + b) for a, b in spanning_links(*tile, percent)]
-            a, b = np.asarray(batch["doc_id"])[np.array(pairs, int).reshape(-1, 2).T]
-            yield pa.record_batch({"a": a, "b": b})
+                found = similar_pairs(*tile, percent, spanning)
+                pairs += [(first + a, first + b, overlap) for a, b, overlap in found]
+            a, b, overlaps = np.array(pairs, np.int64).reshape(-1, 3).T
+            doc_ids = np.asarray(batch["doc_id"])
+            yield pa.record_batch({"a": doc_ids[a], "b": doc_ids[b], "overlap": overlaps})
 
     by_tile = hashed(tiles).join(sets, "doc_id").repartition(*_TILE_KEY)
     typical_first = by_tile.sortWithinPartitions(*_TILE_KEY, "oddness")
-    return materialize(map_batches(typical_first, search, "a bigint, b bigint"))
+    return materialize(map_batches(typical_first, search, "a bigint, b bigint, overlap bigint"))
 
 
 def _each_below(count: Column) -> Column:

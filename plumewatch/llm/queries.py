@@ -5,8 +5,6 @@ Results are one short row for each document: counts, verdicts and digests of the
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from plumewatch.llm import (
     toxicity,
     vector_search,
 )
-from plumewatch.llm.ragged import from_lists
 from plumewatch.llm.tables import read_corpus_table, tokenizer_file
 from plumewatch.storage.scratch import materialize, scratch_folder
 
@@ -106,12 +103,9 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT, by_word=True)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("token_ids")).alias("ids_crc32"),
-    )
+    stored = token_files.read_token_files(spark, folder, packed=True)
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return stored.select("doc_id", "start", _token_count(), checksum)
 
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,14 +155,3 @@ def _token_count() -> Column:
 
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def _little_endian(column: str) -> Column:
-    """A list of ids as unsigned 32-bit integers, the form in which they are digested."""
-
-    def serialize(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        rows = np.split(ids.astype("<u4"), offsets[1:-1])
-        return pa.array([row.tobytes() for row in rows], pa.binary())
-
-    return F.arrow_udf(serialize, "binary")(column)

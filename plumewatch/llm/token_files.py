@@ -25,12 +25,10 @@ from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +40,7 @@ from plumewatch.llm.simple8b import BLOCK_IDS, PackedIds, pack
 from plumewatch.llm.tokenizing import load_tokenizer
 from plumewatch.sizing import task_count
 from plumewatch.storage.files import escape_glob, qualify
+from plumewatch.workers import locate
 
 _MAGIC = b"S8B1"
 _HEADER = struct.Struct("<4s6I")
@@ -63,7 +62,7 @@ def write_token_files(
 
     The folder must be one that both Spark and Arrow reach from every executor: a shared mount,
     HDFS, S3 or GCS. ``tokenizer_path`` is read on the submitting machine. ``by_word`` is many times
-    faster, and right for tokenizers that drop white space.
+    faster, and right for tokenizers that drop white space and split punctuation from letters.
 
     A null or empty text is the end id alone. Rows with the same id are all written, in the order
     of their texts. Rows without an id have no place in the order and are left out. Other columns
@@ -91,19 +90,29 @@ def write_token_files(
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a corpus: ``doc_id``, ``start`` (the ids before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Each document of a corpus: ``doc_id``, ``start`` (the ids before it) and ``token_ids``.
+
+    With ``packed``, the last column is ``packed_ids`` instead: little-endian 32-bit integers.
+    """
     folder = qualify(spark, folder)
+    name, kind = ("packed_ids", "binary") if packed else ("token_ids", "array<int>")
 
     def read_shards(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_file(f"{folder}/{entry['file']}", entry["start"], entry["n_tokens"])
+            start = entry["start"]
+            for doc_ids, lengths, tokens in _read_file(folder, entry["file"], entry["n_tokens"]):
+                ids, offsets = tokens.unpack().astype("<i4"), offsets_of(lengths)
+                rows = _to_bytes(ids, offsets) if packed else to_lists(ids, offsets)
+                starts = start + offsets[:-1]
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, name: rows})
+                start += tokens.count
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{escape_glob(folder)}/manifest")
     # The one running total is over files, not documents.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     files = manifest.withColumn("start", start).repartition(task_count(spark))
-    return map_batches(files, read_shards, "doc_id bigint, start bigint, token_ids array<int>")
+    return map_batches(files, read_shards, f"doc_id bigint, start bigint, {name} {kind}")
 
 
 def write_segment(stream: BinaryIO, segment: Segment) -> None:
@@ -144,14 +153,10 @@ def _body_type(documents: int, ids: int, words: int, escaped: int, width: int) -
     )
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _write_file(folder: str, segments: Iterator[Segment]) -> dict[str, int | str]:
     shard = TaskContext.get().partitionId()
     name = f"tokens-{shard:06d}-{uuid4().hex}.s8b"
-    files, path = _locate(f"{folder}/{name}")
+    files, path = locate(f"{folder}/{name}")
     documents = tokens = 0
     with files.open_output_stream(path) as stream:
         for segment in segments:
@@ -161,15 +166,15 @@ def _write_file(folder: str, segments: Iterator[Segment]) -> dict[str, int | str
     return {"shard": shard, "file": name, "n_documents": documents, "n_tokens": tokens}
 
 
-def _read_file(location: str, start: int, n_tokens: int) -> Batches:
-    files, path = _locate(location)
-    end = start + n_tokens
+def _read_file(folder: str, name: str, n_tokens: int) -> Iterator[Segment]:
+    files, path = locate(f"{folder}/{name}")
     with files.open_input_stream(path) as stream:
-        for doc_ids, lengths, tokens in read_segments(stream):
-            offsets = offsets_of(lengths)
-            ids = to_lists(tokens.unpack().view(np.int32), offsets)
-            starts = start + offsets[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": ids})
-            start += tokens.count
-    if start != end:
-        raise ValueError(f"{location} does not hold the {n_tokens} ids that its manifest lists")
+        for segment in read_segments(stream):
+            n_tokens -= segment.tokens.count
+            yield segment
+    if n_tokens:
+        raise ValueError(f"{name} does not hold as many ids as the manifest of {folder} lists")
+
+
+def _to_bytes(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in np.split(ids, offsets[1:-1])]

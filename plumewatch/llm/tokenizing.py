@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from plumewatch.llm.ragged import offsets_of, ranges, split_words
 
 _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 120
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 200
 _ID_BYTES = 4
 
 
@@ -24,28 +24,34 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text among them."""
-        encoded = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            for text in texts.to_pylist()
-        ]
+        encoded = list(map(self._ids_of, texts.to_pylist()))
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`encode` for a tokenizer that drops white space, encoding each word once."""
+        """As :meth:`encode`, but encoding each distinct word once.
+
+        The tokenizer must drop white space and never merge a letter with a full stop or comma.
+        """
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = split_words(texts)
+        words = split_words(_detach_stops(texts))
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in vocabulary if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
+        packed = list(map(self._known.get, vocabulary))
+        unknown = [word for word, ids in zip(vocabulary, packed, strict=True) if ids is None]
+        for _, alike in groupby(sorted(unknown, key=str.isalpha), str.isalpha):
+            while some := list(islice(alike, _WORDS_PER_CALL)):
+                self._learn(some)
 
-        packed = [self._known[word] for word in vocabulary]
+        packed = [ids or self._known[word] for word, ids in zip(vocabulary, packed, strict=True)]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
         lengths = sizes[words.codes]
         places = ranges(offsets_of(sizes)[words.codes], lengths)
@@ -53,15 +59,42 @@ class BatchTokenizer:
         return ids, offsets_of(lengths)[words.offsets]
 
     def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.uint32).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID_BYTES
-        for word, (start, end) in zip(words, pairwise(cuts.tolist()), strict=True):
-            self._known[word] = packed[start:end]
+        ids, ends = self._encode_as_one_text(words) or self._encode_separately(words)
+        packed = ids.tobytes()
+        cuts = pairwise([0, *(ends * _ID_BYTES).tolist()])
+        self._known.update(zip(words, (packed[start:end] for start, end in cuts), strict=True))
         self._known_bytes += len(packed) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
 
+    def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The faster way, if the vocabulary's word-end marks show where each word ends."""
+        if self._ends_word.any() and all(map(str.isalpha, words)):
+            ids = self._ids_of(" ".join(words))
+            if len(ends := np.flatnonzero(self._ends_word[ids]) + 1) == len(words):
+                return ids, ends
+        return None
+
+    def _encode_separately(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
+        return np.array(encoding.ids, np.uint32), ends
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
 
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> BatchTokenizer:
     """Build a tokenizer once a worker, so that its known words last from task to task."""
     return BatchTokenizer(definition)
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a blank between a small letter and a full stop or comma, for fewer distinct words."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = offsets_of(list(map(len, encoded)))
+    buffers = np.int32(offsets + stops.searchsorted(offsets)), np.insert(data, stops, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))

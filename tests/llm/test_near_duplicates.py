@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 
 from plumewatch.llm import shingles
-from plumewatch.llm.divide_skip import InvertedLists, spanning_links
-from plumewatch.llm.near_duplicates import JaccardJoin, drop_near_duplicates, find_components
+from plumewatch.llm.divide_skip import InvertedLists, similar_pairs
+from plumewatch.llm.near_duplicates import (
+    JaccardJoin,
+    drop_near_duplicates,
+    find_components,
+    find_links,
+)
 from plumewatch.llm.ragged import offsets_of
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, edited, prose
@@ -30,19 +35,26 @@ def test_a_search_finds_every_set_with_enough_overlap(random):
 
 def test_near_copies_cost_one_link_each():
     sets = [{*range(100), 1000 + number} for number in range(300)]
-    assert len(list(spanning_links(*flattened(sets), np.arange(300), 75))) == 299
+    assert len(list(similar_pairs(*flattened(sets), np.arange(300), 75, spanning=True))) == 299
 
 
-def brute_force(texts):
-    sets = []
-    for words in ((text or "").encode().lower().split() for text in texts):
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words})
-    component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
+def shingle_set(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+
+
+def all_links(sets):
+    for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
-            low, high = sorted((component[a], component[b]))
-            component = [low if each == high else each for each in component]
+            yield a, b, shared
+
+
+def brute_force(texts):
+    sets, component = list(map(shingle_set, texts)), list(range(len(texts)))
+    for a, b, _ in all_links(sets):
+        low, high = sorted((component[a], component[b]))
+        component = [low if each == high else each for each in component]
     return list(zip(range(len(texts)), map(len, sets), component))
 
 
@@ -62,6 +74,16 @@ def test_components_equal_brute_force(documents, random, join):
     assert rows_of(find_components(documents(texts), join)) == brute_force(texts)
 
 
+def test_every_link_between_different_sets_is_listed(documents, random):
+    popular = prose(random, 200)
+    texts = [None, "", *(edited(random, popular, random.randint(0, 5)) for _ in range(60))]
+    sets = list(map(shingle_set, texts))
+    firsts = [sets.index(one) if one else doc_id for doc_id, one in enumerate(sets)]
+    membership, links = find_links(documents(texts), JaccardJoin(slice_documents=8))
+    assert rows_of(membership) == list(enumerate(firsts))
+    assert rows_of(links) == [link for link in all_links(sets) if set(link[:2]) <= set(firsts)]
+
+
 def test_private_shingles_are_counted_alike_in_any_buckets(documents, random):
     texts = documents([f"{prose(random, 50)} shared by every single one" for _ in range(30)])
     in_one, in_many = (rows_of(shingles.count_private(texts, 5, total)) for total in (1, 10**9))
