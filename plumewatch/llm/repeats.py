@@ -91,6 +91,10 @@ def _find_spans(docs: DataFrame, window: int, max_places: int) -> DataFrame:
             break
         copies, texts = _merge_copies(crowded)
         found.append(copies)
+    else:
+        # Distinct pieces still under one anchor are runs of one byte, at most one of each length.
+        shard = F.xxhash64(F.substring("data", 1, window))
+        found.append(_search_shards(texts.withColumn("shard", shard), window))
     spans = reduce(DataFrame.unionByName, found).groupBy("doc_id", "version")
     return spans.agg(F.collect_set(F.array("start", "end")).alias("spans"))
 

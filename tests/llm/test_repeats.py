@@ -56,6 +56,12 @@ def test_removal_equals_brute_force(documents, random, window, max_places):
     assert rows_of(result, *COLUMNS) == list(brute_force(texts, window))
 
 
+def test_crowded_runs_of_one_byte_go_although_no_two_are_equally_long(documents):
+    texts = [f"{number}{'-' * (21 + number)}{number}" for number in range(12)]
+    result = remove_repeats(documents(texts), 21, max_places=3)
+    assert rows_of(result, *COLUMNS) == list(brute_force(texts, 21))
+
+
 def test_every_row_is_a_document_whatever_its_id(documents, random):
     first, second, third = (prose(random, 100)[:250] for _ in range(3))
     docs = documents([first, first, second, third, third], ids=[1, 1, 1, None, 2])
