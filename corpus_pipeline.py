@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mask, mix and encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the stored
-tables. All but the last return the columns that they were given. A null or empty text is dropped by
-the first stage, a repeated row by the second, and an empty table passes through all five.
+tables. It reads ``doc_id`` and the whole ``text``, however long. All but the last return the columns
+that they were given, whatever their names and null or not. An empty table passes through all five.
 """
 
 from __future__ import annotations
@@ -24,30 +24,47 @@ MIX_BUDGET = 0.6
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each row is judged alone, so good ones stay even if they repeat or have no id.
+    """
     return quality.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of rows that share an id one stays, and of those without an id none. Null and empty texts are
+    copies of nothing, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data and secrets by placeholders, and bring ``n_chars`` up to date.
+
+    Every row stays, even if it repeats or has no id. Null and empty texts are left as they are.
+    """
     masked = pii.redact(docs, pii.train_tagger(pii.label_by_rules(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus out to the domain weights, drawing no document twice."""
+    """Thin the corpus out to the domain weights, drawing no document twice.
+
+    Rows that share an id, null included, stay or go together. A document without words goes. If
+    none is labelled, all are equally likely to stay.
+    """
     labelled = labelled_domains(spark, sf_dir)
     mixture = mixing.fit_mixture(docs, labelled, DOMAIN_WEIGHTS, budget=MIX_BUDGET, max_rate=1.0)
     return mixing.draw(docs, mixture)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's byte-level token ids, with digests of them and of their decoding."""
+    """Each document's byte-level token ids, with digests of them and of their decoding.
+
+    Every row is encoded, even if it repeats or has no id. Null and empty texts have no tokens.
+    """
     return encode_and_digest(docs)
 
 

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -15,7 +16,7 @@ from plumewatch.llm.tables import read_corpus_table, tokenizer_file
 from plumewatch.storage.scratch import materialize
 from tests.awkward_tables import arrow_table
 from tests.compare import rows_of, values_of
-from tests.llm.corpus import edited, prose, words_in
+from tests.llm.corpus import ODD_TEXTS, edited, prose, words_in
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN = 300
@@ -104,6 +105,54 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables, texts, langs):
     assert rows_of(encoded, "doc_id", "decoded_sha256") == [(n, sha256(safe[n])) for n in drawn]
 
 
+@pytest.fixture
+def odd_rows(random):
+    """Odd texts under ids that have no label, then a repeated good row and one without an id."""
+    twice, nameless = prose(random, 60), prose(random, 60)
+    return [(None, nameless), *enumerate(ODD_TEXTS, start=1000), (2000, twice), (2000, twice)]
+
+
+@pytest.fixture
+def after(spark, tables, documents, odd_rows):
+    """Applies one stage to the odd rows, and checks that their clashing columns come through."""
+
+    def apply(stage):
+        ids, texts = zip(*odd_rows)
+        docs = documents(texts, ids).withColumn("n_chars", F.lit(None).cast("long"))
+        result = materialize(stage(spark, docs, tables))
+        if stage is not corpus_pipeline.encode:
+            assert result.dtypes == docs.dtypes
+            assert {row[3:-1] for row in result.collect()} == {docs.first()[3:-1]}
+        return result
+
+    return apply
+
+
+def test_the_quality_stage_on_odd_rows(after):
+    assert rows_of(after(corpus_pipeline.filter_quality), "doc_id") == [(None,), (2000,), (2000,)]
+
+
+def test_the_deduplicating_stage_on_odd_rows(after, odd_rows):
+    assert rows_of(after(corpus_pipeline.deduplicate), "doc_id", "text") == odd_rows[1:-1]
+
+
+def test_the_masking_stage_on_odd_rows(after, odd_rows):
+    expected = [(doc_id, text, None if text is None else len(text)) for doc_id, text in odd_rows]
+    masked = after(corpus_pipeline.mask_personal_data)
+    assert rows_of(masked, "doc_id", "text", "n_chars") == expected
+
+
+def test_the_mixing_stage_on_odd_rows(after, odd_rows, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "MIX_BUDGET", 1.0)
+    with_words = [(doc_id, text) for doc_id, text in odd_rows if words_in(text)]
+    assert rows_of(after(corpus_pipeline.mix_domains), "doc_id", "text") == with_words
+
+
+def test_the_encoding_stage_on_odd_rows(after, odd_rows):
+    expected = [(doc_id, sha256(text)) for doc_id, text in odd_rows]
+    assert rows_of(after(corpus_pipeline.encode), "doc_id", "decoded_sha256") == expected
+
+
 def test_the_pipeline_copes_when_nothing_is_kept(spark, tmp_path):
     tables = write_corpus(tmp_path, [None, "", "short"], [None] * 3, [])
     assert corpus_pipeline.run(spark, tables).collect() == []
