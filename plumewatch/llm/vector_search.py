@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.llm.batches import Batches, map_batches
 from plumewatch.llm.nn_descent import (
     LISTS_SCHEMA,
     Descent,
@@ -91,6 +92,42 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20, beam: int = 300)
     if not 0 < k <= index.max_k or beam <= k:
         raise ValueError(f"k must be from 1 to {index.max_k}, and beam greater than k")
     found = materialize_step(queries.sparkSession, partial(_explore, index, queries, k + 1, beam))
+    return _ranked(index, found, k)
+
+
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 20, max_queries: int = 500
+) -> float:
+    """The share of the true ``k`` nearest that :func:`search` has ``found``, to choose a beam by.
+
+    A sample of ``max_queries`` at most is compared with every indexed vector, in one pass. Recall
+    is 1 where there is nothing to find.
+    """
+    points = _usable(queries).withColumn("vector", _fitted(index.dimensions))
+    if not len(sample := hash_sample(points, max_queries).toArrow()):
+        return 1.0
+
+    def best_of_batch(batches: Batches) -> Batches:
+        for nodes in (batch.sort_by("node") for batch in batches):
+            scores = matrix_of(sample["vector"]) @ matrix_of(nodes["vector"]).T
+            best = np.argsort(-scores, kind="stable")[:, : k + 1]
+            yield pa.record_batch(
+                {
+                    "query_id": np.repeat(sample["vec_id"], best.shape[1]),
+                    "node": nodes["node"].take(best.ravel()),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            )
+
+    nodes = index.nodes.drop("vec_ids")
+    exact = map_batches(nodes, best_of_batch, "query_id bigint, node bigint, score double")
+    hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
+    compared = _ranked(index, exact, k).join(hits, ["query_id", "vec_id"], "left")
+    return compared.agg(F.ifnull(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+def _ranked(index: VectorIndex, found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best rows among those of its scored nodes, without its own."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         found.join(index.nodes, "node")

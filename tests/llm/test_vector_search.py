@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumewatch.llm import vector_search
 from plumewatch.llm.nn_descent import Descent
 from plumewatch.llm.parcels import block_of
-from plumewatch.llm.vector_search import build_index, search
+from plumewatch.llm.vector_search import build_index, measure_recall, search
 from tests.compare import rows_of
 from tests.llm.corpus import CLASHING_COLUMNS
 
@@ -34,7 +34,9 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(embeddings, mo
     vectors[:1200:3] = vectors[0]
     queries = [*range(0, 1200, 20), *range(1200, 1220)]
     index = build_index(embeddings(range(1200), list(vectors[:1200])), descent=Descent(degree=16))
-    found = rows_of(search(index, embeddings(queries, list(vectors[queries])), k=10, beam=40))
+    asked = embeddings(queries, list(vectors[queries]))
+    result = search(index, asked, k=10, beam=40)
+    found = rows_of(result)
 
     scores = np.einsum("qd,vd->qv", vectors.astype(float), vectors[:1200].astype(float))
     np.fill_diagonal(scores, -np.inf)
@@ -42,7 +44,10 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(embeddings, mo
     assert [row[:2] for row in found] == [(q, rank) for q in queries for rank in range(1, 11)]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert all(score == pytest.approx(scores[q, v], rel=1e-12) for q, _, v, score in found)
-    assert np.mean([vec_id in nearest[query] for query, _, vec_id, _ in found]) >= 0.95
+    hits = np.array([vec_id in nearest[query] for query, _, vec_id, _ in found])
+    assert hits.mean() >= 0.95
+    measured = measure_recall(index, asked, result.where(F.col("rank") % 2 == 1), k=10)
+    assert measured == pytest.approx(hits[::2].mean() / 2)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(embeddings):
@@ -58,7 +63,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(embeddings):
 @pytest.mark.parametrize("count", [0, 1])
 def test_an_index_without_other_rows_finds_nothing(embeddings, count):
     index = build_index(embeddings([0][:count], [[1.0]][:count]))
-    assert search(index, embeddings([0], [[1.0]])).collect() == []
+    asked = embeddings([0], [[1.0]])
+    found = search(index, asked)
+    assert found.collect() == [] and measure_recall(index, asked, found) == 1
     with pytest.raises(ValueError, match="k must be"):
         search(index, embeddings([], []), k=21)
 
