@@ -20,7 +20,7 @@ from plumewatch.llm import (
     toxicity,
     vector_search,
 )
-from plumewatch.llm.tables import read_corpus_table, tokenizer_file
+from plumewatch.llm.tables import read_corpus_table, read_documents, tokenizer_file
 from plumewatch.storage.scratch import materialize, scratch_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``predicted`` goes by the default threshold, and ``flagged`` by that of the document's language.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     held_out = _in_fold(1, folds=3)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
     scored = materialize(toxicity.score_documents(docs, toxicity.train_classifier(docs, labels)))
@@ -60,20 +60,20 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def domain_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's rate and copies in a mix of the corpus's own size, by the domain weights."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     rates = mixing.fit_mixture(docs, labelled_domains(spark, sf_dir), DOMAIN_WEIGHTS).rates
     return rates.withColumn("posteriors", F.to_json("posteriors"))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and measures, and whether the default rules keep it."""
-    report = quality.assess(read_corpus_table(spark, sf_dir, "documents"))
+    report = quality.assess(read_documents(spark, sf_dir))
     return report.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by profiles learned without the quarter that is held out."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     held_out = _in_fold(2, folds=4)
     identified = language.identify(docs, language.learn_profiles(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -88,7 +88,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice."""
-    return repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents")).select(
+    return repeats.remove_repeats(read_documents(spark, sf_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -110,12 +110,12 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
-    return near_duplicates.find_components(read_corpus_table(spark, sf_dir, "documents"))
+    return near_duplicates.find_components(read_documents(spark, sf_dir))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the rules' spans, then all spans."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
 
     def count(kind: str) -> Column:
         spans = F.filter("base_spans", lambda span: span["kind"] == kind)
@@ -135,7 +135,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
-    return encode_and_digest(read_corpus_table(spark, sf_dir, "documents")).drop("packed_ids")
+    return encode_and_digest(read_documents(spark, sf_dir)).drop("packed_ids")
 
 
 def encode_and_digest(docs: DataFrame) -> DataFrame:

@@ -6,14 +6,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumewatch.sizing import estimated_bytes
 from plumewatch.storage.files import escape_glob
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings``."""
     return spark.read.parquet(f"{escape_glob(str(folder))}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents``, for work that costs far more than reading it.
+
+    One small file is likely one row group, which a single task reads, so its rows are dealt out.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    is_indivisible = estimated_bytes(docs) < _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_indivisible else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
