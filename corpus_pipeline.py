@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mask, mix and encode.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the stored
-tables. It reads ``doc_id`` and the whole ``text``, however long. All but the last return the columns
-that they were given, whatever their names and null or not. An empty table passes through all five.
+tables. It reads ``doc_id`` and the whole ``text``, however long. All but the last return the
+columns that they were given, whatever their names and values. An empty table passes through all.
 """
 
 from __future__ import annotations

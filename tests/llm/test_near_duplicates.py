@@ -1,7 +1,5 @@
 """DivideSkip and the Jaccard join, against comparing all pairs."""
 
-from itertools import combinations
-
 import numpy as np
 import pytest
 
@@ -15,6 +13,7 @@ from plumewatch.llm.near_duplicates import (
 )
 from plumewatch.llm.ragged import offsets_of
 from tests.compare import rows_of
+from tests.llm.brute_force import all_links, components, shingle_set
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, edited, prose
 
 
@@ -38,26 +37,6 @@ def test_near_copies_cost_one_link_each():
     assert len(list(similar_pairs(*flattened(sets), np.arange(300), 75, spanning=True))) == 299
 
 
-def shingle_set(text):
-    words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
-
-
-def all_links(sets):
-    for a, b in combinations(range(len(sets)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
-            yield a, b, shared
-
-
-def brute_force(texts):
-    sets, component = list(map(shingle_set, texts)), list(range(len(texts)))
-    for a, b, _ in all_links(sets):
-        low, high = sorted((component[a], component[b]))
-        component = [low if each == high else each for each in component]
-    return list(zip(range(len(texts)), map(len, sets), component))
-
-
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(slice_documents=4)])
 def test_components_equal_brute_force(documents, random, join):
     def numbers(start, shingle_count):
@@ -71,7 +50,7 @@ def test_components_equal_brute_force(documents, random, join):
     texts += [numbers(3000 + 10 * step, 70) for step in range(30)]
     texts += [prose(random, 60) for _ in range(20)] + ["la " * 5, "la " * 500]
     random.shuffle(texts)
-    assert rows_of(find_components(documents(texts), join)) == brute_force(texts)
+    assert rows_of(find_components(documents(texts), join)) == components(texts)
 
 
 def test_every_link_between_different_sets_is_listed(documents, random):

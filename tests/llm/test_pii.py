@@ -1,6 +1,5 @@
 """Rules, network and masking. All addresses, numbers and keys are made up for the tests."""
 
-import re
 from itertools import product
 from random import Random
 
@@ -12,14 +11,9 @@ from plumewatch.llm.pii import find_personal_data, label_by_rules, redact, train
 from plumewatch.llm.pii_rules import rule_spans
 from plumewatch.llm.pii_tagger import OVERLAP, WINDOW, cut_passages, reconcile
 from tests.compare import rows_of
+from tests.llm.brute_force import PLAIN_PATTERNS, pattern_spans
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 KEY = "9f3c07be51d24a68c0e1b7d5a3926f48e07c1b5d"
 BEYOND_RULES = [
     ("email", "maria [at] example [dot] org"),
@@ -37,27 +31,11 @@ def tagger(documents):
     return train_tagger(label_by_rules(documents([*texts, None, ""])))
 
 
-def passes(kind, value):
-    digits = [int(char) for char in reversed(value) if char.isdigit()]
-    luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
-    return {
-        "email": True,
-        "ip": kind == "ip" and max(map(int, value.split("."))) <= 255,
-        "card": 13 <= len(digits) <= 19 and luhn % 10 == 0,
-        "phone": 9 <= len(digits) <= 15,
-    }[kind]
-
-
 def test_rules_equal_the_plain_patterns(random):
     parts = [*"..@@+- (_aé４", "0", "1.", "255.", "256", "0007", "4111", "1111 ", "b.c", "@d.e"]
     kinds = set()
     for text in ("".join(random.choices(parts, k=40)) for _ in range(5000)):
-        expected = [
-            (kind, *match.span())
-            for kind, pattern in PLAIN_PATTERNS.items()
-            for match in re.finditer(pattern, text)
-            if passes(kind, match[0])
-        ]
+        expected = pattern_spans(text)
         assert rule_spans(text) == expected
         kinds.update(kind for kind, _, _ in expected)
     assert kinds == set(PLAIN_PATTERNS)

@@ -1,38 +1,19 @@
 """Quality rules against plain Python. The junk texts are made up for the tests."""
 
-from collections import Counter
-
 import pytest
 
 from plumewatch.llm.quality import Rule, assess, keep_good
 from tests.compare import rows_of, values_of
+from tests.llm.brute_force import QUALITY_COUNTS, quality_counts
 from tests.llm.corpus import ODD_TEXTS, prose, words_in
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-
-
-def counted(text):
-    words = words_in(text)
-    lines = [line for line in (text or "").split("\n") if words_in(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(char in "#*$%&|<>" for char in text or ""),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 50 or 2 * len(repeated) > len(words),
-    )
-
 
 def test_counts_equal_brute_force(documents, random):
     parts = ["a", "b", "A", "🌫", "#<", " ", " ", " ", "\n", "\r\n", "\t", " ", "\u0085"]
     texts = ["".join(random.choices(parts, k=length)) for length in range(300)] + ODD_TEXTS
     texts += ["a a a", "a a a a", "go " * 30_000]
-    expected = [(number, *counted(text)) for number, text in enumerate(texts)]
-    assert rows_of(assess(documents(texts)), "doc_id", *COUNTS) == expected
+    expected = [(number, *quality_counts(text)) for number, text in enumerate(texts)]
+    assert rows_of(assess(documents(texts)), "doc_id", *QUALITY_COUNTS) == expected
 
 
 def test_each_rule_rejects_its_kind_of_junk(documents, random):

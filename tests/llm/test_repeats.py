@@ -1,7 +1,6 @@
 """Induced sorting and the removal of repeats, against brute force."""
 
-from collections import Counter
-from itertools import compress, groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -12,6 +11,7 @@ from hypothesis import strategies as st
 from plumewatch.llm.induced_sort import permuted_common_prefixes, suffix_array
 from plumewatch.llm.repeats import remove_repeats
 from tests.compare import rows_of
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 
 COLUMNS = ("doc_id", "n_bytes", "n_removed", "spans", "kept")
@@ -29,19 +29,6 @@ def test_suffix_arrays_and_common_prefixes(data):
     assert permuted_common_prefixes(text, order)[order].tolist() == shared
 
 
-def brute_force(texts, window):
-    encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + window] for data in encoded for at in range(len(data)))
-    for doc_id, data in enumerate(encoded):
-        stays = [True] * len(data)
-        for at in range(len(data) - window + 1):
-            if seen[data[at : at + window]] > 1:
-                stays[at : at + window] = [False] * window
-        runs = [list(run) for kept, run in groupby(range(len(data)), stays.__getitem__) if not kept]
-        spans = [[run[0], run[-1] + 1] for run in runs]
-        yield doc_id, len(data), stays.count(False), spans, bytes(compress(data, stays))
-
-
 @pytest.mark.parametrize(("window", "max_places"), [(200, 64), (200, 2), (21, 3)])
 def test_removal_equals_brute_force(documents, random, window, max_places):
     original, passage = prose(random, 300, "de"), prose(random, 60, "es")
@@ -53,13 +40,13 @@ def test_removal_equals_brute_force(documents, random, window, max_places):
     unique = prose(random, 100)[:window]
     texts += [unique, unique[:11], unique[11:], "ab" * 3000, prose(random, 50) * 2, "é" * 150]
     result = remove_repeats(documents(texts), window, max_places=max_places)
-    assert rows_of(result, *COLUMNS) == list(brute_force(texts, window))
+    assert rows_of(result, *COLUMNS) == list(without_repeats(texts, window))
 
 
 def test_crowded_runs_of_one_byte_go_although_no_two_are_equally_long(documents):
     texts = [f"{number}{'-' * (21 + number)}{number}" for number in range(12)]
     result = remove_repeats(documents(texts), 21, max_places=3)
-    assert rows_of(result, *COLUMNS) == list(brute_force(texts, 21))
+    assert rows_of(result, *COLUMNS) == list(without_repeats(texts, 21))
 
 
 def test_every_row_is_a_document_whatever_its_id(documents, random):
