@@ -14,6 +14,7 @@ from plumewatch.llm.columns import named, whole_text
 from plumewatch.llm.pii_rules import KINDS, Span, is_plausible, rule_spans
 from plumewatch.llm.pii_tagger import Tagger
 from plumewatch.llm.training import hash_sample
+from plumewatch.storage.scratch import materialize
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -26,7 +27,8 @@ def label_by_rules(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     def label(texts: pa.Array) -> list[list[list[Span]]]:
         return [list(map(rule_spans, texts.to_pylist()))]
 
-    return map_column(sample, F.col("text"), label, f"spans {_SPANS}", ["text"])
+    # Stored, as two Python steps in one task would leave each executor with twice the workers.
+    return materialize(map_column(sample, F.col("text"), label, f"spans {_SPANS}", ["text"]))
 
 
 def train_tagger(
