@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumewatch.llm import pii_tagger
 from plumewatch.llm.batches import Batches, map_batches, map_column
 from plumewatch.llm.columns import named, whole_text
-from plumewatch.llm.pii_rules import KINDS, Span, is_plausible, rule_spans
+from plumewatch.llm.pii_rules import Span, add_tagged, rule_spans
 from plumewatch.llm.pii_tagger import Tagger
 from plumewatch.llm.training import hash_sample
 from plumewatch.storage.scratch import materialize
@@ -97,19 +97,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def _find_spans(texts: list[str], tagger: Tagger) -> tuple[list[list[Span]], list[list[Span]]]:
     base = list(map(rule_spans, texts))
-    return base, list(map(_combine, texts, base, tagger.spans(texts)))
-
-
-def _combine(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    taken = bytearray(len(text))
-    for _, start, end in base:
-        taken[start:end] = b"\1" * (end - start)
-    added = [
-        Span(kind, start, end)
-        for kind, start, end in tagged
-        if 1 not in taken[start:end] and is_plausible(kind, text[start:end])
-    ]
-    return sorted(base + added, key=lambda span: (KINDS.index(span.kind), span.start))
+    return base, list(map(add_tagged, texts, base, tagger.spans(texts)))
 
 
 def _masked(text: str, spans: Iterable[Span]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import regex
@@ -28,6 +28,11 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_NUMBERS = re.compile(r"\+?[0-9][ ().+0-9-]*[0-9]")
+_VALUE_END = re.compile(r" |$")
+# A longer run of numbers is a table, some division of which would pass the checks by chance.
+_LONGEST_NUMBERS = 100
+
 _LONGEST_EMAIL = 254
 _AT_SIGN = re.compile(r"\w ?(@|[\[({]at[\])}]) ?\w.*(\.|dot).*\w", re.IGNORECASE)
 _GROUPED_DIGITS = re.compile(r"[+(]?[0-9]+([ ()./-]{1,2}[0-9]+)+")
@@ -45,7 +50,44 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-def is_plausible(kind: str, value: str) -> bool:
+def add_tagged(text: str, base: Sequence[Span], tagged: Sequence[Span]) -> list[Span]:
+    """The rules' spans and the values that a model points to elsewhere, by kind and then start."""
+    spans, taken = list(base), _covered(text, base)
+    for span in _vetted(text, tagged) if tagged else ():
+        if 1 not in taken[span.start : span.end]:
+            spans.append(span)
+            taken[span.start : span.end] = b"\1" * (span.end - span.start)
+    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
+
+
+def _covered(text: str, spans: Sequence[Span]) -> bytearray:
+    flags = bytearray(len(text))
+    for _, start, end in spans:
+        flags[start:end] = b"\1" * (end - start)
+    return flags
+
+
+def _vetted(text: str, tagged: Sequence[Span]) -> Iterator[Span]:
+    """Tagged numbers that are values in a row, which rules take for one; then plausible spans."""
+    is_tagged = _covered(text, tagged)
+    for start, end in (run.span() for run in _NUMBERS.finditer(text)):
+        if end - start <= _LONGEST_NUMBERS and 1 in is_tagged[start:end]:
+            yield from _values_in_a_row(text, start, end)
+    yield from (span for span in tagged if _is_plausible(span.kind, text[span.start : span.end]))
+
+
+def _values_in_a_row(text: str, start: int, end: int) -> list[Span]:
+    """A division of a stretch at blanks into values that each pass a rule, if there is one."""
+    for cut in (blank.start() for blank in _VALUE_END.finditer(text, start, end)):
+        for kind, (_, pattern, is_valid) in _RULES.items():
+            if pattern.fullmatch(text[start:cut]) and is_valid(text[start:cut]):
+                rest = _values_in_a_row(text, cut + 1, end) if cut < end else []
+                if rest or cut == end:
+                    return [Span(kind, start, cut), *rest]
+    return []
+
+
+def _is_plausible(kind: str, value: str) -> bool:
     """Whether a string that a model tagged can be of that kind at all."""
     match kind:
         case "email":

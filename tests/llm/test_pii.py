@@ -1,6 +1,6 @@
 """Rules, network and masking. All addresses, numbers and keys are made up for the tests."""
 
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
@@ -90,6 +90,14 @@ def test_the_tagger_adds_to_the_rules_and_leaves_clean_text_alone(documents, tag
     assert [row.base_spans for row in rows] == spans[:2] + [[]] * (len(spans) - 2)
 
 
+def test_values_in_a_row_are_told_apart(documents, tagger):
+    values = {"[PHONE]": "+1 (202) 555-0143", "[CARD]": "4111111111111111", "[IP]": "192.0.2.41"}
+    pairs = list(permutations(values, 2))
+    texts = [f"Ask at {values[first]} {values[second]} and wait." for first, second in pairs]
+    masked = [f"Ask at {first} {second} and wait." for first, second in pairs]
+    assert rows_of(redact(documents(texts), tagger), "doc_id", "text") == list(enumerate(masked))
+
+
 def test_masking_keeps_all_rows_and_columns(documents, tagger):
     text = f"{ODD_TEXTS[-1]} mail bo@example.com or +4222222222222, with {KEY}"
     masked = f"{ODD_TEXTS[-1]} mail [EMAIL] or [PHONE], with [SECRET]"
