@@ -6,10 +6,12 @@ import hashlib
 import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +43,19 @@ def list_files(
 
     Without ``unfinished``, a folder's files whose names start with '.' or '_' are left out.
     """
-    found = {}
-    for root in {qualify(spark, path) for path in paths}:
+
+    def files_at(root: str) -> list[tuple[str, FileInfo]]:
         files, base = locate(root)
         entries = [files.get_file_info(base)]
         if not entries[0].is_file:
             inside = files.get_file_info(FileSelector(base, True, recursive))
             entries = [e for e in inside if e.is_file and _is_data(e.base_name, unfinished)]
-        found |= {root + entry.path.removeprefix(base): entry for entry in entries}
+        return [(root + entry.path.removeprefix(base), entry) for entry in entries]
+
+    # A remote store takes long over each path, but answers many at once.
+    with ThreadPoolExecutor() as threads:
+        listed = threads.map(files_at, {qualify(spark, path) for path in paths})
+        found = dict(chain.from_iterable(listed))
     paths = sorted(found)
     sizes, times = [found[path].size for path in paths], [found[path].mtime_ns for path in paths]
     return pa.table([paths, sizes, times], schema=LISTING)
