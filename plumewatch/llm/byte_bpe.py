@@ -8,7 +8,6 @@ bytes exactly when every two neighbours, encoded on their own, come out as thems
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -16,23 +15,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import map_column
 from plumewatch.llm.columns import whole_text
-from plumewatch.llm.ragged import from_lists, offsets_of, to_lists
+from plumewatch.llm.ragged import from_lists, offsets_of, ranges, to_bytes, to_lists
 
 # The pieces within which byte-level rank files allow merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 4
-_LEAF_IDS = 512
-_CACHED_PIECES = 400_000
+_DECODED_CHILDREN = 16
+_CACHED_PIECE_BYTES = 48 << 20
 _CACHED_NODES = 100_000
 _LONGEST_CACHED = 48
 
+_PIECES = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
+
 Tokens = tuple[bytes, ...]
 
 
@@ -50,8 +52,7 @@ def encode_documents(
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        encoded = list(map(load_vocabulary(ranks.value).encode, texts.to_pylist()))
-        return [to_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))]
+        return [load_vocabulary(ranks.value).encode(texts)]
 
     return map_column(docs, whole_text(), encode, "token_ids array<int>", keep)
 
@@ -65,10 +66,8 @@ def decode_documents(
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
-    def decode(lists: pa.Array) -> list[list[bytes | None]]:
-        ids, offsets = from_lists(lists)
-        vocabulary = load_vocabulary(ranks.value)
-        return [[vocabulary.try_decode(row.tolist()) for row in np.split(ids, offsets[1:-1])]]
+    def decode(lists: pa.Array) -> list[pa.Array]:
+        return [load_vocabulary(ranks.value).decode(lists)]
 
     return map_column(encoded, F.col("token_ids"), decode, "decoded binary", keep)
 
@@ -80,11 +79,11 @@ def round_trip(docs: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_id"
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
-    def there_and_back(texts: pa.Array) -> list[list[bytes]]:
+    def there_and_back(texts: pa.Array) -> list[Sequence]:
         vocabulary = load_vocabulary(ranks.value)
-        encoded = list(map(vocabulary.encode, texts.to_pylist()))
-        packed = [ids.astype("<u4").tobytes() for ids in encoded]
-        return [packed, [vocabulary.decode(ids.data) for ids in encoded]]
+        encoded = vocabulary.encode(texts)
+        ids, offsets = from_lists(encoded)
+        return [to_bytes(ids.astype("<u4"), offsets), vocabulary.decode(encoded)]
 
     return map_column(docs, whole_text(), there_and_back, "packed_ids binary, decoded binary", keep)
 
@@ -101,31 +100,33 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._pieces: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _PIECES)
         self._reduce_short = lru_cache(_CACHED_NODES)(self._reduce)
         self._merge_short = lru_cache(_CACHED_NODES)(self._merge)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        known = self._pieces.get
-        packed = [known(piece) or self._encode_piece(piece) for piece in self._split(text)]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def decode(self, ids: Sequence[int]) -> bytes:
-        """The bytes of some ids, concatenated up the tree."""
-        if len(ids) <= _LEAF_IDS:
-            return b"".join(map(self._tokens.__getitem__, ids))
-        middle = len(ids) // 2
-        return self.decode(ids[:middle]) + self.decode(ids[middle:])
-
-    def try_decode(self, ids: Sequence[int]) -> bytes | None:
-        """As :meth:`decode`, but None if an id is not in the vocabulary."""
-        try:
-            return self.decode(ids)
-        except KeyError:
-            return None
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.binary()))
+        pieces = split.flatten().dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return to_lists(ids.flatten(), ids.offsets.take(split.offsets))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null if one is unknown. All trees rise together."""
+        ids = lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        nodes = self._tokens.take(pc.if_else(is_known, ids, None))
+        counts = np.asarray(lists.value_lengths().fill_null(0))
+        while counts.max(initial=0) > _DECODED_CHILDREN:
+            parents = -(-counts // _DECODED_CHILDREN)
+            places = _DECODED_CHILDREN * ranges(np.zeros_like(parents), parents)
+            firsts = offsets_of(counts)[:-1].repeat(parents) + places
+            nodes = pc.binary_join(to_lists(nodes, np.append(firsts, len(nodes))), b"")
+            counts = parents
+        return pc.binary_join(to_lists(nodes, offsets_of(counts)), b"")
 
     def tokens_of(self, data: bytes) -> Tokens:
         """The tokens into which some bytes merge."""
@@ -151,18 +152,23 @@ class Vocabulary:
             back *= 1 if left_holds else 2
             ahead *= 1 if right_holds else 2
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is a token stands for itself, even if no order of merges leads to it.
-        tokens = (data,) if data in self._ranks else self._reduce(data)
-        packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(self._pieces) >= _CACHED_PIECES:
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of some distinct pieces. Only those that no earlier batch had are encoded."""
+        if self._known.nbytes > _CACHED_PIECE_BYTES:
             # Common pieces turn up early, so the later half is the one to forget.
-            for _ in range(_CACHED_PIECES // 2):
-                self._pieces.popitem()
-        if len(data) <= _LONGEST_CACHED:
-            self._pieces[piece] = packed
-        return packed
+            self._known = self._known[: len(self._known) // 2]
+        met = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, met["piece"])))
+        ids = list(map(self._encode_piece, new.to_numpy(zero_copy_only=False)))
+        learned = pa.record_batch([new, ids], schema=_PIECES)
+        self._known = pa.concat_batches([self._known, learned])
+        found = pa.concat_batches([met, learned])
+        return found["ids"].take(pc.index_in(pieces, found["piece"]))
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        # A piece that is a token stands for itself, even if no order of merges leads to it.
+        tokens = (piece,) if piece in self._ranks else self._reduce(piece)
+        return [self._ranks[token] for token in tokens]
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:

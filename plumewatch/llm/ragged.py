@@ -38,6 +38,11 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_bytes(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each list of flat values as the bytes in which NumPy holds them."""
+    return [row.tobytes() for row in np.split(values, offsets[1:-1])]
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and offsets of an Arrow column of lists; a null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0)

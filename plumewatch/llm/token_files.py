@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.llm.batches import Batches, map_batches
 from plumewatch.llm.columns import whole_text
-from plumewatch.llm.ragged import offsets_of, to_lists
+from plumewatch.llm.ragged import offsets_of, to_bytes, to_lists
 from plumewatch.llm.simple8b import BLOCK_IDS, PackedIds, pack
 from plumewatch.llm.tokenizing import load_tokenizer
 from plumewatch.sizing import task_count
@@ -103,7 +103,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
             start = entry["start"]
             for doc_ids, lengths, tokens in _read_file(folder, entry["file"], entry["n_tokens"]):
                 ids, offsets = tokens.unpack().astype("<i4"), offsets_of(lengths)
-                rows = _to_bytes(ids, offsets) if packed else to_lists(ids, offsets)
+                rows = to_bytes(ids, offsets) if packed else to_lists(ids, offsets)
                 starts = start + offsets[:-1]
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts, name: rows})
                 start += tokens.count
@@ -174,7 +174,3 @@ def _read_file(folder: str, name: str, n_tokens: int) -> Iterator[Segment]:
             yield segment
     if n_tokens:
         raise ValueError(f"{name} does not hold as many ids as the manifest of {folder} lists")
-
-
-def _to_bytes(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in np.split(ids, offsets[1:-1])]

@@ -1,30 +1,20 @@
 """The tree reduction against the tiktoken library."""
 
-import base64
 import sys
-from pathlib import Path
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import pytest
-import tiktoken
-
-from plumewatch.llm.byte_bpe import (
-    SPLIT_PATTERN,
-    Vocabulary,
-    decode_documents,
-    encode_documents,
-    round_trip,
-)
+
+from plumewatch.llm import byte_bpe
+from plumewatch.llm.byte_bpe import Vocabulary, decode_documents, encode_documents, round_trip
 from plumewatch.llm.tables import tokenizer_file
 from tests.compare import rows_of
+from tests.llm.brute_force import library_for, read_ranks
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
-def library_for(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @pytest.fixture(scope="module")
 def ranks_path():
     return tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -32,8 +22,7 @@ def ranks_path():
 
 @pytest.fixture(scope="module")
 def ranks(ranks_path):
-    entries = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
-    return {base64.b64decode(token): int(rank) for token, rank in entries}
+    return read_ranks(ranks_path)
 
 
 def test_joins_are_exact_wherever_the_seam_falls_and_whatever_the_ranks(random):
@@ -55,7 +44,18 @@ def test_every_assigned_character_is_split_as_the_library_splits_it():
     ranks = {token: rank for rank, token in enumerate(tokens)}
     chars = (c for c in map(chr, range(sys.maxunicode)) if category(c) not in ("Cn", "Cs", "Co"))
     text = "".join(f"a{char}!1{char}!\t\t{char}!" for char in chars)
-    assert np.array_equal(Vocabulary(ranks).encode(text), library_for(ranks).encode_ordinary(text))
+    ids = Vocabulary(ranks).encode(pa.array([text])).flatten()
+    assert np.array_equal(ids, library_for(ranks).encode_ordinary(text))
+
+
+def test_forgetting_pieces_between_batches_changes_nothing(random, ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHED_PIECE_BYTES", 4000)
+    vocabulary, library = Vocabulary(ranks), library_for(ranks)
+    for _ in range(20):
+        texts = [prose(random, random.choice([0, 1, 5, 200])) for _ in range(3)]
+        encoded = vocabulary.encode(pa.array(texts))
+        assert encoded.to_pylist() == list(map(library.encode_ordinary, texts))
+        assert vocabulary.decode(encoded).to_pylist() == list(map(str.encode, texts))
 
 
 def test_documents_encode_as_in_the_library_and_decode_again(documents, random, ranks, ranks_path):
