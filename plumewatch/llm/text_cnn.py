@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumewatch.llm.ragged import hash_strings, split_words
+from plumewatch.llm.ragged import hash_strings, run_offsets, split_words
 from plumewatch.llm.training import Adam, Weights
 
 FILTER_WIDTHS = (1, 2, 3)
@@ -56,7 +56,7 @@ class TextCnn:
         return _sigmoid(np.array(logits, np.float64))
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], steps: int = 500, seed: int = 0) -> TextCnn:
+def fit(texts: pa.Array, labels: Sequence[int], steps: int = 500, seed: int = 0) -> TextCnn:
     """Train on texts labelled 0 or 1. Without both labels, every score is their smoothed mean."""
     random = np.random.default_rng(seed)
     labels = np.array(labels, int)
@@ -150,19 +150,18 @@ def _rows_of(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return rows * (np.insert(keys, 0, 0)[rows] == hashes)
 
 
-def _index_texts(texts: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _index_texts(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The commonest hashes among those of two texts or more, and each text as embedding rows."""
-    chunks = [
-        _hash_words(pa.array(texts[first : first + _TEXTS_PER_CHUNK], pa.string()))
-        for first in range(0, len(texts), _TEXTS_PER_CHUNK)
-    ]
-    spreads = []
+    firsts = range(0, len(texts), _TEXTS_PER_CHUNK)
+    chunks = [_hash_words(texts.slice(first, _TEXTS_PER_CHUNK)) for first in firsts]
+    keys = np.concatenate([hashes for hashes, _ in chunks], axis=None)
+    keys.sort()
+    keys = keys[run_offsets(keys)[:-1]]
+    spread = np.zeros(len(keys), np.int32)
     for hashes, codes_by_text in chunks:
-        spreads.append(np.zeros(hashes.shape))
+        places = keys.searchsorted(hashes)
         for codes in codes_by_text:
-            spreads[-1][codes] += 1
-    keys, places = np.unique(np.concatenate([hashes for hashes, _ in chunks]), return_inverse=True)
-    spread = np.bincount(places.ravel(), np.concatenate(spreads).ravel())
+            spread[places[codes]] += 1
     commonest = np.argsort(-spread, kind="stable")[: min(MAX_EMBEDDINGS, np.sum(spread > 1))]
     keys = np.sort(keys[commonest])
 

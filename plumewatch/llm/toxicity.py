@@ -45,8 +45,8 @@ def train_classifier(
         sizes = examples.select("key", F.octet_length("text").alias("bytes"))
         so_far = sizes.select("key", F.sum("bytes").over(Window.orderBy("key")).alias("bytes"))
         last_key = so_far.where(F.col("bytes") <= max_bytes).agg(F.max("key")).first()[0]
-        sample = sorted(examples.where(F.col("key") <= last_key).collect())
-    return text_cnn.fit([row.text for row in sample], [row.toxic for row in sample], steps)
+        sample = examples.where(F.col("key") <= last_key).orderBy("key").toArrow()
+    return text_cnn.fit(sample["text"], sample["toxic"].to_pylist(), steps)
 
 
 def score_documents(

@@ -52,7 +52,7 @@ def test_wide_filters_learn_word_order(random):
         return f"{prose(random, 3)} {'go away' if label else 'away go'} {prose(random, 3)}"
 
     labels = [0, 1] * 200
-    model = text_cnn.fit(list(map(text, labels)), labels, steps=300)
+    model = text_cnn.fit(pa.array(map(text, labels)), labels, steps=300)
     assert np.mean(model.score(pa.array(map(text, labels))).round() == labels) > 0.95
 
 
