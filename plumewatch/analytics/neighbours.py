@@ -39,10 +39,14 @@ def _within(dx: Column, dy: Column, radius_m: int) -> Column:
 
 
 def _shifted(rows: DataFrame, columns: list[str], shifts: list[tuple[int, ...]]) -> DataFrame:
-    """Repeat each row once per shift, with the shift added to the named columns."""
+    """Repeat each row once per shift, with the shift added to the named columns.
+
+    Spark takes the copies to be no larger than the rows, so it is told not to broadcast them.
+    """
     listed = F.array(*(F.lit(list(shift)) for shift in shifts))
     moved = {name: F.col(name) + F.col("shift")[index] for index, name in enumerate(columns)}
-    return rows.withColumn("shift", F.explode(listed)).withColumns(moved).drop("shift")
+    copies = rows.withColumn("shift", F.explode(listed)).withColumns(moved).drop("shift")
+    return copies.hint("merge")
 
 
 def confirmed_by_neighbours(
@@ -148,7 +152,7 @@ def incidents(
         .select("a", "b")
     )
     return (
-        hours.join(with_component(nodes.drop("spots"), links), cell)
+        hours.join(with_component(nodes.drop("spots"), links).hint("merge"), cell)
         .groupBy("component")
         .agg(
             F.min("first_reading_id").alias("first_reading_id"),

@@ -48,8 +48,9 @@ def _simplify(links: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     lookup = leaders.select(F.col("member").alias(column), F.col("leader").alias("_new"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column))
-    return relabelled.select(*rows.columns)
+    # Stored ids pack so tightly that Spark would build a large broadcast of them in every pass.
+    joined = rows.join(lookup.hint("merge"), column, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
 def _leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from plumewatch.analytics import neighbours
 from plumewatch.functions.times import HOUR_MS
+from plumewatch.operators.components import with_component
 from plumewatch.plans.catalog import sql_definition
 from plumewatch.plans.reports import neighbour_confirmed_alerts, pollution_incidents
 from tests.awkward_tables import write_tables
@@ -36,3 +38,14 @@ def crowded_tables(tmp_path_factory):
 @pytest.mark.parametrize("query", [neighbour_confirmed_alerts, pollution_incidents])
 def test_crowds_at_the_edge_of_the_radius(spark, crowded_tables, query):
     assert_matches_sql(query(spark, crowded_tables), sql_definition(query), crowded_tables)
+
+
+def test_incidents_broadcast_neither_cells_nor_labels(spark, crowded_tables, monkeypatch, capsys):
+    def explained(nodes, links):
+        links.explain()
+        return with_component(nodes, links)
+
+    monkeypatch.setattr(neighbours, "with_component", explained)
+    pollution_incidents(spark, crowded_tables).explain()
+    plans = capsys.readouterr().out
+    assert "Generate explode" in plans and "Broadcast" not in plans
