@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import json
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.sizing import task_count
 from plumewatch.sources.blocks import read_file_lines
 from plumewatch.sources.tables import listed_table
 from plumewatch.storage.files import qualify
 from plumewatch.storage.scratch import materialize
-from plumewatch.workers import locate
+from plumewatch.workers import locate, ship_package
 
 LISTING = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified_ns": pa.int64()})
+# A relative path with a NUL, or with a part that is empty, '.' or '..', names no file in a tree.
+_NOT_IN_TREE = r"\x00|(\A|/)\.{0,2}(/|\z)"
 
 
 class Feed(NamedTuple):
@@ -91,18 +95,50 @@ def open_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[DataFrame, D
     Jobs pass over the lines several times, so they get a snapshot that a logger cannot change.
     """
     listed = feed_list(spark, feeds)
-    return listed, materialize(_lines_of(listed, [feed.path for feed in feeds]))
+    present = spark.createDataFrame(list_files(spark, [feed.path for feed in feeds]))
+    files = present.join(listed.select("file_path", "file_id").distinct(), "file_path")
+    return listed, materialize(_lines_of(files))
 
 
 def read_feed_files(feeds: DataFrame, root: str) -> DataFrame:
-    """The ``feed_lines`` for a feed table of any size whose paths are relative to ``root``."""
-    prefix = F.lit(f"{qualify(feeds.sparkSession, root)}/")
-    return _lines_of(feeds.withColumn("file_path", F.concat(prefix, "file_path")), [root])
+    """The ``feed_lines`` for a feed table of any size whose paths are relative to ``root``.
+
+    The executors look the files up. Spark takes the lines to be no larger than the list of their
+    files, so it is told not to broadcast them in the join that follows.
+    """
+    named = feeds.select("file_path", "file_id").where(~F.col("file_path").rlike(_NOT_IN_TREE))
+    files = named.repartition(task_count(feeds.sparkSession), "file_path").distinct()
+    return _lines_of(materialize(_present_under(root, files))).hint("merge")
+
+
+def _present_under(root: str, files: DataFrame) -> DataFrame:
+    """The rows whose relative ``file_path`` is a file, with that qualified and its ``length``."""
+    root = qualify(files.sparkSession, root)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(root)
+        for batch in batches:
+            paths = batch["file_path"].to_pylist()
+            lengths = [_length(file_system, f"{base}/{path}") for path in paths]
+            yield batch.append_column("length", pa.array(lengths, pa.int64()))
+
+    ship_package(files.sparkSession)
+    measured = files.mapInArrow(measure, f"{files.schema.toDDL()}, length bigint")
+    qualified = F.concat(F.lit(f"{root}/"), "file_path")
+    return measured.dropna(subset="length").withColumn("file_path", qualified)
+
+
+def _length(file_system: FileSystem, path: str) -> int | None:
+    try:
+        entry = file_system.get_file_info(path)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    return entry.size if entry.is_file and _is_data(entry.base_name, unfinished=True) else None
 
 
-def _lines_of(feeds: DataFrame, paths: Iterable[str]) -> DataFrame:
-    present = feeds.sparkSession.createDataFrame(list_files(feeds.sparkSession, paths))
-    files = present.join(feeds.select("file_path", "file_id").distinct(), "file_path")
+def _lines_of(files: DataFrame) -> DataFrame:
     return read_file_lines(files, "file_id", numbered=False).drop("is_ended")
 
 

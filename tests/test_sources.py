@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch.operators.feeds import tag_feeds
 from plumewatch.operators.lines import explode_lines
 from plumewatch.sizing import BLOCK_BYTES_SETTING, TRIGGER_BYTES_SETTING
 from plumewatch.sources.follower import release_unended, start_following
@@ -86,6 +87,26 @@ def test_a_feed_table_names_files_relative_to_a_root(frame, tmp_path):
     assert rows_of(read_feed_files(feeds, str(tmp_path))) == [(9, 0, "1,2")]
 
 
+def test_the_lines_of_a_feed_table_are_never_broadcast(frame, tmp_path, capsys):
+    upload(tmp_path / "shared.csv", ["1,2", "3,4"])
+    feeds = frame("feeds", [(number, "Quay", 9, "shared.csv", "co_first") for number in range(500)])
+    tagged = tag_feeds(read_feed_files(feeds, str(tmp_path)), feeds)
+    assert len(tagged.collect()) == 1000
+    tagged.explain("formatted")
+    assert not re.search(r"\) BroadcastExchange\nInput .*raw_line", capsys.readouterr().out)
+
+
+def test_a_feed_table_finds_only_files_in_its_tree_without_a_listing(frame, tmp_path, monkeypatch):
+    monkeypatch.delattr("plumewatch.sources.text_files.list_files")
+    for name in ("outside.csv", "root/in/a+b 100%.csv", "root/.b.crc", "root/_c.csv"):
+        upload(tmp_path / name, [name])
+    paths = ["in/a+b 100%.csv", "_c.csv", "absent.csv", "in", "", ".b.crc", "../outside.csv"]
+    paths += ["./_c.csv", "/_c.csv", "_c.csv/d", "_c\0.csv", "x" * 300, None]
+    feeds = frame("feeds", [(n, "Quay", n, path, "co_first") for n, path in enumerate(paths)] * 2)
+    lines = read_feed_files(feeds, str(tmp_path / "root"))
+    assert rows_of(lines) == [(0, 0, "root/in/a+b 100%.csv"), (1, 0, "root/_c.csv")]
+
+
 def test_a_watched_tree_reads_each_file_once_however_old(spark, tmp_path, out):
     root, seen = tmp_path / "data", []
 
