@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumewatch.operators.search import with_rank_in
-from plumewatch.sizing import estimated_bytes, min_slice_rows, task_count
+from plumewatch.sizing import estimated_bytes, min_slice_rows, sort_tasks, spread, task_count
 from plumewatch.storage.scratch import materialize
 
 TYPICAL_ROW_BYTES = 32
@@ -98,7 +98,8 @@ class Series:
         self.slice_column = f"slice_{uuid4().hex[:8]}"
         self._sorted_output = sorted_output
         self._cut_flag = f"{self.slice_column}_is_cut"
-        self._cuts = _find_cuts(rows, self.keys, self.order)
+        self.row_count = _count_if_large(rows, self.keys)
+        self._cuts = _find_cuts(rows, self.keys, self.order, self.row_count)
 
     @property
     def has_cuts(self) -> bool:
@@ -144,10 +145,8 @@ class Series:
         self, rows: DataFrame, keys: list[str], totals: dict[str, Running]
     ) -> DataFrame:
         windows = {name: total.over(keys, self.order) for name, total in totals.items()}
-        if not self._sorted_output:
-            return rows.withColumns(windows)
-        ranged = rows.repartitionByRange(*keys).withColumns(windows)
-        return ranged.sortWithinPartitions(*keys, *self.order)
+        result = spread(rows, keys, self.row_count, self._sorted_output).withColumns(windows)
+        return result.sortWithinPartitions(*keys, *self.order) if self._sorted_output else result
 
     def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """For each slice of a long series, the totals over the slices before or after it."""
@@ -169,15 +168,24 @@ class Series:
         return per_slice.select(*self.keys, self.slice_column, F.struct(*carried).alias("_carried"))
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> pa.Table | None:
+def _least_slice_rows(rows: DataFrame, keys: list[str]) -> int:
+    """Without keys the one series is the whole table, which is cut however small it is."""
+    return min_slice_rows(rows.sparkSession) if keys else 1
+
+
+def _count_if_large(rows: DataFrame, keys: list[str]) -> int:
+    """The number of rows, or 0 if they are plainly too few to be cut."""
+    is_small = estimated_bytes(rows) < 2 * _least_slice_rows(rows, keys) * TYPICAL_ROW_BYTES
+    return 0 if is_small else rows.count()
+
+
+def _find_cuts(
+    rows: DataFrame, keys: list[str], order: list[str], row_count: int
+) -> pa.Table | None:
     """The keys of the long series, each with the ``order`` values at which a new slice begins."""
     spark = rows.sparkSession
-    # Without keys the one series is the whole table, which is cut however small it is.
-    slice_rows = min_slice_rows(spark) if keys else 1
-    if estimated_bytes(rows) < 2 * slice_rows * TYPICAL_ROW_BYTES:
-        return None
-    row_count = rows.count()
-    slice_rows = max(slice_rows, row_count // min(SLICES_PER_TASK * task_count(spark), MAX_SLICES))
+    slices = min(SLICES_PER_TASK * max(task_count(spark), sort_tasks(spark, row_count)), MAX_SLICES)
+    slice_rows = max(_least_slice_rows(rows, keys), row_count // slices)
     if row_count < 2 * slice_rows:
         return None
 

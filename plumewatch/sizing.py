@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS_SETTING = "spark.plumewatch.minSliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 SLICES_PER_BROADCAST = 4
+SORT_ROWS_SETTING = "spark.plumewatch.sortRows"
+DEFAULT_SORT_ROWS = 250_000
 
 BLOCK_BYTES_SETTING = "spark.plumewatch.blockBytes"
 DEFAULT_BLOCK_BYTES = 32 << 20
@@ -30,6 +35,28 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def sort_tasks(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that so many rows need, for each to sort its share in little memory."""
+    return math.ceil(row_count / int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+
+
+def spread(
+    rows: DataFrame, keys: Sequence[str], row_count: int, by_range: bool = False
+) -> DataFrame:
+    """Deal the groups of about ``row_count`` rows out to enough tasks for windows over ``keys``.
+
+    Spark merges a window's small partitions but never divides large ones, so with the session's
+    fixed number a task would hold an ever larger part of a growing table.
+    """
+    spark = rows.sparkSession
+    tasks = sort_tasks(spark, row_count)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(shuffle_partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartitionByRange(*keys) if by_range else rows
+    deal = rows.repartitionByRange if by_range else rows.repartition
+    return deal(max(tasks, task_count(spark)), *keys)
+
+
 def block_bytes(spark: SparkSession) -> int:
     """The size of the blocks into which a text file is divided among tasks."""
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))

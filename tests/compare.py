@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumewatch.sources.tables import SCHEMAS
 
@@ -72,3 +74,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple[Any, ...]]:
 def values_of(result: DataFrame, column: str) -> list[Any]:
     """One column as a sorted list."""
     return [value for (value,) in rows_of(result, column)]
+
+
+def most_rows_in_a_task(result: DataFrame) -> int:
+    """The size of the largest partition. All columns are fetched, so that no step is pruned."""
+    rows = result.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in rows).values())

@@ -6,9 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from plumewatch.analytics.lookups import nearest_observations
 from plumewatch.operators.series import Series, earlier, later, position, so_far
-from plumewatch.sizing import SLICE_ROWS_SETTING
-from tests.compare import rows_of
+from plumewatch.sizing import SLICE_ROWS_SETTING, SORT_ROWS_SETTING
+from tests.compare import most_rows_in_a_task, rows_of
+from tests.inputs import reading
 
 SCHEMA = "key string, time bigint, id bigint, value bigint"
 
@@ -81,3 +83,26 @@ def test_sorted_output_is_in_key_order(frame, configure, skewed_rows, slice_rows
     series = Series(rows, ["key"], ["time", "id"], sorted_output=True)
     places = series.running(rows, place=position()).select("key", "place").collect()
     assert places == sorted(places)
+
+
+@pytest.mark.parametrize("sorted_output", [False, True])
+def test_a_task_sorts_few_rows_however_few_partitions_are_set(
+    frame, configure, small_slices, skewed_rows, sorted_output
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(SORT_ROWS_SETTING, 150)
+    rows = frame(SCHEMA, skewed_rows)
+    numbered = Series(rows, ["key"], ["time", "id"], sorted_output).running(rows, place=position())
+    assert most_rows_in_a_task(numbered) < 500
+    expected = [row[:2] for row in brute_force(skewed_rows, keyed=True)]
+    assert rows_of(numbered, "id", "place") == sorted(expected)
+
+
+def test_many_observations_are_looked_up_in_small_tasks(frame, configure, small_slices):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(SORT_ROWS_SETTING, 200)
+    readings = frame("readings", [reading(n, 60.0, 10 * n) for n in range(2000)])
+    observations = frame("observations", [("Quay", n, 10 * n + 4) for n in range(2000)])
+    nearest = nearest_observations(readings, observations)
+    assert most_rows_in_a_task(nearest) < 400
+    assert rows_of(nearest, "reading_id", "observed_co") == [(n, n) for n in range(2000)]
