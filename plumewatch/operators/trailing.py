@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.times import DAY_MS, period_no
 from plumewatch.operators.series import Aggregate, Series, earlier, later
-from plumewatch.sizing import min_slice_rows
+from plumewatch.sizing import min_slice_rows, spread
 from plumewatch.storage.scratch import materialize
 
 Closed = Literal["start", "end"]
@@ -31,10 +31,18 @@ def with_trailing_totals(
     """
     most_rows = min(DENSE_ROWS_PER_DAY, min_slice_rows(readings.sparkSession))
     days = readings.groupBy("station", period_no(F.col("ts_ms"), max(width_ms, DAY_MS))).count()
-    dense = materialize(days.where(F.col("count") > most_rows).select("station").distinct())
-    if dense.isEmpty():
-        return _by_sliding(readings, width_ms, closed, totals)
-    quiet = _by_sliding(readings.join(dense, "station", "left_anti"), width_ms, closed, totals)
+    is_dense = (F.max("count") > most_rows).alias("is_dense")
+    stations = materialize(days.groupBy("station").agg(is_dense, F.sum("count").alias("count")))
+    rows_by_density = dict(stations.groupBy("is_dense").sum("count").collect())
+
+    def sliding(rows: DataFrame) -> DataFrame:
+        dealt = spread(rows, ["station"], rows_by_density.get(False, 0))
+        return _by_sliding(dealt, width_ms, closed, totals)
+
+    if True not in rows_by_density:
+        return sliding(readings)
+    dense = materialize(stations.where("is_dense").select("station"))
+    quiet = sliding(readings.join(dense, "station", "left_anti"))
     busy = _by_blocks(readings.join(dense, "station", "left_semi"), width_ms, closed, totals)
     return quiet.unionByName(busy).select(*readings.columns, *totals)
 
