@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import co_above
-from plumewatch.functions.times import HOUR_MS
+from plumewatch.functions.times import HOUR_MS, period_no
 from plumewatch.operators.patterns import Pattern
 from plumewatch.operators.series import Series, later
+from plumewatch.storage.scratch import materialize
 from plumewatch.thresholds import HIGH_CO, SEVERE_CO, VERY_HIGH_CO
 
 ORDER = ["ts_ms", "reading_id"]
@@ -37,12 +38,28 @@ class StagedPattern:
         """Whether an event can take part in an attempt or cancel one."""
         return F.greatest(self.cancel, *(stage.condition for stage in self.stages))
 
+    def within_reach(self, events: DataFrame) -> DataFrame:
+        """The events that can decide an attempt, and a few more.
+
+        An attempt that matches ends at an event of the last stage, and one that still may ends at
+        its station's newest event. All that it passes lies less than ``within_ms`` before that
+        end, hence in the same period of that length or the one before. Further events change
+        nothing, so periods are known by a hash.
+        """
+        period = period_no(F.col("ts_ms"), self.within_ms)
+        completes_in = F.when(self.stages[-1].condition, period)
+        ends = events.groupBy("station", completes_in).agg(F.max(period).alias("end"))
+        near = F.array(*(F.xxhash64("station", F.col("end") - back) for back in (0, 1)))
+        periods = materialize(ends.select(F.explode(near).alias("_period")).distinct())
+        return events.join(periods, F.xxhash64("station", period) == F.col("_period"), "left_semi")
+
     def attempts(self, events: DataFrame) -> DataFrame:
         """The attempts that match or still may: ``station``, the events ``taken``, ``is_match``.
 
         Stages are resolved from the last to the first. Each is one running minimum from the end of
         the series, which gives every event the rest of the chain that starts soonest after it.
         """
+        events = materialize(self.within_reach(events))
         series = Series(events, ["station"], ORDER)
         place, event = F.struct(*ORDER), F.array(F.struct(*ORDER, "co"))
         rows = series.sliced(events).withColumn("taken", event)

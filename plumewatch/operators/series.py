@@ -106,6 +106,14 @@ class Series:
         """Whether any series is too long for one task."""
         return self._cuts is not None
 
+    def may_be_cut(self) -> Column:
+        """A condition on the keys alone that all long series meet. It is never null."""
+        condition = F.lit(self.has_cuts)
+        for key in self.keys if self.has_cuts else ():
+            values = self._cuts[key].unique().drop_null().to_pylist()
+            condition &= F.col(key).isin(values) | F.isnull(key)
+        return condition
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``slice_column``, which numbers the slices of each series from 0.
 
@@ -151,11 +159,8 @@ class Series:
     def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """For each slice of a long series, the totals over the slices before or after it."""
         # Filters on the keys reach the scan, so this extra pass spares the short series.
-        for key in self.keys:
-            values = self._cuts[key].unique().drop_null().to_pylist()
-            rows = rows.where(F.col(key).isin(values) | F.isnull(key))
         per_slice = (
-            rows.where(F.col(self._cut_flag))
+            rows.where(self.may_be_cut() & F.col(self._cut_flag))
             .groupBy(*self.keys, self.slice_column)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )

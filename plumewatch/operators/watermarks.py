@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumewatch.errors import logger
 from plumewatch.functions.times import is_event_time
 from plumewatch.operators.series import Series, earlier, so_far
+from plumewatch.sizing import spread
 from plumewatch.storage.output import OutputFolder
 
 FEED = ["station", "sensor_id"]
@@ -65,11 +66,14 @@ def with_feed_progress(readings: DataFrame, start: DataFrame | None = None) -> D
     return series.stored(tracked.where(F.isnotnull("reading_id")))
 
 
-def with_station_watermark(readings: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def with_station_watermark(
+    readings: DataFrame, start: DataFrame | None = None, end: DataFrame | None = None
+) -> DataFrame:
     """Add the ``watermark_ms`` of the station's slowest feed, its sensor and ``is_late``.
 
     ``readings`` must be usable. ``start`` is the :func:`feed_progress` before them, with a null
-    time for a feed that is expected but has not reported.
+    time for a feed that is expected but has not reported. ``end`` is that after them, if the
+    caller has it already.
 
     No reading is paired with its station's feeds. A feed's progress at any moment is what its
     next reading finds, or its final progress if none follows, and it only rises after that. The
@@ -79,15 +83,47 @@ def with_station_watermark(readings: DataFrame, start: DataFrame | None = None)
     def last_to_first(rows: DataFrame) -> DataFrame:
         return rows.withColumn("countdown", F.bitwise_not("reading_id"))
 
-    final = feed_progress(readings, start).withColumnRenamed("ts_ms", "progress_ms")
-    rows = with_feed_progress(readings, start).unionByName(final, allowMissingColumns=True)
     series = Series(last_to_first(readings), ["station"], ["countdown"])
-    tracked = series.running(
-        last_to_first(rows), slowest=so_far(F.min, F.struct("progress_ms", "sensor_id"))
-    ).where(F.isnotnull("reading_id"))
-    return _mark_late(tracked, F.col("slowest.progress_ms")).select(
+    end = series.stored(feed_progress(readings, start)) if end is None else end
+    start = end.limit(0) if start is None else start
+    final = end.withColumnRenamed("ts_ms", "progress_ms")
+    # The time has a total of its own, so that only callers who ask for the sensor pay for pairs.
+    totals = {
+        "slowest_ms": so_far(F.min, F.ifnull("progress_ms", F.lit(-1))),
+        "slowest": so_far(F.min, F.struct("progress_ms", "sensor_id")),
+    }
+    is_busy = series.may_be_cut()
+    quiet = _progress_by_station(readings, start, final, ~is_busy, series.row_count)
+    tracked = last_to_first(quiet).withColumns(
+        {name: total.over(series.keys, series.order) for name, total in totals.items()}
+    )
+    if series.has_cuts:
+        busy = with_feed_progress(readings.where(is_busy), start.where(is_busy))
+        busy = busy.unionByName(final.where(is_busy), allowMissingColumns=True)
+        tracked = tracked.unionByName(series.running(last_to_first(busy), **totals))
+    tracked = tracked.where(F.isnotnull("reading_id"))
+    return _mark_late(tracked, F.nullif("slowest_ms", F.lit(-1))).select(
         *readings.columns,
         "watermark_ms",
         F.when(F.isnotnull("watermark_ms"), F.col("slowest.sensor_id")).alias("slowest_sensor_id"),
         "is_late",
     )
+
+
+def _progress_by_station(
+    readings: DataFrame, start: DataFrame, final: DataFrame, stations: Column, row_count: int
+) -> DataFrame:
+    """For ``stations`` that fit one task, the readings with their ``progress_ms``, and ``final``.
+
+    Rows are dealt out by station, so a window over the station needs no second shuffle.
+    """
+    rows = (
+        readings.unionByName(start.withColumn("is_start", F.lit(True)), allowMissingColumns=True)
+        .unionByName(final, allowMissingColumns=True)
+        .where(stations)
+        .repartition("station")
+    )
+    found = earlier(F.max, F.col("ts_ms")).over(FEED, ["reading_id"])
+    progress = F.when(F.isnull("reading_id"), F.col("progress_ms")).otherwise(found)
+    tracked = spread(rows, ["station"], row_count).withColumn("progress_ms", progress)
+    return tracked.where(F.isnull("is_start")).drop("is_start")

@@ -75,12 +75,13 @@ def _watermarks(progress: DataFrame) -> DataFrame:
 
 def _advance(wanted: Column, handle: Step, batch: DataFrame, commit: Commit) -> None:
     progress = commit.before.read(FEEDS)
+    reached = materialize(feed_progress(batch, progress))
     # An unexpected feed starts no lower than its station's watermark, which must never fall.
-    advanced = feed_progress(batch, progress).join(_watermarks(progress), "station", "left")
+    advanced = reached.join(_watermarks(progress), "station", "left")
     floor = F.nullif("passed_ms", F.lit(-1))
     commit.replace(FEEDS, advanced.select(*FEED, F.greatest("ts_ms", floor).alias("ts_ms")))
 
-    marked = with_station_watermark(batch, progress).where(F.col("is_late") | wanted)
+    marked = with_station_watermark(batch, progress, reached).where(F.col("is_late") | wanted)
     stations = _watermarks(commit.written(FEEDS))
     arrived = materialize(marked.select(*EVENT, "is_late").join(stations, "station"))
     on_time = arrived.where(~F.col("is_late")).drop("is_late")
