@@ -7,13 +7,16 @@ therefore overlap, repeat, hold part of a day and come in any order.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.functions.conditions import unusable_reason
 from plumewatch.functions.times import utc_date
+from plumewatch.session import temporary_setting
 from plumewatch.storage.files import escape_glob
 from plumewatch.storage.output import OutputFolder, partitions_of, rows_by_partition
 from plumewatch.storage.scratch import materialize, scratch_folder, scratch_scope
@@ -27,6 +30,8 @@ CURRENT = TotalsTable(
     partition_by="event_date",
     totals={"latest": F.max, "delivery_count": F.sum, "min_co": F.min, "max_co": F.max},
 )
+# Dates further from a load's own share a folder, since wrong clocks can give any number of them.
+NEAR_DAYS = 7
 
 
 @scratch_scope()
@@ -42,19 +47,19 @@ def upsert_load(readings: DataFrame, out: str) -> OutputFolder:
 def upsert_daily(readings: DataFrame, out: str) -> OutputFolder:
     """Like :func:`upsert_load`, as one load for each UTC date of ``received_at``.
 
-    What is new is first divided by that date, so that each load reads only its own rows.
+    What is new is first divided by that date, so that each load reads only its own rows. The
+    event dates near it have files of their own, which a search for other rows skips.
     """
     spark = readings.sparkSession
     output = OutputFolder(spark, out)
-    new = _unapplied(readings, output)
+    is_near = F.abs(F.datediff("load_date", "event_date")) <= NEAR_DAYS
+    new = _unapplied(readings, output).withColumn("near_date", F.when(is_near, F.col("event_date")))
     folder = f"{scratch_folder(spark)}/loads"
-    new.write.partitionBy("load_date").parquet(folder)
-    backlog = spark.read.schema(new.schema).parquet(escape_glob(folder))
+    new.write.partitionBy("load_date", "near_date").parquet(folder)
+    read_backlog = partial(spark.read.schema(new.schema).parquet, escape_glob(folder))
 
-    loads = defaultdict(dict)
-    counts = backlog.groupBy("load_date", F.col("event_date").cast("string")).count()
-    for load_date, event_date, count in counts.collect():
-        loads[load_date][event_date] = count
+    loads = _load_sizes(spark, read_backlog)
+    backlog = read_backlog().drop("near_date")
     for load_date in sorted(loads) or [None]:
         _apply(backlog.where(F.col("load_date") == load_date), output, loads[load_date])
     return output
@@ -84,6 +89,25 @@ def _unapplied(readings: DataFrame, output: OutputFolder) -> DataFrame:
     return checked.join(applied, "reading_id", "left_anti")
 
 
+def _load_sizes(
+    spark: SparkSession, read_backlog: Callable[[], DataFrame]
+) -> dict[date, dict[str | None, int]]:
+    """For each load, its number of rows by event date."""
+    # Spark counts whole folders from their Parquet footers, in a table opened with these settings.
+    with (
+        temporary_setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        temporary_setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        backlog = read_backlog()
+        near = backlog.where(F.isnotnull("near_date")).groupBy("load_date", "near_date")
+        others = backlog.where(F.isnull("near_date")).groupBy("load_date", "event_date")
+        counts = near.count().union(others.count()).collect()
+    loads = defaultdict(dict)
+    for load_date, event_date, count in counts:
+        loads[load_date][event_date and event_date.isoformat()] = count
+    return loads
+
+
 def _apply(checked: DataFrame, output: OutputFolder, sizes: Mapping[str | None, int]) -> None:
     if not sizes and output.has_table(CURRENT.name):
         return

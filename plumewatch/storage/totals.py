@@ -43,7 +43,10 @@ class TotalsTable:
         light = {name for name, size in sizes.items() if name in known and size <= few}
 
         stored = partial(commit.before.read_or_empty, self.name, rows.schema)
-        in_light = rows.where(F.col(self.partition_by).cast("string").isin(sorted(light)))
+        # Casting the names, and not the column, lets a scan skip the files of other partitions.
+        data_type = rows.schema[self.partition_by].dataType
+        values = [F.lit(name).cast(data_type) for name in sorted(light)]
+        in_light = rows.where(F.col(self.partition_by).isin(values))
         keys = F.broadcast(in_light.select(F.struct(*self.keys).alias("added_key")))
         matched, untouched = (
             stored(light).join(keys, F.struct(*self.keys) == F.col("added_key"), how)

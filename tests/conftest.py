@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -71,6 +72,34 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Runs an action, and gives the number of rows that its tasks read, from an event log."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(action):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def small_slices(configure):
     """Makes small tables take the paths that busy keys take at scale."""

@@ -138,6 +138,35 @@ def test_one_late_row_does_not_shuffle_its_day(frame, configure, monkeypatch, ca
     assert values_of(current_readings.read_current(output), "co") == [1] * 98 + [2]
 
 
+def test_daily_loads_are_not_read_whole_for_their_sizes_or_few_odd_rows(frame, rows_read, out):
+    rows = [reading(n, 1.0, n // 1000 * DAY_MS + n) for n in range(1000, 3000)]
+    rows += [reading(0, 1.0, 0), reading(3000, None, DAY_MS)]
+    rows += [reading(3000 + day, 2.0, 0, received_ms=day * DAY_MS) for day in (1, 2)]
+    readings = frame("readings", rows)
+    # Once for the table of current readings, and once for that of applied ids.
+    assert rows_read(lambda: current_readings.upsert_daily(readings, out)) < 2.1 * len(rows)
+
+
+def test_daily_loads_take_copies_nulls_and_wrong_clocks(frame, out):
+    now = 100 * DAY_MS
+    rows = [reading(1, 1.0, now), reading(1, 1.0, now), reading(2, 2.0, now, received_ms=2 * now)]
+    rows += [reading(3 + day, 3.0, now, None, received_ms=now + day * DAY_MS) for day in (0, 1)]
+    rows += [reading(5, 5.0, 7, received_ms=now), reading(6, 6.0, None), reading(7, None, now)]
+    empty = current_readings.upsert_daily(frame("readings", []), out)
+    assert rows_of(current_readings.read_current(empty)) == []
+
+    output = current_readings.upsert_daily(frame("readings", rows), out)
+    assert set(current_readings.read_current(output).collect()) == {
+        (1, now, 2, "Quay", 2.0, 3, True),
+        (None, now, 4, "Quay", 3.0, 2, False),
+        (1, 7, 5, "Quay", 5.0, 1, False),
+    }
+    quarantine = output.read(current_readings.QUARANTINE)
+    assert quarantine.columns == [*frame("readings", []).columns, "reason"]
+    assert rows_of(quarantine, "reading_id", "reason") == [(6, "bad_time"), (7, "bad_co")]
+    assert values_of(output.read(current_readings.APPLIED), "reading_id") == [1, *range(1, 8)]
+
+
 def test_a_backfill_touches_only_days_that_gain_alerts(spark, frame, out):
     def files_of(day):
         return OutputFolder(spark, out).read(ALERTS, [day]).inputFiles()
