match_event_sequence: store late, waiting and released readings apart

Symptom: Each batch's stored readings were read in full six times, three of them only to find the few that are late or must wait.
Evidence: On 4,020,028 readings the query read 57,430,683 rows; one such pass read 1,980,778 rows to hold 7,821.
Fix: The batch is stored in one folder per outcome, without a sort, so holding, counting and matching each open only their own rows. match_event_time shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1209 -> 1105 s, shuffle 1.92 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 5.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4058 -> 3953 s, shuffle 16.09 -> 16.21 GB, spill 0.00 -> 0.00 GB, read 58.61 -> 36.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1512 -> 1514 s, shuffle 2.48 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 7.54 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -15,6 +15,7 @@ from plumewatch.storage.files import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -54,6 +55,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_by(rows: DataFrame, *flags: str) -> DataFrame:
+    """Like :func:`materialize`, but a filter on the ``flags`` reads only the rows that meet it.
+
+    They are a few boolean columns without nulls, of which each combination gets a folder.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    # A task sorts its rows by folder unless it may open more files than there are folders.
+    with (
+        temporary_setting(spark, _OPEN_FILES_SETTING, 2 ** len(flags) + 1),
+        temporary_setting(spark, _FREE_SHUFFLES_SETTING, "true"),
+    ):
+        rows.write.partitionBy(*flags).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``step`` returns, and give back the scratch space it took on the way."""
     folder = scratch_folder(spark)

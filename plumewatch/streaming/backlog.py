@@ -18,6 +18,12 @@ from plumewatch.storage.totals import extend_partitions
 
 HELD = "held"
 HELD_DAYS = "held_days"
+IS_PASSED = "is_passed"
+
+
+def mark_passed(arrived: DataFrame) -> DataFrame:
+    """Replace ``passed_ms`` by ``is_passed``: whether it has passed the row's ``ts_ms``."""
+    return arrived.withColumn(IS_PASSED, is_passed("ts_ms")).drop("passed_ms")
 
 
 def release(
@@ -26,10 +32,12 @@ def release(
     """The arrived and held rows whose ``ts_ms`` has been passed. The others are held.
 
     ``with_watermark`` adds ``passed_ms`` to rows with a ``station``, and ``arrived`` has it
-    already. It passes the times below it, or all if it is null, and must never fall.
+    already, or has been through :func:`mark_passed`. It passes the times below it, or all if it is
+    null, and must never fall.
     """
-    waiting = arrived.where(~is_passed("ts_ms")).drop("passed_ms").withColumn("held_day", _day())
-    released = arrived.where(is_passed("ts_ms")).drop("passed_ms")
+    marked = arrived if IS_PASSED in arrived.columns else mark_passed(arrived)
+    waiting = marked.where(~F.col(IS_PASSED)).drop(IS_PASSED).withColumn("held_day", _day())
+    released = marked.where(IS_PASSED).drop(IS_PASSED)
     times = [F.col("ts_ms").alias(name) for name in ("from_ms", "last_ms")]
     spans, emptied = waiting.select("station", "held_day", *times), set()
 

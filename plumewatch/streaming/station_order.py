@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumewatch.functions.conditions import is_usable
 from plumewatch.operators.watermarks import FEED, feed_progress, with_station_watermark
 from plumewatch.storage.output import Commit, OutputFolder
-from plumewatch.storage.scratch import materialize
+from plumewatch.storage.scratch import materialize, materialize_by
 from plumewatch.streaming import backlog
 from plumewatch.streaming.runner import Step, finish_stream, start_commits
 
@@ -83,7 +83,9 @@ def _advance(wanted: Column, handle: Step, batch: DataFrame, commit: Commit) ->
 
     marked = with_station_watermark(batch, progress, reached).where(F.col("is_late") | wanted)
     stations = _watermarks(commit.written(FEEDS))
-    arrived = materialize(marked.select(*EVENT, "is_late").join(stations, "station"))
+    arrived = backlog.mark_passed(marked.select(*EVENT, "is_late").join(stations, "station"))
+    # Each step below needs only the late, the waiting or the released readings.
+    arrived = materialize_by(arrived, "is_late", backlog.IS_PASSED)
     on_time = arrived.where(~F.col("is_late")).drop("is_late")
     released = backlog.release(on_time, lambda rows: rows.join(stations, "station"), commit)
     _count(released, arrived.where("is_late"), commit)

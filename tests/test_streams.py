@@ -189,6 +189,48 @@ def test_an_attempt_outlasts_restarts_and_matches_once(spark, frame, resume, cra
     assert matches(sequences.finish(spark, out, climb(10))) == [(4, 6, 13), (14, 15, 16)]
 
 
+def test_holding_and_counting_a_few_readings_does_not_read_the_rest(
+    spark, frame, resume, rows_read, monkeypatch, out
+):
+    feeds = frame("station string, sensor_id bigint", [("Quay", 1)])
+    count, hold, read = station_order._count, backlog.extend_partitions, {}
+
+    def measure_and_count(released, late, commit):
+        commit.finish()
+        read["late"] = rows_read(late.collect)
+        count(released, late, commit)
+
+    def measure_and_hold(commit, name, waiting, *arguments, **options):
+        read["waiting"] = rows_read(waiting.collect)
+        hold(commit, name, waiting, *arguments, **options)
+
+    monkeypatch.setattr(station_order, "_count", measure_and_count)
+    monkeypatch.setattr(backlog, "extend_partitions", measure_and_hold)
+    rows = [*(reading(n, 60.0, n) for n in range(1000)), reading(1000, 60.0, 0)]
+    output = resume(lambda stream, out: sequences.start(stream, feeds, out, climb()), *rows)
+    assert rows_of(output.read(station_order.COUNTS)) == [("Quay", 999, 1)]
+    assert read == {"late": 1, "waiting": 1}
+
+
+def test_sequences_take_copies_nulls_and_batches_that_release_nothing(spark, frame, resume, out):
+    feeds = frame("station string, sensor_id bigint", [("Quay", None)])
+
+    def start(stream, out):
+        return sequences.start(stream, feeds, out, climb())
+
+    unusable = [reading(1, None, 1), reading(2, 60.0, None), reading(3, 60.0, 1, station=None)]
+    waiting = [reading(4, 60.0, 10, None)] * 2
+    later = [(6, 150.0), (7, 250.0), (8, 60.0), (8, 60.0), (9, 150.0), (10, 250.0)]
+    rest = [reading(5, 10.0, 9, None), *(reading(n, co, 10 + n, None) for n, co in later)]
+    for batch in (unusable, waiting, rest):
+        resume(start, *batch)
+    output = sequences.finish(spark, out, climb())
+    matches = rows_of(output.read(sequences.MATCHES), "raised.reading_id", "severe.reading_id")
+    # Copies of an attempt are stored as one if it outlasts its batch.
+    assert matches == [(4, 7), (4, 7), (8, 10)]
+    assert rows_of(output.read(station_order.COUNTS)) == [("Quay", 8, 1)]
+
+
 def test_the_shared_watermark_holds_releases_and_drops(spark, resume, crash, out):
     def start(stream, out):
         return live_watermark.start(stream, out, delay_ms=0, tick_ms=1)
