match_event_time: take a batch's id range and sizes from totals already made

Symptom: Each batch was read five times, for its id range, feed progress, row count, a sample and the marking itself, and many released alerts twice more for a count and a sample.
Evidence: On 4,020,028 readings the query read 41,143,210 rows in 82 stages, shuffled 188 MB and took 727 CPU seconds a GB.
Fix: The pass for feed progress also gives the id range and rows per feed, and numbering uses the stored release counts. Rows are sampled only if a station is too long for one task. match_event_sequence shares the first part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 951 s, shuffle 1.68 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 5.34 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3526 -> 3216 s, shuffle 9.75 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 53.35 -> 32.74 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1189 -> 1183 s, shuffle 1.89 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 6.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -84,6 +84,9 @@ class Series:
     them, so pass the table as it is before costly steps. Rows that tie in ``order`` stay in one
     slice, so the order should end in a unique column. With ``sorted_output``, slices are dealt to
     tasks by range instead of by hash, which leaves results sorted by keys and order.
+
+    A caller that has counted the rows can pass ``sizes``: the keys, and a ``row_count`` that adds
+    up to each series' length. The rows are then read only if a series is long.
     """
 
     def __init__(
@@ -92,14 +95,15 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         sorted_output: bool = False,
+        sizes: DataFrame | None = None,
     ) -> None:
         self.keys = list(keys)
         self.order = list(order)
         self.slice_column = f"slice_{uuid4().hex[:8]}"
         self._sorted_output = sorted_output
         self._cut_flag = f"{self.slice_column}_is_cut"
-        self.row_count = _count_if_large(rows, self.keys)
-        self._cuts = _find_cuts(rows, self.keys, self.order, self.row_count)
+        self.row_count, longest = _count_if_large(rows, self.keys, sizes)
+        self._cuts = _find_cuts(rows, self.keys, self.order, self.row_count, longest)
 
     @property
     def has_cuts(self) -> bool:
@@ -178,20 +182,25 @@ def _least_slice_rows(rows: DataFrame, keys: list[str]) -> int:
     return min_slice_rows(rows.sparkSession) if keys else 1
 
 
-def _count_if_large(rows: DataFrame, keys: list[str]) -> int:
-    """The number of rows, or 0 if they are plainly too few to be cut."""
-    is_small = estimated_bytes(rows) < 2 * _least_slice_rows(rows, keys) * TYPICAL_ROW_BYTES
-    return 0 if is_small else rows.count()
+def _count_if_large(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> tuple[int, int]:
+    """The number of rows and the most that one series may have; 0 if plainly too few to be cut."""
+    if estimated_bytes(rows) < 2 * _least_slice_rows(rows, keys) * TYPICAL_ROW_BYTES:
+        return 0, 0
+    if sizes is None:
+        row_count = rows.count()
+        return row_count, row_count
+    lengths = sizes.groupBy(*keys).agg(F.sum("row_count").alias("length"))
+    return tuple(lengths.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first())
 
 
 def _find_cuts(
-    rows: DataFrame, keys: list[str], order: list[str], row_count: int
+    rows: DataFrame, keys: list[str], order: list[str], row_count: int, longest: int
 ) -> pa.Table | None:
     """The keys of the long series, each with the ``order`` values at which a new slice begins."""
     spark = rows.sparkSession
     slices = min(SLICES_PER_TASK * max(task_count(spark), sort_tasks(spark, row_count)), MAX_SLICES)
     slice_rows = max(_least_slice_rows(rows, keys), row_count // slices)
-    if row_count < 2 * slice_rows:
+    if row_count < 2 * slice_rows or longest <= slice_rows:
         return None
 
     spacing = min(SAMPLES_PER_SLICE, slice_rows)

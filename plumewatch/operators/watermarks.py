@@ -50,30 +50,39 @@ def with_sensor_watermark(readings: DataFrame) -> DataFrame:
     return _mark_late(tracked, F.col("newest_ms")).drop("newest_ms")
 
 
-def feed_progress(readings: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Each feed's highest ``ts_ms``, continuing from an earlier result if one is given."""
-    times = readings.select(*FEED, "ts_ms")
-    if start is not None:
-        times = times.unionByName(start)
-    return times.groupBy(*FEED).agg(F.max("ts_ms").alias("ts_ms"))
+def feed_progress(
+    readings: DataFrame, start: DataFrame | None = None, **totals: Column
+) -> DataFrame:
+    """Each feed's highest ``ts_ms``, continuing from an earlier result if one is given.
 
+    ``totals`` are further aggregates to take in the same pass.
+    """
+    rows = readings if start is None else readings.unionByName(start, allowMissingColumns=True)
+    others = (total.alias(name) for name, total in totals.items())
+    return rows.groupBy(*FEED).agg(F.max("ts_ms").alias("ts_ms"), *others)
 
-def with_feed_progress(readings: DataFrame, start: DataFrame | None = None) -> DataFrame:
+
+def with_feed_progress(
+    readings: DataFrame, start: DataFrame | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add ``progress_ms``: the highest time that the reading's feed had delivered before it."""
-    series = Series(readings, FEED, ["reading_id"])
+    series = Series(readings, FEED, ["reading_id"], sizes=sizes)
     rows = readings if start is None else readings.unionByName(start, allowMissingColumns=True)
     tracked = series.running(rows, progress_ms=earlier(F.max, F.col("ts_ms")))
     return series.stored(tracked.where(F.isnotnull("reading_id")))
 
 
 def with_station_watermark(
-    readings: DataFrame, start: DataFrame | None = None, end: DataFrame | None = None
+    readings: DataFrame,
+    start: DataFrame | None = None,
+    end: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``watermark_ms`` of the station's slowest feed, its sensor and ``is_late``.
 
     ``readings`` must be usable. ``start`` is the :func:`feed_progress` before them, with a null
-    time for a feed that is expected but has not reported. ``end`` is that after them, if the
-    caller has it already.
+    time for a feed that is expected but has not reported. ``end`` is that after them and ``sizes``
+    each feed's ``row_count`` among them, if the caller has these already.
 
     No reading is paired with its station's feeds. A feed's progress at any moment is what its
     next reading finds, or its final progress if none follows, and it only rises after that. The
@@ -83,7 +92,7 @@ def with_station_watermark(
     def last_to_first(rows: DataFrame) -> DataFrame:
         return rows.withColumn("countdown", F.bitwise_not("reading_id"))
 
-    series = Series(last_to_first(readings), ["station"], ["countdown"])
+    series = Series(last_to_first(readings), ["station"], ["countdown"], sizes=sizes)
     end = series.stored(feed_progress(readings, start)) if end is None else end
     start = end.limit(0) if start is None else start
     final = end.withColumnRenamed("ts_ms", "progress_ms")
@@ -98,7 +107,8 @@ def with_station_watermark(
         {name: total.over(series.keys, series.order) for name, total in totals.items()}
     )
     if series.has_cuts:
-        busy = with_feed_progress(readings.where(is_busy), start.where(is_busy))
+        busy_sizes = None if sizes is None else sizes.where(is_busy)
+        busy = with_feed_progress(readings.where(is_busy), start.where(is_busy), busy_sizes)
         busy = busy.unionByName(final.where(is_busy), allowMissingColumns=True)
         tracked = tracked.unionByName(series.running(last_to_first(busy), **totals))
     tracked = tracked.where(F.isnotnull("reading_id"))

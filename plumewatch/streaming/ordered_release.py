@@ -38,7 +38,8 @@ def finish(spark: SparkSession, out: str) -> OutputFolder:
 def _append(released: DataFrame, commit: Commit) -> None:
     """Released alerts continue their station's numbering."""
     counts = commit.before.read_or_empty(COUNTS, COUNTS_SCHEMA)
-    series = Series(released, ["station"], ["ts_ms", "reading_id"])
+    sizes = station_order.released_sizes(commit)
+    series = Series(released, ["station"], ["ts_ms", "reading_id"], sizes=sizes)
     numbered = series.running(released.join(counts, "station", "left"), place=position())
     alert_no = (F.zeroifnull("released_count") + F.col("place")).alias("alert_no")
     commit.append(ALERTS, numbered.select(*EVENT, alert_no))

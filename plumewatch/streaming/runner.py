@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -62,7 +62,7 @@ def start_commits(
             batch.write.format("noop").mode("append").save()
             return
         with output.commit(STREAM_LOAD, batch_id) as commit:
-            step(_in_order(batch, ordered_by, commit) if ordered_by else batch, commit)
+            step(in_order(batch, ordered_by, commit) if ordered_by else batch, commit)
         after_commit(output)
 
     return _writer(stream, out, poll_seconds).foreachBatch(apply).start()
@@ -94,9 +94,14 @@ def refuse_if_finished(output: OutputFolder) -> None:
         raise ValueError(f"the stream in {output.path} has been finished")
 
 
-def _in_order(batch: DataFrame, column: str, commit: Commit) -> DataFrame:
+def in_order(batch: DataFrame, column: str, commit: Commit, bounds: Row | None = None) -> DataFrame:
+    """The rows whose id ``column`` is above those of earlier batches; the batch itself if all are.
+
+    The others are logged and stored in ``out_of_order``. ``bounds`` are the batch's lowest and
+    highest id, if the caller has them already.
+    """
     seen = commit.before.mark(column)
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first() if bounds is None else bounds
     if lowest is None:
         return batch
     commit.marks[column] = highest if seen is None else max(seen, highest)

@@ -21,7 +21,7 @@ from plumewatch.operators.watermarks import FEED, feed_progress, with_station_wa
 from plumewatch.storage.output import Commit, OutputFolder
 from plumewatch.storage.scratch import materialize, materialize_by
 from plumewatch.streaming import backlog
-from plumewatch.streaming.runner import Step, finish_stream, start_commits
+from plumewatch.streaming.runner import Step, finish_stream, in_order, start_commits
 
 FEEDS = "feeds"
 COUNTS = "counts"
@@ -55,7 +55,7 @@ def start(
             commit.replace(FEEDS, feeds.select(*FEED, F.lit(None).cast("bigint").alias("ts_ms")))
     usable = readings.where(is_usable()).select("sensor_id", *EVENT)
     step = partial(_advance, wanted, handle)
-    return start_commits(usable, out, step, poll_seconds, ordered_by="reading_id")
+    return start_commits(usable, out, step, poll_seconds)
 
 
 def finish(spark: SparkSession, out: str, handle: Step) -> OutputFolder:
@@ -69,19 +69,41 @@ def finish(spark: SparkSession, out: str, handle: Step) -> OutputFolder:
     return finish_stream(spark, out, release_all)
 
 
+def released_sizes(commit: Commit) -> DataFrame:
+    """For a handler: rows whose ``row_count`` adds up to what it is given of each ``station``."""
+    before = commit.before.read_or_empty(COUNTS, COUNTS_SCHEMA)
+    after = commit.written(COUNTS).select("station", F.col("released_count").alias("row_count"))
+    return after.union(before.select("station", -F.col("released_count")))
+
+
 def _watermarks(progress: DataFrame) -> DataFrame:
     return progress.groupBy("station").agg(F.min(F.ifnull("ts_ms", F.lit(-1))).alias("passed_ms"))
 
 
-def _advance(wanted: Column, handle: Step, batch: DataFrame, commit: Commit) -> None:
+def _tally(batch: DataFrame, progress: DataFrame) -> DataFrame:
+    """Each feed's progress after a batch, with the number and the range of its ids there."""
+    ids = F.col("reading_id")
+    totals = {"row_count": F.count(ids), "first_id": F.min(ids), "last_id": F.max(ids)}
+    return materialize(feed_progress(batch, progress, **totals))
+
+
+def _advance(wanted: Column, handle: Step, delivered: DataFrame, commit: Commit) -> None:
     progress = commit.before.read(FEEDS)
-    reached = materialize(feed_progress(batch, progress))
+    tally = _tally(delivered, progress)
+    bounds = tally.agg(F.min("first_id"), F.max("last_id")).first()
+    batch = in_order(delivered, "reading_id", commit, bounds)
+    if batch is not delivered:
+        # Readings that are set aside must not move their feeds on.
+        tally = _tally(batch, progress)
+    reached, sizes = tally.select(*FEED, "ts_ms"), tally.select(*FEED, "row_count")
+
     # An unexpected feed starts no lower than its station's watermark, which must never fall.
     advanced = reached.join(_watermarks(progress), "station", "left")
     floor = F.nullif("passed_ms", F.lit(-1))
     commit.replace(FEEDS, advanced.select(*FEED, F.greatest("ts_ms", floor).alias("ts_ms")))
 
-    marked = with_station_watermark(batch, progress, reached).where(F.col("is_late") | wanted)
+    marked = with_station_watermark(batch, progress, reached, sizes)
+    marked = marked.where(F.col("is_late") | wanted)
     stations = _watermarks(commit.written(FEEDS))
     arrived = backlog.mark_passed(marked.select(*EVENT, "is_late").join(stations, "station"))
     # Each step below needs only the late, the waiting or the released readings.

@@ -66,6 +66,14 @@ def test_busy_keys_and_busy_times_are_cut_into_small_slices(frame, small_slices,
     assert sizes.agg(F.max("count")).first()[0] < 0.06 * len(skewed_rows)
 
 
+def test_known_sizes_give_the_same_slices(frame, small_slices, skewed_rows):
+    rows = frame(SCHEMA, skewed_rows)
+    sizes = rows.groupBy("key", "time").agg(F.count("*").alias("row_count"))
+    counted, told = (Series(rows, ["key"], ["time", "id"], sizes=each) for each in (None, sizes))
+    slices = [rows_of(each.sliced(rows), "id", each.slice_column) for each in (counted, told)]
+    assert told.has_cuts and told.row_count == len(skewed_rows) and slices[0] == slices[1]
+
+
 def test_a_large_cluster_with_a_thousand_cuts_per_key(frame, configure, skewed_rows):
     configure(SLICE_ROWS_SETTING, 1)
     configure("spark.sql.shuffle.partitions", 1000)

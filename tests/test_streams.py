@@ -10,6 +10,7 @@ from plumewatch.operators.feeds import observations_as_events
 from plumewatch.operators.patterns import high_co
 from plumewatch.operators.sequences import climb
 from plumewatch.plans.event_time import LIVE_WATERMARK_ALERTS_SQL, live_watermark_alerts
+from plumewatch.sizing import SLICE_ROWS_SETTING
 from plumewatch.sources.replay import DELIVERIES_SETTING
 from plumewatch.storage.files import FileSystem
 from plumewatch.storage.output import Commit, OutputFolder
@@ -170,6 +171,35 @@ def test_an_unexpected_feed_gets_nothing_released_twice(spark, frame, resume, ou
     assert values_of(ordered_release.finish(spark, out).read(ALERTS), "reading_id") == [1, 2, 3, 4]
 
 
+def test_a_batch_is_not_read_again_for_its_ids_or_sizes(frame, resume, configure, rows_read):
+    configure(SLICE_ROWS_SETTING, 400)
+    feeds = frame("station string, sensor_id bigint", [(f"Site {n}", 1) for n in range(25)])
+    rows = [reading(n, 1.0, n, station=f"Site {n % 25}") for n in range(10_000)]
+
+    def start(stream, out):
+        return ordered_release.start(stream, feeds, out)
+
+    # The batch is read to tally and to mark it, and what it releases to count and to number that.
+    assert rows_read(lambda: resume(start, *rows)) < 4.1 * len(rows)
+
+
+def test_readings_out_of_order_or_unusable_move_no_feed_on(spark, frame, resume, out):
+    feeds = frame("station string, sensor_id bigint", [("Quay", None)])
+
+    def start(stream, out):
+        return ordered_release.start(stream, feeds, out)
+
+    resume(start, *[reading(5, 1.0, 10, None)] * 2, reading(99, None, 900, None))
+    resume(start, reading(5, 1.0, 900, None), reading(6, 1.0, 20, None))
+    resume(start, reading(98, 1.0, 900, None, None))
+    resume(start, reading(7, 1.0, 30, None), reading(8, 1.0, 29, None))
+    output = ordered_release.finish(spark, out)
+    alerts = rows_of(output.read(ALERTS), "alert_no", "reading_id")
+    assert alerts == [(1, 5), (2, 5), (3, 6), (4, 7)]
+    assert rows_of(output.read(OUT_OF_ORDER)) == [(None, 5, "Quay", 900, 1.0)]
+    assert rows_of(output.read(station_order.COUNTS)) == [("Quay", 4, 1)]
+
+
 def test_an_attempt_outlasts_restarts_and_matches_once(spark, frame, resume, crash, out):
     feeds = frame("station string, sensor_id bigint", [("Quay", 1)])
 
